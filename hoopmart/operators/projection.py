@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hoopmart.functions.vectors import from_matrix, to_matrix
 from hoopmart.operators.keys import aggregate
@@ -59,14 +59,15 @@ class Projection:
         """Replace ``column`` by its ``reduced`` coordinates and the squared ``residual`` length."""
         mean, directions = self.mean, self.directions
 
-        def shorten(vectors: pa.Array) -> pa.Array:
-            centred = to_matrix(vectors) - mean
-            # One product per row gives equal vectors equal coordinates, wherever they lie.
-            reduced = (centred[:, None, :] @ directions.T)[:, 0]
-            residual = np.square(centred - reduced @ directions).sum(axis=1)
-            parts = [from_matrix(reduced), pa.array(residual)]
-            return pa.StructArray.from_arrays(parts, ["reduced", "residual"])
-
-        short = F.arrow_udf(shorten, "reduced array<double>, residual double")
-        carried = [name for name in rows.columns if name != column]
-        return rows.withColumn("_short", short(column)).select(*carried, "_short.*")
+        def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                centred = to_matrix(batch[column]) - mean
+                # One product per row gives equal vectors equal coordinates, wherever they lie.
+                reduced = (centred[:, None, :] @ directions.T)[:, 0]
+                residual = np.square(centred - reduced @ directions).sum(axis=1)
+                batch = batch.drop_columns(column).append_column("reduced", from_matrix(reduced))
+                yield batch.append_column("residual", pa.array(residual))
+
+        carried = rows.drop(column).schema.fields
+        added = StructType.fromDDL("reduced array<double>, residual double").fields
+        return rows.mapInArrow(shorten, StructType(carried + added))
