@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 MISSING = "N/A"
 
-_NUMBER = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+_DIGITS = r"[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)"
+_EXPONENT = r"([eE][+-]?[0-9]++)"
+_NUMBER = rf"^{_DIGITS}{_EXPONENT}?\z"
+_SCIENTIFIC = rf"^{_DIGITS}{_EXPONENT}\z"
 _PLAIN_WHOLE_NUMBER = r"^[+-]?[0-9]++(\.0*+)?\z"
 
 
@@ -63,10 +66,11 @@ def render(template: str) -> Column:
 def whole_number(text: str) -> str:
     """``12``, ``12.0`` and ``1.2e1`` as a bigint; null for fractions, padding and other text."""
     exact = f"try_cast({text} as decimal(38, 19))"
+    is_whole = f"{exact} % 1 = 0 and try_cast({text} as double) = {exact}"
     return (
         f"case when {text} rlike r'{_PLAIN_WHOLE_NUMBER}'"
         f" then try_cast(substring_index({text}, '.', 1) as bigint)"
-        f" when {text} rlike r'{_NUMBER}' and {exact} % 1 = 0 then try_cast({exact} as bigint) end"
+        f" when {text} rlike r'{_SCIENTIFIC}' and {is_whole} then try_cast({exact} as bigint) end"
     )
 
 

@@ -78,6 +78,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def unnest(rows: DataFrame, structs: str, *carried: str) -> DataFrame:
+    """One row per element of the array column ``structs``: the ``carried`` columns and its fields.
+
+    For a plain ``inline``, Spark infers a filter on the array and pushes it down, which repeats
+    all the work behind the array once for every use of an intermediate column.
+    """
+    elements = rows.selectExpr(*carried, f"explode_outer({structs}) as _element")
+    return elements.where("_element is not null").select("*", "_element.*").drop("_element")
+
+
 def aggregate(rows: DataFrame, key: Sequence[str], /, **calls: str) -> DataFrame:
     """One row per ``key``, with a column for each named SQL aggregate."""
     return rows.groupBy(*key).agg(*(F.expr(f"{call} as {name}") for name, call in calls.items()))

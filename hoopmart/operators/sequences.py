@@ -125,7 +125,9 @@ class OrderedGroups:
             further = f"_chunk + {1 << bit}"
             reached = f"try_element_at(_cuts, {further}) <= _place"
             rows = rows.withColumn("_chunk", F.expr(f"if({reached}, {further}, _chunk)"))
-        return rows.drop("_place", "_cuts")
+        # Spark would push a filter on the chunk below this binary search, tripling the size of the
+        # expression at every step. It cannot push one through a generator.
+        return rows.selectExpr(*self._columns, "explode(array(_chunk)) as _chunk")
 
     @staticmethod
     def _cut_rows(rows: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ PLAYED = "minutes > 0"
 QUALIFYING_GAMES = 10
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class MartModel:
     """A mart: ``measures`` of the staged lines that meet ``condition``, per key of ``table``.
 

@@ -28,7 +28,7 @@ GAME_DATE = iso_date("game_date")
 LATEST_SOURCE_FIRST = "source_id desc, source_row desc"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class StagingModel:
     """How the ``raw`` logs of one kind of ``entity`` become the ``columns`` of a staging table."""
 

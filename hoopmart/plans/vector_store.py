@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hoopmart.functions.vectors import all_finite, is_complete, is_usable, parse_vector, unit_vector
 from hoopmart.models.embedding import EmbeddingModel
-from hoopmart.operators.keys import aggregate, first_per_key
+from hoopmart.operators.keys import aggregate, first_per_key, unnest
 from hoopmart.schemas import ENTITY_KEY, VECTOR_SIZE, VECTOR_STORE, VECTOR_UPDATES
 from hoopmart.session import materialize
 
@@ -117,7 +117,7 @@ def check_updates(updates: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
 
 def update_violations(updates: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
     """One row per waiting update, column and rule that it breaks."""
-    return check_updates(updates, size).selectExpr("update_id", "inline(breaches)").distinct()
+    return unnest(check_updates(updates, size), "breaches", "update_id").distinct()
 
 
 def latest_valid_updates(updates: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from hoopmart.queries.common_sql import GAME_DAY, mean, wins
 from hoopmart.queries.embeddings_sql import latest_queued, with_vector
+from hoopmart.queries.ingest_sql import FEED_VIOLATIONS
 from hoopmart.queries.retrieval_sql import STORE_PROMPTS
 from hoopmart.queries.teams_sql import SCHEDULED_LINES
 
@@ -28,3 +29,13 @@ CURRENT_VECTORS = f"""
 
 LOGGED_PROMPTS = f"""
     select question_id, asked_at, hit_count, best_type, best_id, prompt from {STORE_PROMPTS}"""
+
+FEED_LEDGER = f"""
+    select response_id, endpoint,
+        case when (endpoint = 'teams' or endpoint in ('team_logs', 'player_logs')
+                and season_type = 'Regular Season') is not true then 'skipped'
+            when response_id in (select response_id from ({FEED_VIOLATIONS})) then 'rejected'
+            else 'loaded' end as status,
+        case when status = 'loaded' then json_array_length(body, '$.rowSet')::bigint else 0 end
+            as rows_loaded
+    from feed_responses"""

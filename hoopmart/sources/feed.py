@@ -12,7 +12,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.operators.keys import union_all
+from hoopmart.operators.keys import aggregate, union_all, unnest
 from hoopmart.schemas import RAW_PLAYER_LOGS, RAW_TEAM_LOGS, RAW_TEAMS, TableSpec
 from hoopmart.session import materialize
 from hoopmart.sources.documents import accepted_rows, check_cells, split_documents
@@ -105,13 +105,14 @@ def extract(responses: DataFrame, spec: TableSpec, *seasons: str) -> DataFrame:
 
 def schema_violations(responses: DataFrame) -> DataFrame:
     """How many rows of each response break each rule in each column, playoffs included."""
-    breaches = union_all(
-        check_responses(responses.where(F.col("endpoint") == endpoint), spec).selectExpr(
-            "source_id as response_id", "inline(breaches)", f"'{endpoint}' as endpoint"
-        )
-        for spec, endpoint in ENDPOINTS.items()
-    )
-    return breaches.groupBy(*breaches.columns).agg(F.expr("count(1) as violations"))
+
+    def breaches(spec: TableSpec, endpoint: str) -> DataFrame:
+        checked = check_responses(responses.where(F.col("endpoint") == endpoint), spec)
+        return unnest(checked, "breaches", "source_id as response_id", f"'{endpoint}' as endpoint")
+
+    found = union_all(breaches(spec, endpoint) for spec, endpoint in ENDPOINTS.items())
+    key = ["response_id", "rule", "column_name", "endpoint"]
+    return aggregate(found, key, violations="count(1)")
 
 
 def schema_drift(responses: DataFrame) -> DataFrame:

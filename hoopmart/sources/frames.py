@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hoopmart.operators.keys import aggregate
+from hoopmart.operators.keys import aggregate, unnest
 from hoopmart.schemas import TableSpec
 from hoopmart.sources.documents import check_cells
 
@@ -29,5 +29,4 @@ def check_frame(frame: DataFrame, spec: TableSpec) -> DataFrame:
 
 def breach_counts(checked: DataFrame) -> DataFrame:
     """How many checked rows break each rule in each column."""
-    breaches = checked.selectExpr("inline(breaches)")
-    return aggregate(breaches, ["rule", "column_name"], violations="count(1)")
+    return aggregate(unnest(checked, "breaches"), ["rule", "column_name"], violations="count(1)")

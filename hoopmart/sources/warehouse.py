@@ -83,6 +83,7 @@ class Warehouse:
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"{name!r} cannot start the name of a namespace")
         self.spark = spark
+        self.name = name
         self.root = Folder(spark, root).uri()
         self.namespaces = {layer: f"{name}_{layer}" for layer in LAYERS}
         for layer, namespace in self.namespaces.items():

@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -32,6 +33,22 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert got == wanted or all(map(_close, got, wanted)), f"\n{got}\n{wanted}"
 
 
+def assert_clustered(points, labels, distances, spread_left: float) -> None:
+    """Distances are to the own cluster's mean, which is nearly always the nearest one.
+
+    ``spread_left`` is the most that the squared distances may be of those in a single cluster.
+    """
+    if not len(points):
+        return
+    points, (names, labels) = np.array(points), np.unique(labels, return_inverse=True)
+    means = np.array([points[labels == label].mean(0) for label in range(len(names))])
+    to_each = np.linalg.norm(points[:, None] - means, axis=2)
+    to_own = to_each[np.arange(len(points)), labels]
+    assert np.allclose(distances, to_own, atol=1e-7, rtol=0)
+    assert np.mean(to_own <= to_each.min(1) + 1e-9) >= 0.95
+    assert np.square(to_own).sum() <= spread_left * np.square(points - points.mean(0)).sum()
+
+
 def _types(table: pa.Table) -> list[tuple]:
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 

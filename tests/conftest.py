@@ -39,6 +39,33 @@ def empty_tables(tmp_path_factory) -> Path:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), no_rows)
 
 
+@pytest.fixture(scope="session")
+def sample_tables(data_root) -> Path:
+    return data_root / "sf0.01"
+
+
+@pytest.fixture(params=["sample_tables", "odd_tables", "empty_tables"])
+def any_tables(request) -> Path:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes a session setting until the test ends."""
+    before = {}
+
+    def change(key: str, value: str) -> None:
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 @pytest.fixture
 def warehouse(spark):
     with scratch_warehouse(spark) as empty:

@@ -95,29 +95,15 @@ STATEMENTS = {
     streams.stream_team_form: streams_sql.CURRENT_TEAM_FORM,
     streams.stream_load_windows: streams_sql.WEEKLY_LOADS,
     streams.stream_embed_summaries: streams_sql.CURRENT_VECTORS,
+    streams.stream_feed_ingest: streams_sql.FEED_LEDGER,
     retrieval.answer_questions: retrieval_sql.QUESTION_PROMPTS,
     retrieval.answer_from_box_scores: retrieval_sql.PROMPTS_FROM_BOX_SCORES,
     streams.stream_question_answers: streams_sql.LOGGED_PROMPTS,
 }
 
-every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
-
-def check(spark, query, data_dir):
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_equals_its_statement(spark, any_tables, query):
     """The wording of an answer is the chat model's, so that column is not compared."""
-    assert_same_rows(query(spark, str(data_dir)).drop("answer"), duck(data_dir, STATEMENTS[query]))
-
-
-@every_query
-def test_on_sample_tables(spark, data_root, query):
-    check(spark, query, data_root / "sf0.01")
-
-
-@every_query
-def test_on_odd_tables(spark, odd_tables, query):
-    check(spark, query, odd_tables)
-
-
-@every_query
-def test_on_empty_tables(spark, empty_tables, query):
-    check(spark, query, empty_tables)
+    result = query(spark, str(any_tables)).drop("answer")
+    assert_same_rows(result, duck(any_tables, STATEMENTS[query]))
