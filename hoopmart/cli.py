@@ -12,6 +12,7 @@ from hoopmart import schemas
 from hoopmart.jobs import answer, embed, load, transform
 from hoopmart.models.configured import chat_model, embedding_model
 from hoopmart.plans.retrieval import DEFAULT_TOP_K
+from hoopmart.plans.staging import STAGING_MODELS
 from hoopmart.session import build_session, small_frame
 from hoopmart.sources import csv_files
 from hoopmart.sources.feed import DEFAULT_SEASON
@@ -66,8 +67,9 @@ def nightly(warehouse: Warehouse, options: Options) -> None:
 
 def data_tests(warehouse: Warehouse, _: Options) -> None:
     """Run the not-null tests on staging, and exit with an error if any fails."""
+    staged = {model: warehouse.read(model.table) for model in STAGING_MODELS}
     try:
-        _show(transform.run_data_tests(warehouse))
+        _show(transform.run_data_tests(staged))
     except transform.DataTestsFailed as failure:
         _show(failure.report)
         sys.exit(str(failure))

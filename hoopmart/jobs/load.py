@@ -6,9 +6,10 @@ Every load validates all of its input before it replaces anything.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hoopmart.functions.game_fields import timestamp_literal
 from hoopmart.operators.keys import aggregate, first_per_key, merge_outcomes, union_all
@@ -16,7 +17,7 @@ from hoopmart.plans.staging import LATEST_SOURCE_FIRST, STAGING_MODELS, StagingM
 from hoopmart.schemas import RAW_TABLES, TableSpec
 from hoopmart.session import in_parallel, materialize, small_frame
 from hoopmart.sources import csv_files, feed, frames
-from hoopmart.sources.documents import accepted_rows
+from hoopmart.sources.documents import Validated
 from hoopmart.sources.warehouse import Warehouse
 
 MERGE_OUTCOMES = ("inserted", "updated", "unchanged")
@@ -36,33 +37,24 @@ def load_season(
     """
     warehouse.create_missing_tables()
 
-    def validate(spec: TableSpec) -> tuple[TableSpec, DataFrame, Row]:
-        checked = materialize(feed.check_responses(feed.wanted(responses, spec, season), spec))
-        counts = aggregate(
-            feed.response_verdicts(checked),
-            [],
-            responses="count(1)",
-            rejected="count_if(not accepted)",
-            last_fetch="max(if(accepted, fetched_at, null))",
-        )
-        return spec, checked, counts.first()
-
-    def load(validated: tuple[TableSpec, DataFrame, Row]) -> DataFrame:
-        spec, checked, counts = validated
-        if counts.last_fetch:
-            rows = first_per_key(accepted_rows(checked), spec.key, LATEST_SOURCE_FIRST)
-            stamped = rows.selectExpr("*", f"{timestamp_literal(counts.last_fetch)} as loaded_at")
-            warehouse.table(spec).replace(stamped.select(spec.stored_columns))
+    def extract(spec: TableSpec) -> Validated:
+        return feed.extract(responses, spec, season)
+
+    def load(spec: TableSpec, sent: Validated) -> DataFrame:
+        if sent.any_accepted:
+            rows = first_per_key(sent.rows, spec.key, LATEST_SOURCE_FIRST)
+            rows = rows.withColumn("loaded_at", F.expr(timestamp_literal(sent.last_accepted_at)))
+            warehouse.table(spec).replace(rows.select(spec.stored_columns))
         return warehouse.snapshot(spec).selectExpr(
             f"'{spec.name}' as table_name",
-            f"{counts.responses}L as responses",
-            f"{counts.rejected}L as rejected_responses",
+            f"{sent.documents}L as responses",
+            f"{sent.rejected}L as rejected_responses",
             "count(1) as rows_loaded",
             f"{'sum(pts)' if 'pts' in spec.columns else 'bigint(null)'} as total_points",
         )
 
-    validated = in_parallel(warehouse.spark, validate, RAW_TABLES)
-    return union_all(in_parallel(warehouse.spark, load, validated))
+    extracts = in_parallel(warehouse.spark, extract, RAW_TABLES)
+    return union_all(in_parallel(warehouse.spark, load, RAW_TABLES, extracts))
 
 
 def load_csv_files(
@@ -74,34 +66,31 @@ def load_csv_files(
     """
     warehouse.create_missing_tables()
 
-    def validate(spec: TableSpec) -> tuple[TableSpec, DataFrame, DataFrame]:
-        checked = materialize(csv_files.check_files(files, spec))
-        return spec, checked, materialize(csv_files.file_verdicts(checked, spec))
-
-    def load(validated: tuple[TableSpec, DataFrame, DataFrame]) -> DataFrame:
-        spec, checked, verdicts = validated
-        if not verdicts.where("status = 'loaded'").isEmpty():
-            warehouse.table(spec).replace(accepted_rows(checked).select(spec.stored_columns))
-        return verdicts
+    def load(spec: TableSpec, staged: Validated) -> DataFrame:
+        if staged.any_accepted:
+            warehouse.table(spec).replace(staged.rows.select(spec.stored_columns))
+        return staged.verdicts.selectExpr(
+            "source_id as file_id",
+            f"'{spec.name}' as target_table",
+            "if(accepted, 'loaded', 'aborted') as status",
+            "row_count as data_lines",
+            "bad_rows as bad_lines",
+            "first_bad_row as first_bad_line",
+            "if(accepted, row_count, 0) as rows_loaded",
+        )
 
-    validated = in_parallel(warehouse.spark, validate, targets)
-    return union_all(in_parallel(warehouse.spark, load, validated))
+    extracts = in_parallel(warehouse.spark, partial(csv_files.extract, files), targets)
+    return union_all(in_parallel(warehouse.spark, load, targets, extracts))
 
 
-def load_frame(
-    warehouse: Warehouse, spec: TableSpec, frame: DataFrame, loaded_at: datetime | None = None
-) -> int:
+def load_frame(warehouse: Warehouse, spec: TableSpec, frame: DataFrame) -> int:
     """Replace a raw table with ``frame``, matching columns by name; return the rows loaded."""
     checked = materialize(frames.check_frame(frame, spec))
     if breaches := frames.breach_counts(checked).collect():
         found = ", ".join(f"{b.column_name}: {b.rule} ({b.violations})" for b in sorted(breaches))
         raise InvalidRows(f"{spec.name} was left as it was: {found}")
-    stamps = [
-        f"{timestamp_literal(loaded_at)} as loaded_at",
-        "bigint(null) as source_id",
-        "bigint(null) as source_row",
-    ]
-    return warehouse.table(spec).replace(checked.selectExpr(*spec.columns, *stamps)).read().count()
+    rows = checked.selectExpr("*", "bigint(null) as source_id", "bigint(null) as source_row")
+    return warehouse.table(spec).replace(rows.select(spec.stored_columns)).read().count()
 
 
 def backfill_seasons(
@@ -117,16 +106,17 @@ def backfill_seasons(
 
     def backfill(model: StagingModel) -> DataFrame:
         key, staging = model.table.key, warehouse.table(model.table)
-        raw = first_per_key(feed.extract(responses, model.raw, *seasons), key, LATEST_SOURCE_FIRST)
-        raw = raw.withColumnsRenamed({"fetched_at": "loaded_at", "season": "feed_season"})
-        lines = raw.selectExpr(*model.select_list, "feed_season")
+        sent = feed.extract(responses, model.raw, *seasons).rows
+        latest = first_per_key(sent, key, LATEST_SOURCE_FIRST)
+        lines = latest.selectExpr(*model.select_list, "season as feed_season")
         stored = staging.read() if staging.exists() else lines.where("false")
         judged = materialize(merge_outcomes(stored, lines, key, list(model.columns)))
         staging.upsert(judged.where("outcome != 'unchanged'").drop("feed_season", "outcome"))
 
         tallies = {outcome: f"count_if(outcome = '{outcome}')" for outcome in MERGE_OUTCOMES}
-        counts = every_season.join(aggregate(judged, ["feed_season"], **tallies), "feed_season", "left")
+        counts = aggregate(judged, ["feed_season"], **tallies)
+        counts = every_season.join(counts, "feed_season", "left").na.fill(0)
         named = [f"'{model.table.name}' as model", "feed_season as season"]
-        return counts.na.fill(0).selectExpr(*named, *MERGE_OUTCOMES)
+        return counts.selectExpr(*named, *MERGE_OUTCOMES)
 
     return union_all(in_parallel(warehouse.spark, backfill, STAGING_MODELS))

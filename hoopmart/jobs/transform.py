@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -108,10 +108,9 @@ def update_mart(mart: StoredTable, raw: DataFrame, arrivals: DataFrame, model: M
     mart.replace(rank_mart(others.unionByName(fresh), model))
 
 
-def run_data_tests(warehouse: Warehouse) -> DataFrame:
+def run_data_tests(staged: Mapping[StagingModel, DataFrame]) -> DataFrame:
     """Run every not-null test on staging and return the report, or raise with it if any failed."""
-    counts = (null_counts(warehouse.read(model.table), model) for model in STAGING_MODELS)
-    report = materialize(union_all(counts))
+    report = materialize(union_all(null_counts(rows, model) for model, rows in staged.items()))
     if failed := report.where("status = 'fail'").collect():
         raise DataTestsFailed(sorted(f"{row.model}.{row.column_name}" for row in failed), report)
     return report

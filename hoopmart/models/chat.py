@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopmart.operators.keys import share_out
 from hoopmart.session import materialize
 
 MAX_ANSWER_TOKENS = 1024
@@ -36,7 +37,7 @@ def with_answers(
 
     prompted = materialize(prompted)
     workers = prompted.sparkSession.sparkContext.defaultParallelism
-    distinct = prompted.select("prompt").dropna().distinct().repartition(workers, "prompt")
+    distinct = share_out(prompted.where("prompt is not null"), "prompt", workers)
     replies = materialize(distinct.mapInArrow(converse, "prompt string, answer string"))
     answer = F.coalesce("answer", F.lit(NO_HITS_ANSWER)).alias("answer")
     return prompted.join(replies, "prompt", "left").select(*prompted.columns, answer)

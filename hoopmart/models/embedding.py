@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hoopmart.functions.vectors import from_matrix
 from hoopmart.models.quota import Clock, Quota, Turns, retry_delay
+from hoopmart.operators.keys import share_out
 from hoopmart.schemas import VECTOR_SIZE
 from hoopmart.session import materialize
 
@@ -70,7 +71,7 @@ def embed_distinct(texts: DataFrame, model: EmbeddingModel) -> DataFrame:
     if model.quota and spark.conf.get("spark.speculation", "false").lower() == "true":
         raise ValueError("speculative copies of a task would exceed the model's quota")
     workers = model.workers or spark.sparkContext.defaultParallelism
-    shares = texts.select("summary").distinct().repartition(workers, "summary")
+    shares = share_out(texts, "summary", workers)
     calls = partial(_embed_share, model, workers)
     outcomes = materialize(shares.mapInArrow(calls, from_arrow_schema(_OUTCOME)))
     embedded = outcomes.where("error is null").drop("error")

@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from hoopmart.functions.vectors import cosine_matrix, to_matrix
-from hoopmart.operators.keys import aggregate, union_all
+from hoopmart.operators.keys import aggregate, first_per_key, union_all
 from hoopmart.session import materialize
 
 QUESTIONS_PER_BLOCK = 4096
@@ -170,10 +170,5 @@ def _blocks(searches: DataFrame, block_size: int, level: int = 0) -> Iterator[pa
 def _number_hits(
     candidates: DataFrame, key: Sequence[str], tie_order: Sequence[str], depth: int
 ) -> DataFrame:
-    # The constant bound lets Spark drop losers in each task, before the shuffle.
-    window = f"partition by {', '.join(key)} order by similarity desc, {', '.join(tie_order)}"
-    return (
-        candidates.selectExpr("*", f"row_number() over ({window}) as position")
-        .where(f"position <= {min(depth, np.iinfo(np.int32).max)} and position <= top_k")
-        .selectExpr("*", "bigint(position) as hit_no")
-    )
+    order = f"similarity desc, {', '.join(tie_order)}"
+    return first_per_key(candidates, key, order, depth, position="hit_no").where("hit_no <= top_k")

@@ -14,14 +14,19 @@ from hoopmart.session import materialize
 BROADCAST_ROWS = 500_000
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: str, count: int = 1) -> DataFrame:
-    """The first ``count`` rows of each key in the SQL sort ``order``.
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], order: str, count: int = 1, position: str | None = None
+) -> DataFrame:
+    """The first ``count`` rows of each key in the SQL sort ``order``, numbered in ``position``.
 
     Spark applies the limit on both sides of the shuffle, so a key with very many rows sends only
     ``count`` of them from each task.
     """
-    position = f"row_number() over (partition by {', '.join(key)} order by {order})"
-    return rows.selectExpr("*", f"{position} as _pick").where(f"_pick <= {count}").drop("_pick")
+    numbering = f"row_number() over (partition by {', '.join(key)} order by {order}) as _pick"
+    first = rows.selectExpr("*", numbering).where(f"_pick <= {count}")
+    if position:
+        first = first.withColumn(position, F.expr("bigint(_pick)"))
+    return first.drop("_pick")
 
 
 def merge_by_key(
@@ -62,15 +67,36 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow ``rows`` for a broadcast join if their ``count`` is at most ``BROADCAST_ROWS``."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Prepare narrow ``rows`` for a join with a large table whose keys may be skewed.
 
-    They are computed once and counted. Up to ``BROADCAST_ROWS`` they are broadcast, which spares
-    the large table its shuffle. Beyond that both sides are shuffled afresh, which is the form of
-    join whose hot partitions adaptive execution can split.
+    They are computed once and counted. If they are few they are broadcast, which spares the large
+    table its shuffle. Otherwise both sides are shuffled afresh, which is the form of join whose
+    hot partitions adaptive execution can split.
     """
     rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    return broadcast_if_few(rows, rows.count())
+
+
+def rows_of_keys(rows: DataFrame, key: Sequence[str], having: str) -> DataFrame:
+    """All rows of the keys that meet the aggregate condition ``having``.
+
+    The keys are found from a few columns, so later steps shuffle wide rows only for those keys.
+    """
+    chosen = aggregate(rows, key, _chosen=having).where("_chosen").select(*key)
+    return rows.join(lookup_side(chosen), list(key), "left_semi")
+
+
+def share_out(rows: DataFrame, column: str, tasks: int) -> DataFrame:
+    """The distinct values of ``column`` in exactly ``tasks`` partitions, for slow work on each."""
+    # Partitioning by the column itself would be folded into the shuffle of ``distinct``, whose
+    # partitions adaptive execution merges when they hold few bytes.
+    return rows.select(column).distinct().repartition(tasks, F.xxhash64(column))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

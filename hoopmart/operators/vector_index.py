@@ -163,17 +163,9 @@ class VectorIndex:
             lambda left, right: _nearest_in_group(left, right, list(key), hits),
             f"{key_columns}, hit_type string, hit_id bigint, similarity double",
         )
-        return number_hits(candidates, key, hits)
-
-
-def number_hits(candidates: DataFrame, key: Sequence[str], hits: int) -> DataFrame:
-    """The best ``hits`` candidates of each query, with ``hit_no`` from 1."""
-    window = f"partition by {', '.join(key)} order by similarity desc, hit_type, hit_id"
-    return (
-        candidates.selectExpr("*", f"row_number() over ({window}) as position")
-        .where(f"position <= {hits}")
-        .selectExpr(*key, "bigint(position) as hit_no", "hit_type", "hit_id", "similarity")
-    )
+        order = "similarity desc, hit_type, hit_id"
+        nearest = first_per_key(candidates, key, order, hits, position="hit_no")
+        return nearest.select(*key, "hit_no", "hit_type", "hit_id", "similarity")
 
 
 def _nearest_in_group(queries: pa.Table, entries: pa.Table, key: list[str], hits: int) -> pa.Table:

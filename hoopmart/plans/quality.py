@@ -6,9 +6,16 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from hoopmart.operators.keys import aggregate, union_all
-from hoopmart.plans.staging import GAME_DATE, PLAYER_LOGS, TEAM_LOGS, StagingModel, latest_lines
-from hoopmart.schemas import PLAYER_STAGING, RAW_PLAYER_LOGS, TEAM_STAGING, TableSpec
+from hoopmart.operators.keys import aggregate, merge_outcomes, rows_of_keys, union_all
+from hoopmart.plans.staging import (
+    GAME_DATE,
+    PLAYER_LOGS,
+    TEAM_LOGS,
+    StagingModel,
+    latest_lines,
+    stage,
+)
+from hoopmart.schemas import PLAYER_STAGING, RAW_PLAYER_LOGS, TEAM_STAGING, VECTOR_SIZE, TableSpec
 from hoopmart.session import materialize
 
 NOT_NULL_TESTS = {
@@ -26,6 +33,16 @@ CONSISTENCY_RULES = {
 }
 RECONCILED = {"points": "pts", "rebounds": "reb", "assists": "ast"}
 
+# What one of each figure is worth, in tenths of a fantasy point.
+FANTASY_TENTHS = {
+    "points": 10,
+    "rebounds": 12,
+    "assists": 15,
+    "steals": 30,
+    "blocks": 30,
+    "turnovers": -10,
+}
+
 # Rows that differ only in these columns are copies of one another.
 _NOT_CONTENT = ("loaded_at", "embedded_at", "embedding")
 
@@ -48,6 +65,39 @@ def null_counts(staged: DataFrame, model: StagingModel) -> DataFrame:
     )
 
 
+def rule_violations(rows: DataFrame, spec: TableSpec, vector_size: int = VECTOR_SIZE) -> DataFrame:
+    """How many stored rows break each declared rule, none of which Parquet enforces."""
+    rules = []
+    for field in spec.fields:
+        if field.required:
+            rules.append((field.name, "required", f"{field.name} is null"))
+        if field.width:
+            rules.append((field.name, "width", f"length({field.name}) > {field.width}"))
+        if field.type.startswith("array"):
+            rules.append((field.name, "vector_size", f"array_size({field.name}) != {vector_size}"))
+    counts = ", ".join(
+        f"struct('{column}' as column_name, '{rule}' as rule, count_if({broken}) as violations)"
+        for column, rule, broken in rules
+    )
+    totals = aggregate(rows, [], rows_checked="count(1)", rules=f"array({counts})")
+    return totals.selectExpr(f"'{spec.name}' as table_name", "inline(rules)", "rows_checked")
+
+
+def staging_gaps(staged: DataFrame, raw_team_logs: DataFrame) -> DataFrame:
+    """Per season, the lines that team staging lacks or holds in an old version.
+
+    Incremental runs skip whatever comes late, so this tells which seasons are due for a backfill.
+    """
+    full = stage(raw_team_logs, TEAM_LOGS)
+    return aggregate(
+        merge_outcomes(staged, full, TEAM_STAGING.key, list(TEAM_LOGS.columns)),
+        ["season"],
+        lines="count(1)",
+        missing="count_if(outcome = 'inserted')",
+        outdated="count_if(outcome = 'updated')",
+    )
+
+
 def duplicate_keys(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """Declared keys that repeat, with their rows and how many different ``versions`` those hold.
 
@@ -57,10 +107,10 @@ def duplicate_keys(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
 
     def repeats(spec: TableSpec, rows: DataFrame) -> DataFrame:
         content = [column for column in spec.columns if column not in _NOT_CONTENT]
-        contents = aggregate(rows, content, copies="count(1)")
+        contents = aggregate(rows_of_keys(rows, spec.key, "count(1) > 1"), content, copies="count(1)")
         keys = aggregate(contents, spec.key, row_count="sum(copies)", versions="count(1)")
         (number,) = (column for column in spec.key if column not in text_parts)
-        return keys.where("row_count > 1").selectExpr(
+        return keys.selectExpr(
             f"'{spec.name}' as table_name",
             *(part if part in spec.key else f"string(null) as {part}" for part in text_parts),
             f"{number} as id",
@@ -159,8 +209,9 @@ def stat_corrections(raw_player_logs: DataFrame) -> DataFrame:
         f"struct('{figure}' as column_name, old[{i}] as old_value, new[{i}] as new_value)"
         for i, figure in enumerate(figures)
     )
+    reloaded = rows_of_keys(raw_player_logs, key, "min(loaded_at) < max(loaded_at)")
     return (
-        raw_player_logs.select(*key, "loaded_at", *figures)
+        reloaded.select(*key, "loaded_at", *figures)
         .dropDuplicates([*key, "loaded_at"])
         .selectExpr(*key, "loaded_at", f"array({values}) as new")
         .selectExpr("*", f"lag(new) {over} as old", f"lag(loaded_at) {over} as previous_loaded_at")
@@ -189,6 +240,15 @@ def inconsistent_lines(raw_team_logs: DataFrame, raw_player_logs: DataFrame) ->
     return _for_both_logs(breaches, raw_team_logs, raw_player_logs)
 
 
+def misscored_lines(player_logs: DataFrame) -> DataFrame:
+    """Staged lines whose fantasy points, which the player mart averages, are not what they earn."""
+    tenths = " + ".join(f"{weight} * {stat}" for stat, weight in FANTASY_TENTHS.items())
+    scored = player_logs.selectExpr(
+        "game_id", "player_id", "fantasy_points", f"({tenths}) / 10 as earned_points"
+    )
+    return scored.where("abs(fantasy_points - earned_points) >= 0.05D")
+
+
 def reconcile(raw_team_logs: DataFrame, raw_player_logs: DataFrame) -> DataFrame:
     """Compare each team's line with the sum of its players' lines."""
     line = ["game_id", "team_id"]

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from hoopmart.functions.text import render
 from hoopmart.functions.vectors import cosine, is_usable
 from hoopmart.operators.exact_search import best_entities, best_rows
-from hoopmart.operators.keys import aggregate
-from hoopmart.operators.vector_index import VectorIndex, number_hits
+from hoopmart.operators.keys import aggregate, first_per_key
+from hoopmart.operators.vector_index import VectorIndex
 from hoopmart.schemas import ENTITY_KEY, VECTOR_SIZE
 from hoopmart.session import materialize
 
@@ -65,7 +65,7 @@ def similar_entities(entities: DataFrame, index_path: str, hits: int = DEFAULT_T
     """For each entity, about the ``hits`` most similar others of its type, through a new index."""
     index = VectorIndex.build(entities, index_path, max_hits=hits + 1, scope="entity_type")
     others = index.search(entities, ENTITY_KEY, hits + 1).where("hit_id != entity_id")
-    nearest = number_hits(others, ENTITY_KEY, hits)
+    nearest = first_per_key(others, ENTITY_KEY, "hit_no", hits, position="hit_no")
     return nearest.selectExpr(*ENTITY_KEY, "hit_no", "hit_id as neighbour_id", "similarity")
 
 
@@ -112,22 +112,45 @@ def named_entities(questions: DataFrame, store: DataFrame) -> DataFrame:
     """
     names = store.where("entity_name != ''").selectExpr(*ENTITY_KEY, "lower(entity_name) as name")
     names = materialize(names.distinct())
+    longest = names.selectExpr("coalesce(max(length(name)), 1)").first()[0]
     stems = names.selectExpr(f"left(name, {NAME_STEM_LENGTH}) as stem", "length(name) as length")
-    lengths = aggregate(stems, ["stem"], lengths="collect_set(length)")
-    ahead = f"regexp_extract_all(text, '(?s)(?=(.{{1,{NAME_STEM_LENGTH}}})).', 1)"
+    from_each_place = f"regexp_extract_all(lower(question), '(?s)(?=(.{{1,{longest}}})).', 1)"
+    stem_lengths = f"sequence(1, least({NAME_STEM_LENGTH}, length(ahead)))"
     excerpts = (
-        questions.selectExpr("question_id", "lower(question) as text")
-        .selectExpr("*", f"posexplode({ahead}) as (offset, ahead)")
-        .selectExpr("*", "explode(sequence(1, length(ahead))) as stem_length")
-        .selectExpr("question_id", "offset", "left(ahead, stem_length) as stem")
-        .join(lengths, "stem")
-        .join(questions.selectExpr("question_id", "lower(question) as text"), "question_id")
-        .selectExpr("question_id", "offset", "text", "explode(lengths) as length")
-        .selectExpr("question_id", "substring(text, offset + 1, length) as name")
+        questions.selectExpr("question_id", f"explode({from_each_place}) as ahead")
+        .selectExpr("*", f"explode(transform({stem_lengths}, n -> left(ahead, n))) as stem")
+        .join(aggregate(stems, ["stem"], lengths="collect_set(length)"), "stem")
+        .selectExpr("question_id", "explode(transform(lengths, n -> left(ahead, n))) as name")
     )
     return excerpts.distinct().join(names, "name").select("question_id", *ENTITY_KEY).distinct()
 
 
+def named_first(
+    questions: DataFrame, store: DataFrame, top_k: int = DEFAULT_TOP_K, size: int = VECTOR_SIZE
+) -> DataFrame:
+    """The best distinct entities of each question, those that it names before all others.
+
+    Summaries differ mostly in their numbers, so similarity alone can miss the very player asked
+    about.
+    """
+    searches, pair = _searches(questions, top_k, size), ["question_id", *ENTITY_KEY]
+    stored = store.where(is_usable("embedding", size)).selectExpr(*ENTITY_KEY, "embedding as stored")
+    named = (
+        materialize(named_entities(questions, store))
+        .join(stored, list(ENTITY_KEY))
+        .join(searches, "question_id")
+        .selectExpr(*pair, f"round({cosine('embedding', 'stored')}, 6) similarity", "true named")
+    )
+    nearest = nearest_by_type(questions, store, top_k, size)
+    both = named.unionByName(nearest.selectExpr(*pair, "similarity", "false as named"))
+    entities = aggregate(both, pair, named="max(named)", similarity="max(similarity)")
+    deepest = searches.selectExpr("coalesce(max(top_k), 1)").first()[0]
+    order = "named desc, similarity desc, entity_type, entity_id"
+    hits = first_per_key(entities, ["question_id"], order, deepest, position="hit_no")
+    wanted = hits.join(searches, "question_id").where("hit_no <= top_k")
+    return wanted.select("question_id", "hit_no", *ENTITY_KEY, "named", "similarity")
+
+
 def name_recall(questions: DataFrame, store: DataFrame, hits: DataFrame) -> DataFrame:
     """For each question, how many of the entities that it names are among its hits."""
     pair = ["question_id", *ENTITY_KEY]

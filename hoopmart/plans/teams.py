@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hoopmart.functions.measures import (
     GAMES,
@@ -21,7 +20,7 @@ from hoopmart.functions.measures import (
     rounded_ratio,
     total,
 )
-from hoopmart.operators.keys import aggregate, first_per_key, summarize
+from hoopmart.operators.keys import aggregate, first_per_key, lookup_side, summarize
 from hoopmart.operators.ranking import with_ranks
 from hoopmart.operators.sequences import OrderedGroups
 from hoopmart.session import materialize
@@ -174,7 +173,7 @@ def standings_by_date(team_logs: DataFrame) -> DataFrame:
     calendars = aggregate(records, ["season"], days="sort_array(collect_set(game_date))")
     start = "int(array_position(days, game_date))"
     end = "coalesce(int(array_position(days, next_date)), size(days) + 1)"
-    standings = records.join(F.broadcast(calendars), "season").selectExpr(
+    standings = records.join(lookup_side(calendars), "season").selectExpr(
         "season",
         f"explode(slice(days, {start}, {end} - {start})) as as_of",
         "team_id",

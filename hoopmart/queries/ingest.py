@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.jobs import load
@@ -9,15 +11,16 @@ from hoopmart.queries.common import attach_raw_logs, store_staging
 from hoopmart.schemas import (
     FEED_RESPONSES,
     RAW_PLAYER_LOGS,
+    RAW_TABLES,
     RAW_TEAM_LOGS,
     RAW_TEAMS,
     STAGED_CSV_FILES,
     TableSpec,
 )
-from hoopmart.session import scratch_folder
+from hoopmart.session import in_parallel, scratch_folder, small_frame
 from hoopmart.sources import csv_files, feed
 from hoopmart.sources.inputs import read_input
-from hoopmart.sources.warehouse import scratch_warehouse
+from hoopmart.sources.warehouse import Warehouse, scratch_warehouse
 
 
 def extract_teams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +64,21 @@ def backfill_seasons(
         return load.backfill_seasons(warehouse, responses, first, last)
 
 
+def truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the three raw input tables into a new warehouse, each whole or not at all."""
+
+    def reload(warehouse: Warehouse, spec: TableSpec) -> tuple:
+        rows = read_input(spark, data_dir, spec)
+        try:
+            return spec.name, load.load_frame(warehouse, spec, rows), None
+        except load.InvalidRows as refusal:
+            return spec.name, 0, str(refusal)
+
+    with scratch_warehouse(spark) as warehouse:
+        outcomes = in_parallel(spark, partial(reload, warehouse), RAW_TABLES)
+    return small_frame(spark, outcomes, "table_name string, rows_loaded bigint, refusal string")
+
+
 def csv_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged CSV files into a new warehouse, and report on each file."""
     with scratch_warehouse(spark) as warehouse:
@@ -89,6 +107,6 @@ def _extract(
     spark: SparkSession, data_dir: str, spec: TableSpec, season: str | None = None
 ) -> DataFrame:
     seasons = [season] if season else []
-    rows = feed.extract(read_input(spark, data_dir, FEED_RESPONSES), spec, *seasons)
+    rows = feed.extract(read_input(spark, data_dir, FEED_RESPONSES), spec, *seasons).rows
     origin = ["source_id as response_id", "source_row as row_no", "season"]
     return rows.selectExpr(*origin, *spec.columns)

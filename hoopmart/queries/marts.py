@@ -59,6 +59,14 @@ def run_models(spark: SparkSession, data_dir: str) -> DataFrame:
         return transform.run_models(warehouse)
 
 
+def team_mart_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team mart through catalog views alone, for a warehouse that stores no model."""
+    with scratch_warehouse(spark) as warehouse:
+        attach_raw_logs(warehouse, data_dir)
+        transform.run_models(warehouse, views=transform.MODEL_NAMES)
+        return warehouse.read(TEAM_MART)
+
+
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the raw logs, run one night from the feed, and return the gist of both marts."""
     with scratch_warehouse(spark) as warehouse:

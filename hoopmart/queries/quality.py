@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopmart.jobs.transform import DataTestsFailed, run_data_tests
 from hoopmart.operators.keys import union_all
 from hoopmart.plans import quality
 from hoopmart.plans.staging import STAGING_MODELS
-from hoopmart.queries.common import read_inputs, staged
+from hoopmart.queries.common import player_logs, read_inputs, staged
 from hoopmart.schemas import RAW_PLAYER_LOGS, RAW_TABLES, RAW_TEAM_LOGS, VECTOR_STORE
 from hoopmart.sources.inputs import read_input
 
@@ -15,13 +18,18 @@ _LOGS = (RAW_TEAM_LOGS, RAW_PLAYER_LOGS)
 
 
 def not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nulls in every staging column, and whether the not-null tests pass.
+    """The nulls in every staging column. A failed not-null test is logged and shown as such."""
+    try:
+        return run_data_tests({model: staged(spark, data_dir, model) for model in STAGING_MODELS})
+    except DataTestsFailed as failure:
+        logging.getLogger(__name__).error("Data tests failed: %s", failure)
+        return failure.report
+
 
-    This only reports. ``jobs.transform.run_data_tests`` also raises on a failure.
-    """
-    return union_all(
-        quality.null_counts(staged(spark, data_dir, model), model) for model in STAGING_MODELS
-    )
+def schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every required column, width and vector size of the stored tables, with its violations."""
+    specs = (*RAW_TABLES, VECTOR_STORE)
+    return union_all(map(quality.rule_violations, read_inputs(spark, data_dir, *specs), specs))
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +58,11 @@ def box_score_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.inconsistent_lines(*read_inputs(spark, data_dir, *_LOGS))
 
 
+def fantasy_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player lines whose fantasy points do not follow from their box score."""
+    return quality.misscored_lines(player_logs(spark, data_dir))
+
+
 def box_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the players' lines add up to their team's line, game by game."""
     return quality.reconcile(*read_inputs(spark, data_dir, *_LOGS))

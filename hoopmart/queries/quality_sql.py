@@ -1,6 +1,7 @@
 """The data checks, in DuckDB SQL."""
 
 from hoopmart.queries.common_sql import GAME_DAY, latest, staged
+from hoopmart.schemas import RAW_TABLES, VECTOR_STORE
 
 
 def _for_both_logs(statement) -> str:
@@ -19,6 +20,24 @@ NOT_NULL_CHECKS = _for_both_logs(
         on columns(* exclude (rows_checked)) into name column_name value filled)"""
 )
 
+SCHEMA_CONTRACT = " union all ".join(
+    f"""select '{spec.name}' as table_name, '{field.name}' as column_name, '{rule}' as rule,
+        count(*) filter ({broken}) as violations, count(*) as rows_checked from {spec.name}"""
+    for spec in (*RAW_TABLES, VECTOR_STORE)
+    for field in spec.fields
+    for rule, declared, broken in [
+        ("required", field.required, f"{field.name} is null"),
+        ("width", field.width, f"length({field.name}) > {field.width}"),
+        ("vector_size", field.name == "embedding", "len(embedding) != 64"),
+    ]
+    if declared
+)
+
+FANTASY_SCORE_AUDIT = f"""
+    select game_id, player_id, fantasy_pts as fantasy_points,
+        (pts + 1.2 * reb + 1.5 * ast + 3 * (stl + blk) - tov)::double as earned_points
+    from {latest("player")} where abs(fantasy_pts - earned_points) >= 0.05"""
+
 DUPLICATE_KEY_REPORT = """
     select table_name, season_id, game_id, entity_type, id, row_count, versions from (
         select 'raw_team_game_logs' as table_name, season_id, game_id, team_id as id,

@@ -54,6 +54,11 @@ def top_k_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.nearest_by_type(*read_inputs(spark, data_dir, QUESTIONS, VECTOR_STORE))
 
 
+def named_first_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits of every question when the teams and players that it names go first."""
+    return retrieval.named_first(*read_inputs(spark, data_dir, QUESTIONS, VECTOR_STORE))
+
+
 def retrieval_name_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the teams and players that a question names are among its hits."""
     questions, store = read_inputs(spark, data_dir, QUESTIONS, VECTOR_STORE)

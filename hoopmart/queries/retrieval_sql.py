@@ -70,11 +70,24 @@ TOP_K_BY_TYPE = f"""
         from {_scores()} group by all)
     qualify hit_no <= wanted"""
 
+_MENTIONED = """(
+    select distinct question_id, entity_type, entity_id, true as is_named
+    from questions join entity_embeddings
+        on entity_name != '' and contains(lower(question), lower(entity_name)))"""
+
+NAMED_FIRST_TOP_K = f"""
+    select question_id, row_number() over (partition by question_id
+            order by named desc, similarity desc, entity_type, entity_id) as hit_no,
+        entity_type, entity_id, named, similarity
+    from (
+        select question_id, wanted, entity_type, entity_id, is_named is not null as named,
+            max(similarity) as similarity
+        from {_scores()} left join {_MENTIONED} using (question_id, entity_type, entity_id)
+        group by all)
+    qualify hit_no <= wanted"""
+
 RETRIEVAL_NAME_RECALL = f"""
-    with mentioned as (
-        select distinct question_id, entity_type, entity_id
-        from questions join entity_embeddings
-            on entity_name != '' and contains(lower(question), lower(entity_name))),
+    with mentioned as {_MENTIONED},
     found as (
         select question_id, entity_type, entity_id, min(hit_no) as hit_no
         from {_STORE_HITS} group by all)

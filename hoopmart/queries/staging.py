@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.jobs.transform import advance_staging
 from hoopmart.operators.keys import merge_outcomes
+from hoopmart.plans import quality
 from hoopmart.plans.staging import PLAYER_LOGS, TEAM_LOGS, StagingModel, stage
 from hoopmart.queries.common import EARLIER_RUNS, loaded_before, loaded_since, staged
 from hoopmart.sources.inputs import read_input
@@ -37,6 +38,12 @@ def lookback_staging(spark: SparkSession, data_dir: str, lookback_days: int = 14
     return _run_by_run(spark, data_dir, PLAYER_LOGS, lookback_days)
 
 
+def staging_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What incremental team staging has missed in each season, compared with a full build."""
+    stored = incremental_team_staging(spark, data_dir)
+    return quality.staging_gaps(stored, read_input(spark, data_dir, TEAM_LOGS.raw))
+
+
 def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team staging after all later loads are merged into it, with the ``outcome`` of each row."""
     raw = read_input(spark, data_dir, TEAM_LOGS.raw)

@@ -35,3 +35,9 @@ MERGE_CORRECTIONS = f"""
     from {TEAM_LINES} as merged
     left join {staged("team", "loaded_at < '2025-01-15'")} as earlier using (game_id, team_id)
     left join {staged("team", "loaded_at >= '2025-01-15'")} as later using (game_id, team_id)"""
+
+STAGING_GAPS = f"""
+    with stored as (select * exclude (run_no) from ({INCREMENTAL_TEAM_STAGING}))
+    select wanted.season, count(*) as lines, count(*) filter (stored.game_id is null) as missing,
+        count(stored.game_id) filter (stored is distinct from wanted) as outdated
+    from {TEAM_LINES} as wanted left join stored using (game_id, team_id) group by all"""

@@ -34,8 +34,9 @@ FEED_LEDGER = f"""
     select response_id, endpoint,
         case when (endpoint = 'teams' or endpoint in ('team_logs', 'player_logs')
                 and season_type = 'Regular Season') is not true then 'skipped'
-            when response_id in (select response_id from ({FEED_VIOLATIONS})) then 'rejected'
-            else 'loaded' end as status,
+            when faulty then 'rejected' else 'loaded' end as status,
         case when status = 'loaded' then json_array_length(body, '$.rowSet')::bigint else 0 end
             as rows_loaded
-    from feed_responses"""
+    from feed_responses
+    left join (select distinct response_id, true as faulty from ({FEED_VIOLATIONS}))
+        using (response_id)"""

@@ -25,8 +25,8 @@ class TableSpec:
     """A declared table.
 
     ``fields`` are the columns that a source must deliver and ``stamps`` those that loading adds.
-    Derived tables declare neither, because their columns follow from their query. ``partition``
-    is a SQL expression that sorts rows into the folders which an upsert rewrites one by one.
+    Derived tables declare neither, because their columns follow from their query. ``part`` is a
+    SQL expression that sorts the rows into parts, which can be read and replaced one by one.
     """
 
     layer: str
@@ -35,7 +35,7 @@ class TableSpec:
     key: tuple[str, ...]
     fields: tuple[Field, ...] = ()
     stamps: tuple[Field, ...] = ()
-    partition: str | None = None
+    part: str = "'all'"
 
     @property
     def columns(self) -> list[str]:
@@ -97,8 +97,6 @@ _ENTITY = (
 _EMBEDDING = Field("embedding", "array<float>", "Output of the embedding model", required=True)
 _EMBEDDED_AT = Field("embedded_at", "timestamp_ntz", "Time of embedding, in UTC", required=True)
 
-_BY_SEASON = "season"
-
 RAW_TEAMS = TableSpec(
     "raw",
     "raw_teams",
@@ -154,15 +152,12 @@ RAW_PLAYER_LOGS = TableSpec(
 )
 RAW_TABLES = (RAW_TEAMS, RAW_TEAM_LOGS, RAW_PLAYER_LOGS)
 
-# Entities whose summaries stopped changing stay in the folders of past seasons, which later
-# upserts leave alone.
 VECTOR_STORE = TableSpec(
     "raw",
     "entity_embeddings",
     "The summary and vector of each team and player",
     key=ENTITY_KEY,
     fields=(*_ENTITY, _EMBEDDING, _EMBEDDED_AT),
-    partition=season_year("embedded_at"),
 )
 VECTOR_CACHE = TableSpec(
     "raw",
@@ -243,14 +238,14 @@ TEAM_STAGING = TableSpec(
     "stg_team_game_logs",
     "The latest typed line of each team in each game",
     key=("game_id", "team_id"),
-    partition=_BY_SEASON,
+    part="season",
 )
 PLAYER_STAGING = TableSpec(
     "staging",
     "stg_player_game_logs",
     "The latest typed line of each player in each game",
     key=("game_id", "player_id"),
-    partition=season_year("game_date"),
+    part=season_year("game_date"),
 )
 
 TEAM_MART = TableSpec(
@@ -258,7 +253,7 @@ TEAM_MART = TableSpec(
     "mart_team_season_stats",
     "Record, averages and ranks of each team in each season",
     key=("team_id", "team_abbreviation", "team_name", "season"),
-    partition=_BY_SEASON,
+    part="season",
 )
 PLAYER_MART = TableSpec(
     "marts",
@@ -271,28 +266,27 @@ ROLLING_FORM_MART = TableSpec(
     "mart_rolling_team_form",
     "Form of each team after every game",
     key=("team_id", "game_id"),
-    partition=_BY_SEASON,
+    part="season",
 )
 CURRENT_FORM_MART = TableSpec(
     "marts",
     "mart_current_team_form",
     "Form of each team after its latest game of each season",
     key=("team_id", "season"),
-    partition=_BY_SEASON,
+    part="season",
 )
 GAME_RESULTS_MART = TableSpec(
     "marts",
     "mart_game_results",
     "Both sides of each complete game",
     key=("game_id",),
-    partition=_BY_SEASON,
+    part="season",
 )
 STREAMED_VECTORS = TableSpec(
     "marts",
     "streamed_embeddings",
     "The vector of the latest queued record of each entity",
     key=ENTITY_KEY,
-    partition=VECTOR_STORE.partition,
 )
 WEEKLY_LOADS_MART = TableSpec(
     "marts", "mart_weekly_loads", "Volume and lateness of the feed per week", key=("week_start",)

@@ -7,7 +7,6 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -26,9 +25,6 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -98,10 +94,10 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def in_parallel(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+def in_parallel[Result](
+    spark: SparkSession, work: Callable[..., Result], *arguments: Iterable
 ) -> list[Result]:
-    """Submit independent Spark jobs side by side, and wait for all of them even if one fails."""
+    """Like ``map``, but the Spark jobs of all calls run side by side. All end, even if one fails."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-    return [job.result() for job in running]
+        calls = [pool.submit(inheritable_thread_target(spark)(work), *a) for a in zip(*arguments)]
+    return [call.result() for call in calls]

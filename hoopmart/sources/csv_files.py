@@ -6,14 +6,12 @@ rejected whole and explained, are cut up with string functions instead.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmart.schemas import TableSpec, ddl
 from hoopmart.session import spread
-from hoopmart.sources.documents import check_cells, split_documents
+from hoopmart.sources.documents import Validated, check_cells, split_documents, validate
 from hoopmart.sources.folders import Folder
 
 # A field is quoted, with inner quotes doubled, or it holds no quote or comma at all.
@@ -73,22 +71,9 @@ def check_files(files: DataFrame, spec: TableSpec) -> DataFrame:
     return check_cells(lines, spec)
 
 
-def file_verdicts(checked: DataFrame, spec: TableSpec) -> DataFrame:
-    """For each checked file, whether it is ``loaded`` or ``aborted``, and which lines were bad."""
-    counts = checked.groupBy("source_id").agg(
-        F.expr("count(source_row) as data_lines"),
-        F.expr("count_if(size(breaches) > 0) as bad_lines"),
-        F.expr("min(if(size(breaches) > 0, source_row, null)) as first_bad_line"),
-    )
-    return counts.selectExpr(
-        "source_id as file_id",
-        f"'{spec.name}' as target_table",
-        "if(bad_lines > 0, 'aborted', 'loaded') as status",
-        "data_lines",
-        "bad_lines",
-        "first_bad_line",
-        "if(bad_lines > 0, 0, data_lines) as rows_loaded",
-    )
+def extract(files: DataFrame, spec: TableSpec) -> Validated:
+    """Type and judge the files bound for ``spec``. One bad line rejects its whole file."""
+    return validate(check_files(files, spec))
 
 
 def export_csv(rows: DataFrame, spec: TableSpec, path: str) -> str:
@@ -122,4 +107,4 @@ def read_export(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
 
 
 def _exports(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if re.fullmatch(f"{_EXPORT_PREFIX}[0-9]+", name)]
+    return folder.glob(_EXPORT_PREFIX + "[0-9]" * 6)

@@ -7,17 +7,38 @@ be, and the verdict is an aggregate, so a very long document does not hold up a
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from hoopmart.functions.text import finite_number, whole_number
-from hoopmart.operators.keys import lookup_side
+from hoopmart.operators.keys import aggregate, broadcast_if_few
 from hoopmart.schemas import Field, TableSpec
-from hoopmart.session import shuffle_partitions, spread
+from hoopmart.session import materialize, shuffle_partitions, spread
 
 LONG_DOCUMENT_BYTES = 1 << 20
 
-_CONVERSIONS = {"string": lambda text: text, "bigint": whole_number, "double": finite_number}
+_CONVERSIONS = {
+    "string": "if(text = '', null, text)",
+    "bigint": whole_number("text"),
+    "double": finite_number("text"),
+}
+
+
+@dataclass(frozen=True)
+class Validated:
+    """The typed ``rows`` of the accepted documents, and one of the ``verdicts`` for each of all."""
+
+    rows: DataFrame
+    verdicts: DataFrame
+    documents: int
+    rejected: int
+    last_accepted_at: datetime | None
+
+    @property
+    def any_accepted(self) -> bool:
+        return self.documents > self.rejected
 
 
 def split_documents(
@@ -38,45 +59,62 @@ def check_cells(rows: DataFrame, spec: TableSpec) -> DataFrame:
     are then not checked. Each breach is a ``rule`` and a ``column_name``.
     """
     carried = [column for column in rows.columns if column not in ("cells", "flaw")]
-    texts = [f"nullif(get(cells, {i}), '') as {_text(f)}" for i, f in enumerate(spec.fields)]
-    typed = [f"{_CONVERSIONS[f.type](_text(f))} as {f.name}" for f in spec.fields]
+    text_of = {field: f"get(cells, {i})" for i, field in enumerate(spec.fields)}
+    # One loop per type keeps the generated code small enough for the JVM to compile. A separate
+    # expression for each column takes more than twice as long.
+    loops, value_of = [], {}
+    for kind, conversion in _CONVERSIONS.items():
+        if fields := [field for field in spec.fields if field.type == kind]:
+            texts = ", ".join(text_of[field] for field in fields)
+            loops.append(f"transform(array({texts}), text -> {conversion}) as _{kind}s")
+            value_of |= {field: f"get(_{kind}s, {i})" for i, field in enumerate(fields)}
     checks = [
         f"if({broken}, {_breach(repr(rule), repr(field.name))}, null)"
         for field in spec.fields
-        for rule, broken in _rules(field).items()
+        for rule, broken in _rules(field, text_of[field], value_of[field]).items()
     ]
     breaches = (
         f"case when flaw is not null then array({_breach('flaw', 'string(null)')})"
         f" when cells is null then array() else array_compact(array({', '.join(checks)})) end"
     )
-    return (
-        rows.selectExpr("*", *texts)
-        .selectExpr("*", *typed)
-        .selectExpr(*carried, *spec.columns, f"{breaches} as breaches")
-    )
-
+    typed = [f"{value_of[field]} as {field.name}" for field in spec.fields]
+    return rows.selectExpr("*", *loops).selectExpr(*carried, *typed, f"{breaches} as breaches")
 
-def accepted_rows(checked: DataFrame) -> DataFrame:
-    """The rows of the documents, told apart by ``source_id``, that have no breach at all."""
-    rejected = checked.where("size(breaches) > 0").select("source_id").distinct()
-    rows = checked.where("source_row is not null").drop("breaches")
-    return rows.join(lookup_side(rejected), "source_id", "left_anti")
 
+def validate(checked: DataFrame) -> Validated:
+    """Judge each document of ``checked``, which is parsed once, here.
 
-def _text(field: Field) -> str:
-    return f"_text_{field.name}"
+    Documents are told apart by ``source_id`` and carry their time in ``loaded_at``. Rows that only
+    stand for their document have a null ``source_row``.
+    """
+    checked = materialize(checked)
+    counts = aggregate(
+        checked,
+        ["source_id", "loaded_at"],
+        row_count="count(source_row)",
+        bad_rows="count_if(size(breaches) > 0)",
+        first_bad_row="min(if(size(breaches) > 0, source_row, null))",
+    )
+    verdicts = materialize(counts.selectExpr("*", "bad_rows = 0 as accepted"))
+    documents, rejected, last_accepted_at = verdicts.selectExpr(
+        "count(1)", "count_if(not accepted)", "max(if(accepted, loaded_at, null))"
+    ).first()
+    refused = broadcast_if_few(verdicts.where("not accepted").select("source_id"), rejected)
+    rows = checked.where("source_row is not null").join(refused, "source_id", "left_anti")
+    return Validated(rows.drop("breaches"), verdicts, documents, rejected, last_accepted_at)
 
 
 def _breach(rule: str, column: str) -> str:
     return f"named_struct('rule', {rule}, 'column_name', {column})"
 
 
-def _rules(field: Field) -> dict[str, str]:
+def _rules(field: Field, text: str, value: str) -> dict[str, str]:
+    """The rules of a column, each with the condition under which a cell breaks it."""
     rules = {}
     if field.required:
-        rules["required"] = f"{_text(field)} is null"
+        rules["required"] = f"coalesce({text}, '') = ''"
     if field.type != "string":
-        rules["type"] = f"{_text(field)} is not null and {field.name} is null"
+        rules["type"] = f"{value} is null and {text} != ''"
     if field.width:
-        rules["width"] = f"length({_text(field)}) > {field.width}"
+        rules["width"] = f"length({text}) > {field.width}"
     return rules

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from hoopmart.operators.keys import aggregate, union_all, unnest
 from hoopmart.schemas import RAW_PLAYER_LOGS, RAW_TEAM_LOGS, RAW_TEAMS, TableSpec
-from hoopmart.session import materialize
-from hoopmart.sources.documents import accepted_rows, check_cells, split_documents
+from hoopmart.sources.documents import Validated, check_cells, split_documents, validate
 
 DEFAULT_SEASON = "2025-26"
 REGULAR_SEASON = "Regular Season"
@@ -68,9 +67,9 @@ def check_responses(responses: DataFrame, spec: TableSpec) -> DataFrame:
     cells = ", ".join(f"get(entry, positions[{i}])" for i in range(len(spec.fields)))
 
     def split(part: DataFrame) -> DataFrame:
-        carried = ["source_id", "season", "fetched_at"]
+        carried = ["source_id", "season", "loaded_at"]
         return (
-            _open(part.withColumnRenamed("response_id", "source_id"))
+            _open(part.withColumnsRenamed({"response_id": "source_id", "fetched_at": "loaded_at"}))
             .selectExpr(
                 *carried,
                 "entries",
@@ -90,17 +89,9 @@ def check_responses(responses: DataFrame, spec: TableSpec) -> DataFrame:
     return check_cells(split_documents(responses, "body", split), spec)
 
 
-def response_verdicts(checked: DataFrame) -> DataFrame:
-    """For each checked response, whether it is ``accepted`` and its ``row_count``."""
-    return checked.groupBy("source_id", "fetched_at").agg(
-        F.expr("every(size(breaches) = 0) as accepted"), F.expr("count(source_row) as row_count")
-    )
-
-
-def extract(responses: DataFrame, spec: TableSpec, *seasons: str) -> DataFrame:
-    """The typed rows of the wanted responses. One bad row rejects its whole response."""
-    checked = check_responses(wanted(responses, spec, *seasons), spec)
-    return accepted_rows(materialize(checked))
+def extract(responses: DataFrame, spec: TableSpec, *seasons: str) -> Validated:
+    """Type and judge the wanted responses. One bad row rejects its whole response."""
+    return validate(check_responses(wanted(responses, spec, *seasons), spec))
 
 
 def schema_violations(responses: DataFrame) -> DataFrame:
@@ -122,17 +113,18 @@ def schema_drift(responses: DataFrame) -> DataFrame:
         for spec, endpoint in ENDPOINTS.items()
     )
     drifting = "concat(array_except(headers, expected), array_except(expected, headers))"
-    return (
+    drifts = (
         _open(responses.where(F.col("endpoint").isin(*ENDPOINTS.values())))
         .selectExpr("endpoint", "fetched_at", "headers", f"case endpoint {branches} end expected")
         .selectExpr("*", f"explode({drifting}) as column_name")
         .selectExpr("*", "if(array_contains(expected, column_name), 'missing', 'extra') as drift")
-        .groupBy("endpoint", "column_name", "drift")
-        .agg(
-            F.expr("count(1) as responses"),
-            F.expr("min(fetched_at) as first_seen"),
-            F.expr("max(fetched_at) as last_seen"),
-        )
+    )
+    return aggregate(
+        drifts,
+        ["endpoint", "column_name", "drift"],
+        responses="count(1)",
+        first_seen="min(fetched_at)",
+        last_seen="max(fetched_at)",
     )
 
 

@@ -11,6 +11,8 @@ class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        if set(path) & set("*?[]{}\\"):
+            raise ValueError(f"Spark would read {path!r} as a pattern")
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._hadoop_path(self.path)
@@ -20,12 +22,16 @@ class Folder:
         """The absolute address, which means the same to every part of Spark."""
         return self._files.makeQualified(self._location).toString()
 
-    def names(self) -> list[str]:
-        """What the folder holds, sorted, without hidden files. A missing folder holds nothing."""
-        if not self._files.exists(self._location):
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
-        return sorted(name for name in names if not name.startswith("."))
+    def glob(self, pattern: str) -> list[str]:
+        """The relative paths that match ``pattern``, sorted. A missing folder holds nothing."""
+        depth = pattern.count("/") + 1
+        paths = (entry.getPath().toString() for entry in self._matches(pattern))
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches ``pattern``, without fetching all the others."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
@@ -48,5 +54,8 @@ class Folder:
         if self.holds(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._child(pattern)) or []
+
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)

@@ -2,28 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from hoopmart.functions.game_fields import timestamp_literal
 from hoopmart.operators.keys import aggregate, unnest
 from hoopmart.schemas import TableSpec
 from hoopmart.sources.documents import check_cells
 
 
-def allowlist_columns(frame: DataFrame, spec: TableSpec) -> DataFrame:
-    """The declared columns, in order and in lower case. Extra ones go, and missing ones are null.
+def allowlist_columns(frame: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """The lower-case ``wanted`` columns, in order. Extra ones go, and missing ones are null.
 
     Names match in any case, and the first of several equal ones counts.
     """
     names = [column.lower() for column in frame.columns]
     by_position = frame.toDF(*(f"_{position}" for position in range(len(names))))
-    sources = (f"_{names.index(c)}" if c in names else "string(null)" for c in spec.columns)
-    return by_position.selectExpr(*sources).toDF(*spec.columns)
+    sources = (f"_{names.index(name)}" if name in names else "string(null)" for name in wanted)
+    return by_position.selectExpr(*sources).toDF(*wanted)
 
 
 def check_frame(frame: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows of ``frame`` in the declared columns and types, each with its ``breaches``."""
-    cells = ", ".join(f"string({column})" for column in spec.columns)
-    rows = allowlist_columns(frame, spec).selectExpr(f"array({cells}) cells", "string(null) flaw")
+    """The rows of ``frame`` in the declared columns and types, each with its ``breaches``.
+
+    Rows keep their ``loaded_at`` if they have one, and are stamped with the time now otherwise.
+    """
+    rows = allowlist_columns(frame, [*spec.columns, "loaded_at"]).selectExpr(
+        f"array({', '.join(f'string({column})' for column in spec.columns)}) as cells",
+        "string(null) as flaw",
+        f"coalesce(cast(loaded_at as timestamp_ntz), {timestamp_literal()}) as loaded_at",
+    )
     return check_cells(rows, spec)
 
 

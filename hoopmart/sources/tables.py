@@ -2,17 +2,22 @@
 
 Plain Parquet has no MERGE, and overwriting a folder deletes its rows before the new ones are
 safe. So tables here follow the write-then-publish pattern: Spark writes the changed partitions
-to a new folder, and one small note then names the folder that is current for each partition.
-Until that note exists, readers see the old rows. Nothing is overwritten or deleted, and a frame
-keeps showing the rows that were current when it was read. Each table expects one writer at a time.
+to a new folder, and one small note then lists the folders that are current. Until that note
+exists, readers see the old rows. Nothing is overwritten or deleted, and a frame keeps showing the
+rows that were current when it was read. Each table expects one writer at a time.
+
+Rows are partitioned by their table's ``part``, usually the season, and by the ``batch`` that
+brought them. New rows thus never cause old ones to be written again, and a correction rewrites
+only the night that it corrects.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,22 +28,34 @@ from hoopmart.schemas import TableSpec, ddl
 from hoopmart.session import materialize, scratch_folder, small_frame
 from hoopmart.sources.folders import Folder
 
-PARTITION_COLUMN = "part"
-WHOLE_TABLE = "all"
-UNKNOWN_PARTITION = "unknown"
+PARTITION_COLUMNS = ("part", "batch")
+FULL_BUILD = "full"
 _NOTES = "_published"
+_FOLDER_OF_ROW = "substring_index(substring_index(_metadata.file_path, '/', -4), '/', 3)"
 
-# Called with the new rows of the rewritten partitions, and the names of those partitions.
+# Called with all rows that the changed parts are about to hold, and the names of those parts.
 BeforePublish = Callable[[DataFrame, Collection[str]], None]
 
 
+class Partition(NamedTuple):
+    """The rows of one part and batch, as one write left them."""
+
+    write: str
+    part: str
+    batch: str
+
+    @property
+    def folder(self) -> str:
+        return f"{self.write}/part={self.part}/batch={self.batch}"
+
+
 @dataclass(frozen=True)
 class Edition:
-    """One published state of a table: its columns, and the current folder of each partition."""
+    """One published state of a table."""
 
     number: int = 0
     schema: StructType | None = None
-    folders: dict[str, str] = field(default_factory=dict)
+    partitions: frozenset[Partition] = frozenset()
 
 
 class StoredTable:
@@ -50,20 +67,21 @@ class StoredTable:
         self.path = path.rstrip("/")
         self._notes = Folder(spark, f"{self.path}/{_NOTES}")
 
-    def edition(self) -> Edition:
-        """The current edition, which has number 0 before the first write."""
-        notes = self._notes.names()
-        if not notes:
+    def edition(self, number: int | None = None) -> Edition:
+        """An earlier edition, or by default the current one, which is number 0 before any write."""
+        name = _note_name(number) if number else self._notes.last_name("[0-9]*.json")
+        if not name:
             return Edition()
-        note = json.loads(self._notes.read_text(notes[-1]))
-        return Edition(note["number"], StructType.fromJson(note["schema"]), note["folders"])
+        note = json.loads(self._notes.read_text(name))
+        partitions = frozenset(Partition(*fields) for fields in note["partitions"])
+        return Edition(note["number"], StructType.fromJson(note["schema"]), partitions)
 
     def exists(self) -> bool:
-        return bool(self._notes.names())
+        return self.edition().number > 0
 
     def has_batch(self, batch: str) -> bool:
-        """Whether :meth:`append` has added the batch of this name."""
-        return batch in self.edition().folders
+        """Whether rows of the batch of this name are stored."""
+        return any(partition.batch == batch for partition in self.edition().partitions)
 
     def read(self) -> DataFrame:
         """The current rows.
@@ -74,27 +92,30 @@ class StoredTable:
         edition = self.edition()
         if not edition.number and not self.spec.fields:
             raise FileNotFoundError(f"{self.spec.name} has not been built in {self.path}")
-        return self._scan(edition.schema or self._declared_schema(), edition.folders.values())
+        return self._scan(edition.schema or self._declared_schema(), edition.partitions)
 
     def create(self) -> None:
         """Publish the table empty, with its declared columns, unless it exists."""
         if not self.exists():
-            self._publish(Edition(), self._declared_schema(), {})
+            self._publish(Edition(), self._declared_schema(), ())
 
     def replace(self, rows: DataFrame) -> StoredTable:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._publish(self.edition(), rows.schema, self._write(rows))
+        """Make ``rows`` the whole table. Replacing it with its own rows compacts it."""
+        edition = self.edition()
+        self._publish(edition, rows.schema, self._write(_in_batch(rows, FULL_BUILD)))
         return self
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Make ``rows`` the contents of ``partitions``, and leave the others as they are."""
-        self._rewrite(self.edition(), rows, partitions)
+    def replace_parts(self, rows: DataFrame, parts: Collection[str]) -> None:
+        """Make ``rows`` the contents of ``parts``, and leave the other parts as they are."""
+        edition = self.edition()
+        replaced = {partition for partition in edition.partitions if partition.part in parts}
+        self._swap(edition, replaced, _in_batch(rows, FULL_BUILD))
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add ``rows`` without touching stored ones. Repeating a named ``batch`` adds it once."""
-        if self.spec.partition:
-            raise ValueError(f"{self.spec.name} is partitioned by its rows; use upsert")
-        self._rewrite(self.edition(), rows, (), batch=batch or uuid.uuid4().hex)
+        edition = self.edition()
+        repeated = {partition for partition in edition.partitions if partition.batch == batch}
+        self._swap(edition, repeated, _in_batch(rows, batch or edition.number + 1))
 
     def upsert(
         self,
@@ -106,97 +127,98 @@ class StoredTable:
     ) -> None:
         """Let ``rows``, which must have one row per key, replace stored rows or be inserted.
 
-        Only partitions that receive a row or hold one of the keys are rewritten, so a row that
-        moves to another partition leaves no copy behind. Without rows nothing is written.
+        Only the partitions that hold one of the keys are rewritten, wherever the new row belongs.
+        Without rows nothing is written.
 
         With ``version``, a stored row with a greater value in that column wins instead. Keys in
         ``withdraw`` are removed unless ``rows`` has them. ``before_publish`` can update derived
         tables first; if it fails, the upsert did not happen and can be repeated.
         """
-        edition = self.edition()
-        if not edition.folders:
-            self._rewrite(edition, rows, (), before_publish)
+        edition, key = self.edition(), list(self.spec.key)
+        rows = _in_batch(rows, edition.number + 1)
+        if not edition.partitions:
+            self._swap(edition, set(), rows, before_publish)
             return
-        key = list(self.spec.key)
         rows = materialize(rows)
-        keys = rows.select(key)
-        if withdraw is not None:
-            keys = keys.unionByName(withdraw.select(key))
-        touched = self._touched_partitions(edition, rows, keys)
-        if not touched:
-            return
-        folders = [edition.folders[name] for name in touched if name in edition.folders]
-        stored = self._scan(edition.schema, folders)
-        if withdraw is not None:
-            stored = stored.join(withdraw, key, "left_anti").select(stored.columns)
-        self._rewrite(edition, merge_by_key(stored, rows, key, version), touched, before_publish)
+        keys = rows.select(key) if withdraw is None else rows.select(key).union(withdraw.select(key))
+        holders = self._partitions_holding(edition, keys)
+        if holders:
+            batch = f"substring_index({_FOLDER_OF_ROW}, '=', -1) as batch"
+            stored = self._scan(edition.schema, holders).selectExpr("*", batch)
+            if withdraw is not None:
+                stored = stored.join(withdraw, key, "left_anti")
+            self._swap(edition, holders, merge_by_key(stored, rows, key, version), before_publish)
+        elif not rows.isEmpty():
+            self._swap(edition, set(), rows, before_publish)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier or stopped writes, which may be removed while no job is running."""
-        current = set(self.edition().folders.values())
-        writes = [name for name in Folder(self.spark, self.path).names() if name != _NOTES]
-        found = (folder for write in writes for folder in self._folders_of(write).values())
-        return [f"{self.path}/{folder}" for folder in found if folder not in current]
+        unused = self._find_partitions("data-*") - self.edition().partitions
+        return sorted(f"{self.path}/{partition.folder}" for partition in unused)
 
     def _declared_schema(self) -> StructType:
         return StructType.fromDDL(ddl(*self.spec.fields, *self.spec.stamps))
 
-    def _partition_name(self) -> str:
-        return f"coalesce(string({self.spec.partition}), '{UNKNOWN_PARTITION}')"
-
-    def _touched_partitions(self, edition: Edition, rows: DataFrame, keys: DataFrame) -> set[str]:
-        if not self.spec.partition:
-            return set() if keys.isEmpty() else set(edition.folders)
-        stored = self._scan(edition.schema, edition.folders.values())
-        replaced = stored.join(keys, keys.columns, "left_semi")
-        name = self._partition_name()
-        names = replaced.selectExpr(name).union(rows.selectExpr(name)).distinct()
-        return {row[0] for row in names.collect()}
-
-    def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, schema: StructType, partitions: Collection[Partition]) -> DataFrame:
+        if not partitions:
             return small_frame(self.spark, [], schema.toNullable().toDDL())
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
-
-    def _write(self, rows: DataFrame, batch: str = WHOLE_TABLE) -> dict[str, str]:
-        write = f"data-{uuid.uuid4().hex}"
-        if self.spec.partition:
-            named = rows.withColumn(PARTITION_COLUMN, F.expr(self._partition_name()))
-            named.write.partitionBy(PARTITION_COLUMN).parquet(f"{self.path}/{write}")
-        else:
-            rows.write.parquet(f"{self.path}/{write}/{PARTITION_COLUMN}={batch}")
-        return self._folders_of(write)
-
-    def _folders_of(self, write: str) -> dict[str, str]:
-        prefix = f"{PARTITION_COLUMN}="
-        names = Folder(self.spark, f"{self.path}/{write}").names()
-        return {n.removeprefix(prefix): f"{write}/{n}" for n in names if n.startswith(prefix)}
-
-    def _rewrite(
+        folders = sorted(f"{self.path}/{partition.folder}" for partition in partitions)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _partitions_holding(self, edition: Edition, keys: DataFrame) -> set[Partition]:
+        """Found by a scan of the key columns alone."""
+        stored = self._scan(edition.schema, edition.partitions)
+        located = stored.selectExpr(*keys.columns, f"{_FOLDER_OF_ROW} as folder")
+        found = located.join(keys, keys.columns, "left_semi").select("folder").distinct()
+        folders = {row.folder for row in found.collect()}
+        return {partition for partition in edition.partitions if partition.folder in folders}
+
+    def _swap(
         self,
         edition: Edition,
+        old: set[Partition],
         rows: DataFrame,
-        partitions: Collection[str],
         before_publish: BeforePublish | None = None,
-        batch: str = WHOLE_TABLE,
     ) -> None:
-        if edition.schema:
-            rows = rows.to(edition.schema)
-        written = self._write(rows, batch)
-        kept = {name: folder for name, folder in edition.folders.items() if name not in partitions}
-        if self.spec.partition and kept.keys() & written.keys():
-            raise ValueError(f"rows of {self.spec.name} lie outside {sorted(partitions)}")
+        """Publish an edition in which ``rows`` take the place of the ``old`` partitions."""
+        schema = edition.schema or rows.drop("batch").schema
+        new = self._write(rows.select(*schema.names, "batch"))
+        kept = edition.partitions - old
+        if {(p.part, p.batch) for p in kept} & {(p.part, p.batch) for p in new}:
+            raise ValueError(f"rows of {self.spec.name} lie outside the parts to be replaced")
         if before_publish:
-            before_publish(self._scan(rows.schema, written.values()), {*partitions, *written})
-        self._publish(edition, rows.schema, kept | written)
+            changed = {partition.part for partition in old | new}
+            before_publish(self._scan(schema, [p for p in kept | new if p.part in changed]), changed)
+        self._publish(edition, schema, kept | new)
+
+    def _write(self, rows: DataFrame) -> set[Partition]:
+        write = f"data-{uuid.uuid4().hex}"
+        part = F.expr(f"coalesce(string({self.spec.part}), 'unknown')")
+        writer = rows.withColumn("part", part).write.partitionBy(*PARTITION_COLUMNS)
+        writer.parquet(f"{self.path}/{write}")
+        return self._find_partitions(write)
 
-    def _publish(self, previous: Edition, schema: StructType, folders: dict[str, str]) -> Edition:
-        edition = Edition(previous.number + 1, schema.toNullable(), folders)
-        note = {"number": edition.number, "schema": edition.schema.jsonValue(), "folders": folders}
-        self._notes.create_text(f"{edition.number:010d}.json", json.dumps(note))
-        return edition
+    def _find_partitions(self, writes: str) -> set[Partition]:
+        folders = Folder(self.spark, self.path).glob(f"{writes}/part=*/batch=*")
+        return {Partition(*(name.split("=")[-1] for name in f.split("/"))) for f in folders}
+
+    def _publish(self, last: Edition, schema: StructType, partitions: Iterable[Partition]) -> None:
+        note = {
+            "number": last.number + 1,
+            "schema": schema.toNullable().jsonValue(),
+            "partitions": sorted(partitions),
+        }
+        self._notes.create_text(_note_name(last.number + 1), json.dumps(note))
 
 
 def scratch_table(spark: SparkSession, spec: TableSpec) -> StoredTable:
     """A table that does not exist yet, in the shared scratch space and outside any catalog."""
     return StoredTable(spark, spec, scratch_folder(spark, spec.name))
+
+
+def _in_batch(rows: DataFrame, batch: str | int) -> DataFrame:
+    return rows.withColumn("batch", F.lit(str(batch)))
+
+
+def _note_name(number: int) -> str:
+    return f"{number:010d}.json"

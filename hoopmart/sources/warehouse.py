@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from hoopmart.schemas import RAW_TABLES, STORED_TABLES, VECTOR_STORE, TableSpec
 from hoopmart.session import scratch_folder
 from hoopmart.sources.folders import Folder
 from hoopmart.sources.inputs import input_schema
-from hoopmart.sources.tables import PARTITION_COLUMN, Edition, StoredTable
+from hoopmart.sources.tables import PARTITION_COLUMNS, Edition, Partition, StoredTable
 
 DEFAULT_NAME = "hoopmart"
 LAYERS = ("raw", "staging", "marts")
@@ -31,6 +31,12 @@ class CatalogTable(StoredTable):
         catalog = self.spark.catalog
         return catalog.tableExists(self.name) and catalog.getTable(self.name).tableType == "VIEW"
 
+    def is_borrowed(self) -> bool:
+        """Whether the name stands for a view or attached files instead of the stored rows."""
+        if not self.spark.catalog.tableExists(self.name):
+            return False
+        return not set(PARTITION_COLUMNS) <= set(self.spark.table(self.name).columns)
+
     def forget(self) -> None:
         """Free the catalog name. The files stay, because the table is external."""
         self.spark.sql(f"drop {'view' if self.is_view() else 'table'} if exists {self.name}")
@@ -38,38 +44,48 @@ class CatalogTable(StoredTable):
     def sync_catalog(self) -> None:
         """Point the catalog entry at the current edition, whatever state the entry is in."""
         edition = self.edition()
-        listed = self._listed_partitions(edition.schema)
+        shown = self._edition_in_catalog(edition.schema)
+        if shown == edition:
+            return
+        listing = self.spark.sql(f"show partitions {self.name}").collect()
+        listed = {_partition(*re.findall("=([^/]*)", row[0])) for row in listing}
         added = []
-        for name, folder in edition.folders.items():
-            location = f"location {_quoted(f'{self.path}/{folder}')}"
-            if name in listed:
-                self.spark.sql(f"alter table {self.name} {_partition(name)} set {location}")
+        for each in edition.partitions - shown.partitions:
+            partition = _partition(each.part, each.batch)
+            location = f"location {_quoted(f'{self.path}/{each.folder}')}"
+            if partition in listed:
+                self._alter(f"{partition} set {location}")
             else:
-                added.append(f"{_partition(name)} {location}")
+                added.append(f"{partition} {location}")
         if added:
-            self.spark.sql(f"alter table {self.name} add {' '.join(added)}")
-        if gone := listed - edition.folders.keys():
-            self.spark.sql(f"alter table {self.name} drop {', '.join(map(_partition, gone))}")
+            self._alter(f"add {' '.join(added)}")
+        if gone := listed - {_partition(each.part, each.batch) for each in edition.partitions}:
+            self._alter(f"drop {', '.join(gone)}")
+        self._alter(f"set tblproperties ('edition' = '{edition.number}')")
 
-    def _listed_partitions(self, schema: StructType) -> set[str]:
-        """The partitions of the catalog entry, which is first made anew unless it fits."""
+    def _edition_in_catalog(self, schema: StructType) -> Edition:
+        """The edition that the entry last showed in full. One that does not fit is made anew."""
         if self.spark.catalog.tableExists(self.name):
-            wanted = [(f.name, f.dataType.simpleString()) for f in schema]
-            if self.spark.table(self.name).dtypes == [*wanted, (PARTITION_COLUMN, "string")]:
-                listing = self.spark.sql(f"show partitions {self.name}").collect()
-                return {row[0].partition("=")[2] for row in listing}
+            columns = [(column.name, column.dataType.simpleString()) for column in schema]
+            columns += [(name, "string") for name in PARTITION_COLUMNS]
+            if self.spark.table(self.name).dtypes == columns:
+                properties = dict(self.spark.sql(f"show tblproperties {self.name}").collect())
+                number = int(properties.get("edition", 0))
+                return self.edition(number) if number else Edition()
             self.forget()
         self.spark.sql(
             f"create table {self.name} ({_definitions(self.spec, schema)}) using parquet"
-            f" partitioned by ({PARTITION_COLUMN} string)"
+            " partitioned by (part string, batch string)"
             f" comment {_quoted(self.spec.comment)} location {_quoted(self.path)}"
         )
-        return set()
+        return Edition()
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"alter table {self.name} {change}")
 
-    def _publish(self, previous: Edition, schema: StructType, folders: dict[str, str]) -> Edition:
-        edition = super()._publish(previous, schema, folders)
+    def _publish(self, last: Edition, schema: StructType, partitions: Iterable[Partition]) -> None:
+        super()._publish(last, schema, partitions)
         self.sync_catalog()
-        return edition
 
 
 class Warehouse:
@@ -89,7 +105,10 @@ class Warehouse:
         for layer, namespace in self.namespaces.items():
             # Dropping a namespace removes its location, so that must not be where the data is.
             location = _quoted(f"{self.root}/_namespaces/{layer}")
-            spark.sql(f"create namespace if not exists {namespace} location {location}")
+            about = f"comment {_quoted(self.root)} location {location}"
+            spark.sql(f"create namespace if not exists {namespace} {about}")
+            if spark.catalog.getDatabase(namespace).description != self.root:
+                raise ValueError(f"{namespace} belongs to another folder; choose another name")
         for table in self.stored_tables():
             if not table.is_view():
                 table.sync_catalog()
@@ -107,15 +126,12 @@ class Warehouse:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """Whatever has this name in the catalog: a stored table, attached files or a view."""
-        return self.spark.table(self.name_of(spec)).drop(PARTITION_COLUMN)
+        return self.spark.table(self.name_of(spec)).drop(*PARTITION_COLUMNS)
 
     def snapshot(self, spec: TableSpec) -> DataFrame:
         """Like :meth:`read`, but a stored table stays as it is now, whatever is published later."""
-        if self.spark.catalog.tableExists(self.name_of(spec)):
-            listed = self.spark.table(self.name_of(spec))
-            if PARTITION_COLUMN not in listed.columns:
-                return listed
-        return self.table(spec).read()
+        table = self.table(spec)
+        return self.read(spec) if table.is_borrowed() else table.read()
 
     def create_missing_tables(self) -> None:
         """Create the raw tables and the vector store, typed and commented, emptying none."""
@@ -164,8 +180,8 @@ def _definitions(spec: TableSpec, schema: StructType) -> str:
     return ", ".join(definitions)
 
 
-def _partition(name: str) -> str:
-    return f"partition ({PARTITION_COLUMN} = {_quoted(name)})"
+def _partition(part: str, batch: str) -> str:
+    return f"partition (part = {_quoted(part)}, batch = {_quoted(batch)})"
 
 
 def _quoted(text: str) -> str:

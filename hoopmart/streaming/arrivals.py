@@ -14,6 +14,7 @@ from hoopmart.session import scratch_folder
 from hoopmart.sources.inputs import input_schema
 
 REPLAY_BATCHES = 3
+STATE_PARTITIONS = 4
 
 # Called with the rows of a batch and a name for it, which is the same if the batch is repeated.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -32,35 +33,33 @@ class Arrivals:
     progress: str
     files_per_batch: int | None = None
 
-    def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(input_schema(self.spec))
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder, recursiveFileLookup=True)
+    def drain(self, handle: BatchHandler) -> None:
+        """Pass everything that has arrived since the last call to ``handle``, then stop."""
+        self._run(self._stream(self.spark), "append", handle)
 
-    def drain(
-        self,
-        handle: BatchHandler,
-        running_totals: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
-        """Pass everything that has arrived since the last call to ``handle``, then stop.
+    def drain_totals(self, totals: Callable[[DataFrame], DataFrame], handle: BatchHandler) -> None:
+        """Like :meth:`drain`, but ``handle`` gets an aggregation of few groups over all rows so far.
 
-        With ``running_totals``, a streaming aggregation, ``handle`` gets its whole result instead.
+        Every partition of the state is saved after every batch, so the stream runs in a session of
+        its own with few of them. Rows are still totalled where they are read.
         """
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+        self._run(totals(self._stream(session)), "complete", handle)
+
+    def _stream(self, session: SparkSession) -> DataFrame:
+        reader = session.readStream.schema(input_schema(self.spec))
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(self.folder, recursiveFileLookup=True)
 
+    def _run(self, stream: DataFrame, output_mode: str, handle: BatchHandler) -> None:
         def on_batch(rows: DataFrame, number: int) -> None:
-            stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(rows, f"{stream_id}-{number}")
 
-        stream = running_totals(self.stream()) if running_totals else self.stream()
-        (
-            stream.writeStream.foreachBatch(on_batch)
-            .outputMode("complete" if running_totals else "append")
-            .option("checkpointLocation", self.progress)
-            .trigger(availableNow=True)
-            .start()
-            .awaitTermination()
-        )
+        writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
+        writer.trigger(availableNow=True).start(checkpointLocation=self.progress).awaitTermination()
 
 
 def replay(rows: DataFrame, spec: TableSpec, batches: int = REPLAY_BATCHES) -> Arrivals:

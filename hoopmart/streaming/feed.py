@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 
 from hoopmart.operators.keys import union_all
 from hoopmart.schemas import FEED_LEDGER, RAW_TABLES, TableSpec
-from hoopmart.session import in_parallel, materialize
-from hoopmart.sources.documents import accepted_rows
-from hoopmart.sources.feed import check_responses, response_verdicts, wanted
+from hoopmart.session import in_parallel
+from hoopmart.sources.feed import extract
 from hoopmart.sources.warehouse import Warehouse
 from hoopmart.streaming.arrivals import Arrivals
 
@@ -21,13 +20,14 @@ def stream_feed(arrivals: Arrivals, warehouse: Warehouse) -> None:
     Each append carries the name of its batch, so a repeated batch replaces its own rows. The
     ledger is written last and marks the batch as done.
     """
+    warehouse.create_missing_tables()
     ledger = warehouse.table(FEED_LEDGER)
 
     def load(responses: DataFrame, batch: str, spec: TableSpec) -> DataFrame:
-        checked = materialize(check_responses(wanted(responses, spec), spec))
-        rows = accepted_rows(checked).withColumnRenamed("fetched_at", "loaded_at")
-        warehouse.table(spec).append(rows.select(spec.stored_columns), batch)
-        return response_verdicts(checked).withColumnRenamed("source_id", "response_id")
+        sent = extract(responses, spec)
+        if sent.any_accepted:
+            warehouse.table(spec).append(sent.rows.select(spec.stored_columns), batch)
+        return sent.verdicts.withColumnRenamed("source_id", "response_id")
 
     def handle(responses: DataFrame, batch: str) -> None:
         if ledger.has_batch(batch):

@@ -47,7 +47,7 @@ def stream_game_results(arrivals: Arrivals, staging: StoredTable, results: Store
 
 def stream_weekly_loads(arrivals: Arrivals, figures: StoredTable) -> None:
     """Publish the volume and lateness of the feed per week. The state is one row per week."""
-    arrivals.drain(lambda weeks, _: figures.replace(weeks), running_totals=weekly_load_figures)
+    arrivals.drain_totals(weekly_load_figures, lambda weeks, _: figures.replace(weeks))
 
 
 def _stream_by_season(
@@ -63,7 +63,7 @@ def _stream_by_season(
     """
 
     def refresh(lines: DataFrame, seasons: Collection[str]) -> None:
-        target.replace_partitions(derive(lines), seasons)
+        target.replace_parts(derive(lines), seasons)
 
     if staging.exists() and not target.exists():
         target.replace(derive(staging.read()))

@@ -30,14 +30,14 @@ def landed(spark, *responses):
 def test_headers_match_in_any_case_and_order_and_the_first_counts(spark):
     headers = ["Abbreviation", "EXTRA", "ID", "full_name", "id", "year_founded", "city"]
     body = json.dumps({"headers": headers, "rowSet": [["ACE", 0, "7", " Aces", 8, 1950.0, ""]]})
-    rows = feed.extract(landed(spark, response(1, RAW_TEAMS, body)), RAW_TEAMS)
+    rows = feed.extract(landed(spark, response(1, RAW_TEAMS, body)), RAW_TEAMS).rows
     assert rows_of(rows.select(RAW_TEAMS.columns)) == [(7, " Aces", "ACE", None, None, None, 1950)]
 
 
 def test_one_bad_row_rejects_its_response_and_is_explained(spark):
     bad = CLUB | {"id": None, "abbreviation": "TOOLONG", "year_founded": 7.5}
     responses = landed(spark, response(1, RAW_TEAMS, [CLUB, bad, bad]), response(2, RAW_TEAMS, [CLUB]))
-    assert rows_of(feed.extract(responses, RAW_TEAMS).select("source_id")) == [(2,)]
+    assert rows_of(feed.extract(responses, RAW_TEAMS).rows.select("source_id")) == [(2,)]
     assert rows_of(feed.schema_violations(responses).drop("endpoint")) == [
         (1, "required", "id", 2),
         (1, "type", "year_founded", 2),
@@ -47,9 +47,9 @@ def test_one_bad_row_rejects_its_response_and_is_explained(spark):
 
 def test_long_responses_get_the_same_verdicts_when_shared_out(spark, odd_tables, monkeypatch):
     responses = read_input(spark, odd_tables, FEED_RESPONSES)
-    whole = feed.extract(responses, RAW_PLAYER_LOGS)
+    whole = feed.extract(responses, RAW_PLAYER_LOGS).rows
     monkeypatch.setattr(documents, "LONG_DOCUMENT_BYTES", 500)
-    assert_same_rows(feed.extract(responses, RAW_PLAYER_LOGS), whole)
+    assert_same_rows(feed.extract(responses, RAW_PLAYER_LOGS).rows, whole)
 
 
 def test_a_season_replaces_the_last_one_and_loads_the_same_twice(spark, warehouse):

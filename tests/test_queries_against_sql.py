@@ -40,6 +40,7 @@ STATEMENTS = {
     staging.incremental_team_staging: staging_sql.INCREMENTAL_TEAM_STAGING,
     staging.incremental_player_staging: staging_sql.INCREMENTAL_PLAYER_STAGING,
     staging.lookback_staging: staging_sql.LOOKBACK_STAGING,
+    staging.staging_gaps: staging_sql.STAGING_GAPS,
     staging.merge_corrections: staging_sql.MERGE_CORRECTIONS,
     marts.team_season_stats: marts_sql.TEAM_SEASON_STATS,
     marts.player_season_stats: marts_sql.PLAYER_SEASON_STATS,
@@ -47,6 +48,7 @@ STATEMENTS = {
     marts.player_leaderboard: marts_sql.PLAYER_LEADERBOARD,
     marts.player_mart_changes: marts_sql.PLAYER_MART_CHANGES,
     marts.run_models: marts_sql.RUN_MODELS,
+    marts.team_mart_view: marts_sql.TEAM_SEASON_STATS,
     marts.nightly_refresh: marts_sql.NIGHTLY_REFRESH,
     teams.game_results: teams_sql.GAME_RESULTS,
     teams.head_to_head: teams_sql.HEAD_TO_HEAD,
@@ -64,11 +66,13 @@ STATEMENTS = {
     players.rolling_player_form: players_sql.ROLLING_PLAYER_FORM,
     players.player_usage_rate: players_sql.PLAYER_USAGE_RATE,
     quality.not_null_checks: quality_sql.NOT_NULL_CHECKS,
+    quality.schema_contract: quality_sql.SCHEMA_CONTRACT,
     quality.duplicate_key_report: quality_sql.DUPLICATE_KEY_REPORT,
     quality.orphan_references: quality_sql.ORPHAN_REFERENCES,
     quality.load_audit: quality_sql.LOAD_AUDIT,
     quality.stat_corrections: quality_sql.STAT_CORRECTIONS,
     quality.box_score_consistency: quality_sql.BOX_SCORE_CONSISTENCY,
+    quality.fantasy_score_audit: quality_sql.FANTASY_SCORE_AUDIT,
     quality.box_score_reconciliation: quality_sql.BOX_SCORE_RECONCILIATION,
     quality.label_conflicts: quality_sql.LABEL_CONFLICTS,
     quality.embedding_freshness: quality_sql.EMBEDDING_FRESHNESS,
@@ -88,6 +92,7 @@ STATEMENTS = {
     retrieval.cosine_top_k: retrieval_sql.COSINE_TOP_K,
     retrieval.hit_previews: retrieval_sql.HIT_PREVIEWS,
     retrieval.top_k_by_type: retrieval_sql.TOP_K_BY_TYPE,
+    retrieval.named_first_top_k: retrieval_sql.NAMED_FIRST_TOP_K,
     retrieval.retrieval_name_recall: retrieval_sql.RETRIEVAL_NAME_RECALL,
     streams.stream_player_staging: staging_sql.STAGE_PLAYER_LOGS,
     streams.stream_team_mart: marts_sql.TEAM_SEASON_STATS,

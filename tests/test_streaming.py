@@ -41,10 +41,9 @@ def stop_and_resume(monkeypatch):
 
     def run(stream, spec):
         def publish_and_stop(table, *arguments):
-            edition = publish(table, *arguments)
+            publish(table, *arguments)
             if table.spec == spec:
                 raise InterruptedError
-            return edition
 
         with monkeypatch.context() as patch:
             patch.setattr(StoredTable, "_publish", publish_and_stop)

@@ -11,7 +11,7 @@ from hoopmart.sources.warehouse import CatalogTable, Warehouse
 from tests import made_up
 from tests.compare import rows_of
 
-SCORES = TableSpec("marts", "scores", "Made up for the tests", key=("id",), partition="season")
+SCORES = TableSpec("marts", "scores", "Made up for the tests", key=("id",), part="season")
 LOG = TableSpec("marts", "log", "Made up for the tests", key=("id",))
 START = [(1, "a", 1), (2, "b", 1), (3, None, 1)]
 
@@ -30,19 +30,23 @@ def stop(*_):
     raise InterruptedError
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(table, scores):
-    before = table.edition().folders
-    table.upsert(scores((2, "b", 2), (4, "c", 2)))
-    after = table.edition().folders
-    assert rows_of(table.read()) == [(1, "a", 1), (2, "b", 2), (3, None, 1), (4, "c", 2)]
-    assert {name for name in after if after[name] != before.get(name)} == {"b", "c"}
-    assert table.unused_folders() == [f"{table.path}/{before['b']}"]
+def test_an_upsert_rewrites_only_the_partitions_that_hold_its_keys(table, scores):
+    def written_by(*rows) -> set[tuple]:
+        before = table.edition().partitions
+        table.upsert(scores(*rows))
+        return {(each.part, each.batch) for each in table.edition().partitions - before}
+
+    assert written_by((4, "b", 1), (5, "b", 1)) == {("b", "2")}
+    assert table.unused_folders() == []
+    assert written_by((5, "b", 2)) == {("b", "2"), ("b", "3")}
+    assert [folder.endswith("/part=b/batch=2") for folder in table.unused_folders()] == [True]
+    assert rows_of(table.read()) == [*START, (4, "b", 1), (5, "b", 2)]
 
 
 def test_a_row_that_moves_leaves_no_copy(table, scores):
     table.upsert(scores((1, None, 2), (3, "b", 2)))
     assert rows_of(table.read()) == [(1, None, 2), (2, "b", 1), (3, "b", 2)]
-    assert "a" not in table.edition().folders
+    assert {partition.part for partition in table.edition().partitions} == {"b", "unknown"}
 
 
 def test_an_older_version_does_not_replace_a_newer_one(table, scores):
@@ -93,7 +97,7 @@ def test_the_slower_of_two_writers_fails(table, scores):
 
 def test_rows_outside_the_replaced_partitions_are_refused(table, scores):
     with pytest.raises(ValueError):
-        table.replace_partitions(scores((7, "b", 1)), ["a"])
+        table.replace_parts(scores((7, "b", 1)), ["a"])
     assert rows_of(table.read()) == START
 
 
@@ -143,3 +147,8 @@ def test_opening_a_warehouse_repairs_its_catalog(spark, warehouse, scores, monke
     assert rows_of(Warehouse(spark, warehouse.root, warehouse.name).read(TEAM_MART)) == START[1:]
     spark.sql(f"drop namespace {warehouse.namespaces['marts']} cascade")
     assert rows_of(Warehouse(spark, warehouse.root, warehouse.name).read(TEAM_MART)) == START[1:]
+
+
+def test_two_folders_cannot_share_a_name(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="another folder"):
+        Warehouse(spark, str(tmp_path), warehouse.name)

@@ -121,15 +121,12 @@ def test_a_stopped_night_can_be_run_again(spark, warehouse, monkeypatch, stopped
     assert store.edition().number == 1
 
 
-def test_every_data_test_runs_before_a_failure_is_raised(spark, warehouse):
-    def store(team_id, player_id):
-        lines = {TEAM_LOGS: team_line("g", team_id), PLAYER_LOGS: player_line("g", player_id)}
-        for model, line in lines.items():
-            warehouse.table(model.table).replace(stage(frame(spark, model.raw, [line]), model))
-
-    store(1, 1)
-    assert transform.run_data_tests(warehouse).where("status = 'pass'").count() == 5
-    store(None, None)
+def test_every_data_test_runs_before_a_failure_is_raised(spark):
+    def staged(entity_id) -> dict:
+        lines = {TEAM_LOGS: team_line("g", entity_id), PLAYER_LOGS: player_line("g", entity_id)}
+        return {model: stage(frame(spark, model.raw, [row]), model) for model, row in lines.items()}
+
+    assert transform.run_data_tests(staged(1)).where("status = 'pass'").count() == 5
     with pytest.raises(transform.DataTestsFailed, match="player_id.*team_id") as failure:
-        transform.run_data_tests(warehouse)
+        transform.run_data_tests(staged(None))
     assert failure.value.report.count() == 59
