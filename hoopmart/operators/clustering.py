@@ -32,13 +32,18 @@ def standardize(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame
     return rows.selectExpr("*", f"array({', '.join(scaled)}) as {name}")
 
 
+def varies(rows: DataFrame, column: str) -> bool:
+    """Whether ``column`` has two different values, without which Spark's k-means fails."""
+    return bool(rows.selectExpr(f"min({column}) != max({column})").first()[0])
+
+
 def cluster(rows: DataFrame, column: str, clusters: int, tries: int = TRIES) -> DataFrame:
     """Add ``cluster_id``, ``cluster_size`` and the ``distance`` to the mean of the row's cluster.
 
     There are at most ``clusters`` of them, from the best of ``tries`` differently seeded runs.
     """
     points = materialize(rows.withColumn("features", array_to_vector(column)))
-    if clusters == 1 or points.isEmpty():
+    if clusters == 1 or not varies(points, column):
         assigned = points.withColumn("prediction", F.lit(0))
     else:
         runs = [KMeans(k=clusters, maxIter=MAX_PASSES, seed=seed) for seed in range(tries)]

@@ -30,18 +30,18 @@ def first_per_key(
 
 
 def merge_by_key(
-    target: DataFrame, source: DataFrame, key: Sequence[str], version: str | None = None
+    target: DataFrame, source: DataFrame, keys: DataFrame, version: str | None = None
 ) -> DataFrame:
-    """Each ``source`` row replaces all ``target`` rows with its key, or is added to them.
+    """``source`` in place of the ``target`` rows with one of ``keys``, which include all its own.
 
     With ``version``, the row with the greatest value in that column wins, and the source on a tie.
     """
-    keys = source.select(*key)
+    key = keys.columns
     if version:
-        rivals = target.join(keys, list(key), "left_semi").selectExpr("*", "true as _stored")
+        rivals = target.join(keys, key, "left_semi").selectExpr("*", "true as _stored")
         both = rivals.unionByName(source.selectExpr("*", "false as _stored"))
         source = first_per_key(both, key, f"{version} desc, _stored").drop("_stored")
-    return target.join(keys, list(key), "left_anti").unionByName(source).select(target.columns)
+    return target.join(keys, key, "left_anti").unionByName(source).select(target.columns)
 
 
 def merge_outcomes(

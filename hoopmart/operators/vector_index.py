@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmart.functions.vectors import cosine_matrix, to_matrix, unit_vector
+from hoopmart.operators.clustering import varies
 from hoopmart.operators.exact_search import SCORES_AT_ONCE, best_rows
 from hoopmart.operators.keys import aggregate, first_per_key
 from hoopmart.schemas import ENTITY_KEY
-from hoopmart.session import materialize, small_frame
+from hoopmart.session import in_parallel, materialize, small_frame
 
 MAX_CENTRE_NUMBERS = 1 << 22
 MAX_FILLED_CELLS = 1_000_000
@@ -35,12 +37,15 @@ TRAINING_PASSES = 5
 ROWS_PER_GROUP = 10_000
 
 CALIBRATION_QUERIES = 256
-# Real questions lie further from the stored vectors than those do from each other. Calibrating on
-# more neighbours than are ever asked for leaves room for that.
-CALIBRATION_DEPTH = 3
 TARGET_RECALL = 0.97
+# Calibrating on more neighbours than are ever asked for leaves a margin.
+CALIBRATION_DEPTH = 2
+# Questions lie between the stored vectors. To resemble them, each sample gets this much of another.
+QUESTION_BLEND = 0.6
 
-_ENTRY_COLUMNS = "scope string, cell int, entity_type string, entity_id bigint, embedding array<float>"
+_ENTRY_COLUMNS = (
+    "scope string, cell int, entity_type string, entity_id bigint, embedding array<float>"
+)
 _LAYOUT_COLUMNS = (
     "centres array<array<double>>, filled array<struct<scope: string, cell: int, rows: bigint>>,"
     " scope string, max_hits int, budget bigint"
@@ -85,20 +90,25 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, entities: DataFrame, path: str, max_hits: int = 10, scope: str = "''"
+        cls,
+        entities: DataFrame,
+        path: str,
+        max_hits: int = 10,
+        scope: str = "''",
+        blend: float = QUESTION_BLEND,
     ) -> VectorIndex:
         """Index one usable ``embedding`` per entity into a new folder.
 
         Queries match only entities with the same value of the SQL expression ``scope``. No search
         may ask for more than ``max_hits``, so that many entities per identical vector are enough
-        to answer any of them, and a vector shared by millions costs no more than that.
+        to answer any of them, and a vector shared by millions costs no more than that. Set
+        ``blend`` to 0 if the queries will be the stored vectors themselves.
         """
         spark = entities.sparkSession
         scoped = entities.selectExpr(f"{scope} as scope", *ENTITY_KEY, "embedding")
         kept = first_per_key(scoped, ["scope", "embedding"], ", ".join(ENTITY_KEY), max_hits)
         kept = materialize(kept)
-        count = kept.count()
-        centres = _learn_centres(kept, count)
+        centres = _learn_centres(kept)
 
         def nearest_cell(embeddings: pa.Array) -> pa.Array:
             pieces = _pieces(to_matrix(embeddings), len(centres))
@@ -110,7 +120,7 @@ class VectorIndex:
 
         entries = _read_entries(spark, path)
         layout = Layout(centres, _by_scope(_cell_counts(entries)), scope, max_hits, max_hits)
-        budget = max(max_hits, _measure_budget(entries, layout))
+        budget = max(max_hits, _measure_budget(entries, layout, blend))
         filled = [(s, *cell) for s, cells in layout.filled.items() for cell in cells.items()]
         row = (centres.tolist(), filled, scope, max_hits, budget)
         small_frame(spark, [row], _LAYOUT_COLUMNS).write.parquet(f"{path}/layout")
@@ -184,41 +194,46 @@ def _nearest_in_group(queries: pa.Table, entries: pa.Table, key: list[str], hits
     return pa.table(columns, names=[*key, "hit_type", "hit_id", "similarity"])
 
 
-def _learn_centres(entities: DataFrame, count: int) -> np.ndarray:
-    """About the square root of ``count`` centres of length 1, learnt from a hashed sample."""
-    if not count:
-        return np.empty((0, 0))
-    size = entities.selectExpr("size(embedding)").first()[0]
-    cells = min(math.isqrt(count), MAX_CENTRE_NUMBERS // size)
-    if cells < 2:
-        return np.ones((1, size))
+def _learn_centres(entities: DataFrame) -> np.ndarray:
+    """As many centres of length 1 as a cell has vectors, learnt from a hashed sample."""
+    count, size = entities.selectExpr("count(1)", "coalesce(max(size(embedding)), 1)").first()
+    cells = max(2, min(math.isqrt(count), MAX_CENTRE_NUMBERS // size))
     stride = max(1, count // (cells * TRAINING_ROWS_PER_CELL))
     sample = entities.where(f"pmod(xxhash64(entity_type, entity_id), {stride}) = 0")
-    points = sample.select(array_to_vector(F.expr(unit_vector("embedding"))).alias("features"))
-    # Random starting points put more centres where the vectors are dense, which evens out the cells.
+    points = materialize(sample.selectExpr(f"{unit_vector('embedding')} as direction").distinct())
+    if not varies(points, "direction"):
+        return np.eye(1, size)
+    # Random starting points put more centres where vectors are dense, which evens out the cells.
     learner = KMeans(k=cells, initMode="random", maxIter=TRAINING_PASSES, seed=0)
-    centres = np.array(learner.fit(materialize(points)).clusterCenters())
-    lengths = np.linalg.norm(centres, axis=1, keepdims=True)
-    return centres / np.where(lengths > 0, lengths, 1)
+    model = learner.fit(points.select(array_to_vector("direction").alias("features")))
+    return _unit_rows(np.array(model.clusterCenters()))
 
 
-def _measure_budget(entries: DataFrame, layout: Layout) -> int:
+def _measure_budget(entries: DataFrame, layout: Layout, blend: float) -> int:
     """How many vectors a search must see to meet ``TARGET_RECALL`` of the true neighbours."""
+    spark, depth = entries.sparkSession, CALIBRATION_DEPTH * layout.max_hits
     by_hash = entries.orderBy(F.xxhash64("entity_id", "entity_type"))
     sample = by_hash.limit(CALIBRATION_QUERIES).select("scope", "embedding").collect()
-    needed = [0]
-    for scope in {row.scope for row in sample}:
-        vectors = [row.embedding for row in sample if row.scope == scope]
+
+    def budgets_needed(scope: str) -> list[int]:
+        vectors = _unit_rows(np.array([row.embedding for row in sample if row.scope == scope]))
+        vectors += blend * np.roll(vectors, 1, axis=0)
         searches = small_frame(
-            entries.sparkSession,
-            [(i, CALIBRATION_DEPTH * layout.max_hits, v) for i, v in enumerate(vectors)],
-            "question_id bigint, top_k bigint, embedding array<float>",
+            spark,
+            [(number, depth, vector) for number, vector in enumerate(vectors.tolist())],
+            "question_id bigint, top_k bigint, embedding array<double>",
         )
-        truth = best_rows(searches, entries.where(F.col("scope") == scope), ["cell"])
-        cells, seen = layout.route(scope, np.array(vectors))
-        for query, cell in truth.select("question_id", "cell").collect():
-            needed.append(seen[query][cells[query] == cell].item() + 1)
-    return math.ceil(np.quantile(needed, TARGET_RECALL))
+        truth = best_rows(searches, entries.where(F.col("scope") == scope), ["cell"]).collect()
+        cells, seen = layout.route(scope, vectors)
+        return [seen[h.question_id][cells[h.question_id] == h.cell].item() + 1 for h in truth]
+
+    needed = in_parallel(spark, budgets_needed, {row.scope for row in sample})
+    return math.ceil(np.quantile([0, *chain(*needed)], TARGET_RECALL))
+
+
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1)
 
 
 def _cell_counts(rows: DataFrame) -> list:

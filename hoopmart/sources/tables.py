@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoopmart.operators.keys import merge_by_key
+from hoopmart.operators.keys import broadcast_if_few, merge_by_key
 from hoopmart.schemas import TableSpec, ddl
 from hoopmart.session import materialize, scratch_folder, small_frame
 from hoopmart.sources.folders import Folder
@@ -102,20 +102,20 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> StoredTable:
         """Make ``rows`` the whole table. Replacing it with its own rows compacts it."""
         edition = self.edition()
-        self._publish(edition, rows.schema, self._write(_in_batch(rows, FULL_BUILD)))
+        self._publish(edition, rows.schema, self._write(self._labelled(rows, FULL_BUILD)))
         return self
 
     def replace_parts(self, rows: DataFrame, parts: Collection[str]) -> None:
         """Make ``rows`` the contents of ``parts``, and leave the other parts as they are."""
         edition = self.edition()
         replaced = {partition for partition in edition.partitions if partition.part in parts}
-        self._swap(edition, replaced, _in_batch(rows, FULL_BUILD))
+        self._swap(edition, replaced, self._labelled(rows, FULL_BUILD))
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add ``rows`` without touching stored ones. Repeating a named ``batch`` adds it once."""
         edition = self.edition()
         repeated = {partition for partition in edition.partitions if partition.batch == batch}
-        self._swap(edition, repeated, _in_batch(rows, batch or edition.number + 1))
+        self._swap(edition, repeated, self._labelled(rows, batch or edition.number + 1))
 
     def upsert(
         self,
@@ -130,26 +130,29 @@ class StoredTable:
         Only the partitions that hold one of the keys are rewritten, wherever the new row belongs.
         Without rows nothing is written.
 
-        With ``version``, a stored row with a greater value in that column wins instead. Keys in
-        ``withdraw`` are removed unless ``rows`` has them. ``before_publish`` can update derived
-        tables first; if it fails, the upsert did not happen and can be repeated.
+        With ``version``, a stored row with a greater value in that column wins instead. Without,
+        keys in ``withdraw`` are removed unless ``rows`` has them. ``before_publish`` can update
+        derived tables first; if it fails, the upsert did not happen and can be repeated.
         """
         edition, key = self.edition(), list(self.spec.key)
-        rows = _in_batch(rows, edition.number + 1)
+        rows = self._labelled(rows, edition.number + 1)
         if not edition.partitions:
             self._swap(edition, set(), rows, before_publish)
             return
         rows = materialize(rows)
-        keys = rows.select(key) if withdraw is None else rows.select(key).union(withdraw.select(key))
-        holders = self._partitions_holding(edition, keys)
+        keys = rows.select(key)
+        if withdraw is not None:
+            keys = keys.union(withdraw.select(key))
+        count, lowest, highest = keys.select(F.count("*"), F.min(key[0]), F.max(key[0])).first()
+        if not count:
+            return
+        keys = broadcast_if_few(keys, count)
+        holders = self._partitions_holding(edition, keys, F.col(key[0]).between(lowest, highest))
         if holders:
-            batch = f"substring_index({_FOLDER_OF_ROW}, '=', -1) as batch"
-            stored = self._scan(edition.schema, holders).selectExpr("*", batch)
-            if withdraw is not None:
-                stored = stored.join(withdraw, key, "left_anti")
-            self._swap(edition, holders, merge_by_key(stored, rows, key, version), before_publish)
-        elif not rows.isEmpty():
-            self._swap(edition, set(), rows, before_publish)
+            own_batch = F.expr(f"substring_index({_FOLDER_OF_ROW}, '=', -1)")
+            stored = self._labelled(self._scan(edition.schema, holders), own_batch)
+            rows = merge_by_key(stored, rows, keys, version).hint("rebalance", *PARTITION_COLUMNS)
+        self._swap(edition, holders, rows, before_publish)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier or stopped writes, which may be removed while no job is running."""
@@ -159,15 +162,19 @@ class StoredTable:
     def _declared_schema(self) -> StructType:
         return StructType.fromDDL(ddl(*self.spec.fields, *self.spec.stamps))
 
+    def _labelled(self, rows: DataFrame, batch: Column | str | int) -> DataFrame:
+        part = F.expr(f"coalesce(string({self.spec.part}), 'unknown')")
+        return rows.withColumns({"part": part, "batch": F.lit(batch).cast("string")})
+
     def _scan(self, schema: StructType, partitions: Collection[Partition]) -> DataFrame:
         if not partitions:
             return small_frame(self.spark, [], schema.toNullable().toDDL())
         folders = sorted(f"{self.path}/{partition.folder}" for partition in partitions)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _partitions_holding(self, edition: Edition, keys: DataFrame) -> set[Partition]:
-        """Found by a scan of the key columns alone."""
-        stored = self._scan(edition.schema, edition.partitions)
+    def _partitions_holding(self, edition: Edition, keys: DataFrame, span: Column) -> set[Partition]:
+        """Found from the key columns alone, skipping files that lie outside the keys' ``span``."""
+        stored = self._scan(edition.schema, edition.partitions).where(span)
         located = stored.selectExpr(*keys.columns, f"{_FOLDER_OF_ROW} as folder")
         found = located.join(keys, keys.columns, "left_semi").select("folder").distinct()
         folders = {row.folder for row in found.collect()}
@@ -181,8 +188,8 @@ class StoredTable:
         before_publish: BeforePublish | None = None,
     ) -> None:
         """Publish an edition in which ``rows`` take the place of the ``old`` partitions."""
-        schema = edition.schema or rows.drop("batch").schema
-        new = self._write(rows.select(*schema.names, "batch"))
+        schema = edition.schema or rows.drop(*PARTITION_COLUMNS).schema
+        new = self._write(rows.select(*schema.names, *PARTITION_COLUMNS))
         kept = edition.partitions - old
         if {(p.part, p.batch) for p in kept} & {(p.part, p.batch) for p in new}:
             raise ValueError(f"rows of {self.spec.name} lie outside the parts to be replaced")
@@ -193,9 +200,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> set[Partition]:
         write = f"data-{uuid.uuid4().hex}"
-        part = F.expr(f"coalesce(string({self.spec.part}), 'unknown')")
-        writer = rows.withColumn("part", part).write.partitionBy(*PARTITION_COLUMNS)
-        writer.parquet(f"{self.path}/{write}")
+        rows.write.partitionBy(*PARTITION_COLUMNS).parquet(f"{self.path}/{write}")
         return self._find_partitions(write)
 
     def _find_partitions(self, writes: str) -> set[Partition]:
@@ -216,9 +221,5 @@ def scratch_table(spark: SparkSession, spec: TableSpec) -> StoredTable:
     return StoredTable(spark, spec, scratch_folder(spark, spec.name))
 
 
-def _in_batch(rows: DataFrame, batch: str | int) -> DataFrame:
-    return rows.withColumn("batch", F.lit(str(batch)))
-
-
 def _note_name(number: int) -> str:
     return f"{number:010d}.json"

@@ -7,11 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from hoopmart.operators.keys import lookup_side
+from hoopmart.operators.keys import broadcast_if_few
 from hoopmart.plans.marts import TEAM_SEASONS, build_mart
 from hoopmart.plans.quality import weekly_load_figures
 from hoopmart.plans.staging import TEAM_LOGS, StagingModel, stage
 from hoopmart.plans.teams import FORM_GAMES, current_team_form, game_results
+from hoopmart.session import materialize
 from hoopmart.sources.tables import BeforePublish, StoredTable
 from hoopmart.streaming.arrivals import Arrivals
 
@@ -38,8 +39,8 @@ def stream_game_results(arrivals: Arrivals, staging: StoredTable, results: Store
 
     def handle(raw: DataFrame, _: str) -> None:
         _upsert_lines(staging, raw, TEAM_LOGS)
-        games = lookup_side(raw.select("game_id").distinct())
-        lines = staging.read().join(games, "game_id", "left_semi")
+        games = materialize(raw.select("game_id").distinct())
+        lines = staging.read().join(broadcast_if_few(games, games.count()), "game_id", "left_semi")
         results.upsert(game_results(lines), withdraw=games)
 
     arrivals.drain(handle)
