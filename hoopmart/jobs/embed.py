@@ -66,7 +66,7 @@ def embed_through_cache(
         labelled = vectors.withColumn("model_id", F.lit(model.model_id))
         cache.append(labelled.select(VECTOR_CACHE.columns))
 
-    known = vector_store.cache_entries(cache.read(), model).select("summary").distinct()
+    known = vector_store.cached_texts(cache.read(), model)
     missing = materialize(records.select("summary").distinct().join(known, "summary", "left_anti"))
     instalments = min(math.ceil(missing.count() / texts_per_save), MAX_SAVES)
     for number in range(instalments):
@@ -76,7 +76,7 @@ def embed_through_cache(
         except EmbeddingFailed as failure:
             save(failure.embedded)
             raise
-    embedded = vector_store.attach_vectors(records, vector_store.cache_entries(cache.read(), model))
+    embedded = vector_store.attach_vectors(records, cache.read(), model)
     return embedded.selectExpr("*", f"{timestamp_literal(as_of)} as embedded_at")
 
 

@@ -8,7 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from hoopmart.jobs.load import load_season
-from hoopmart.operators.keys import lookup_side, union_all
+from hoopmart.operators.joins import lookup
+from hoopmart.operators.keys import union_all
 from hoopmart.plans.marts import MART_MODELS, MartModel, build_mart, mart_figures, rank_mart
 from hoopmart.plans.quality import null_counts
 from hoopmart.plans.staging import (
@@ -101,9 +102,10 @@ def update_mart(mart: StoredTable, raw: DataFrame, arrivals: DataFrame, model: M
     Only the teams or players among the ``arrivals`` are staged and aggregated again. Everyone
     else keeps their stored figures, and then all rows are ranked anew.
     """
-    entity = f"{model.staging.entity}_id"
-    affected = lookup_side(arrivals.select(entity).distinct())
-    fresh = mart_figures(stage(raw.join(affected, entity, "left_semi"), model.staging), model)
+    entity = [f"{model.staging.entity}_id"]
+    affected = materialize(arrivals.select(entity).distinct())
+    their_lines = lookup(raw, affected, entity, "left_semi", table_rows=affected.count())
+    fresh = mart_figures(stage(their_lines, model.staging), model)
     others = mart.read().join(affected, entity, "left_anti").select(model.figure_columns)
     mart.replace(rank_mart(others.unionByName(fresh), model))
 

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hoopmart.functions.vectors import from_matrix
 from hoopmart.models.quota import Clock, Quota, Turns, retry_delay
+from hoopmart.operators.joins import TEXT_ROW_BYTES, lookup
 from hoopmart.operators.keys import share_out
 from hoopmart.schemas import VECTOR_SIZE
 from hoopmart.session import materialize
@@ -52,6 +53,11 @@ class EmbeddingModel:
     clock: Clock | None = None
     workers: int | None = None
 
+    @property
+    def row_bytes(self) -> int:
+        """The room that a text and its vector take."""
+        return TEXT_ROW_BYTES + 4 * self.size
+
 
 class EmbeddingFailed(RuntimeError):
     """The model failed. ``embedded`` holds the vectors that it had delivered until then."""
@@ -85,7 +91,8 @@ def embed_column(rows: DataFrame, text: str, model: EmbeddingModel) -> DataFrame
     carried = [column for column in rows.columns if column != "embedding"]
     keyed = rows.selectExpr(*carried, f"coalesce({text}, '') as _text")
     vectors = embed_distinct(keyed.selectExpr("_text as summary"), model)
-    joined = keyed.join(vectors.selectExpr("summary as _text", "embedding"), "_text")
+    by_text = vectors.selectExpr("summary as _text", "embedding")
+    joined = lookup(keyed, by_text, ["_text"], row_bytes=model.row_bytes, table_rows=by_text.count())
     return joined.drop("_text")
 
 

@@ -1,8 +1,8 @@
 """Exact cosine top-k of a batch of questions against a corpus of any size.
 
-The corpus is scanned where it lies and never shuffled. Each task scores its rows against a block
-of questions with one matrix product, and lets only the rows that could be hits leave. A block has
-a fixed greatest size, so more questions mean more scans and never a larger broadcast.
+Each task scores its rows against a block of questions with one matrix product, and lets only the
+rows that could be hits leave. Questions that fit one block are broadcast, so the corpus is scanned
+where it lies. More questions are split into blocks, which meet shards of the corpus in a shuffle.
 
 ``searches`` has a ``question_id``, a positive ``top_k`` and a usable ``embedding``. The corpus has
 a usable ``embedding`` of the same size.
@@ -13,19 +13,20 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hoopmart.functions.vectors import cosine_matrix, to_matrix
 from hoopmart.operators.keys import aggregate, first_per_key, union_all
 from hoopmart.session import materialize
 
 QUESTIONS_PER_BLOCK = 4096
+NUMBERS_PER_SHARD = 1 << 23
 SCORES_AT_ONCE = 1 << 21
 SIMILARITY_STEPS = 1_000_000
 
@@ -140,31 +141,39 @@ def best_entities(
 def _scan(
     searches: DataFrame, corpus: DataFrame, kernel: _Kernel, block_size: int
 ) -> tuple[DataFrame, int]:
-    """The candidates that ``kernel`` finds for all blocks, and the greatest ``top_k``."""
-
-    def run(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return kernel(_Block(*shared.value), batches)
-
-    columns = f"{_SCORE_COLUMNS}, {corpus.drop('embedding').schema.toNullable().toDDL()}"
-    scans, depth = [], 1
-    for block in map(_Block.of, _blocks(searches, block_size)):
-        shared = corpus.sparkSession.sparkContext.broadcast((block.ids, block.top_k, block.vectors))
-        scans.append(corpus.mapInArrow(partial(run, shared), columns))
-        depth = int(block.top_k.max(initial=depth))
-    return union_all(scans), depth
+    """The candidates that ``kernel`` finds for all questions, and the greatest ``top_k``."""
+    found = StructType.fromDDL(_SCORE_COLUMNS).fields + corpus.drop("embedding").schema.fields
+    schema = StructType(found).toNullable()
+    head = searches.limit(block_size + 1).toArrow()
+    if len(head) > block_size:
+        return _scan_in_blocks(materialize(searches), corpus, kernel, block_size, schema)
+    shared = corpus.sparkSession.sparkContext.broadcast(head)
+    candidates = corpus.mapInArrow(lambda rows: kernel(_Block.of(shared.value), rows), schema)
+    return candidates, pc.max(head["top_k"]).as_py() or 1
 
 
-def _blocks(searches: DataFrame, block_size: int, level: int = 0) -> Iterator[pa.Table]:
-    """All searches, at most ``block_size`` at a time. Too many are split by hash until they fit."""
-    head = searches.limit(block_size + 1).toArrow()
-    if len(head) <= block_size:
-        yield head
-        return
-    searches = materialize(searches)
-    parts = math.ceil(1.1 * searches.count() / block_size)
-    for part in range(parts):
-        share = searches.where(f"pmod(xxhash64(question_id, {level}), {parts}) = {part}")
-        yield from _blocks(share, block_size, level + 1)
+def _scan_in_blocks(
+    searches: DataFrame, corpus: DataFrame, kernel: _Kernel, block_size: int, schema: StructType
+) -> tuple[DataFrame, int]:
+    count, depth, size = searches.selectExpr("count(1)", "max(top_k)", "max(size(embedding))").first()
+    blocks = math.ceil(count / block_size)
+    shards = 1 + corpus.count() * size // NUMBERS_PER_SHARD
+    # Dealing rows out in turn separates even identical ones; the checkpoint then fixes the deal.
+    dealt = materialize(corpus.repartition(shards).selectExpr("*", "spark_partition_id() as shard"))
+    rows = dealt.selectExpr("*", f"explode(sequence(0, {blocks - 1})) as block")
+    questions = searches.selectExpr(
+        "*",
+        f"pmod(hash(question_id), {blocks}) as block",
+        f"explode(sequence(0, {shards - 1})) as shard",
+    )
+    arrow_schema = to_arrow_schema(schema)
+
+    def meet(block: pa.Table, shard: pa.Table) -> pa.Table:
+        batches = kernel(_Block.of(block), iter(shard.to_batches()))
+        return pa.Table.from_batches([batch.cast(arrow_schema) for batch in batches], arrow_schema)
+
+    groups = questions.groupBy("block", "shard").cogroup(rows.groupBy("block", "shard"))
+    return groups.applyInArrow(meet, schema), depth
 
 
 def _number_hits(

@@ -1,4 +1,4 @@
-"""Choosing, merging, joining and summarising rows by key."""
+"""Choosing, merging and summarising rows by key."""
 
 from __future__ import annotations
 
@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.measures import Measure, figures_of, totals_of
-from hoopmart.session import materialize
-
-BROADCAST_ROWS = 500_000
 
 
 def first_per_key(
@@ -57,41 +54,6 @@ def merge_outcomes(
     )
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on ``key`` with null equal to null. The result has the left side's key columns."""
-    renamed = {column: f"_right_{column}" for column in key}
-    condition = " and ".join(f"{column} <=> {other}" for column, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop(*renamed.values())
-
-
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Mark narrow ``rows`` for a broadcast join if their ``count`` is at most ``BROADCAST_ROWS``."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
-
-
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """Prepare narrow ``rows`` for a join with a large table whose keys may be skewed.
-
-    They are computed once and counted. If they are few they are broadcast, which spares the large
-    table its shuffle. Otherwise both sides are shuffled afresh, which is the form of join whose
-    hot partitions adaptive execution can split.
-    """
-    rows = materialize(rows)
-    return broadcast_if_few(rows, rows.count())
-
-
-def rows_of_keys(rows: DataFrame, key: Sequence[str], having: str) -> DataFrame:
-    """All rows of the keys that meet the aggregate condition ``having``.
-
-    The keys are found from a few columns, so later steps shuffle wide rows only for those keys.
-    """
-    chosen = aggregate(rows, key, _chosen=having).where("_chosen").select(*key)
-    return rows.join(lookup_side(chosen), list(key), "left_semi")
-
-
 def share_out(rows: DataFrame, column: str, tasks: int) -> DataFrame:
     """The distinct values of ``column`` in exactly ``tasks`` partitions, for slow work on each."""
     # Partitioning by the column itself would be folded into the shuffle of ``distinct``, whose

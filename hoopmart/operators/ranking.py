@@ -6,8 +6,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from hoopmart.operators.keys import aggregate, join_null_safe, lookup_side
+from hoopmart.operators.joins import lookup
+from hoopmart.operators.keys import aggregate
 from hoopmart.operators.sequences import OrderedGroups
+from hoopmart.session import materialize
 
 
 def with_ranks(
@@ -27,11 +29,12 @@ def with_ranks(
     values = rows.selectExpr(*within, f"posexplode(array({figures})) as (_figure, _value)")
     counts = aggregate(values, [*within, "_figure", "_value"], _rows="count(1)")
     rank = rank_from_counts("_rows", "_value", [*within, "_figure"], nulls_first)
-    ladder = lookup_side(counts.selectExpr("*", f"{rank} as _rank"))
+    ladder = materialize(counts.selectExpr("*", f"{rank} as _rank"))
+    height = ladder.count()
     for number, (name, figure) in enumerate(ranks.items()):
         rungs = ladder.where(f"_figure = {number}")
         rungs = rungs.selectExpr(*within, f"_value as {figure}", f"_rank as {name}")
-        rows = join_null_safe(rows, rungs, [*within, figure], "left")
+        rows = lookup(rows, rungs, [*within, figure], table_rows=height)
     return rows
 
 

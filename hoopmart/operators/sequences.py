@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.measures import Measure, figures_of, totals_of
-from hoopmart.operators.keys import aggregate, join_null_safe
-from hoopmart.session import materialize, shuffle_partitions
+from hoopmart.operators.joins import fair_share, join_null_safe
+from hoopmart.operators.keys import aggregate
+from hoopmart.session import materialize
 
-MIN_CHUNK_ROWS = 20_000
-CHUNKS_PER_TASK = 4
 SAMPLES_PER_CHUNK = 16
 
 
@@ -25,8 +24,8 @@ class OrderedGroups:
     """``rows`` grouped by ``key`` and sorted by the ascending SQL expressions in ``order``.
 
     The order must leave no ties within a group. ``chunk_rows`` is the size beyond which a group is
-    cut; by default a fraction of what one task gets anyway. That ties the number of chunks, and
-    with it everything that is broadcast here, to the number of tasks and not to the data.
+    cut. The default ties the number of chunks, and with it everything that is broadcast here, to
+    the number of tasks and not to the data.
     """
 
     def __init__(
@@ -42,8 +41,7 @@ class OrderedGroups:
         self._rows = materialize(rows)
         sizes = aggregate(self._rows, key, _rows="count(1)")
         total, largest = sizes.selectExpr("sum(_rows)", "max(_rows)").na.fill(0).first()
-        chunks = CHUNKS_PER_TASK * shuffle_partitions(rows.sparkSession)
-        chunk_rows = chunk_rows or max(MIN_CHUNK_ROWS, total // chunks)
+        chunk_rows = chunk_rows or fair_share(rows, total)
         self.is_cut = largest > chunk_rows
         self._chunk_key = [*key, "_chunk"] if self.is_cut else self._key
         if self.is_cut:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from hoopmart.operators.keys import aggregate, merge_outcomes, rows_of_keys, union_all
+from hoopmart.operators.keys import aggregate, merge_outcomes, union_all
 from hoopmart.plans.staging import (
     GAME_DATE,
     PLAYER_LOGS,
@@ -107,10 +107,10 @@ def duplicate_keys(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
 
     def repeats(spec: TableSpec, rows: DataFrame) -> DataFrame:
         content = [column for column in spec.columns if column not in _NOT_CONTENT]
-        contents = aggregate(rows_of_keys(rows, spec.key, "count(1) > 1"), content, copies="count(1)")
+        contents = aggregate(rows, content, copies="count(1)")
         keys = aggregate(contents, spec.key, row_count="sum(copies)", versions="count(1)")
         (number,) = (column for column in spec.key if column not in text_parts)
-        return keys.selectExpr(
+        return keys.where("row_count > 1").selectExpr(
             f"'{spec.name}' as table_name",
             *(part if part in spec.key else f"string(null) as {part}" for part in text_parts),
             f"{number} as id",
@@ -209,9 +209,8 @@ def stat_corrections(raw_player_logs: DataFrame) -> DataFrame:
         f"struct('{figure}' as column_name, old[{i}] as old_value, new[{i}] as new_value)"
         for i, figure in enumerate(figures)
     )
-    reloaded = rows_of_keys(raw_player_logs, key, "min(loaded_at) < max(loaded_at)")
     return (
-        reloaded.select(*key, "loaded_at", *figures)
+        raw_player_logs.select(*key, "loaded_at", *figures)
         .dropDuplicates([*key, "loaded_at"])
         .selectExpr(*key, "loaded_at", f"array({values}) as new")
         .selectExpr("*", f"lag(new) {over} as old", f"lag(loaded_at) {over} as previous_loaded_at")

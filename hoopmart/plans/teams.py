@@ -20,7 +20,8 @@ from hoopmart.functions.measures import (
     rounded_ratio,
     total,
 )
-from hoopmart.operators.keys import aggregate, first_per_key, lookup_side, summarize
+from hoopmart.operators.joins import lookup
+from hoopmart.operators.keys import aggregate, first_per_key, summarize
 from hoopmart.operators.ranking import with_ranks
 from hoopmart.operators.sequences import OrderedGroups
 from hoopmart.session import materialize
@@ -30,6 +31,8 @@ GAME_ORDER = ("game_date", "game_id")
 TEAM_SEASON = ("team_id", "season")
 SCHEDULED = "season is not null and game_date is not null"
 
+_CALENDAR_BYTES = 4 * 366
+
 
 def game_results(team_logs: DataFrame) -> DataFrame:
     """One row per game that has exactly one home and one away line."""
@@ -173,7 +176,7 @@ def standings_by_date(team_logs: DataFrame) -> DataFrame:
     calendars = aggregate(records, ["season"], days="sort_array(collect_set(game_date))")
     start = "int(array_position(days, game_date))"
     end = "coalesce(int(array_position(days, next_date)), size(days) + 1)"
-    standings = records.join(lookup_side(calendars), "season").selectExpr(
+    standings = lookup(records, calendars, ["season"], row_bytes=_CALENDAR_BYTES).selectExpr(
         "season",
         f"explode(slice(days, {start}, {end} - {start})) as as_of",
         "team_id",

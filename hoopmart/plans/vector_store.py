@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hoopmart.functions.vectors import all_finite, is_complete, is_usable, parse_vector, unit_vector
 from hoopmart.models.embedding import EmbeddingModel
+from hoopmart.operators.joins import lookup
 from hoopmart.operators.keys import aggregate, first_per_key, unnest
 from hoopmart.schemas import ENTITY_KEY, VECTOR_SIZE, VECTOR_STORE, VECTOR_UPDATES
 from hoopmart.session import materialize
@@ -38,33 +39,38 @@ def changed_records(records: DataFrame, store: DataFrame) -> DataFrame:
     return with_change_reason(records, store).where("reason is not null")
 
 
-def cache_entries(cache: DataFrame, model: EmbeddingModel) -> DataFrame:
-    """The sound vectors that ``model`` made, with their texts. A text may have copies."""
+def cached_texts(cache: DataFrame, model: EmbeddingModel) -> DataFrame:
+    """Each ``summary`` for which the cache has a sound vector from ``model``."""
+    return _sound_entries(cache, model).select("summary").distinct()
+
+
+def cached_vectors(cache: DataFrame, model: EmbeddingModel) -> DataFrame:
+    """Each of the :func:`cached_texts` with its ``embedding``."""
+    return first_per_key(_sound_entries(cache, model), ["summary"], "summary")
+
+
+def _sound_entries(cache: DataFrame, model: EmbeddingModel) -> DataFrame:
     own = cache.where(F.col("model_id") == model.model_id)
     return own.where(is_complete("embedding", model.size)).select("summary", "embedding")
 
 
-def attach_vectors(records: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Add the ``embedding`` that ``vectors`` has for each record's summary, or null.
-
-    Only the vectors that are needed are set aside first. The join then has a plain shuffle on both
-    sides, so adaptive execution can split a text that very many records share.
-    """
-    needed = vectors.join(records.select("summary").distinct(), "summary", "left_semi")
-    once = materialize(first_per_key(needed.select("summary", "embedding"), ["summary"], "summary"))
-    return records.join(once, "summary", "left").select(*records.columns, "embedding")
+def attach_vectors(records: DataFrame, cache: DataFrame, model: EmbeddingModel) -> DataFrame:
+    """Add the cached ``embedding`` of each record's summary, or null."""
+    texts = records.select("summary").distinct()
+    needed = cached_vectors(cache, model).join(texts, "summary", "left_semi")
+    return lookup(records, needed, ["summary"], row_bytes=model.row_bytes)
 
 
 def with_cache_hit(records: DataFrame, cache: DataFrame, model: EmbeddingModel) -> DataFrame:
     """Add ``cache_hit``, and for a hit the cached ``embedding``."""
-    attached = attach_vectors(materialize(records), cache_entries(cache, model))
+    attached = attach_vectors(materialize(records), cache, model)
     return attached.selectExpr(*records.columns, "embedding is not null as cache_hit", "embedding")
 
 
 def refresh_counts(judged: DataFrame, cache: DataFrame, model: EmbeddingModel) -> DataFrame:
     """One row that sizes an embedding run, from the result of :func:`with_change_reason`."""
     texts = aggregate(judged, ["summary"], records="count(1)", needed="count(reason)")
-    hits = cache_entries(cache, model).select("summary").distinct().selectExpr("*", "true as hit")
+    hits = cached_texts(cache, model).selectExpr("*", "true as hit")
     fresh_texts = "count_if(needed > 0 and hit is null)"
     return aggregate(
         texts.join(hits, "summary", "left"),
@@ -89,7 +95,7 @@ def cache_in_use(
     counts = aggregate(
         uses, ["summary"], stored_rows="count_if(stored)", pending_records="count_if(not stored)"
     )
-    return first_per_key(cache_entries(cache, model), ["summary"], "summary").join(counts, "summary")
+    return cached_vectors(cache, model).join(counts, "summary")
 
 
 def check_updates(updates: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:

@@ -14,6 +14,7 @@ from hoopmart.models.configured import embedding_model
 from hoopmart.models.embedding import EmbeddingFailed, embed_column, embed_distinct
 from hoopmart.models.offline import HASHING_MODEL, RefusesFirstCall, RunsOutOfCredit, VirtualClock
 from hoopmart.models.quota import Quota
+from hoopmart.operators.joins import TEXT_ROW_BYTES, lookup
 from hoopmart.plans import summaries, vector_store
 from hoopmart.plans.marts import (
     MART_MODELS,
@@ -148,7 +149,7 @@ def resume_embedding_run(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = [VECTOR_STORE, VECTOR_CACHE]
     store, cache = in_parallel(spark, partial(working_copy, spark, data_dir), specs)
     changed = vector_store.changed_records(records, store.read())
-    cached = vector_store.cache_entries(cache.read(), model).select("summary").distinct()
+    cached = vector_store.cached_texts(cache.read(), model).selectExpr("*", "true as hit")
 
     with suppress(EmbeddingFailed):
         failing = replace(model, embed=RunsOutOfCredit(model.embed, calls=1), batch_size=10)
@@ -156,7 +157,7 @@ def resume_embedding_run(spark: SparkSession, data_dir: str) -> DataFrame:
     embed.embed_records(records, store, cache, model)
 
     upserted = store.read().join(changed, list(ENTITY_KEY), "left_semi")
-    marked = upserted.join(cached.selectExpr("*", "true as hit"), "summary", "left")
+    marked = lookup(upserted, cached, ["summary"], row_bytes=TEXT_ROW_BYTES)
     return marked.selectExpr(*_RECORD, "embedding", "hit is not null as from_cache")
 
 

@@ -13,7 +13,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from hoopmart.functions.text import finite_number, whole_number
-from hoopmart.operators.keys import aggregate, broadcast_if_few
+from hoopmart.operators.joins import lookup
+from hoopmart.operators.keys import aggregate
 from hoopmart.schemas import Field, TableSpec
 from hoopmart.session import materialize, shuffle_partitions, spread
 
@@ -99,9 +100,10 @@ def validate(checked: DataFrame) -> Validated:
     documents, rejected, last_accepted_at = verdicts.selectExpr(
         "count(1)", "count_if(not accepted)", "max(if(accepted, loaded_at, null))"
     ).first()
-    refused = broadcast_if_few(verdicts.where("not accepted").select("source_id"), rejected)
-    rows = checked.where("source_row is not null").join(refused, "source_id", "left_anti")
-    return Validated(rows.drop("breaches"), verdicts, documents, rejected, last_accepted_at)
+    refused = verdicts.where("not accepted").select("source_id")
+    rows = checked.where("source_row is not null").drop("breaches")
+    accepted = lookup(rows, refused, ["source_id"], "left_anti", table_rows=rejected)
+    return Validated(accepted, verdicts, documents, rejected, last_accepted_at)
 
 
 def _breach(rule: str, column: str) -> str:

@@ -19,11 +19,12 @@ from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoopmart.operators.keys import broadcast_if_few, merge_by_key
+from hoopmart.operators.joins import fits_broadcast
+from hoopmart.operators.keys import merge_by_key
 from hoopmart.schemas import TableSpec, ddl
 from hoopmart.session import materialize, scratch_folder, small_frame
 from hoopmart.sources.folders import Folder
@@ -146,7 +147,8 @@ class StoredTable:
         count, lowest, highest = keys.select(F.count("*"), F.min(key[0]), F.max(key[0])).first()
         if not count:
             return
-        keys = broadcast_if_few(keys, count)
+        if fits_broadcast(count):
+            keys = F.broadcast(keys)
         holders = self._partitions_holding(edition, keys, F.col(key[0]).between(lowest, highest))
         if holders:
             own_batch = F.expr(f"substring_index({_FOLDER_OF_ROW}, '=', -1)")

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from hoopmart.operators.keys import broadcast_if_few
+from hoopmart.operators.joins import lookup
 from hoopmart.plans.marts import TEAM_SEASONS, build_mart
 from hoopmart.plans.quality import weekly_load_figures
 from hoopmart.plans.staging import TEAM_LOGS, StagingModel, stage
@@ -40,7 +40,7 @@ def stream_game_results(arrivals: Arrivals, staging: StoredTable, results: Store
     def handle(raw: DataFrame, _: str) -> None:
         _upsert_lines(staging, raw, TEAM_LOGS)
         games = materialize(raw.select("game_id").distinct())
-        lines = staging.read().join(broadcast_if_few(games, games.count()), "game_id", "left_semi")
+        lines = lookup(staging.read(), games, ["game_id"], "left_semi", table_rows=games.count())
         results.upsert(game_results(lines), withdraw=games)
 
     arrivals.drain(handle)

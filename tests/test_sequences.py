@@ -69,9 +69,7 @@ def test_a_hot_group_on_one_date_is_shared_among_tasks(spark, settings):
 
 @pytest.mark.parametrize("within", [[], ["team"]])
 @pytest.mark.parametrize("nulls", ["first", "last"])
-@pytest.mark.parametrize("broadcast_rows", [0, 1000])
-def test_ranks(rows, within, nulls, broadcast_rows, monkeypatch):
-    monkeypatch.setattr(keys, "BROADCAST_ROWS", broadcast_rows)
+def test_ranks(rows, within, nulls):
     window = f"{'partition by team' if within else ''} order by value desc nulls {nulls}"
     expected = rows.selectExpr("*", f"bigint(rank() over ({window})) as standing")
     assert_same_rows(with_ranks(rows, {"standing": "value"}, within, nulls == "first"), expected)

@@ -55,7 +55,7 @@ def random_entities(spark, vectors: np.ndarray):
     return small_frame(spark, rows, "entity_type string, entity_id bigint, embedding array<float>")
 
 
-def test_exact_search_does_not_depend_on_blocks_batches_or_tasks(spark, odd_tables, settings):
+def test_exact_search_does_not_depend_on_how_it_is_split(spark, odd_tables, settings, monkeypatch):
     questions, store = read_inputs(spark, odd_tables, QUESTIONS, VECTOR_STORE)
     usable = is_usable("embedding", VECTOR_SIZE)
     searches = questions.where(f"{usable} and top_k > 0").select("question_id", "top_k", "embedding")
@@ -63,7 +63,8 @@ def test_exact_search_does_not_depend_on_blocks_batches_or_tasks(spark, odd_tabl
     rows = exact_search.best_rows(searches, corpus, ties).toArrow()
     entities = exact_search.best_entities(searches, corpus, *ENTITY_KEY).toArrow()
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
-    corpus = corpus.repartition(3)
+    monkeypatch.setattr(exact_search, "NUMBERS_PER_SHARD", 30 * VECTOR_SIZE)
+    assert_same_rows(exact_search.best_rows(searches, corpus.repartition(3), ties), rows)
     assert_same_rows(exact_search.best_rows(searches, corpus, ties, block_size=5), rows)
     in_blocks = exact_search.best_entities(searches, corpus, *ENTITY_KEY, block_size=5)
     assert_same_rows(in_blocks, entities)
