@@ -84,7 +84,8 @@ def ask(warehouse: Warehouse, options: Options) -> None:
     """Answer a question from the vector store."""
     spark = warehouse.spark
     question = small_frame(spark, [(1, options.question)], "question_id bigint, question string")
-    found = answer.ask(warehouse, question, embedding_model(spark), chat_model(spark), options.top_k)
+    model, chat = embedding_model(spark), chat_model(spark)
+    found = answer.ask(warehouse, question, model, chat, options.top_k)
     _show(found.previews.orderBy("hit_no").drop("question_id"))
     print(found.answers.first().answer)
 

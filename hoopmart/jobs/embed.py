@@ -42,10 +42,10 @@ def embed_records(
     The store changes once, at the end, and only if something changed. If the model fails before,
     the vectors that it delivered are in the cache, and the next run embeds only the rest.
     """
-    judged = materialize(vector_store.with_change_reason(records, store.read()))
-    counts = vector_store.refresh_counts(judged, cache.read(), model).first()
+    compared = materialize(vector_store.with_change_reason(records, store.read()))
+    counts = vector_store.refresh_counts(compared, cache.read(), model).first()
     if counts.changed:
-        embedded = embed_through_cache(judged.where("reason is not null"), cache, model, as_of)
+        embedded = embed_through_cache(compared.where("reason is not null"), cache, model, as_of)
         store.upsert(embedded.select(VECTOR_STORE.columns))
     return counts
 

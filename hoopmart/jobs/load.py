@@ -110,11 +110,11 @@ def backfill_seasons(
         latest = first_per_key(sent, key, LATEST_SOURCE_FIRST)
         lines = latest.selectExpr(*model.select_list, "season as feed_season")
         stored = staging.read() if staging.exists() else lines.where("false")
-        judged = materialize(merge_outcomes(stored, lines, key, list(model.columns)))
-        staging.upsert(judged.where("outcome != 'unchanged'").drop("feed_season", "outcome"))
+        compared = materialize(merge_outcomes(stored, lines, key, list(model.columns)))
+        staging.upsert(compared.where("outcome != 'unchanged'").drop("feed_season", "outcome"))
 
         tallies = {outcome: f"count_if(outcome = '{outcome}')" for outcome in MERGE_OUTCOMES}
-        counts = aggregate(judged, ["feed_season"], **tallies)
+        counts = aggregate(compared, ["feed_season"], **tallies)
         counts = every_season.join(counts, "feed_season", "left").na.fill(0)
         named = [f"'{model.table.name}' as model", "feed_season as season"]
         return counts.selectExpr(*named, *MERGE_OUTCOMES)

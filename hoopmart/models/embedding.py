@@ -92,8 +92,7 @@ def embed_column(rows: DataFrame, text: str, model: EmbeddingModel) -> DataFrame
     keyed = rows.selectExpr(*carried, f"coalesce({text}, '') as _text")
     vectors = embed_distinct(keyed.selectExpr("_text as summary"), model)
     by_text = vectors.selectExpr("summary as _text", "embedding")
-    joined = lookup(keyed, by_text, ["_text"], row_bytes=model.row_bytes, table_rows=by_text.count())
-    return joined.drop("_text")
+    return lookup(keyed, by_text, ["_text"], "left", model.row_bytes, by_text.count()).drop("_text")
 
 
 def _embed_share(

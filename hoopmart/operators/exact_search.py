@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hoopmart.functions.vectors import cosine_matrix, to_matrix
-from hoopmart.operators.keys import aggregate, first_per_key, union_all
+from hoopmart.operators.keys import aggregate, first_per_key
 from hoopmart.session import materialize
 
 QUESTIONS_PER_BLOCK = 4096
@@ -155,7 +155,8 @@ def _scan(
 def _scan_in_blocks(
     searches: DataFrame, corpus: DataFrame, kernel: _Kernel, block_size: int, schema: StructType
 ) -> tuple[DataFrame, int]:
-    count, depth, size = searches.selectExpr("count(1)", "max(top_k)", "max(size(embedding))").first()
+    extent = searches.selectExpr("count(1)", "max(top_k)", "max(size(embedding))")
+    count, depth, size = extent.first()
     blocks = math.ceil(count / block_size)
     shards = 1 + corpus.count() * size // NUMBERS_PER_SHARD
     # Dealing rows out in turn separates even identical ones; the checkpoint then fixes the deal.

@@ -72,7 +72,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def salted_join(
     rows: DataFrame, table: DataFrame, key: Sequence[str], hot: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """A shuffle join that spreads the rows of ``hot`` keys, and copies their ``table`` row to match.
+    """A shuffle join that spreads the rows of ``hot`` keys and copies their row of ``table``.
 
     The salt is the partition that a row comes from. Unlike a hash it separates identical rows, and
     unlike a random number it is the same when a lost task runs again.

@@ -52,7 +52,7 @@ def with_places(rows: DataFrame, figure: str, tie_breakers: Sequence[str]) -> Da
 def rank_from_counts(
     count: str, value: str, within: Sequence[str] = (), nulls_first: bool = False
 ) -> str:
-    """SQL for the rank of each ``value``, given one row per value with the ``count`` of its ties."""
+    """SQL for the rank of each ``value``, from one row per value with its ``count``."""
     partition = f"partition by {', '.join(within)} " if within else ""
     order = f"order by {value} desc nulls {'first' if nulls_first else 'last'}"
     return f"sum({count}) over ({partition}{order} rows unbounded preceding) - {count} + 1"

@@ -8,6 +8,7 @@ enough to broadcast, Spark's own L-BFGS supplies a start that usually needs no f
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
@@ -15,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hoopmart.operators.joins import hot_keys, salted_join
 from hoopmart.operators.keys import aggregate
-from hoopmart.session import materialize_as_table, scratch_folder, small_frame
+from hoopmart.session import in_parallel, materialize_as_table, scratch_folder, small_frame
 
 BROADCAST_UNKNOWNS = 1_000_000
 MAX_STEPS = 500
@@ -44,12 +46,25 @@ def solve_ridge(
             diagonal=f"sum(weight * weight) + {penalty}D",
         )
     )
+    busy_unknowns, long_equations = in_parallel(
+        terms.sparkSession, partial(hot_keys, terms), [["unknown"], ["equation"]]
+    )
+
+    def with_product(vector: DataFrame, column: str) -> DataFrame:
+        """Add ``product``: the matrix of the normal equations times ``column``."""
+        forth = salted_join(terms, vector.select("unknown", column), ["unknown"], busy_unknowns)
+        fitted = aggregate(forth, ["equation"], fitted=f"sum(weight * {column})")
+        back = salted_join(terms, fitted, ["equation"], long_equations)
+        sums = vector.join(aggregate(back, ["unknown"], total="sum(weight * fitted)"), "unknown")
+        product = f"total + {penalty}D * {column} as product"
+        return materialize_as_table(sums.selectExpr(*vector.columns, product))
+
     if 0 < unknowns.count() <= broadcast_unknowns:
         start = _quasi_newton_start(terms, targets, unknowns, penalty)
         start = unknowns.join(F.broadcast(start), "unknown")
     else:
         start = unknowns.selectExpr("*", "0D as value")
-    state = _with_product(terms, start, "value", penalty).selectExpr(
+    state = with_product(start, "value").selectExpr(
         "unknown", "diagonal", "value", "pull - product as residual", "0D as direction"
     )
     previous = math.inf
@@ -60,7 +75,7 @@ def solve_ridge(
         if math.sqrt(squared) <= penalty * tolerance:
             return state.select("unknown", "value")
         turned = F.expr(f"residual / diagonal + {scaled / previous!r}D * direction")
-        state = _with_product(terms, state.withColumn("direction", turned), "direction", penalty)
+        state = with_product(state.withColumn("direction", turned), "direction")
         step = scaled / state.selectExpr("sum(direction * product)").first()[0]
         state = state.selectExpr(
             "unknown",
@@ -73,16 +88,6 @@ def solve_ridge(
     raise ArithmeticError(f"the regression did not converge in {MAX_STEPS} steps")
 
 
-def _with_product(terms: DataFrame, vector: DataFrame, column: str, penalty: float) -> DataFrame:
-    """Add ``product``: the matrix of the normal equations times ``column``."""
-    weighted = terms.join(vector.select("unknown", column), "unknown")
-    fitted = aggregate(weighted, ["equation"], fitted=f"sum(weight * {column})")
-    returned = aggregate(terms.join(fitted, "equation"), ["unknown"], back="sum(weight * fitted)")
-    product = f"back + {penalty}D * {column} as product"
-    joined = vector.join(returned, "unknown")
-    return materialize_as_table(joined.selectExpr(*vector.columns, product))
-
-
 def _quasi_newton_start(
     terms: DataFrame, targets: DataFrame, unknowns: DataFrame, penalty: float
 ) -> DataFrame:

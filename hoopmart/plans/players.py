@@ -46,7 +46,8 @@ SKETCH_BITS = 14
 
 def stats_by_season(player_logs: DataFrame, team_logs: DataFrame) -> DataFrame:
     """Each player's figures per season, across trades. The season comes from the team's line."""
-    lines = player_logs.where(PLAYED).join(team_logs.select(*TEAM_LINE, "season"), TEAM_LINE, "left")
+    seasons = team_logs.select(*TEAM_LINE, "season")
+    lines = player_logs.where(PLAYED).join(seasons, TEAM_LINE, "left")
     measures = {
         "games_played": GAMES,
         "wins": WINS,

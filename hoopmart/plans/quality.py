@@ -226,9 +226,9 @@ def inconsistent_lines(raw_team_logs: DataFrame, raw_player_logs: DataFrame) ->
     broken = ", ".join(f"if({test}, '{rule}', null)" for rule, test in CONSISTENCY_RULES.items())
 
     def breaches(raw: DataFrame, model: StagingModel) -> DataFrame:
-        # Judging every version first lets the shuffle carry the verdicts instead of the figures.
-        judged = raw.selectExpr("*", f"concat_ws(' ', {broken}) as rules")
-        faulty = latest_lines(judged, model).where("rules != ''")
+        # Checking every version first lets the shuffle carry the verdicts instead of the figures.
+        checked = raw.selectExpr("*", f"concat_ws(' ', {broken}) as rules")
+        faulty = latest_lines(checked, model).where("rules != ''")
         return faulty.selectExpr(
             f"'{model.entity}' as entity_type",
             "game_id",

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopmart.operators.joins import hot_keys, lookup, salted_join
 from hoopmart.operators.keys import aggregate
 from hoopmart.operators.ridge import solve_ridge
 from hoopmart.plans.marts import PLAYED
@@ -31,10 +32,10 @@ RATING_PENALTY = 10.0
 RATING_TOLERANCE = 0.01
 
 
-def team_sides(results: DataFrame) -> DataFrame:
-    """Each game twice, once per team, with its ``opponent_id`` and its own ``margin``."""
-    home = "struct(home_team_id as team_id, away_team_id as opponent_id, margin)"
-    away = "struct(away_team_id as team_id, home_team_id as opponent_id, -margin as margin)"
+def team_sides(results: DataFrame, figure: str = "margin") -> DataFrame:
+    """Each game once per team, with its ``opponent_id`` and the ``figure`` negated when away."""
+    home = f"struct(home_team_id as team_id, away_team_id as opponent_id, {figure})"
+    away = f"struct(away_team_id as team_id, home_team_id as opponent_id, -{figure} as {figure})"
     return results.selectExpr("season", "game_date", f"inline(array({home}, {away}))")
 
 
@@ -108,26 +109,25 @@ def elo_ratings(results: DataFrame, games_per_task: int = ELO_GAMES_PER_TASK) ->
 
 def _replay_by_day(games: DataFrame) -> DataFrame:
     """Advance all seasons together, one game day at a time, with joins and aggregations."""
-    calendar = games.select("season", "game_date").distinct()
+    days = games.select("season", "game_date").distinct()
     day_no = "row_number() over (partition by season order by game_date) as day_no"
-    calendar = materialize(calendar.selectExpr("*", day_no))
-    sides = team_sides(games).join(F.broadcast(calendar), ["season", "game_date"])
-    sides = materialize_as_table(sides.hint("rebalance", "day_no"), "day_no")
+    games = lookup(games, days.selectExpr("*", day_no), days.columns)
+    games = materialize_as_table(games.hint("rebalance", "day_no"), "day_no")
+    busy = {side: hot_keys(games, ["season", f"{side}_team_id"]) for side in ("home", "away")}
     ratings = materialize_as_table(
-        aggregate(sides, SEASON_TEAM, games="count(1)").selectExpr(
+        aggregate(team_sides(games), SEASON_TEAM, games="count(1)").selectExpr(
             "*", f"{ELO_START}D as rating", f"{ELO_START}D as peak_rating"
         )
     )
-    surprise = f"int(margin > 0) - 1 / (1 + pow(10, (opposing - rating) / {ELO_SCALE}D))"
+    surprise = f"int(margin > 0) - 1 / (1 + pow(10, (away - home) / {ELO_SCALE}D)) as surprise"
     moved = f"rating + {ELO_STEP}D * coalesce(surprise, 0)"
-    for day in range(1, calendar.selectExpr("max(day_no)").first()[0] + 1):
-        opponents = ratings.selectExpr("season", "team_id as opponent_id", "rating as opposing")
-        today = (
-            sides.where(f"day_no = {day}")
-            .join(opponents, ["season", "opponent_id"])
-            .join(ratings.select(*SEASON_TEAM, "rating"), SEASON_TEAM)
-        )
-        surprises = aggregate(today, SEASON_TEAM, surprise=f"avg({surprise})")
+    for day in range(1, games.selectExpr("max(day_no)").first()[0] + 1):
+        today = games.where(f"day_no = {day}")
+        for side, hot in busy.items():
+            rated = ratings.selectExpr("season", f"team_id as {side}_team_id", f"rating as {side}")
+            today = salted_join(today, rated, ["season", f"{side}_team_id"], hot)
+        sides = team_sides(today.selectExpr("*", surprise), "surprise")
+        surprises = aggregate(sides, SEASON_TEAM, surprise="avg(surprise)")
         ratings = materialize_as_table(
             ratings.join(surprises, SEASON_TEAM, "left").selectExpr(
                 *SEASON_TEAM,

@@ -134,10 +134,10 @@ def named_first(
     about.
     """
     searches, pair = _searches(questions, top_k, size), ["question_id", *ENTITY_KEY]
-    stored = store.where(is_usable("embedding", size)).selectExpr(*ENTITY_KEY, "embedding as stored")
+    usable = store.where(is_usable("embedding", size))
     named = (
         materialize(named_entities(questions, store))
-        .join(stored, list(ENTITY_KEY))
+        .join(usable.selectExpr(*ENTITY_KEY, "embedding as stored"), list(ENTITY_KEY))
         .join(searches, "question_id")
         .selectExpr(*pair, f"round({cosine('embedding', 'stored')}, 6) similarity", "true named")
     )

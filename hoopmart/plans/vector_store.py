@@ -67,9 +67,9 @@ def with_cache_hit(records: DataFrame, cache: DataFrame, model: EmbeddingModel)
     return attached.selectExpr(*records.columns, "embedding is not null as cache_hit", "embedding")
 
 
-def refresh_counts(judged: DataFrame, cache: DataFrame, model: EmbeddingModel) -> DataFrame:
+def refresh_counts(compared: DataFrame, cache: DataFrame, model: EmbeddingModel) -> DataFrame:
     """One row that sizes an embedding run, from the result of :func:`with_change_reason`."""
-    texts = aggregate(judged, ["summary"], records="count(1)", needed="count(reason)")
+    texts = aggregate(compared, ["summary"], records="count(1)", needed="count(reason)")
     hits = cached_texts(cache, model).selectExpr("*", "true as hit")
     fresh_texts = "count_if(needed > 0 and hit is null)"
     return aggregate(

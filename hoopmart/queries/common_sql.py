@@ -21,7 +21,8 @@ STAGED_COLUMNS = {
 def latest(entity: str, seen: str = "true") -> str:
     """The latest version of each raw line among the ``seen`` ones, as a subquery."""
     return f"""(select * from raw_{entity}_game_logs where {seen}
-        qualify row_number() over (partition by game_id, {entity}_id order by loaded_at desc) = 1)"""
+        qualify row_number() over (
+            partition by game_id, {entity}_id order by loaded_at desc) = 1)"""
 
 
 def staged(entity: str, seen: str = "true") -> str:

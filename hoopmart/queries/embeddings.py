@@ -65,7 +65,8 @@ def player_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus to embed: one name and sentence per team and per player."""
-    return summaries.entity_records(*in_parallel(spark, partial(mart, spark, data_dir), MART_MODELS))
+    player_figures = mart_figures(player_logs(spark, data_dir), PLAYER_SEASONS)
+    return summaries.entity_records(mart(spark, data_dir, TEAM_SEASONS), player_figures)
 
 
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +83,8 @@ def attach_cached_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What embedding the queue would cost, before any call is made."""
-    judged = vector_store.with_change_reason(_queued(spark, data_dir), _store(spark, data_dir))
-    return vector_store.refresh_counts(judged, _cache(spark, data_dir), embedding_model(spark))
+    compared = vector_store.with_change_reason(_queued(spark, data_dir), _store(spark, data_dir))
+    return vector_store.refresh_counts(compared, _cache(spark, data_dir), embedding_model(spark))
 
 
 def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,12 @@
 """Summaries, change detection and the vector store under the offline model, in DuckDB SQL."""
 
 from hoopmart.queries.common_sql import complete_vector, staged
-from hoopmart.queries.marts_sql import PLAYER_SEASON_STATS, TEAM_SEASON_STATS, player_mart, team_mart
+from hoopmart.queries.marts_sql import (
+    PLAYER_SEASON_STATS,
+    TEAM_SEASON_STATS,
+    player_mart,
+    team_mart,
+)
 
 
 def _shown(column: str, pattern: str = "%.1f") -> str:
@@ -63,7 +68,8 @@ def with_hashed_vector(rows: str, text: str) -> str:
         select * exclude (slots),
             [len([s for s in slots if s = i]) - len([s for s in slots if s = i + 64])
                 for i in range(64)]::float[] as hashed
-        from (select *, [('0x' || md5(w)[:8])::bigint % 128 for w in {words}] as slots from {rows}))"""
+        from (select *, [('0x' || md5(w)[:8])::bigint % 128 for w in {words}] as slots
+            from {rows}))"""
 
 
 _CACHED = f"""(
@@ -103,7 +109,8 @@ REFRESH_COUNTS = f"""
         from ({ATTACH_CACHED_VECTORS}))"""
 
 EMBED_TEXTS = f"""
-    select record_id, hashed as embedding from {with_hashed_vector("pending_summaries", "summary")}"""
+    select record_id, hashed as embedding
+    from {with_hashed_vector("pending_summaries", "summary")}"""
 
 RESUME_EMBEDDING_RUN = f"""
     select entity_type, entity_id, entity_name, summary, embedding, cached is not null as from_cache

@@ -47,7 +47,8 @@ _READABLE = """(
 
 def _feed_rows(spec: TableSpec) -> str:
     texts = ", ".join(
-        f"nullif(cells[list_position(headers, '{name}')], '') as text_{name}" for name in spec.columns
+        f"nullif(cells[list_position(headers, '{name}')], '') as text_{name}"
+        for name in spec.columns
     )
     return f"""(
         select response_id, row_no, season, season_type, {_typed(spec)},
@@ -73,7 +74,8 @@ def extracted(spec: TableSpec, seasons: str = "true") -> str:
 
 def last_sent(rows: str, key: str) -> str:
     return f"""(select * from {rows}
-        qualify row_number() over (partition by {key} order by response_id desc, row_no desc) = 1)"""
+        qualify row_number() over (
+            partition by {key} order by response_id desc, row_no desc) = 1)"""
 
 
 def season_rows(spec: TableSpec) -> str:
@@ -132,14 +134,14 @@ BACKFILL_SEASONS = " union all ".join(
         select season as sent_for, * exclude (season)
         from {last_sent(extracted(spec, f"season in {_SEASONS}"), f"game_id, {entity}_id")}),
     typed as (select {STAGED_COLUMNS[entity]} from sent),
-    judged as (
+    compared as (
         select sent_for, stored.game_id is null as is_new, differing.game_id is not null as differs
         from sent left join stored using (game_id, {entity}_id)
         left join (from typed except from stored) as differing using (game_id, {entity}_id))
     select 'stg_{entity}_game_logs' as model, season, count(*) filter (is_new) as inserted,
         count(*) filter (differs and not is_new) as updated,
         count(*) filter (not differs) as unchanged
-    from (select unnest({_SEASONS}) as season) left join judged on sent_for = season
+    from (select unnest({_SEASONS}) as season) left join compared on sent_for = season
     group by season)"""
     for entity, spec in RAW_LOGS.items()
 )

@@ -85,8 +85,8 @@ LOAD_AUDIT = _for_both_logs(
     from marked group by all"""
 )
 
-_FIGURES = """min pts fgm fga fg_pct fg3m fg3a fg3_pct ftm fta ft_pct oreb dreb reb ast stl blk tov pf
-    plus_minus fantasy_pts""".split()
+_FIGURES = """min pts fgm fga fg_pct fg3m fg3a fg3_pct ftm fta ft_pct oreb dreb reb ast stl blk
+    tov pf plus_minus fantasy_pts""".split()
 
 STAT_CORRECTIONS = f"""
     select game_id, player_id, loaded_at, column_name,

@@ -3,8 +3,8 @@
 from hoopmart.queries.common_sql import usable_vector
 from hoopmart.queries.embeddings_sql import ENTITY_RECORDS, with_hashed_vector
 
-_COSINE = """list_inner_product(q.vector, e.vector)
-    / (sqrt(list_inner_product(q.vector, q.vector)) * sqrt(list_inner_product(e.vector, e.vector)))"""
+_COSINE = """list_dot_product(q.vector, e.vector)
+    / (sqrt(list_dot_product(q.vector, q.vector)) * sqrt(list_dot_product(e.vector, e.vector)))"""
 
 
 def _usable(rows: str) -> str:

@@ -97,7 +97,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
 def in_parallel[Result](
     spark: SparkSession, work: Callable[..., Result], *arguments: Iterable
 ) -> list[Result]:
-    """Like ``map``, but the Spark jobs of all calls run side by side. All end, even if one fails."""
+    """Like ``map``, but the calls' Spark jobs run side by side. All end, even if one fails."""
     with ThreadPoolExecutor() as pool:
         calls = [pool.submit(inheritable_thread_target(spark)(work), *a) for a in zip(*arguments)]
     return [call.result() for call in calls]

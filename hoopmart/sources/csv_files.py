@@ -72,7 +72,7 @@ def check_files(files: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def extract(files: DataFrame, spec: TableSpec) -> Validated:
-    """Type and judge the files bound for ``spec``. One bad line rejects its whole file."""
+    """Type and validate the files bound for ``spec``. One bad line rejects its whole file."""
     return validate(check_files(files, spec))
 
 

@@ -83,7 +83,7 @@ def check_cells(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def validate(checked: DataFrame) -> Validated:
-    """Judge each document of ``checked``, which is parsed once, here.
+    """Accept or reject each document of ``checked``, which is parsed once, here.
 
     Documents are told apart by ``source_id`` and carry their time in ``loaded_at``. Rows that only
     stand for their document have a null ``source_row``.

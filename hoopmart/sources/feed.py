@@ -90,7 +90,7 @@ def check_responses(responses: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def extract(responses: DataFrame, spec: TableSpec, *seasons: str) -> Validated:
-    """Type and judge the wanted responses. One bad row rejects its whole response."""
+    """Type and validate the wanted responses. One bad row rejects its whole response."""
     return validate(check_responses(wanted(responses, spec, *seasons), spec))
 
 

@@ -174,7 +174,9 @@ class StoredTable:
         folders = sorted(f"{self.path}/{partition.folder}" for partition in partitions)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _partitions_holding(self, edition: Edition, keys: DataFrame, span: Column) -> set[Partition]:
+    def _partitions_holding(
+        self, edition: Edition, keys: DataFrame, span: Column
+    ) -> set[Partition]:
         """Found from the key columns alone, skipping files that lie outside the keys' ``span``."""
         stored = self._scan(edition.schema, edition.partitions).where(span)
         located = stored.selectExpr(*keys.columns, f"{_FOLDER_OF_ROW} as folder")
@@ -197,7 +199,8 @@ class StoredTable:
             raise ValueError(f"rows of {self.spec.name} lie outside the parts to be replaced")
         if before_publish:
             changed = {partition.part for partition in old | new}
-            before_publish(self._scan(schema, [p for p in kept | new if p.part in changed]), changed)
+            affected = [partition for partition in kept | new if partition.part in changed]
+            before_publish(self._scan(schema, affected), changed)
         self._publish(edition, schema, kept | new)
 
     def _write(self, rows: DataFrame) -> set[Partition]:

@@ -38,7 +38,7 @@ class Arrivals:
         self._run(self._stream(self.spark), "append", handle)
 
     def drain_totals(self, totals: Callable[[DataFrame], DataFrame], handle: BatchHandler) -> None:
-        """Like :meth:`drain`, but ``handle`` gets an aggregation of few groups over all rows so far.
+        """Like :meth:`drain`, but ``handle`` gets a few running ``totals`` of all rows so far.
 
         Every partition of the state is saved after every batch, so the stream runs in a session of
         its own with few of them. Rows are still totalled where they are read.

@@ -220,7 +220,8 @@ def _odd_vector_tables(rng: random.Random) -> dict[TableSpec, list[dict]]:
         }
 
     def update(number: int) -> dict:
-        first = rng.choice(["0", "-3.4e-02", "1E+2", " 7 ", "nan", "null", '"1"', "1e39", "01", ".5"])
+        unsound = ["nan", "null", '"1"', "1e39", "01", ".5"]
+        first = rng.choice(["0", "-3.4e-02", "1E+2", " 7 ", *unsound])
         listed = f"[{first}, {', '.join(['0.1'] * (VECTOR_SIZE - 1))}]"
         text = rng.choice([listed] * 8 + [f"\n{listed} ", listed[:-1], "[ ]", "[1]", "[1,]", ""])
         row = entity() | {"update_id": number, "vector_text": text}

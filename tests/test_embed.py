@@ -74,7 +74,7 @@ def test_another_models_vectors_are_never_reused(spark, cache, model, texts_sent
     assert texts_sent.value == 6
 
 
-def test_a_failed_run_keeps_its_vectors_and_leaves_the_store(spark, store, cache, model, texts_sent):
+def test_a_failed_run_fills_only_the_cache(spark, store, cache, model, texts_sent):
     with pytest.raises(EmbeddingFailed, match="used up"):
         failing = replace(model, embed=RunsOutOfCredit(model.embed, calls=2))
         embed.embed_records(records(spark, 100), store, cache, failing)

@@ -17,7 +17,8 @@ from hoopmart.queries.teams_sql import GAME_RESULTS
 from hoopmart.session import small_frame
 from tests.compare import assert_clustered, assert_same_rows, duck
 
-DECIDED = f"from ({GAME_RESULTS}) where season is not null and game_date is not null and margin != 0"
+DECIDED = f"""from ({GAME_RESULTS})
+    where season is not null and game_date is not null and margin != 0"""
 DATED_LINES = f"""(select *, year(game_date) - (month(game_date) < 10)::int as season_year
     from {PLAYER_LINES} where minutes > 0 and game_date is not null)"""
 IS_HELD_OUT = f"game_date >= date '{CURRENT_SEASON_START}'"

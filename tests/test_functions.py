@@ -33,7 +33,7 @@ def test_only_real_iso_dates_are_read(spark):
 def test_a_missing_result_is_a_loss_and_a_missing_matchup_is_away(spark):
     results = {"W": True, "L": False, "w": False, None: False}
     assert_maps(spark, game_fields.win_flag("x"), "string", results)
-    matchups = {"A vs. B": "home", "A @ B": "away", "A vs B": "away", "A VS. B": "away", None: "away"}
+    matchups = {"A vs. B": "home"} | dict.fromkeys(["A @ B", "A vs B", "A VS. B", None], "away")
     assert_maps(spark, game_fields.home_or_away("x"), "string", matchups)
 
 
@@ -76,7 +76,12 @@ def test_ratios_round_half_away_from_zero(spark, places):
 
 @pytest.mark.parametrize(
     "values, expected",
-    [([0.5005], 0.501), ([-0.5005, None], -0.501), ([None], None), ([9e12] * 5 + [3.0], 7.5e12 + 0.5)],
+    [
+        ([0.5005], 0.501),
+        ([-0.5005, None], -0.501),
+        ([None], None),
+        ([9e12] * 5 + [3.0], 7.5e12 + 0.5),
+    ],
 )
 def test_means_of_doubles_are_exact_and_do_not_overflow(spark, values, expected):
     rows = small_frame(spark, zip(values), "x double")
@@ -91,7 +96,8 @@ def test_usable_vectors(spark):
 
 
 def test_cosine(spark):
-    cases = [([2, 0], 1), ([1, 1], 0.707107), ([0, 1], 0), ([-1, 0], -1), ([0, 0], None), ([1], None)]
+    cases = [([2, 0], 1), ([1, 1], 0.707107), ([0, 1], 0), ([-1, 0], -1)]
+    cases += [([0, 0], None), ([1], None)]
     assert_maps(spark, f"round({vectors.cosine('x', 'array(1D, 0D)')}, 6)", "array<float>", cases)
 
 

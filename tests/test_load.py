@@ -36,7 +36,9 @@ def test_headers_match_in_any_case_and_order_and_the_first_counts(spark):
 
 def test_one_bad_row_rejects_its_response_and_is_explained(spark):
     bad = CLUB | {"id": None, "abbreviation": "TOOLONG", "year_founded": 7.5}
-    responses = landed(spark, response(1, RAW_TEAMS, [CLUB, bad, bad]), response(2, RAW_TEAMS, [CLUB]))
+    responses = landed(
+        spark, response(1, RAW_TEAMS, [CLUB, bad, bad]), response(2, RAW_TEAMS, [CLUB])
+    )
     assert rows_of(feed.extract(responses, RAW_TEAMS).rows.select("source_id")) == [(2,)]
     assert rows_of(feed.schema_violations(responses).drop("endpoint")) == [
         (1, "required", "id", 2),
@@ -136,7 +138,8 @@ def test_only_a_complete_export_replaces_the_earlier_one(spark, tmp_path):
 
 def test_a_frame_is_matched_by_name_and_validated_first(spark, warehouse):
     columns = "ABBREVIATION string, VIDEO_AVAILABLE int, Id double, FULL_NAME string"
-    assert load.load_frame(warehouse, RAW_TEAMS, small_frame(spark, [("A", 1, 7, "B")], columns)) == 1
+    sound = small_frame(spark, [("A", 1, 7, "B")], columns)
+    assert load.load_frame(warehouse, RAW_TEAMS, sound) == 1
     with pytest.raises(load.InvalidRows, match=r"full_name: required \(1\), id: type \(1\)"):
         load.load_frame(warehouse, RAW_TEAMS, small_frame(spark, [("A", 1, 7.5, None)], columns))
     stored = warehouse.read(RAW_TEAMS).select(RAW_TEAMS.columns)

@@ -1,5 +1,7 @@
 """Every query with an exact result, against its independent statement in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hoopmart.queries import (
@@ -107,8 +109,26 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_equals_its_statement(spark, any_tables, query):
+def compare(spark, data_dir, query) -> None:
     """The wording of an answer is the chat model's, so that column is not compared."""
-    result = query(spark, str(any_tables)).drop("answer")
-    assert_same_rows(result, duck(any_tables, STATEMENTS[query]))
+    assert_same_rows(query(spark, str(data_dir)).drop("answer"), duck(data_dir, STATEMENTS[query]))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Starts all selected comparisons side by side, since small jobs leave most cores idle."""
+    cases = [i.callspec.params for i in request.session.items if i.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["tables"], case["query"]): pool.submit(
+                compare, spark, request.getfixturevalue(case["tables"]), case["query"]
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
+def test_query_equals_its_statement(comparisons, tables, query):
+    comparisons[tables, query].result()

@@ -8,8 +8,8 @@ from hoopmart.queries import embeddings, ingest, marts, players, quality, retrie
 from hoopmart.schemas import FEED_RESPONSES, RAW_PLAYER_LOGS
 from hoopmart.sources import feed
 from hoopmart.sources.inputs import read_input
-from tests.compare import assert_same_rows, duck
-from tests.test_queries_against_sql import STATEMENTS
+from tests.compare import assert_same_rows
+from tests.test_queries_against_sql import compare
 
 by_name = {"ids": lambda query: query.__name__}
 
@@ -45,8 +45,7 @@ def plan_of(rows) -> str:
     **by_name,
 )
 def test_results_are_the_same_without_broadcasts(spark, odd_tables, as_if_huge, query):
-    result = query(spark, str(odd_tables)).drop("answer")
-    assert_same_rows(result, duck(odd_tables, STATEMENTS[query]))
+    compare(spark, odd_tables, query)
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

@@ -132,7 +132,9 @@ def test_a_text_is_embedded_once_and_a_superseded_record_never(spark, land, stop
     cache = scratch_table(spark, schemas.VECTOR_CACHE)
     retrieval.stream_embeddings(land(spec, record(5, 1, "five")), vectors, cache, model)
     arrivals = land(spec, record(4, 1, "four"), record(6, 2, "five"), record(7, 3, "seven"))
-    stop_and_resume(lambda: retrieval.stream_embeddings(arrivals, vectors, cache, model), cache.spec)
+    stop_and_resume(
+        lambda: retrieval.stream_embeddings(arrivals, vectors, cache, model), cache.spec
+    )
     assert rows_of(vectors.read().select("entity_id", "record_id")) == [(1, 5), (2, 6), (3, 7)]
     assert sent.value == 2
 

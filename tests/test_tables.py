@@ -134,7 +134,8 @@ def test_missing_tables_are_created_typed_and_commented(spark, warehouse):
 
 def test_the_catalog_follows_every_edition(warehouse, scores):
     mart = warehouse.table(TEAM_MART)
-    for rows in (scores(*START), scores((5, "b", 2), (6, "c", 2)), scores(START[0]).drop("version")):
+    narrower = scores(START[0]).drop("version")
+    for rows in (scores(*START), scores((5, "b", 2), (6, "c", 2)), narrower):
         mart.replace(rows)
         assert rows_of(warehouse.read(TEAM_MART)) == rows_of(rows)
 

@@ -98,7 +98,9 @@ def test_models_give_the_same_rows_as_tables_as_views_and_when_run_again(warehou
             assert_same_rows(warehouse.read(spec), table)
 
 
-@pytest.mark.parametrize("stopped_at", [RAW_TEAM_LOGS, TEAM_STAGING, TEAM_MART], ids=lambda s: s.name)
+@pytest.mark.parametrize(
+    "stopped_at", [RAW_TEAM_LOGS, TEAM_STAGING, TEAM_MART], ids=lambda spec: spec.name
+)
 def test_a_stopped_night_can_be_run_again(spark, warehouse, monkeypatch, stopped_at):
     old = team_line("old", 1, "2024-11-01", pts=80)
     new = team_line("new", 1, "2025-11-01", season_id="22025", pts=90)

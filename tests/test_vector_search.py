@@ -58,7 +58,7 @@ def random_entities(spark, vectors: np.ndarray):
 def test_exact_search_does_not_depend_on_how_it_is_split(spark, odd_tables, settings, monkeypatch):
     questions, store = read_inputs(spark, odd_tables, QUESTIONS, VECTOR_STORE)
     usable = is_usable("embedding", VECTOR_SIZE)
-    searches = questions.where(f"{usable} and top_k > 0").select("question_id", "top_k", "embedding")
+    searches = questions.where(f"{usable} and top_k > 0").drop("question", "asked_at")
     corpus, ties = store.where(usable), [*ENTITY_KEY, "summary", "entity_name"]
     rows = exact_search.best_rows(searches, corpus, ties).toArrow()
     entities = exact_search.best_entities(searches, corpus, *ENTITY_KEY).toArrow()
