@@ -92,9 +92,8 @@ def ask(warehouse: Warehouse, options: Options) -> None:
 
 def unused_folders(warehouse: Warehouse, _: Options) -> None:
     """List the folders that no table uses any more."""
-    for table in warehouse.stored_tables():
-        for folder in table.unused_folders():
-            print(folder)
+    for folder in warehouse.unused_folders():
+        print(folder)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmart.functions.game_fields import timestamp_literal
@@ -17,8 +17,9 @@ from hoopmart.session import materialize
 from hoopmart.sources.tables import StoredTable
 from hoopmart.sources.warehouse import Warehouse
 
-TEXTS_PER_SAVE = 50_000
-MAX_SAVES = 100
+CALLS_PER_WORKER_AND_SAVE = 200
+QUOTA_SECONDS_PER_SAVE = 300
+MAX_SAVES = 1000
 
 
 def refresh_embeddings(
@@ -55,7 +56,7 @@ def embed_through_cache(
     cache: StoredTable,
     model: EmbeddingModel,
     as_of: datetime | None = None,
-    texts_per_save: int = TEXTS_PER_SAVE,
+    texts_per_save: int | None = None,
 ) -> DataFrame:
     """Add ``embedding`` and ``embedded_at``, after putting the vectors it lacks into the cache.
 
@@ -68,6 +69,7 @@ def embed_through_cache(
 
     known = vector_store.cached_texts(cache.read(), model)
     missing = materialize(records.select("summary").distinct().join(known, "summary", "left_anti"))
+    texts_per_save = texts_per_save or _texts_per_save(missing.sparkSession, model)
     instalments = min(math.ceil(missing.count() / texts_per_save), MAX_SAVES)
     for number in range(instalments):
         texts = missing.where(f"pmod(xxhash64(summary), {instalments}) = {number}")
@@ -92,3 +94,11 @@ def prune_cache(
     kept = materialize(vector_store.cache_in_use(cache.read(), store, pending, model))
     cache.replace(kept.withColumn("model_id", F.lit(model.model_id)).select(VECTOR_CACHE.columns))
     return kept
+
+
+def _texts_per_save(spark: SparkSession, model: EmbeddingModel) -> int:
+    """A few minutes of work, whether the workers or the quota set the pace."""
+    calls = CALLS_PER_WORKER_AND_SAVE * (model.workers or spark.sparkContext.defaultParallelism)
+    if quota := model.quota:
+        calls = min(calls, math.ceil(QUOTA_SECONDS_PER_SAVE * quota.calls / quota.seconds))
+    return calls * model.batch_size

@@ -62,8 +62,9 @@ def run_models(
 ) -> DataFrame:
     """Bring both staging tables up to date and rebuild both marts; report one row per model.
 
-    Staging is built in full the first time or with ``full_refresh``, and advanced otherwise. The
-    models named in ``views`` are declared as views instead of being stored.
+    Staging is built in full the first time and advanced afterwards, so it keeps the seasons that
+    have left the raw tables. ``full_refresh`` rebuilds it from what those hold now. The models
+    named in ``views`` are declared as views instead of being stored.
     """
     if unknown := set(views) - set(MODEL_NAMES):
         raise ValueError(f"no such models: {sorted(unknown)}")
@@ -74,7 +75,7 @@ def run_models(
         if model.table.name in views:
             query = staging_view(model, warehouse.name_of(model.raw), raw.columns)
             warehouse.declare_view(model.table, query)
-        elif full_refresh or staging.is_view():
+        elif full_refresh or staging.is_borrowed():
             staging.replace(stage(raw, model))
         else:
             advance_staging(staging, raw, model, lookback_days)

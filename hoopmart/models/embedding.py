@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import copy
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -42,7 +41,8 @@ class EmbeddingModel:
     ``embed`` takes at most ``batch_size`` texts and returns a vector of ``size`` numbers for each,
     in order. Every task gets its own copy of it, so it can open a client on first use.
     ``model_id`` keeps the vectors of different models apart in the cache. ``workers`` is the
-    number of tasks that call the model, by default one per core.
+    number of tasks that call the model: by default one per core, or fewer if the quota could not
+    keep them busy.
     """
 
     model_id: str
@@ -76,7 +76,8 @@ def embed_distinct(texts: DataFrame, model: EmbeddingModel) -> DataFrame:
     spark = texts.sparkSession
     if model.quota and spark.conf.get("spark.speculation", "false").lower() == "true":
         raise ValueError("speculative copies of a task would exceed the model's quota")
-    workers = model.workers or spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
+    workers = model.workers or (min(cores, model.quota.calls) if model.quota else cores)
     shares = share_out(texts, "summary", workers)
     calls = partial(_embed_share, model, workers)
     outcomes = materialize(shares.mapInArrow(calls, from_arrow_schema(_OUTCOME)))
@@ -99,7 +100,6 @@ def _embed_share(
     model: EmbeddingModel, workers: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One worker's calls. A failure ends them with an error row, which keeps the earlier ones."""
-    model = copy.deepcopy(model)
     worker = TaskContext.get().partitionId()
     clock = model.clock or time
     turns = Turns(model.quota, worker, workers, clock) if model.quota else None

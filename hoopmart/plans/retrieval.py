@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.text import render
-from hoopmart.functions.vectors import cosine, is_usable
+from hoopmart.functions.vectors import cosine, dot, is_usable
 from hoopmart.operators.exact_search import best_entities, best_rows
 from hoopmart.operators.keys import aggregate, first_per_key
 from hoopmart.operators.vector_index import VectorIndex
@@ -33,7 +34,8 @@ HEADLINE = "{entity_name} ({entity_type}): similarity={cosine:three_decimals}"
 def score_store(store: DataFrame, vector: Sequence[float]) -> DataFrame:
     """Every stored row with its ``similarity`` to one vector; null if the row's is unusable."""
     numbers = ", ".join(f"{float(number)!r}D" for number in vector)
-    score = cosine("embedding", f"array({numbers})")
+    lengths = f"sqrt({dot('embedding', 'embedding')}) * {math.hypot(*vector)!r}D"
+    score = f"try_divide({dot('embedding', f'array({numbers})')}, {lengths})"
     similarity = f"if({is_usable('embedding', len(vector))}, {score}, null) as similarity"
     return store.selectExpr(*ENTITY_KEY, "entity_name", "summary", similarity)
 

@@ -98,8 +98,13 @@ def embed_with_quota(spark: SparkSession, data_dir: str, quota: Quota = Quota())
 
     Each distinct text comes with its batch and the times at which that would be sent.
     """
-    busy = RefusesFirstCall(HASHING_MODEL.embed)
-    model = replace(HASHING_MODEL, embed=busy, quota=quota, clock=VirtualClock())
+    model = replace(
+        HASHING_MODEL,
+        embed=RefusesFirstCall(HASHING_MODEL.embed),
+        quota=quota,
+        clock=VirtualClock(),
+        workers=spark.sparkContext.defaultParallelism,
+    )
     return embed_distinct(read_input(spark, data_dir, PENDING_SUMMARIES), model)
 
 

@@ -17,7 +17,7 @@ from hoopmart.schemas import (
     STAGED_CSV_FILES,
     TableSpec,
 )
-from hoopmart.session import in_parallel, scratch_folder, small_frame
+from hoopmart.session import in_parallel, scratch_folder, small_frame, spread
 from hoopmart.sources import csv_files, feed
 from hoopmart.sources.inputs import read_input
 from hoopmart.sources.warehouse import Warehouse, scratch_warehouse
@@ -68,7 +68,7 @@ def truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the three raw input tables into a new warehouse, each whole or not at all."""
 
     def reload(warehouse: Warehouse, spec: TableSpec) -> tuple:
-        rows = read_input(spark, data_dir, spec)
+        rows = spread(read_input(spark, data_dir, spec))
         try:
             return spec.name, load.load_frame(warehouse, spec, rows), None
         except load.InvalidRows as refusal:
@@ -96,9 +96,9 @@ def csv_reload_player_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.selectExpr(*origin, *RAW_PLAYER_LOGS.columns)
 
 
-def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the raw player logs as gzip CSV, and return what the files read back as."""
-    folder = scratch_folder(spark, "csv")
+    folder = folder or scratch_folder(spark, "csv")
     csv_files.export_csv(read_input(spark, data_dir, RAW_PLAYER_LOGS), RAW_PLAYER_LOGS, folder)
     return csv_files.read_export(spark, RAW_PLAYER_LOGS, folder)
 

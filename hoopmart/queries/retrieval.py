@@ -65,10 +65,13 @@ def retrieval_name_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.name_recall(questions, store, retrieval.nearest_rows(questions, store))
 
 
-def approx_top_k(spark: SparkSession, data_dir: str, hits: int = DEFAULT_TOP_K) -> DataFrame:
+def approx_top_k(
+    spark: SparkSession, data_dir: str, hits: int = DEFAULT_TOP_K, save_to: str | None = None
+) -> DataFrame:
     """Save an index of the store, and find each question's nearest entities through it."""
     questions, store = read_inputs(spark, data_dir, QUESTIONS, VECTOR_STORE)
-    index = VectorIndex.build(current_vectors(store), scratch_folder(spark, "index"), hits)
+    folder = save_to or scratch_folder(spark, "index")
+    index = VectorIndex.build(current_vectors(store), folder, hits)
     usable = questions.where(is_usable("embedding", VECTOR_SIZE))
     found = index.search(usable, ["question_id"], hits)
     return found.withColumnsRenamed({"hit_type": "entity_type", "hit_id": "entity_id"})
@@ -86,11 +89,13 @@ def cluster_vectors(spark: SparkSession, data_dir: str, clusters: int = 16) -> D
     return cluster(directions, "direction", clusters).drop("direction")
 
 
-def reduce_vectors(spark: SparkSession, data_dir: str, kept: int = 16) -> DataFrame:
+def reduce_vectors(
+    spark: SparkSession, data_dir: str, kept: int = 16, save_to: str | None = None
+) -> DataFrame:
     """Save the main directions of the store, and give each entity's coordinates along them."""
     directions = current_directions(read_input(spark, data_dir, VECTOR_STORE))
     projection = Projection.learn(directions, "direction", VECTOR_SIZE, kept)
-    projection.save(spark, scratch_folder(spark, "projection"))
+    projection.save(spark, save_to or scratch_folder(spark, "projection"))
     return projection.apply(directions, "direction")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -27,19 +28,24 @@ class CatalogTable(StoredTable):
         super().__init__(spark, spec, path)
         self.name = name
 
-    def is_view(self) -> bool:
-        catalog = self.spark.catalog
-        return catalog.tableExists(self.name) and catalog.getTable(self.name).tableType == "VIEW"
-
     def is_borrowed(self) -> bool:
         """Whether the name stands for a view or attached files instead of the stored rows."""
-        if not self.spark.catalog.tableExists(self.name):
-            return False
-        return not set(PARTITION_COLUMNS) <= set(self.spark.table(self.name).columns)
-
-    def forget(self) -> None:
-        """Free the catalog name. The files stay, because the table is external."""
-        self.spark.sql(f"drop {'view' if self.is_view() else 'table'} if exists {self.name}")
+        return self._loan() is not None
+
+    def lend_name(self, kind: str, definition: str) -> None:
+        """Let the name stand for a view or an external table, until the next :meth:`replace`."""
+        self._forget()
+        statement = f"create {kind} {self.name} {definition}"
+        self.spark.sql(statement)
+        self._notes.create_text(f"{self._loan_prefix()}-{time.time_ns()}.sql", statement)
+
+    def restore(self) -> None:
+        """Make the catalog show what the folder holds, as after a stop or in a new session."""
+        if loan := self._loan():
+            if not self.spark.catalog.tableExists(self.name):
+                self.spark.sql(self._notes.read_text(loan))
+        elif self.exists():
+            self.sync_catalog()
 
     def sync_catalog(self) -> None:
         """Point the catalog entry at the current edition, whatever state the entry is in."""
@@ -72,7 +78,7 @@ class CatalogTable(StoredTable):
                 properties = dict(self.spark.sql(f"show tblproperties {self.name}").collect())
                 number = int(properties.get("edition", 0))
                 return self.edition(number) if number else Edition()
-            self.forget()
+            self._forget()
         self.spark.sql(
             f"create table {self.name} ({_definitions(self.spec, schema)}) using parquet"
             " partitioned by (part string, batch string)"
@@ -80,6 +86,25 @@ class CatalogTable(StoredTable):
         )
         return Edition()
 
+    def _loan(self) -> str | None:
+        return self._notes.last_name(f"{self._loan_prefix()}-*.sql")
+
+    def _loan_prefix(self) -> str:
+        return f"{self.name}-after-{self.edition().number}"
+
+    def _forget(self) -> None:
+        """Free the catalog name, but never by dropping a table whose files would go with it."""
+        if self.spark.catalog.tableExists(self.name):
+            kind = self.spark.catalog.getTable(self.name).tableType
+            if kind not in ("VIEW", "EXTERNAL"):
+                raise ValueError(f"{self.name} is a managed table of someone else")
+            self.spark.sql(f"drop {'view' if kind == 'VIEW' else 'table'} {self.name}")
+
+    def _swap(self, *change) -> None:
+        if self.is_borrowed():
+            raise ValueError(f"{self.name} is a view or attached, so it can only be replaced whole")
+        super()._swap(*change)
+
     def _alter(self, change: str) -> None:
         self.spark.sql(f"alter table {self.name} {change}")
 
@@ -109,9 +134,8 @@ class Warehouse:
             spark.sql(f"create namespace if not exists {namespace} {about}")
             if spark.catalog.getDatabase(namespace).description != self.root:
                 raise ValueError(f"{namespace} belongs to another folder; choose another name")
-        for table in self.stored_tables():
-            if not table.is_view():
-                table.sync_catalog()
+        for spec in STORED_TABLES:
+            self.table(spec).restore()
 
     def name_of(self, spec: TableSpec) -> str:
         return f"{self.namespaces[spec.layer]}.{spec.name}"
@@ -120,9 +144,9 @@ class Warehouse:
         path = f"{self.root}/{spec.layer}/{spec.name}"
         return CatalogTable(self.spark, spec, path, self.name_of(spec))
 
-    def stored_tables(self) -> list[CatalogTable]:
-        """The tables that have been written so far."""
-        return [table for table in map(self.table, STORED_TABLES) if table.exists()]
+    def unused_folders(self) -> list[str]:
+        """Folders that no table uses any more, which may be removed while no job is running."""
+        return [folder for spec in STORED_TABLES for folder in self.table(spec).unused_folders()]
 
     def read(self, spec: TableSpec) -> DataFrame:
         """Whatever has this name in the catalog: a stored table, attached files or a view."""
@@ -141,17 +165,13 @@ class Warehouse:
 
     def attach(self, spec: TableSpec, path: str) -> None:
         """Let Parquet files that something else maintains stand for a table, without a copy."""
-        self.table(spec).forget()
-        self.spark.sql(
-            f"create table {self.name_of(spec)} ({input_schema(spec)}) using parquet"
-            f" comment {_quoted(spec.comment)} location {_quoted(Folder(self.spark, path).uri())}"
-        )
+        location = _quoted(Folder(self.spark, path).uri())
+        definition = f"({input_schema(spec)}) using parquet location {location}"
+        self.table(spec).lend_name("table", definition)
 
     def declare_view(self, spec: TableSpec, query: str) -> None:
         """Let a query stand for a table, so that it is computed on every read and never stored."""
-        self.table(spec).forget()
-        comment = _quoted(spec.comment)
-        self.spark.sql(f"create view {self.name_of(spec)} comment {comment} as {query}")
+        self.table(spec).lend_name("view", f"comment {_quoted(spec.comment)} as {query}")
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmart.schemas import TableSpec
-from hoopmart.session import scratch_folder
+from hoopmart.session import scratch_folder, spread
 from hoopmart.sources.inputs import input_schema
 
 REPLAY_BATCHES = 3
@@ -70,7 +70,7 @@ def replay(rows: DataFrame, spec: TableSpec, batches: int = REPLAY_BATCHES) -> A
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     landing = f"{folder}/landing"
-    dealt = rows.withColumn("arrival", F.expr(f"pmod(xxhash64(*), {batches})"))
+    dealt = spread(rows).withColumn("arrival", F.expr(f"pmod(xxhash64(*), {batches})"))
     dealt.write.partitionBy("arrival").parquet(landing)
     files = len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
     if not files:

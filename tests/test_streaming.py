@@ -154,3 +154,11 @@ def test_a_logged_question_is_not_answered_again(spark, land, stop_and_resume):
     stop_and_resume(lambda: retrieval.stream_answers(arrivals, store, log, chat), log.spec)
     assert rows_of(log.read().select("question_id", "hit_count")) == [(1, 1), (2, 0)]
     assert calls.value == 1
+
+
+def test_batches_of_two_consumers_have_different_names(land, tmp_path):
+    names = []
+    arrivals = land(RAW_TEAM_LOGS, team_line("a", 1))
+    for consumer in (arrivals, replace(arrivals, progress=str(tmp_path / "other"))):
+        consumer.drain(lambda _, name: names.append(name))
+    assert len(set(names)) == 2

@@ -153,3 +153,21 @@ def test_opening_a_warehouse_repairs_its_catalog(spark, warehouse, scores, monke
 def test_two_folders_cannot_share_a_name(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="another folder"):
         Warehouse(spark, str(tmp_path), warehouse.name)
+
+
+def test_a_view_outlives_its_session_and_takes_no_upserts(spark, warehouse, scores):
+    mart = warehouse.table(TEAM_MART).replace(scores(*START))
+    warehouse.declare_view(TEAM_MART, "select 7 as id")
+    spark.sql(f"drop namespace {warehouse.namespaces['marts']} cascade")
+    assert rows_of(Warehouse(spark, warehouse.root, warehouse.name).read(TEAM_MART)) == [(7,)]
+    with pytest.raises(ValueError, match="replaced whole"):
+        mart.append(scores(START[0]))
+    mart.replace(scores(START[0]))
+    assert rows_of(warehouse.read(TEAM_MART)) == START[:1]
+
+
+def test_a_managed_table_in_the_way_is_never_dropped(spark, warehouse):
+    spark.range(3).write.saveAsTable(warehouse.name_of(TEAM_MART))
+    with pytest.raises(ValueError, match="managed"):
+        warehouse.declare_view(TEAM_MART, "select 7 as id")
+    assert warehouse.read(TEAM_MART).count() == 3

@@ -94,7 +94,8 @@ def test_models_give_the_same_rows_as_tables_as_views_and_when_run_again(warehou
     for views in ((), transform.MODEL_NAMES, ()):
         assert_same_rows(transform.run_models(warehouse, views), report)
         for spec, table in zip(specs, tables):
-            assert warehouse.table(spec).is_view() == bool(views)
+            kind = warehouse.spark.catalog.getTable(warehouse.name_of(spec)).tableType
+            assert kind == ("VIEW" if views else "EXTERNAL")
             assert_same_rows(warehouse.read(spec), table)
 
 
