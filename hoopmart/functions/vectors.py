@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -38,9 +41,11 @@ def dot(left: str, right: str) -> str:
     return _sum(f"zip_with({left}, {right}, (x, y) -> double(x) * y)")
 
 
-def cosine(left: str, right: str) -> str:
-    """Cosine similarity; null if the sizes differ or a vector is all zeros."""
-    return f"try_divide({dot(left, right)}, sqrt({dot(left, left)}) * sqrt({dot(right, right)}))"
+def cosine(vector: str, fixed: Sequence[float]) -> str:
+    """Cosine similarity with a ``fixed`` vector; null if the sizes differ or one is all zeros."""
+    numbers = ", ".join(f"{float(number)!r}D" for number in fixed)
+    lengths = f"sqrt({dot(vector, vector)}) * {math.hypot(*fixed)!r}D"
+    return f"try_divide({dot(vector, f'array({numbers})')}, {lengths})"
 
 
 def distance(left: str, right: str) -> str:

@@ -30,6 +30,7 @@ NUMBERS_PER_SHARD = 1 << 23
 SCORES_AT_ONCE = 1 << 21
 SIMILARITY_STEPS = 1_000_000
 
+_BELOW_ANY_COSINE = -2.0
 _SCORE_COLUMNS = "question_id bigint, top_k bigint, similarity double, cosine double"
 
 
@@ -53,6 +54,14 @@ class _Block:
             for batch in batches:
                 yield from (batch.slice(at, length) for at in range(0, len(batch), length))
 
+    def listed_in(self, question_ids: pa.ListArray) -> np.ndarray:
+        """Per question and list, whether the list has the question's id."""
+        question = pc.index_in(question_ids.flatten(), pa.array(self.ids)).fill_null(-1).to_numpy()
+        row = pc.list_parent_indices(question_ids).to_numpy()
+        listed = np.zeros((len(self.ids), len(question_ids)), bool)
+        listed[question[question >= 0], row[question >= 0]] = True
+        return listed
+
     def no_floor(self) -> np.ndarray:
         return np.full(len(self.ids), -SIMILARITY_STEPS)
 
@@ -103,7 +112,8 @@ def best_rows(
             scores = cosine_matrix(block.vectors, to_matrix(rows["embedding"]))
             yield block.candidates(rows.select(columns), scores, floor)
 
-    candidates, depth = _scan(searches, corpus.select(*columns, "embedding"), kernel, block_size)
+    scanned = corpus.select(*columns, "embedding")
+    candidates, depth = _scan(searches, scanned, columns, kernel, block_size)
     hits = _number_hits(candidates, ["question_id"], columns, depth)
     return hits.select("question_id", "hit_no", *columns, "similarity", "cosine")
 
@@ -113,9 +123,13 @@ def best_entities(
     corpus: DataFrame,
     group: str,
     entity: str,
+    only_for: str | None = None,
     block_size: int = QUESTIONS_PER_BLOCK,
 ) -> DataFrame:
-    """Per question and ``group``, the ``top_k`` distinct ``entity`` ids, each by its best row."""
+    """Per question and ``group``, the ``top_k`` distinct ``entity`` ids, each by its best row.
+
+    ``only_for`` may name an array column of the question ids for which each row counts.
+    """
 
     def kernel(block: _Block, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         floors = {}
@@ -124,14 +138,16 @@ def best_entities(
                 rows = mixed.filter(pc.equal(mixed[group], name)).sort_by(entity)
                 firsts = np.unique(rows[entity].to_numpy(), return_index=True)[1]
                 scores = cosine_matrix(block.vectors, to_matrix(rows["embedding"]))
+                if only_for:
+                    scores[~block.listed_in(rows[only_for])] = _BELOW_ANY_COSINE
                 yield block.candidates(
                     rows.select([group, entity]).take(firsts),
                     np.maximum.reduceat(scores, firsts, axis=1),
                     floors.setdefault(name, block.no_floor()),
                 )
 
-    scanned = corpus.select(group, entity, "embedding")
-    candidates, depth = _scan(searches, scanned, kernel, block_size)
+    scanned = corpus.select(group, entity, "embedding", *([only_for] if only_for else []))
+    candidates, depth = _scan(searches, scanned, [group, entity], kernel, block_size)
     key = ["question_id", "top_k", group, entity]
     entities = aggregate(candidates, key, similarity="max(similarity)")
     hits = _number_hits(entities, ["question_id", group], [entity], depth)
@@ -139,10 +155,10 @@ def best_entities(
 
 
 def _scan(
-    searches: DataFrame, corpus: DataFrame, kernel: _Kernel, block_size: int
+    searches: DataFrame, corpus: DataFrame, carried: list[str], kernel: _Kernel, block_size: int
 ) -> tuple[DataFrame, int]:
-    """The candidates that ``kernel`` finds for all questions, and the greatest ``top_k``."""
-    found = StructType.fromDDL(_SCORE_COLUMNS).fields + corpus.drop("embedding").schema.fields
+    """The candidates that ``kernel`` finds, with ``carried`` columns, and the largest ``top_k``."""
+    found = StructType.fromDDL(_SCORE_COLUMNS).fields + corpus.select(carried).schema.fields
     schema = StructType(found).toNullable()
     head = searches.limit(block_size + 1).toArrow()
     if len(head) > block_size:

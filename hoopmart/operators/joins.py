@@ -64,9 +64,13 @@ def lookup(
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The few keys with more than a :func:`fair_share` of rows, and the ``_shares`` they need."""
-    share = fair_share(rows, rows.count())
-    sizes = aggregate(rows, key, _shares=f"ceil(count(1) / {share})")
-    return materialize(sizes.where("_shares > 1"))
+    sizes = aggregate(rows, key, _rows="count(1)")
+    # All small keys are lumped into one row, so that the same pass yields the total.
+    candidate = f"if(_rows > {MIN_SHARE_ROWS}, struct({', '.join(key)}), null) as _key"
+    sizes = materialize(aggregate(sizes.selectExpr("*", candidate), ["_key"], _rows="sum(_rows)"))
+    share = fair_share(rows, sizes.selectExpr("sum(_rows)").first()[0] or 0)
+    hot = sizes.where(f"_key is not null and _rows > {share}")
+    return hot.selectExpr("_key.*", f"ceil(_rows / {share}) as _shares")
 
 
 def salted_join(

@@ -61,9 +61,9 @@ def share_out(rows: DataFrame, column: str, tasks: int) -> DataFrame:
     return rows.select(column).distinct().repartition(tasks, F.xxhash64(column))
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of ``frames``, which have the same columns, repeats included."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of ``frames``, by column name. With ``fill_missing``, absent columns are null."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
 def unnest(rows: DataFrame, structs: str, *carried: str) -> DataFrame:

@@ -17,7 +17,8 @@ from hoopmart.functions.measures import (
     total,
 )
 from hoopmart.operators.clustering import cluster, standardize
-from hoopmart.operators.keys import aggregate, summarize
+from hoopmart.operators.joins import lookup
+from hoopmart.operators.keys import aggregate, summarize, union_all
 from hoopmart.operators.sequences import OrderedGroups
 from hoopmart.plans.marts import PLAYED, QUALIFYING_GAMES
 from hoopmart.plans.teams import FORM_GAMES, GAME_ORDER
@@ -47,7 +48,7 @@ SKETCH_BITS = 14
 def stats_by_season(player_logs: DataFrame, team_logs: DataFrame) -> DataFrame:
     """Each player's figures per season, across trades. The season comes from the team's line."""
     seasons = team_logs.select(*TEAM_LINE, "season")
-    lines = player_logs.where(PLAYED).join(seasons, TEAM_LINE, "left")
+    lines = lookup(player_logs.where(PLAYED), seasons, TEAM_LINE)
     measures = {
         "games_played": GAMES,
         "wins": WINS,
@@ -152,9 +153,8 @@ def usage_rate(player_logs: DataFrame, team_logs: DataFrame) -> DataFrame:
             *TEAM_LINE, carried, f"{action_hundredths()} as {side}_used", f"minutes as {side}_time"
         )
 
-    matched = workload(player_logs, "player", "player_id").join(
-        workload(team_logs, "team", "season"), TEAM_LINE
-    )
+    team_lines = workload(team_logs, "team", "season")
+    matched = lookup(workload(player_logs, "player", "player_id"), team_lines, TEAM_LINE, "inner")
     totals = aggregate(
         matched,
         ["player_id", "team_id", "season"],
@@ -206,11 +206,8 @@ def distinct_player_counts(player_logs: DataFrame) -> DataFrame:
         )
         return merged.selectExpr(f"'{grain}' as grain", "*")
 
-    return (
-        at("month", "season_year", "month_start")
-        .unionByName(at("season", "season_year"), allowMissingColumns=True)
-        .unionByName(at("all"), allowMissingColumns=True)
-    )
+    grains = [at("month", "season_year", "month_start"), at("season", "season_year"), at("all")]
+    return union_all(grains, fill_missing=True)
 
 
 def archetypes(

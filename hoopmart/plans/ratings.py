@@ -55,11 +55,9 @@ def adjusted_net_rating(
     shard_count = f"ceil(count(1) / {shard_size})"
     ratings = aggregate(pairs, SEASON_TEAM, shards=shard_count).selectExpr("*", "0D as rating")
     shards = ratings.selectExpr("season", "team_id as opponent_id", "shards")
-    pairs = materialize_as_table(
-        pairs.join(shards.where("shards > 1"), ["season", "opponent_id"], "left").selectExpr(
-            *pairs.columns, "pmod(xxhash64(team_id), coalesce(shards, 1)) as shard"
-        )
-    )
+    sharded = lookup(pairs, shards.where("shards > 1"), ["season", "opponent_id"])
+    shard = "pmod(xxhash64(team_id), coalesce(shards, 1)) as shard"
+    pairs = materialize_as_table(sharded.selectExpr(*pairs.columns, shard))
 
     def against(current: DataFrame) -> DataFrame:
         opponents = current.selectExpr(
@@ -178,11 +176,9 @@ def adjusted_plus_minus(
     sides = games.selectExpr(
         "game_id", "stack(2, home_team_id, 1, away_team_id, -1) as (team_id, side)"
     )
-    lines = materialize_as_table(
-        player_logs.where(PLAYED)
-        .join(sides, ["game_id", "team_id"])
-        .selectExpr("game_id", "player_id", "minutes", f"side * minutes / {GAME_MINUTES} as weight")
-    )
+    played = lookup(player_logs.where(PLAYED), sides, ["game_id", "team_id"], "inner")
+    weight = f"side * minutes / {GAME_MINUTES} as weight"
+    lines = materialize_as_table(played.selectExpr("game_id", "player_id", "minutes", weight))
     solution = solve_ridge(
         lines.selectExpr("game_id as equation", "player_id as unknown", "weight"),
         games.selectExpr("game_id as equation", "double(margin) as target"),

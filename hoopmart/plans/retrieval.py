@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.text import render
-from hoopmart.functions.vectors import cosine, dot, is_usable
+from hoopmart.functions.vectors import cosine, is_usable
 from hoopmart.operators.exact_search import best_entities, best_rows
-from hoopmart.operators.keys import aggregate, first_per_key
+from hoopmart.operators.joins import TEXT_ROW_BYTES, lookup
+from hoopmart.operators.keys import aggregate, first_per_key, union_all
 from hoopmart.operators.vector_index import VectorIndex
 from hoopmart.schemas import ENTITY_KEY, VECTOR_SIZE
 from hoopmart.session import materialize
@@ -33,9 +33,7 @@ HEADLINE = "{entity_name} ({entity_type}): similarity={cosine:three_decimals}"
 
 def score_store(store: DataFrame, vector: Sequence[float]) -> DataFrame:
     """Every stored row with its ``similarity`` to one vector; null if the row's is unusable."""
-    numbers = ", ".join(f"{float(number)!r}D" for number in vector)
-    lengths = f"sqrt({dot('embedding', 'embedding')}) * {math.hypot(*vector)!r}D"
-    score = f"try_divide({dot('embedding', f'array({numbers})')}, {lengths})"
+    score = cosine("embedding", vector)
     similarity = f"if({is_usable('embedding', len(vector))}, {score}, null) as similarity"
     return store.selectExpr(*ENTITY_KEY, "entity_name", "summary", similarity)
 
@@ -106,11 +104,11 @@ def prompts(questions: DataFrame, hits: DataFrame, template: str = PROMPT) -> Da
 
 
 def named_entities(questions: DataFrame, store: DataFrame) -> DataFrame:
-    """The entities whose stored name occurs in each question, ignoring case.
+    """The entities whose stored name occurs in a question, in any case, with those as ``named_by``.
 
     Testing every name against every question would be a cross join. Instead each place in a
     question is looked up among the stems of the names, which tells how long a name that starts
-    there could be, and those few excerpts are then joined to the names.
+    there could be, and those few excerpts are then looked up among the names.
     """
     names = store.where("entity_name != ''").selectExpr(*ENTITY_KEY, "lower(entity_name) as name")
     names = materialize(names.distinct())
@@ -124,7 +122,11 @@ def named_entities(questions: DataFrame, store: DataFrame) -> DataFrame:
         .join(aggregate(stems, ["stem"], lengths="collect_set(length)"), "stem")
         .selectExpr("question_id", "explode(transform(lengths, n -> left(ahead, n))) as name")
     )
-    return excerpts.distinct().join(names, "name").select("question_id", *ENTITY_KEY).distinct()
+    real = excerpts.distinct().join(names.select("name").distinct(), "name", "left_semi")
+    mentions = aggregate(real, ["name"], askers="collect_set(question_id)")
+    mentioned = lookup(names, mentions, ["name"], "inner", TEXT_ROW_BYTES)
+    named_by = "sort_array(array_distinct(flatten(collect_set(askers))))"
+    return aggregate(mentioned, ENTITY_KEY, named_by=named_by)
 
 
 def named_first(
@@ -137,14 +139,11 @@ def named_first(
     """
     searches, pair = _searches(questions, top_k, size), ["question_id", *ENTITY_KEY]
     usable = store.where(is_usable("embedding", size))
-    named = (
-        materialize(named_entities(questions, store))
-        .join(usable.selectExpr(*ENTITY_KEY, "embedding as stored"), list(ENTITY_KEY))
-        .join(searches, "question_id")
-        .selectExpr(*pair, f"round({cosine('embedding', 'stored')}, 6) similarity", "true named")
-    )
-    nearest = nearest_by_type(questions, store, top_k, size)
-    both = named.unionByName(nearest.selectExpr(*pair, "similarity", "false as named"))
+    mentions = named_entities(questions, store)
+    mentioned = lookup(usable, mentions, ENTITY_KEY, "inner", TEXT_ROW_BYTES)
+    named = best_entities(searches, mentioned, *ENTITY_KEY, only_for="named_by")
+    nearest = best_entities(searches, usable, *ENTITY_KEY)
+    both = named.selectExpr("*", "true as named").union(nearest.selectExpr("*", "false as named"))
     entities = aggregate(both, pair, named="max(named)", similarity="max(similarity)")
     deepest = searches.selectExpr("coalesce(max(top_k), 1)").first()[0]
     order = "named desc, similarity desc, entity_type, entity_id"
@@ -155,18 +154,24 @@ def named_first(
 
 def name_recall(questions: DataFrame, store: DataFrame, hits: DataFrame) -> DataFrame:
     """For each question, how many of the entities that it names are among its hits."""
-    pair = ["question_id", *ENTITY_KEY]
-    retrieved = aggregate(hits, pair, hit_no="min(hit_no)")
-    counts = aggregate(
-        named_entities(questions, store).join(retrieved, pair, "left"),
+    named = materialize(named_entities(questions, store))
+    # Namesakes are counted together, so a common name does not multiply rows by its questions.
+    alike = aggregate(named, ["named_by"], entities="count(1)")
+    tallies = alike.selectExpr("explode(named_by) as question_id", "entities")
+    found = (
+        aggregate(hits, ["question_id", *ENTITY_KEY], hit_no="min(hit_no)")
+        .join(named, list(ENTITY_KEY))
+        .where("array_contains(named_by, question_id)")
+    )
+    facts = [questions.select("question_id"), tallies, found.select("question_id", "hit_no")]
+    return aggregate(
+        union_all(facts, fill_missing=True),
         ["question_id"],
-        named="count(1)",
+        named="coalesce(sum(entities), 0)",
         retrieved="count(hit_no)",
-        recall="count(hit_no) / count(1)",
+        recall="count(hit_no) / sum(entities)",
         first_hit_no="min(hit_no)",
     )
-    everyone = questions.select("question_id").join(counts, "question_id", "left")
-    return everyone.na.fill(0, ["named", "retrieved"])
 
 
 def _searches(questions: DataFrame, top_k: int, size: int) -> DataFrame:

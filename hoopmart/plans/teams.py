@@ -21,7 +21,7 @@ from hoopmart.functions.measures import (
     total,
 )
 from hoopmart.operators.joins import lookup
-from hoopmart.operators.keys import aggregate, first_per_key, summarize
+from hoopmart.operators.keys import aggregate, first_per_key, summarize, union_all
 from hoopmart.operators.ranking import with_ranks
 from hoopmart.operators.sequences import OrderedGroups
 from hoopmart.session import materialize
@@ -211,8 +211,5 @@ def state_rollup(team_logs: DataFrame, teams: DataFrame) -> DataFrame:
     def at(grain: str, *key: str) -> DataFrame:
         return summarize(located, key, measures).selectExpr(f"'{grain}' as grain", "*")
 
-    return (
-        at("state", "season", "state")
-        .unionByName(at("season", "season"), allowMissingColumns=True)
-        .unionByName(at("all"), allowMissingColumns=True)
-    )
+    grains = [at("state", "season", "state"), at("season", "season"), at("all")]
+    return union_all(grains, fill_missing=True)

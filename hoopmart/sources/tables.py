@@ -31,6 +31,7 @@ from hoopmart.sources.folders import Folder
 
 PARTITION_COLUMNS = ("part", "batch")
 FULL_BUILD = "full"
+MIN_WRITERS_PER_PARTITION = 8
 _NOTES = "_published"
 _FOLDER_OF_ROW = "substring_index(substring_index(_metadata.file_path, '/', -4), '/', 3)"
 
@@ -153,7 +154,7 @@ class StoredTable:
         if holders:
             own_batch = F.expr(f"substring_index({_FOLDER_OF_ROW}, '=', -1)")
             stored = self._labelled(self._scan(edition.schema, holders), own_batch)
-            rows = merge_by_key(stored, rows, keys, version).hint("rebalance", *PARTITION_COLUMNS)
+            rows = _gathered(merge_by_key(stored, rows, keys, version), key)
         self._swap(edition, holders, rows, before_publish)
 
     def unused_folders(self) -> list[str]:
@@ -226,5 +227,12 @@ def scratch_table(spark: SparkSession, spec: TableSpec) -> StoredTable:
     return StoredTable(spark, spec, scratch_folder(spark, spec.name))
 
 
+def _gathered(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Give each partition to a few writers, and to more if it is large, instead of to all."""
+    writer = F.pmod(F.hash(*key), F.lit(MIN_WRITERS_PER_PARTITION))
+    gathered = rows.withColumn("_writer", writer).hint("rebalance", *PARTITION_COLUMNS, "_writer")
+    return gathered.drop("_writer")
+
+
 def _note_name(number: int) -> str:
     return f"{number:010d}.json"

@@ -98,7 +98,7 @@ def test_usable_vectors(spark):
 def test_cosine(spark):
     cases = [([2, 0], 1), ([1, 1], 0.707107), ([0, 1], 0), ([-1, 0], -1)]
     cases += [([0, 0], None), ([1], None)]
-    assert_maps(spark, f"round({vectors.cosine('x', 'array(1D, 0D)')}, 6)", "array<float>", cases)
+    assert_maps(spark, f"round({vectors.cosine('x', [1, 0])}, 6)", "array<float>", cases)
 
 
 def test_vectors_are_parsed_at_any_length(spark):

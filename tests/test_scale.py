@@ -38,8 +38,10 @@ def plan_of(rows) -> str:
         teams.standings_by_date,
         teams.adjusted_net_rating,
         players.player_stints,
+        players.player_usage_rate,
         embeddings.embed_texts,
         embeddings.resume_embedding_run,
+        retrieval.named_first_top_k,
         retrieval.answer_questions,
     ],
     **by_name,
