@@ -49,7 +49,7 @@ def ask(
 ) -> Answers:
     """Embed the text of each question with the store's ``model``, and answer it."""
     embedded = materialize(embed_column(questions, "question", model))
-    store = warehouse.snapshot(VECTOR_STORE)
+    store = warehouse.read(VECTOR_STORE)
     return answer_questions(embedded, store, chat, top_k, model.size)
 
 

@@ -45,7 +45,7 @@ def load_season(
             rows = first_per_key(sent.rows, spec.key, LATEST_SOURCE_FIRST)
             rows = rows.withColumn("loaded_at", F.expr(timestamp_literal(sent.last_accepted_at)))
             warehouse.table(spec).replace(rows.select(spec.stored_columns))
-        return warehouse.snapshot(spec).selectExpr(
+        return warehouse.read(spec).selectExpr(
             f"'{spec.name}' as table_name",
             f"{sent.documents}L as responses",
             f"{sent.rejected}L as rejected_responses",

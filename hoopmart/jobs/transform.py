@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from hoopmart.jobs.load import load_season
-from hoopmart.operators.joins import lookup
+from hoopmart.operators.joins import lookup, size_of
 from hoopmart.operators.keys import union_all
 from hoopmart.plans.marts import MART_MODELS, MartModel, build_mart, mart_figures, rank_mart
 from hoopmart.plans.quality import null_counts
@@ -105,7 +105,7 @@ def update_mart(mart: StoredTable, raw: DataFrame, arrivals: DataFrame, model: M
     """
     entity = [f"{model.staging.entity}_id"]
     affected = materialize(arrivals.select(entity).distinct())
-    their_lines = lookup(raw, affected, entity, "left_semi", table_rows=affected.count())
+    their_lines = lookup(raw, affected, entity, "left_semi", size_of(affected))
     fresh = mart_figures(stage(their_lines, model.staging), model)
     others = mart.read().join(affected, entity, "left_anti").select(model.figure_columns)
     mart.replace(rank_mart(others.unionByName(fresh), model))
@@ -126,7 +126,7 @@ def _measure(warehouse: Warehouse, mart: MartModel) -> DataFrame:
         mart.table: ("sum(games_played)", "sum(wins)"),
     }
     return union_all(
-        warehouse.snapshot(spec).selectExpr(
+        warehouse.read(spec).selectExpr(
             f"'{spec.name}' as model",
             f"'{spec.layer}' as layer",
             "count(1) as row_count",

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.operators.joins import lookup
+from hoopmart.operators.joins import lookup, size_of
 from hoopmart.operators.keys import share_out
 from hoopmart.session import materialize
 
@@ -41,6 +41,5 @@ def with_answers(
     distinct = share_out(prompted.where("prompt is not null"), "prompt", workers)
     replies = materialize(distinct.mapInArrow(converse, "prompt string, answer string"))
     answer = F.coalesce("answer", F.lit(NO_HITS_ANSWER)).alias("answer")
-    count, longest = replies.selectExpr("count(1)", "max(octet_length(prompt || answer))").first()
-    answered = lookup(prompted, replies, ["prompt"], row_bytes=longest or 0, table_rows=count)
+    answered = lookup(prompted, replies, ["prompt"], size=size_of(replies))
     return answered.select(*prompted.columns, answer)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+import warnings
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hoopmart.functions.vectors import from_matrix
 from hoopmart.models.quota import Clock, Quota, Turns, retry_delay
-from hoopmart.operators.joins import TEXT_ROW_BYTES, lookup
+from hoopmart.operators.joins import lookup, size_of
 from hoopmart.operators.keys import share_out
 from hoopmart.schemas import VECTOR_SIZE
 from hoopmart.session import materialize
@@ -53,11 +54,6 @@ class EmbeddingModel:
     clock: Clock | None = None
     workers: int | None = None
 
-    @property
-    def row_bytes(self) -> int:
-        """The room that a text and its vector take."""
-        return TEXT_ROW_BYTES + 4 * self.size
-
 
 class EmbeddingFailed(RuntimeError):
     """The model failed. ``embedded`` holds the vectors that it had delivered until then."""
@@ -75,7 +71,7 @@ def embed_distinct(texts: DataFrame, model: EmbeddingModel) -> DataFrame:
     """
     spark = texts.sparkSession
     if model.quota and spark.conf.get("spark.speculation", "false").lower() == "true":
-        raise ValueError("speculative copies of a task would exceed the model's quota")
+        warnings.warn("speculative copies of a task can exceed the model's quota", stacklevel=2)
     cores = spark.sparkContext.defaultParallelism
     workers = model.workers or (min(cores, model.quota.calls) if model.quota else cores)
     shares = share_out(texts, "summary", workers)
@@ -93,7 +89,7 @@ def embed_column(rows: DataFrame, text: str, model: EmbeddingModel) -> DataFrame
     keyed = rows.selectExpr(*carried, f"coalesce({text}, '') as _text")
     vectors = embed_distinct(keyed.selectExpr("_text as summary"), model)
     by_text = vectors.selectExpr("summary as _text", "embedding")
-    return lookup(keyed, by_text, ["_text"], "left", model.row_bytes, by_text.count()).drop("_text")
+    return lookup(keyed, by_text, ["_text"], size=size_of(by_text)).drop("_text")
 
 
 def _embed_share(

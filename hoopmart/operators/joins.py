@@ -11,15 +11,31 @@ from hoopmart.operators.keys import aggregate
 from hoopmart.session import materialize, shuffle_partitions
 
 BROADCAST_BYTES = 32 << 20
-NARROW_ROW_BYTES = 64
-TEXT_ROW_BYTES = 2048
+# What a row takes in a broadcast hash table, besides its texts and arrays.
+ROW_BYTES = 64
 
 MIN_SHARE_ROWS = 20_000
 SHARES_PER_TASK = 4
 
 
-def fits_broadcast(rows: int, row_bytes: int = NARROW_ROW_BYTES) -> bool:
-    return rows * row_bytes <= BROADCAST_BYTES
+def total_bytes(rows: DataFrame) -> str:
+    """A SQL aggregate for the size of ``rows``, which hold numbers, texts and numeric arrays."""
+    sizes = [f"{ROW_BYTES}L"]
+    for name, kind in rows.dtypes:
+        if kind == "string":
+            sizes.append(f"coalesce(octet_length({name}), 0)")
+        elif kind.startswith("array"):
+            sizes.append(f"8L * coalesce(array_size({name}), 0)")
+    return f"coalesce(sum({' + '.join(sizes)}), 0)"
+
+
+def size_of(rows: DataFrame) -> int:
+    """The measured size of ``rows`` in bytes."""
+    return rows.selectExpr(total_bytes(rows)).first()[0]
+
+
+def fits_broadcast(size: int) -> bool:
+    return size <= BROADCAST_BYTES
 
 
 def fair_share(rows: DataFrame, total: int) -> int:
@@ -46,41 +62,46 @@ def lookup(
     table: DataFrame,
     key: Sequence[str],
     how: str = "left",
-    row_bytes: int = NARROW_ROW_BYTES,
-    table_rows: int | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Join each of ``rows`` to the row of ``table`` with its key, where null equals null.
 
-    ``table`` is computed once and counted, unless ``table_rows`` says how large it can be. If it is
-    small it is broadcast, and ``rows`` stay where they are. Otherwise hot keys are salted.
+    ``table`` is computed once and measured, unless the caller has done so and gives its ``size``.
+    If it is small it is broadcast, and ``rows`` stay where they are. Otherwise hot keys are salted.
     """
-    if table_rows is None:
+    if size is None:
         table = materialize(table)
-        table_rows = table.count()
-    if fits_broadcast(table_rows, row_bytes):
+        size = size_of(table)
+    if fits_broadcast(size):
         return join_null_safe(rows, F.broadcast(table), key, how)
-    return salted_join(rows, table, key, hot_keys(rows, key), how)
+    return salted_join(rows, table.hint("merge"), key, hot_keys(rows, key), how)
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The few keys with more than a :func:`fair_share` of rows, and the ``_shares`` they need."""
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The few keys, if any, with over a :func:`fair_share` of rows, and the ``_shares`` of each."""
     sizes = aggregate(rows, key, _rows="count(1)")
     # All small keys are lumped into one row, so that the same pass yields the total.
     candidate = f"if(_rows > {MIN_SHARE_ROWS}, struct({', '.join(key)}), null) as _key"
     sizes = materialize(aggregate(sizes.selectExpr("*", candidate), ["_key"], _rows="sum(_rows)"))
-    share = fair_share(rows, sizes.selectExpr("sum(_rows)").first()[0] or 0)
+    extent = sizes.selectExpr("sum(_rows) as total", "max(if(_key is null, 0, _rows)) as largest")
+    total, largest = extent.na.fill(0).first()
+    share = fair_share(rows, total)
+    if largest <= share:
+        return None
     hot = sizes.where(f"_key is not null and _rows > {share}")
     return hot.selectExpr("_key.*", f"ceil(_rows / {share}) as _shares")
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], hot: DataFrame, how: str = "inner"
+    rows: DataFrame, table: DataFrame, key: Sequence[str], hot: DataFrame | None, how: str = "inner"
 ) -> DataFrame:
-    """A shuffle join that spreads the rows of ``hot`` keys and copies their row of ``table``.
+    """A join that spreads the rows of ``hot`` keys and copies their row of ``table``.
 
     The salt is the partition that a row comes from. Unlike a hash it separates identical rows, and
     unlike a random number it is the same when a lost task runs again.
     """
+    if hot is None:
+        return join_null_safe(rows, table, key, how)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = join_null_safe(side, F.broadcast(hot), key, "left")

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from hoopmart.operators.joins import lookup
+from hoopmart.operators.joins import lookup, size_of
 from hoopmart.operators.keys import aggregate
 from hoopmart.operators.sequences import OrderedGroups
 from hoopmart.session import materialize
@@ -30,11 +30,11 @@ def with_ranks(
     counts = aggregate(values, [*within, "_figure", "_value"], _rows="count(1)")
     rank = rank_from_counts("_rows", "_value", [*within, "_figure"], nulls_first)
     ladder = materialize(counts.selectExpr("*", f"{rank} as _rank"))
-    height = ladder.count()
+    size = size_of(ladder)
     for number, (name, figure) in enumerate(ranks.items()):
         rungs = ladder.where(f"_figure = {number}")
         rungs = rungs.selectExpr(*within, f"_value as {figure}", f"_rank as {name}")
-        rows = lookup(rows, rungs, [*within, figure], table_rows=height)
+        rows = lookup(rows, rungs, [*within, figure], size=size)
     return rows
 
 

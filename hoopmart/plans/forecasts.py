@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.game_fields import season_year
-from hoopmart.operators.joins import hot_keys, lookup, salted_join
+from hoopmart.operators.joins import hot_keys, lookup, salted_join, size_of
 from hoopmart.operators.keys import aggregate
 from hoopmart.plans.players import PLAYED_ON_KNOWN_DAY
 from hoopmart.plans.ratings import DECIDED, team_sides
@@ -59,11 +59,11 @@ def predict_wins(results: DataFrame, cutoff: date) -> DataFrame:
     games = materialize(results.where(DECIDED).selectExpr("*", "margin > 0 as home_win"))
     levels = _levels(TEAM_PRIOR_GAMES, average=0)
     form = materialize(earlier_form(team_sides(games), "team_id", "margin"))
-    form_rows = form.count()
+    size = size_of(form)
     for side in ("home", "away"):
         named = [f"{level} as {side}_{span}" for span, level in levels.items()]
         side_form = form.selectExpr(f"team_id as {side}_team_id", "game_date", *named)
-        games = lookup(games, side_form, [f"{side}_team_id", "game_date"], table_rows=form_rows)
+        games = lookup(games, side_form, [f"{side}_team_id", "game_date"], size=size)
     games = materialize(games)
 
     features = [f"home_{span} - away_{span}" for span in levels]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hoopmart.functions.text import render
 from hoopmart.functions.vectors import cosine, is_usable
 from hoopmart.operators.exact_search import best_entities, best_rows
-from hoopmart.operators.joins import TEXT_ROW_BYTES, lookup
+from hoopmart.operators.joins import lookup
 from hoopmart.operators.keys import aggregate, first_per_key, union_all
 from hoopmart.operators.vector_index import VectorIndex
 from hoopmart.schemas import ENTITY_KEY, VECTOR_SIZE
@@ -124,7 +124,7 @@ def named_entities(questions: DataFrame, store: DataFrame) -> DataFrame:
     )
     real = excerpts.distinct().join(names.select("name").distinct(), "name", "left_semi")
     mentions = aggregate(real, ["name"], askers="collect_set(question_id)")
-    mentioned = lookup(names, mentions, ["name"], "inner", TEXT_ROW_BYTES)
+    mentioned = lookup(names, mentions, ["name"], "inner")
     named_by = "sort_array(array_distinct(flatten(collect_set(askers))))"
     return aggregate(mentioned, ENTITY_KEY, named_by=named_by)
 
@@ -139,8 +139,7 @@ def named_first(
     """
     searches, pair = _searches(questions, top_k, size), ["question_id", *ENTITY_KEY]
     usable = store.where(is_usable("embedding", size))
-    mentions = named_entities(questions, store)
-    mentioned = lookup(usable, mentions, ENTITY_KEY, "inner", TEXT_ROW_BYTES)
+    mentioned = lookup(usable, named_entities(questions, store), ENTITY_KEY, "inner")
     named = best_entities(searches, mentioned, *ENTITY_KEY, only_for="named_by")
     nearest = best_entities(searches, usable, *ENTITY_KEY)
     both = named.selectExpr("*", "true as named").union(nearest.selectExpr("*", "false as named"))

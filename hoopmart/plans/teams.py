@@ -31,8 +31,6 @@ GAME_ORDER = ("game_date", "game_id")
 TEAM_SEASON = ("team_id", "season")
 SCHEDULED = "season is not null and game_date is not null"
 
-_CALENDAR_BYTES = 4 * 366
-
 
 def game_results(team_logs: DataFrame) -> DataFrame:
     """One row per game that has exactly one home and one away line."""
@@ -176,7 +174,7 @@ def standings_by_date(team_logs: DataFrame) -> DataFrame:
     calendars = aggregate(records, ["season"], days="sort_array(collect_set(game_date))")
     start = "int(array_position(days, game_date))"
     end = "coalesce(int(array_position(days, next_date)), size(days) + 1)"
-    standings = lookup(records, calendars, ["season"], row_bytes=_CALENDAR_BYTES).selectExpr(
+    standings = lookup(records, calendars, ["season"]).selectExpr(
         "season",
         f"explode(slice(days, {start}, {end} - {start})) as as_of",
         "team_id",

@@ -58,7 +58,7 @@ def attach_vectors(records: DataFrame, cache: DataFrame, model: EmbeddingModel)
     """Add the cached ``embedding`` of each record's summary, or null."""
     texts = records.select("summary").distinct()
     needed = cached_vectors(cache, model).join(texts, "summary", "left_semi")
-    return lookup(records, needed, ["summary"], row_bytes=model.row_bytes)
+    return lookup(records, needed, ["summary"])
 
 
 def with_cache_hit(records: DataFrame, cache: DataFrame, model: EmbeddingModel) -> DataFrame:

@@ -14,7 +14,7 @@ from hoopmart.models.configured import embedding_model
 from hoopmart.models.embedding import EmbeddingFailed, embed_column, embed_distinct
 from hoopmart.models.offline import HASHING_MODEL, RefusesFirstCall, RunsOutOfCredit, VirtualClock
 from hoopmart.models.quota import Quota
-from hoopmart.operators.joins import TEXT_ROW_BYTES, lookup
+from hoopmart.operators.joins import lookup
 from hoopmart.plans import summaries, vector_store
 from hoopmart.plans.marts import (
     MART_MODELS,
@@ -142,7 +142,7 @@ def refresh_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         for moment in (EARLIER_RUNS[-1], None):
             in_parallel(spark, partial(rebuild, warehouse, moment), MART_MODELS)
             embed.refresh_embeddings(warehouse, embedding_model(spark), as_of=moment or SEASON_END)
-        return warehouse.snapshot(VECTOR_STORE)
+        return warehouse.read(VECTOR_STORE)
 
 
 def resume_embedding_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +163,7 @@ def resume_embedding_run(spark: SparkSession, data_dir: str) -> DataFrame:
     embed.embed_records(records, store, cache, model)
 
     upserted = store.read().join(changed, list(ENTITY_KEY), "left_semi")
-    marked = lookup(upserted, cached, ["summary"], row_bytes=TEXT_ROW_BYTES)
+    marked = lookup(upserted, cached, ["summary"])
     return marked.selectExpr(*_RECORD, "embedding", "hit is not null as from_cache")
 
 

@@ -17,22 +17,28 @@ def _percent(column: str) -> str:
     return _shown(f"100 * {column}", "%.1f%%")
 
 
-_TEAM_SUMMARY = f"""concat(
-    'The ', {_shown("team_name", "%s")}, ' (', {_shown("team_abbreviation", "%s")}, ') have a ',
-    wins, '-', losses, ' record (', {_percent("win_pct")}, ' win rate) in the ',
-    {_shown("season", "%s")}, ' season, averaging ', {_shown("avg_points")}, ' PPG, ',
-    {_shown("avg_rebounds")}, ' RPG, ', {_shown("avg_assists")}, ' APG, ',
-    {_shown("avg_plus_minus", "%+.1f")}, ' net rating. Home win rate: ', {_percent("home_win_pct")},
-    ', Away win rate: ', {_percent("away_win_pct")}, '. Ranked ', win_pct_rank,
-    ' in win percentage, ', net_rating_rank, ' in net rating.')"""
-
-_PLAYER_SUMMARY = f"""concat(
-    {_shown("player_name", "%s")}, ' (', {_shown("team_abbreviation", "%s")}, ') played ',
-    games_played, ' games averaging ', {_shown("ppg")}, ' PPG, ', {_shown("rpg")}, ' RPG, ',
-    {_shown("apg")}, ' APG, ', {_shown("spg")}, ' SPG, ', {_shown("bpg")}, ' BPG with a ',
-    {_percent("true_shooting_pct")}, ' true shooting percentage and ',
-    {_shown("avg_plus_minus", "%+.1f")}, ' plus/minus. Shoots ', {_percent("fg_pct")}, ' FG, ',
-    {_percent("fg3_pct")}, ' 3PT, ', {_percent("ft_pct")}, ' FT.')"""
+# The wording of the summaries, with a gap for each printed value.
+_TEAM_WORDING = (
+    "The {} ({}) have a {}-{} record ({} win rate) in the {} season, averaging {} PPG, {} RPG,"
+    " {} APG, {} net rating. Home win rate: {}, Away win rate: {}. Ranked {} in win percentage,"
+    " {} in net rating."
+)
+_PLAYER_WORDING = (
+    "{} ({}) played {} games averaging {} PPG, {} RPG, {} APG, {} SPG, {} BPG with a {} true"
+    " shooting percentage and {} plus/minus. Shoots {} FG, {} 3PT, {} FT."
+)
+
+_TEAM_SUMMARY = f"""format('{_TEAM_WORDING}',
+    {_shown("team_name", "%s")}, {_shown("team_abbreviation", "%s")}, wins, losses,
+    {_percent("win_pct")}, {_shown("season", "%s")}, {_shown("avg_points")},
+    {_shown("avg_rebounds")}, {_shown("avg_assists")}, {_shown("avg_plus_minus", "%+.1f")},
+    {_percent("home_win_pct")}, {_percent("away_win_pct")}, win_pct_rank, net_rating_rank)"""
+
+_PLAYER_SUMMARY = f"""format('{_PLAYER_WORDING}',
+    {_shown("player_name", "%s")}, {_shown("team_abbreviation", "%s")}, games_played,
+    {_shown("ppg")}, {_shown("rpg")}, {_shown("apg")}, {_shown("spg")}, {_shown("bpg")},
+    {_percent("true_shooting_pct")}, {_shown("avg_plus_minus", "%+.1f")},
+    {_percent("fg_pct")}, {_percent("fg3_pct")}, {_percent("ft_pct")})"""
 
 TEAM_SUMMARIES = f"""
     select team_id, team_abbreviation, team_name, season, {_TEAM_SUMMARY} as summary

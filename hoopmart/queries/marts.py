@@ -72,7 +72,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_warehouse(spark) as warehouse:
         store_staging(warehouse, data_dir)
         transform.nightly_refresh(warehouse, read_input(spark, data_dir, FEED_RESPONSES))
-        teams, players = warehouse.snapshot(TEAM_MART), warehouse.snapshot(PLAYER_MART)
+        teams, players = warehouse.read(TEAM_MART), warehouse.read(PLAYER_MART)
     return _gist(teams, "team", "season", "avg_points", "win_pct_rank").unionByName(
         _gist(players, "player", "string(null)", "ppg", "ppg_rank")
     )

@@ -57,7 +57,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of a new warehouse once all feed responses have streamed into it."""
     with scratch_warehouse(spark) as warehouse:
         feed.stream_feed(_arrivals(spark, data_dir, schemas.FEED_RESPONSES), warehouse)
-        return warehouse.snapshot(schemas.FEED_LEDGER)
+        return warehouse.read(schemas.FEED_LEDGER)
 
 
 def stream_embed_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

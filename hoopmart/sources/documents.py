@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from hoopmart.functions.text import finite_number, whole_number
-from hoopmart.operators.joins import lookup
+from hoopmart.operators.joins import ROW_BYTES, lookup
 from hoopmart.operators.keys import aggregate
 from hoopmart.schemas import Field, TableSpec
 from hoopmart.session import materialize, shuffle_partitions, spread
@@ -102,7 +102,7 @@ def validate(checked: DataFrame) -> Validated:
     ).first()
     refused = verdicts.where("not accepted").select("source_id")
     rows = checked.where("source_row is not null").drop("breaches")
-    accepted = lookup(rows, refused, ["source_id"], "left_anti", table_rows=rejected)
+    accepted = lookup(rows, refused, ["source_id"], "left_anti", size=rejected * ROW_BYTES)
     return Validated(accepted, verdicts, documents, rejected, last_accepted_at)
 
 

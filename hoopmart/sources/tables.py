@@ -14,6 +14,7 @@ only the night that it corrects.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoopmart.operators.joins import fits_broadcast
+from hoopmart.operators.joins import fits_broadcast, total_bytes
 from hoopmart.operators.keys import merge_by_key
 from hoopmart.schemas import TableSpec, ddl
 from hoopmart.session import materialize, scratch_folder, small_frame
@@ -109,13 +110,13 @@ class StoredTable:
 
     def replace_parts(self, rows: DataFrame, parts: Collection[str]) -> None:
         """Make ``rows`` the contents of ``parts``, and leave the other parts as they are."""
-        edition = self.edition()
+        edition = self._edition_to_extend(rows)
         replaced = {partition for partition in edition.partitions if partition.part in parts}
         self._swap(edition, replaced, self._labelled(rows, FULL_BUILD))
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add ``rows`` without touching stored ones. Repeating a named ``batch`` adds it once."""
-        edition = self.edition()
+        edition = self._edition_to_extend(rows)
         repeated = {partition for partition in edition.partitions if partition.batch == batch}
         self._swap(edition, repeated, self._labelled(rows, batch or edition.number + 1))
 
@@ -136,7 +137,7 @@ class StoredTable:
         keys in ``withdraw`` are removed unless ``rows`` has them. ``before_publish`` can update
         derived tables first; if it fails, the upsert did not happen and can be repeated.
         """
-        edition, key = self.edition(), list(self.spec.key)
+        edition, key = self._edition_to_extend(rows), list(self.spec.key)
         rows = self._labelled(rows, edition.number + 1)
         if not edition.partitions:
             self._swap(edition, set(), rows, before_publish)
@@ -145,10 +146,11 @@ class StoredTable:
         keys = rows.select(key)
         if withdraw is not None:
             keys = keys.union(withdraw.select(key))
-        count, lowest, highest = keys.select(F.count("*"), F.min(key[0]), F.max(key[0])).first()
-        if not count:
+        extent = keys.selectExpr(total_bytes(keys), f"min({key[0]})", f"max({key[0]})")
+        size, lowest, highest = extent.first()
+        if not size:
             return
-        if fits_broadcast(count):
+        if fits_broadcast(size):
             keys = F.broadcast(keys)
         holders = self._partitions_holding(edition, keys, F.col(key[0]).between(lowest, highest))
         if holders:
@@ -165,6 +167,13 @@ class StoredTable:
     def _declared_schema(self) -> StructType:
         return StructType.fromDDL(ddl(*self.spec.fields, *self.spec.stamps))
 
+    def _edition_to_extend(self, rows: DataFrame) -> Edition:
+        edition = self.edition()
+        stored = {(column.name, column.dataType.simpleString()) for column in edition.schema or ()}
+        if stored and (differing := stored ^ set(rows.dtypes)):
+            raise ValueError(f"rebuild {self.spec.name} to change its columns: {sorted(differing)}")
+        return edition
+
     def _labelled(self, rows: DataFrame, batch: Column | str | int) -> DataFrame:
         part = F.expr(f"coalesce(string({self.spec.part}), 'unknown')")
         return rows.withColumns({"part": part, "batch": F.lit(batch).cast("string")})
@@ -207,7 +216,10 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> set[Partition]:
         write = f"data-{uuid.uuid4().hex}"
         rows.write.partitionBy(*PARTITION_COLUMNS).parquet(f"{self.path}/{write}")
-        return self._find_partitions(write)
+        written = self._find_partitions(write)
+        if not all(re.fullmatch(r"[\w.-]+", p.part + p.batch, re.ASCII) for p in written):
+            raise ValueError(f"parts and batches of {self.spec.name} need plain folder names")
+        return written
 
     def _find_partitions(self, writes: str) -> set[Partition]:
         folders = Folder(self.spark, self.path).glob(f"{writes}/part=*/batch=*")

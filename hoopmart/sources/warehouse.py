@@ -100,10 +100,10 @@ class CatalogTable(StoredTable):
                 raise ValueError(f"{self.name} is a managed table of someone else")
             self.spark.sql(f"drop {'view' if kind == 'VIEW' else 'table'} {self.name}")
 
-    def _swap(self, *change) -> None:
+    def _edition_to_extend(self, rows: DataFrame) -> Edition:
         if self.is_borrowed():
             raise ValueError(f"{self.name} is a view or attached, so it can only be replaced whole")
-        super()._swap(*change)
+        return super()._edition_to_extend(rows)
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"alter table {self.name} {change}")
@@ -149,13 +149,9 @@ class Warehouse:
         return [folder for spec in STORED_TABLES for folder in self.table(spec).unused_folders()]
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """Whatever has this name in the catalog: a stored table, attached files or a view."""
-        return self.spark.table(self.name_of(spec)).drop(*PARTITION_COLUMNS)
-
-    def snapshot(self, spec: TableSpec) -> DataFrame:
-        """Like :meth:`read`, but a stored table stays as it is now, whatever is published later."""
+        """The rows under this name: a view, attached files, or the stored table as it is now."""
         table = self.table(spec)
-        return self.read(spec) if table.is_borrowed() else table.read()
+        return self.spark.table(table.name) if table.is_borrowed() else table.read()
 
     def create_missing_tables(self) -> None:
         """Create the raw tables and the vector store, typed and commented, emptying none."""

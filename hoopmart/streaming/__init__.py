@@ -2,5 +2,5 @@
 
 A correction can come more than a year after its game, so no watermark could ever let go of a key.
 The state of these jobs is therefore the stored tables themselves, and each batch is applied in a
-way that makes repeating it harmless.
+way that makes repeating it harmless. Run the jobs that share a staging table one after another.
 """

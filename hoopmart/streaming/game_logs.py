@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from hoopmart.operators.joins import lookup
+from hoopmart.operators.joins import lookup, size_of
 from hoopmart.plans.marts import TEAM_SEASONS, build_mart
 from hoopmart.plans.quality import weekly_load_figures
 from hoopmart.plans.staging import TEAM_LOGS, StagingModel, stage
@@ -16,6 +16,8 @@ from hoopmart.session import materialize
 from hoopmart.sources.tables import BeforePublish, StoredTable
 from hoopmart.streaming.arrivals import Arrivals
 
+Derivation = Callable[[DataFrame], DataFrame]
+
 
 def stream_staging(arrivals: Arrivals, staging: StoredTable, model: StagingModel) -> None:
     """Upsert arriving lines, however late. A line never replaces one from a later load."""
@@ -40,9 +42,10 @@ def stream_game_results(arrivals: Arrivals, staging: StoredTable, results: Store
     def handle(raw: DataFrame, _: str) -> None:
         _upsert_lines(staging, raw, TEAM_LOGS)
         games = materialize(raw.select("game_id").distinct())
-        lines = lookup(staging.read(), games, ["game_id"], "left_semi", table_rows=games.count())
+        lines = lookup(staging.read(), games, ["game_id"], "left_semi", size_of(games))
         results.upsert(game_results(lines), withdraw=games)
 
+    _catch_up(staging, results, game_results)
     arrivals.drain(handle)
 
 
@@ -52,10 +55,7 @@ def stream_weekly_loads(arrivals: Arrivals, figures: StoredTable) -> None:
 
 
 def _stream_by_season(
-    arrivals: Arrivals,
-    staging: StoredTable,
-    target: StoredTable,
-    derive: Callable[[DataFrame], DataFrame],
+    arrivals: Arrivals, staging: StoredTable, target: StoredTable, derive: Derivation
 ) -> None:
     """Derive anew only the seasons that a batch adds lines to or takes lines from.
 
@@ -66,9 +66,14 @@ def _stream_by_season(
     def refresh(lines: DataFrame, seasons: Collection[str]) -> None:
         target.replace_parts(derive(lines), seasons)
 
+    _catch_up(staging, target, derive)
+    arrivals.drain(lambda raw, _: _upsert_lines(staging, raw, TEAM_LOGS, refresh))
+
+
+def _catch_up(staging: StoredTable, target: StoredTable, derive: Derivation) -> None:
+    """Start a new ``target`` from the lines that other jobs staged before the stream."""
     if staging.exists() and not target.exists():
         target.replace(derive(staging.read()))
-    arrivals.drain(lambda raw, _: _upsert_lines(staging, raw, TEAM_LOGS, refresh))
 
 
 def _upsert_lines(

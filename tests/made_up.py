@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from hoopmart import schemas
 from hoopmart.schemas import RAW_PLAYER_LOGS, RAW_TEAM_LOGS, RAW_TEAMS, VECTOR_SIZE, TableSpec
 from hoopmart.sources.feed import ENDPOINTS
+from hoopmart.sources.inputs import input_schema
 
 NOON = datetime(2025, 1, 1, 12)
 
@@ -35,7 +36,7 @@ def arrow_table(spec: TableSpec, rows: list[dict]) -> pa.Table:
 
 def frame(spark, spec: TableSpec, rows: list[dict]):
     """An input table as a DataFrame. Columns that a row leaves out are null."""
-    return spark.createDataFrame(arrow_table(spec, rows))
+    return spark.createDataFrame(arrow_table(spec, rows), input_schema(spec))
 
 
 def write_tables(folder: Path, tables: dict[TableSpec, list[dict]]) -> Path:

@@ -67,7 +67,7 @@ def test_a_season_replaces_the_last_one_and_loads_the_same_twice(spark, warehous
     assert rows_of(warehouse.read(RAW_TEAM_LOGS).select("game_id")) == [("old",)]
     report = load.load_season(warehouse, responses)
     assert ("raw_team_game_logs", 3, 1, 1, 4) in rows_of(report)
-    first = warehouse.snapshot(RAW_TEAM_LOGS)
+    first = warehouse.read(RAW_TEAM_LOGS)
     load.load_season(warehouse, responses)
     assert_same_rows(warehouse.read(RAW_TEAM_LOGS), first)
 

@@ -107,7 +107,7 @@ def test_feed_rows_are_appended_once(warehouse, land, stop_and_resume, stopped_a
         response(4, RAW_TEAM_LOGS, lines, season_type="Playoffs"),
     )
     stop_and_resume(lambda: feed.stream_feed(arrivals, warehouse), stopped_at)
-    assert rows_of(warehouse.snapshot(schemas.FEED_LEDGER).drop("endpoint")) == [
+    assert rows_of(warehouse.read(schemas.FEED_LEDGER).drop("endpoint")) == [
         (1, "loaded", 2),
         (2, "loaded", 2),
         (3, "rejected", 0),

@@ -1,5 +1,7 @@
 """Stored tables: upserts, stops, and their names in the catalog."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -26,6 +28,15 @@ def table(spark, tmp_path, scores):
     return StoredTable(spark, SCORES, str(tmp_path / "with space")).replace(scores(*START))
 
 
+def in_catalog(warehouse) -> list[tuple]:
+    """The team mart as a user of plain SQL sees it."""
+    return rows_of(warehouse.spark.table(warehouse.name_of(TEAM_MART)).drop("part", "batch"))
+
+
+def reopened(warehouse) -> Warehouse:
+    return Warehouse(warehouse.spark, warehouse.root, warehouse.name)
+
+
 def stop(*_):
     raise InterruptedError
 
@@ -101,6 +112,14 @@ def test_rows_outside_the_replaced_partitions_are_refused(table, scores):
     assert rows_of(table.read()) == START
 
 
+def test_other_columns_and_unsafe_part_names_are_refused(table, scores):
+    with pytest.raises(ValueError, match="extra"):
+        table.upsert(scores(START[0]).selectExpr("*", "1 as extra"))
+    with pytest.raises(ValueError, match="plain folder names"):
+        table.upsert(scores((1, "a/b", 2)))
+    assert rows_of(table.read()) == START
+
+
 def test_a_named_batch_is_appended_once(spark, tmp_path, scores):
     log = StoredTable(spark, LOG, str(tmp_path))
     for batch, row in [("one", START[0]), ("two", START[1]), ("two", START[1]), (None, START[2])]:
@@ -133,11 +152,14 @@ def test_missing_tables_are_created_typed_and_commented(spark, warehouse):
 
 
 def test_the_catalog_follows_every_edition(warehouse, scores):
-    mart = warehouse.table(TEAM_MART)
+    mart = warehouse.table(replace(TEAM_MART, key=SCORES.key))
     narrower = scores(START[0]).drop("version")
     for rows in (scores(*START), scores((5, "b", 2), (6, "c", 2)), narrower):
         mart.replace(rows)
-        assert rows_of(warehouse.read(TEAM_MART)) == rows_of(rows)
+        assert in_catalog(warehouse) == rows_of(rows)
+    for row in [(2, "a", 1), (1, "b", 1), (2, "a", 2)]:
+        mart.upsert(scores(row).drop("version"))
+        assert in_catalog(warehouse) == rows_of(mart.read())
 
 
 def test_opening_a_warehouse_repairs_its_catalog(spark, warehouse, scores, monkeypatch):
@@ -145,9 +167,9 @@ def test_opening_a_warehouse_repairs_its_catalog(spark, warehouse, scores, monke
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(CatalogTable, "sync_catalog", stop)
         warehouse.table(TEAM_MART).replace(scores(*START[1:]))
-    assert rows_of(Warehouse(spark, warehouse.root, warehouse.name).read(TEAM_MART)) == START[1:]
+    assert in_catalog(reopened(warehouse)) == START[1:]
     spark.sql(f"drop namespace {warehouse.namespaces['marts']} cascade")
-    assert rows_of(Warehouse(spark, warehouse.root, warehouse.name).read(TEAM_MART)) == START[1:]
+    assert in_catalog(reopened(warehouse)) == START[1:]
 
 
 def test_two_folders_cannot_share_a_name(spark, warehouse, tmp_path):
@@ -159,15 +181,15 @@ def test_a_view_outlives_its_session_and_takes_no_upserts(spark, warehouse, scor
     mart = warehouse.table(TEAM_MART).replace(scores(*START))
     warehouse.declare_view(TEAM_MART, "select 7 as id")
     spark.sql(f"drop namespace {warehouse.namespaces['marts']} cascade")
-    assert rows_of(Warehouse(spark, warehouse.root, warehouse.name).read(TEAM_MART)) == [(7,)]
+    assert in_catalog(reopened(warehouse)) == [(7,)]
     with pytest.raises(ValueError, match="replaced whole"):
         mart.append(scores(START[0]))
     mart.replace(scores(START[0]))
-    assert rows_of(warehouse.read(TEAM_MART)) == START[:1]
+    assert in_catalog(warehouse) == START[:1]
 
 
 def test_a_managed_table_in_the_way_is_never_dropped(spark, warehouse):
     spark.range(3).write.saveAsTable(warehouse.name_of(TEAM_MART))
     with pytest.raises(ValueError, match="managed"):
         warehouse.declare_view(TEAM_MART, "select 7 as id")
-    assert warehouse.read(TEAM_MART).count() == 3
+    assert in_catalog(warehouse) == [(0,), (1,), (2,)]

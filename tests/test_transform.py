@@ -90,7 +90,7 @@ def test_models_give_the_same_rows_as_tables_as_views_and_when_run_again(warehou
     attach_raw_logs(warehouse, str(odd_tables))
     specs = [model.table for model in (*STAGING_MODELS, *MART_MODELS)]
     report = transform.run_models(warehouse)
-    tables = [warehouse.snapshot(spec) for spec in specs]
+    tables = [warehouse.read(spec) for spec in specs]
     for views in ((), transform.MODEL_NAMES, ()):
         assert_same_rows(transform.run_models(warehouse, views), report)
         for spec, table in zip(specs, tables):
