@@ -80,6 +80,12 @@ def refresh_embeddings(warehouse: Warehouse, _: Options) -> None:
     print(embed.refresh_embeddings(warehouse, embedding_model(warehouse.spark)).asDict())
 
 
+def reembed_store(warehouse: Warehouse, _: Options) -> None:
+    """Embed every stored summary again, after a change of model."""
+    store, cache = map(warehouse.table, (schemas.VECTOR_STORE, schemas.VECTOR_CACHE))
+    embed.reembed_store(store, cache, embedding_model(warehouse.spark))
+
+
 def ask(warehouse: Warehouse, options: Options) -> None:
     """Answer a question from the vector store."""
     spark = warehouse.spark
@@ -132,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("folder")
     command(data_tests)
     command(refresh_embeddings)
+    command(reembed_store)
     asking = command(ask)
     asking.add_argument("question")
     asking.add_argument("--top-k", type=int, default=DEFAULT_TOP_K)

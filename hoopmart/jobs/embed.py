@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 
 from hoopmart.functions.game_fields import timestamp_literal
 from hoopmart.models.embedding import EmbeddingFailed, EmbeddingModel, embed_distinct
+from hoopmart.operators.keys import first_per_key
 from hoopmart.plans import vector_store
 from hoopmart.plans.summaries import entity_records
-from hoopmart.schemas import PLAYER_MART, TEAM_MART, VECTOR_CACHE, VECTOR_SIZE, VECTOR_STORE
+from hoopmart.schemas import (
+    ENTITY_KEY,
+    PLAYER_MART,
+    TEAM_MART,
+    VECTOR_CACHE,
+    VECTOR_SIZE,
+    VECTOR_STORE,
+)
 from hoopmart.session import materialize
 from hoopmart.sources.tables import StoredTable
 from hoopmart.sources.warehouse import Warehouse
@@ -82,6 +90,18 @@ def embed_through_cache(
     return embedded.selectExpr("*", f"{timestamp_literal(as_of)} as embedded_at")
 
 
+def reembed_store(
+    store: StoredTable, cache: StoredTable, model: EmbeddingModel, as_of: datetime | None = None
+) -> None:
+    """Move the whole store to ``model`` in one step, keeping the latest row of each entity.
+
+    A refresh looks only at texts, so after a change of model it would leave old vectors in place.
+    """
+    latest = first_per_key(store.read(), ENTITY_KEY, "embedded_at desc, summary, entity_name")
+    records = materialize(latest.drop("embedding", "embedded_at"))
+    store.replace(embed_through_cache(records, cache, model, as_of))
+
+
 def merge_vector_updates(store: StoredTable, updates: DataFrame, size: int = VECTOR_SIZE) -> None:
     """Upsert records that were embedded elsewhere, leaving out the invalid ones."""
     store.upsert(vector_store.latest_valid_updates(updates, size))

@@ -45,6 +45,7 @@ from hoopmart.schemas import (
 )
 from hoopmart.session import in_parallel
 from hoopmart.sources.inputs import read_input
+from hoopmart.sources.tables import StoredTable
 from hoopmart.sources.warehouse import Warehouse, scratch_warehouse
 
 SEASON_END = datetime(2026, 4, 15)
@@ -152,8 +153,7 @@ def resume_embedding_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = embedding_model(spark)
     records = _queued(spark, data_dir).where("entity_name is not null")
-    specs = [VECTOR_STORE, VECTOR_CACHE]
-    store, cache = in_parallel(spark, partial(working_copy, spark, data_dir), specs)
+    store, cache = _working_store_and_cache(spark, data_dir)
     changed = vector_store.changed_records(records, store.read())
     cached = vector_store.cached_texts(cache.read(), model).selectExpr("*", "true as hit")
 
@@ -167,6 +167,17 @@ def resume_embedding_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.selectExpr(*_RECORD, "embedding", "hit is not null as from_cache")
 
 
+def reembed_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vector store after every entity's summary is embedded with the configured model."""
+    store, cache = _working_store_and_cache(spark, data_dir)
+    embed.reembed_store(store, cache, embedding_model(spark), as_of=SEASON_END)
+    return store.read()
+
+
+def _working_store_and_cache(spark: SparkSession, data_dir: str) -> list[StoredTable]:
+    return in_parallel(spark, partial(working_copy, spark, data_dir), [VECTOR_STORE, VECTOR_CACHE])
+
+
 def _queued(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_store.current_records(read_input(spark, data_dir, PENDING_SUMMARIES))
 

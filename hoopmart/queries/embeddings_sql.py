@@ -181,3 +181,13 @@ def _refreshed(store: str, seen: str, as_of: str) -> str:
 
 _MID_SEASON = _refreshed("entity_embeddings", "loaded_at < '2026-01-15'", "2026-01-15")
 REFRESH_EMBEDDINGS = _refreshed(f"({_MID_SEASON})", "true", "2026-04-15")
+
+_LATEST_STORED = """(
+    select * exclude (embedding) from entity_embeddings
+    qualify row_number() over (
+        partition by entity_type, entity_id order by embedded_at desc, summary, entity_name) = 1)"""
+
+REEMBED_STORE = f"""
+    select entity_type, entity_id, entity_name, summary, embedding,
+        timestamp '2026-04-15' as embedded_at
+    from {with_vector(_LATEST_STORED)}"""

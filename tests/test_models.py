@@ -1,11 +1,13 @@
 """Calls to embedding and chat models. All models and error messages here are made up."""
 
+import os
 import sys
 import unicodedata
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from hoopmart.models import offline
 from hoopmart.models.chat import NO_HITS_ANSWER, with_answers
@@ -45,6 +47,17 @@ def test_a_wrong_reply_fails_the_job(spark, reply):
         embed_distinct(texts(spark, 3), replace(HASHING_MODEL, embed=lambda _: reply, workers=1))
 
 
+def test_a_worker_that_dies_is_replaced_without_losing_or_doubling_texts(spark):
+    def dying(batch):
+        task = TaskContext.get()
+        if task.partitionId() == task.attemptNumber() == 0:
+            os._exit(1)
+        return hashed_word_counts(batch)
+
+    embedded = embed_distinct(texts(spark, 200), replace(HASHING_MODEL, embed=dying, workers=2))
+    assert rows_of(embedded.select("summary")) == rows_of(texts(spark, 200))
+
+
 def test_five_refusals_are_waited_out_and_a_sixth_fails(spark):
     def refusing(times: int):
         calls = []

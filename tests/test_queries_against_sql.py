@@ -90,6 +90,7 @@ STATEMENTS = {
     embeddings.prune_embedding_cache: embeddings_sql.PRUNE_EMBEDDING_CACHE,
     embeddings.refresh_embeddings: embeddings_sql.REFRESH_EMBEDDINGS,
     embeddings.resume_embedding_run: embeddings_sql.RESUME_EMBEDDING_RUN,
+    embeddings.reembed_store: embeddings_sql.REEMBED_STORE,
     retrieval.similarity_scan: retrieval_sql.SIMILARITY_SCAN,
     retrieval.cosine_top_k: retrieval_sql.COSINE_TOP_K,
     retrieval.hit_previews: retrieval_sql.HIT_PREVIEWS,
