@@ -27,7 +27,8 @@ from hoopmart.sources.warehouse import Warehouse
 
 CALLS_PER_WORKER_AND_SAVE = 200
 QUOTA_SECONDS_PER_SAVE = 300
-MAX_SAVES = 1000
+# Every instalment scans the missing texts, so a very large run gets larger ones instead of more.
+MAX_SAVES = 200
 
 
 def refresh_embeddings(

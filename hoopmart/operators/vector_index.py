@@ -1,9 +1,9 @@
 """A saved inverted-file index for approximate cosine search (Sivic and Zisserman, 2003).
 
 Vectors are filed under the nearest of many k-means centres. A query visits the cells nearest to
-it until it has seen ``budget`` vectors, and those are scored exactly. The budget is measured, not
-guessed: building the index finds the true neighbours of a sample and records how far a search had
-to go to meet them. Recall therefore holds on any data, and only the cost varies.
+it until it has seen ``budget`` vectors, and those are scored exactly. To set the budget, building
+the index finds the true neighbours of a sample and records how far a search had to go to meet
+them. Vectors that cluster poorly therefore make searches slower rather than worse.
 
 Searching is a co-grouping of queries and vectors by cell, so it works for a handful of questions
 and for the whole store against itself. Crowded cells are split on both sides.
@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, PandasCogroupedOps, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmart.functions.vectors import cosine_matrix, to_matrix, unit_vector
@@ -146,36 +146,44 @@ class VectorIndex:
         scoped = queries.selectExpr(*key, "embedding", f"{layout.scope} as scope")
         routed = materialize(scoped.withColumn("cells", visits("scope", "embedding")))
         visitors = routed.selectExpr(*key, "embedding", "scope", "explode(cells) as cell")
+        met = self._cogroup(visitors, key, group_rows)
+        key_columns = queries.select(*key).schema.toNullable().toDDL()
+        candidates = met.applyInArrow(
+            lambda left, right: _nearest_in_group(left, right, list(key), hits),
+            f"{key_columns}, hit_type string, hit_id bigint, similarity double",
+        )
+        order = "similarity desc, hit_type, hit_id"
+        nearest = first_per_key(candidates, key, order, hits, position="hit_no")
+        return nearest.select(*key, "hit_no", "hit_type", "hit_id", "similarity")
 
+    def _cogroup(
+        self, visitors: DataFrame, key: Sequence[str], group_rows: int
+    ) -> PandasCogroupedOps:
+        """Bring the visitors of each cell together with its entries, in groups that fit a task.
+
+        Entries are split into shards and visitors into waves, and every wave meets every shard.
+        Cells without visitors are filtered out in the scan.
+        """
         splits = [
-            (scope, cell, -(-layout.filled[scope][cell] // group_rows), -(-rows // group_rows))
+            (scope, cell, self.layout.filled[scope][cell] // group_rows + 1, rows // group_rows + 1)
             for scope, cell, rows in _cell_counts(visitors)
         ]
         columns = "scope string, cell int, shards bigint, waves bigint"
-        grid = F.broadcast(small_frame(queries.sparkSession, splits, columns))
-        visitors = visitors.join(grid, ["scope", "cell"]).selectExpr(
+        grid = F.broadcast(small_frame(visitors.sparkSession, splits, columns))
+        waves = visitors.join(grid, ["scope", "cell"]).selectExpr(
             *visitors.columns,
             f"pmod(xxhash64({', '.join(key)}), waves) as wave",
             "explode(sequence(0L, shards - 1)) as shard",
         )
-        visited = ", ".join(str(cell) for cell in {-1, *(split[1] for split in splits)})
-        residents = self.entries.where(f"cell in ({visited})").join(grid, ["scope", "cell"])
-        residents = residents.selectExpr(
-            *self.entries.columns,
+        visited = ", ".join({str(cell) for _, cell, _, _ in splits}) or "null"
+        entries = self.entries.where(f"cell in ({visited})")
+        shards = entries.join(grid, ["scope", "cell"]).selectExpr(
+            *entries.columns,
             "pmod(xxhash64(entity_type, entity_id), shards) as shard",
             "explode(sequence(0L, waves - 1)) as wave",
         )
-
         group = ["scope", "cell", "shard", "wave"]
-        key_columns = queries.select(*key).schema.toNullable().toDDL()
-        met = visitors.groupBy(group).cogroup(residents.groupBy(group))
-        candidates = met.applyInArrow(
-            lambda left, right: _nearest_in_group(left, right, list(key), hits),
-            f"{key_columns}, hit_type string, hit_id bigint, similarity double",
-        )
-        order = "similarity desc, hit_type, hit_id"
-        nearest = first_per_key(candidates, key, order, hits, position="hit_no")
-        return nearest.select(*key, "hit_no", "hit_type", "hit_id", "similarity")
+        return waves.groupBy(group).cogroup(shards.groupBy(group))
 
 
 def _nearest_in_group(queries: pa.Table, entries: pa.Table, key: list[str], hits: int) -> pa.Table:
@@ -236,14 +244,14 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
-def _cell_counts(rows: DataFrame) -> list:
+def _cell_counts(rows: DataFrame) -> list[Row]:
     counts = aggregate(rows, ["scope", "cell"], rows="count(1)").take(MAX_FILLED_CELLS + 1)
     if len(counts) > MAX_FILLED_CELLS:
         raise ValueError("too many scopes for one index; build one index per group of scopes")
     return counts
 
 
-def _by_scope(counts: list) -> dict[str, dict[int, int]]:
+def _by_scope(counts: list[Row]) -> dict[str, dict[int, int]]:
     filled: dict[str, dict[int, int]] = {}
     for scope, cell, rows in counts:
         filled.setdefault(scope, {})[cell] = rows

@@ -104,7 +104,7 @@ def prompts(questions: DataFrame, hits: DataFrame, template: str = PROMPT) -> Da
 
 
 def named_entities(questions: DataFrame, store: DataFrame) -> DataFrame:
-    """The entities whose stored name occurs in a question, in any case, with those as ``named_by``.
+    """Each entity whose name occurs in questions, in any case, with their ids as ``named_by``.
 
     Testing every name against every question would be a cross join. Instead each place in a
     question is looked up among the stems of the names, which tells how long a name that starts
