@@ -22,6 +22,8 @@ from hoopmart.session import in_parallel, materialize_as_table, scratch_folder,
 
 BROADCAST_UNKNOWNS = 1_000_000
 MAX_STEPS = 500
+# L-BFGS measures its progress on another scale, so it aims at this fraction of the goal.
+START_MARGIN = 0.05
 
 
 def solve_ridge(
@@ -59,8 +61,11 @@ def solve_ridge(
         product = f"total + {penalty}D * {column} as product"
         return materialize_as_table(sums.selectExpr(*vector.columns, product))
 
-    if 0 < unknowns.count() <= broadcast_unknowns:
-        start = _quasi_newton_start(terms, targets, unknowns, penalty)
+    goal = penalty * tolerance
+    count, from_zero = unknowns.selectExpr("count(1)", "sqrt(sum(pull * pull))").first()
+    if 0 < count <= broadcast_unknowns and from_zero > goal:
+        reduction = START_MARGIN * goal / from_zero
+        start = _quasi_newton_start(terms, targets, unknowns, penalty, reduction)
         start = unknowns.join(F.broadcast(start), "unknown")
     else:
         start = unknowns.selectExpr("*", "0D as value")
@@ -72,7 +77,7 @@ def solve_ridge(
         squared, scaled = state.selectExpr(
             "coalesce(sum(residual * residual), 0)", "sum(residual * residual / diagonal)"
         ).first()
-        if math.sqrt(squared) <= penalty * tolerance:
+        if math.sqrt(squared) <= goal:
             return state.select("unknown", "value")
         turned = F.expr(f"residual / diagonal + {scaled / previous!r}D * direction")
         state = with_product(state.withColumn("direction", turned), "direction")
@@ -89,9 +94,9 @@ def solve_ridge(
 
 
 def _quasi_newton_start(
-    terms: DataFrame, targets: DataFrame, unknowns: DataFrame, penalty: float
+    terms: DataFrame, targets: DataFrame, unknowns: DataFrame, penalty: float, reduction: float
 ) -> DataFrame:
-    """Nearly exact values from L-BFGS over sparse rows.
+    """Values from L-BFGS over sparse rows, run until the residual has shrunk by ``reduction``.
 
     The penalty enters as one more equation per unknown. Spark's scaling of the features then acts
     as the same diagonal preconditioner, and does not change the solution.
@@ -114,7 +119,9 @@ def _quasi_newton_start(
     sparse = f"0Y as type, {len(names)} as size, entries.position indices, entries.weight `values`"
     system.selectExpr(f"struct({sparse}) as features", "target as label").write.parquet(folder)
     schema = StructType().add("features", VectorUDT()).add("label", "double")
-    regression = LinearRegression(solver="l-bfgs", fitIntercept=False, maxIter=MAX_STEPS, tol=1e-13)
+    regression = LinearRegression(
+        solver="l-bfgs", fitIntercept=False, maxIter=MAX_STEPS, tol=reduction
+    )
     model = regression.fit(spark.read.schema(schema).parquet(folder))
     values = zip(names, model.coefficients.toArray().tolist())
     return small_frame(spark, values, "unknown bigint, value double")
