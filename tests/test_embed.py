@@ -2,16 +2,23 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
-from hoopmart.jobs import embed
-from hoopmart.models.embedding import EmbeddingFailed
-from hoopmart.models.offline import HASHING_MODEL, RunsOutOfCredit, hashed_word_counts
+from hoopmart.jobs import answer, embed
+from hoopmart.models.embedding import EmbeddingFailed, EmbeddingModel
+from hoopmart.models.offline import (
+    HASHING_MODEL,
+    RunsOutOfCredit,
+    hashed_word_counts,
+    quote_best_match,
+)
 from hoopmart.plans import vector_store
 from hoopmart.queries import embeddings
 from hoopmart.queries.common import read_inputs, working_copy
 from hoopmart.schemas import PENDING_SUMMARIES, VECTOR_CACHE, VECTOR_STORE
+from hoopmart.session import small_frame
 from hoopmart.sources.tables import scratch_table
 from tests import made_up
 from tests.compare import assert_same_rows, rows_of
@@ -94,6 +101,21 @@ def test_vectors_are_saved_in_instalments(spark, cache, model):
     assert embedded.where("embedding is not null").count() == 60
 
 
+def test_a_store_can_move_to_a_model_with_larger_vectors(spark, warehouse):
+    store, cache = warehouse.table(VECTOR_STORE), warehouse.table(VECTOR_CACHE)
+    large = EmbeddingModel("large", partial(hashed_word_counts, size=3072), size=3072)
+    question = small_frame(spark, [(1, "Text 7?")], "question_id bigint, question string")
+
+    def best_hit() -> tuple:
+        found = answer.ask(warehouse, question, large, quote_best_match, top_k=3).answers
+        return tuple(found.select("hit_count", "best_id", "best_similarity").first())
+
+    embed.embed_records(records(spark, 20), store, cache, HASHING_MODEL)
+    assert best_hit() == (0, None, None)
+    embed.reembed_store(store, cache, large)
+    assert best_hit() == (3, 7, 1.0)
+
+
 def test_pruning_keeps_every_vector_that_a_refresh_would_use(spark, odd_tables):
     store, pending = read_inputs(spark, odd_tables, VECTOR_STORE, PENDING_SUMMARIES)
     cache = working_copy(spark, odd_tables, VECTOR_CACHE)
