@@ -34,7 +34,7 @@ from hoopmart.llm.corpus import keyed_texts, unused_name
 from hoopmart.llm.recurrence import Marks, matching_spans
 from hoopmart.llm.scratch import Save, scratch_tables, stored
 from hoopmart.llm.spans import outside, with_covered
-from hoopmart.operators.keys import union_all
+from hoopmart.operators.keys import aggregate, union_all
 from hoopmart.session import shuffle_partitions
 
 MIN_BYTES = 100
@@ -90,13 +90,12 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, name: str = "repea
     with scratch_tables(docs.sparkSession) as save:
         suspects = save(_windows_with_shared_anchors(texts, min_bytes))
         stretches = save(_earliest(_text_of(suspects, texts, min_bytes)))
-        pieces = save(_earliest(_cut_into_pieces(stretches, min_bytes), "anchor"))
-        ties = pieces.groupBy("anchor").agg(F.count("*").alias("tied")).where("tied > 1")
-        tied = save(pieces.join(ties.hint("merge"), "anchor"))
+        pieces = save(_earliest(_cut_into_pieces(stretches, min_bytes), "anchor", "periodic"))
+        tied = save(_tied_pieces(pieces))
         hot = tied.where(F.col("tied") > HOT_ANCHOR_PIECES)
 
         # A suspect window is a repeat unless it is in the earliest of its identical pieces, and
-        # then it is one only if the ranking finds it in an earlier piece.
+        # then it is one only if the ranking finds it at an earlier place.
         stop = F.col("start") + _window_count(min_bytes)
         steps = [
             _steps(suspects.select("doc", F.inline("spans")), F.col("stop"), 1),
@@ -135,7 +134,8 @@ def tied_suffixes(pieces: DataFrame, window: int) -> DataFrame:
     for done, stride in enumerate(strides, 1):
         chain = Window.partitionBy(F.col("position") - offset + offset % stride, "anchor")
         chain = chain.orderBy("position")
-        next_rank = F.when(F.lead("offset").over(chain) == offset + stride, F.lead("rank").over(chain))
+        adjoins = F.lead("offset").over(chain) == offset + stride
+        next_rank = F.when(adjoins, F.lead("rank").over(chain))
         shifts = _subset_sums(strides[done:])
         needed = reduce(or_, (offset.between(shift, windows + shift - 1) for shift in shifts))
         pairs = suffixes.withColumn("next_rank", next_rank).where(F.isnotnull("next_rank") & needed)
@@ -229,7 +229,7 @@ def _text_of(windows: DataFrame, texts: DataFrame, window: int) -> DataFrame:
 
 def _cut_into_pieces(stretches: DataFrame, window: int) -> DataFrame:
     spread = stretches.repartition(_tasks_for(stretches), "doc", "start")
-    schema = "anchor long, bytes binary, doc binary, start int"
+    schema = "anchor long, periodic boolean, bytes binary, doc binary, start int"
     return spread.mapInArrow(partial(_pieces, window=window), schema)
 
 
@@ -242,13 +242,15 @@ def _pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
             owner = shards.owners(shard.bounds, starts)
             offsets = starts - shard.bounds[owner]
             opens = shards.changes(owner, anchors, offsets // _PERIODIC_WINDOWS)
-            owner, ends = owner[opens], stops[np.roll(opens, -1)] + window - 1
+            closes = np.roll(opens, -1)
+            owner, ends = owner[opens], stops[closes] + window - 1
             data = shard.units.tobytes()
             pieces = [data[a:b] for a, b in zip(starts[opens].tolist(), ends.tolist())]
             places = stretches["start"].to_numpy()[owner] + offsets[opens]
             yield pa.record_batch(
                 {
                     "anchor": anchors[opens].view(np.int64),
+                    "periodic": ~closes[opens],
                     "bytes": pa.array(pieces, pa.binary()),
                     "doc": stretches["doc"].take(owner),
                     "start": places.astype(np.int32),
@@ -256,6 +258,13 @@ def _pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
             )
 
 
+def _tied_pieces(pieces: DataFrame) -> DataFrame:
+    """The pieces whose anchor recurs, in another or in themselves, and how many are ``tied``."""
+    ties = aggregate(pieces, ["anchor"], tied="count(1)", periodic="bool_or(periodic)")
+    ties = ties.where("tied > 1 or periodic").drop("periodic")
+    return pieces.drop("periodic").join(ties.hint("merge"), "anchor")
+
+
 def _single_windows(pieces: DataFrame, window: int) -> DataFrame:
     shift = F.explode(F.sequence(F.lit(0), _window_count(window) - 1))
     return pieces.withColumn("shift", shift).selectExpr(
