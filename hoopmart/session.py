@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
@@ -10,7 +11,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -76,6 +78,24 @@ def materialize_as_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def observed(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, Callable[[], dict]]:
+    """``rows``, and a function that gives the named SQL aggregates once they have been written.
+
+    The totals, which are numbers, texts or arrays of them, cost no pass of their own.
+    """
+    observation = Observation()
+    fields = ", ".join(f"'{name}', {call}" for name, call in totals.items())
+    report = F.to_json(F.expr(f"named_struct({fields})"), {"ignoreNullFields": "false"})
+    rows = rows.observe(observation, report.alias("totals"))
+    return rows, lambda: json.loads(observation.get["totals"])
+
+
+def materialize_and_total(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize_as_table`, with the :func:`observed` ``totals`` of the rows."""
+    rows, measured = observed(rows, **totals)
+    return materialize_as_table(rows), measured()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Large scans pass unchanged."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
