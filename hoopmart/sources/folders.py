@@ -28,6 +28,9 @@ class Folder:
         paths = (entry.getPath().toString() for entry in self._matches(pattern))
         return ["/".join(path.split("/")[-depth:]) for path in paths]
 
+    def count(self, pattern: str) -> int:
+        return len(self._matches(pattern))
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches ``pattern``, without fetching all the others."""
         matches = self._matches(pattern)

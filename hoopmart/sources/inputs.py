@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmart.schemas import LOADED_AT, RAW_PLAYER_LOGS, RAW_TEAM_LOGS, TableSpec, ddl
+from hoopmart.schemas import LOADED_AT, RAW_PLAYER_LOGS, RAW_TEAM_LOGS, Field, TableSpec, ddl
 from hoopmart.session import small_frame
 from hoopmart.sources.folders import Folder
 
@@ -13,10 +13,14 @@ def input_path(data_dir: str, spec: TableSpec) -> str:
     return f"{str(data_dir).rstrip('/')}/{spec.name}.parquet"
 
 
-def input_schema(spec: TableSpec) -> str:
+def input_fields(spec: TableSpec) -> tuple[Field, ...]:
     """The declared columns. Game logs hold several loads, so they carry the load's stamp too."""
     stamps = (LOADED_AT,) if spec in (RAW_TEAM_LOGS, RAW_PLAYER_LOGS) else ()
-    return ddl(*spec.fields, *stamps)
+    return (*spec.fields, *stamps)
+
+
+def input_schema(spec: TableSpec) -> str:
+    return ddl(*input_fields(spec))
 
 
 def read_input(

@@ -1,14 +1,14 @@
 """Parquet tables that a stopped job cannot damage.
 
 Plain Parquet has no MERGE, and overwriting a folder deletes its rows before the new ones are
-safe. So tables here follow the write-then-publish pattern: Spark writes the changed partitions
-to a new folder, and one small note then lists the folders that are current. Until that note
-exists, readers see the old rows. Nothing is overwritten or deleted, and a frame keeps showing the
-rows that were current when it was read. Each table expects one writer at a time.
-
-Rows are partitioned by their table's ``part``, usually the season, and by the ``batch`` that
-brought them. New rows thus never cause old ones to be written again, and a correction rewrites
-only the night that it corrects.
+safe. So tables here follow the write-then-publish pattern: Spark writes the changed rows to a new
+folder, and one small note then lists the folders that are current. Until that note exists, readers
+see the old rows. Nothing is overwritten or deleted, and a frame keeps showing the rows that were
+current when it was read. Each table expects one writer at a time.
+
+Rows are partitioned by their table's ``part``, usually the season, and by the ``batch`` that wrote
+them. An upsert writes again only the files that hold one of its keys, and the note retires those.
+Tables that take upserts keep each file to a narrow range of keys, so that these files are few.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,14 +31,13 @@ from hoopmart.schemas import TableSpec, ddl
 from hoopmart.session import materialize, scratch_folder, small_frame
 from hoopmart.sources.folders import Folder
 
-PARTITION_COLUMNS = ("part", "batch")
 FULL_BUILD = "full"
-MIN_WRITERS_PER_PARTITION = 8
 _NOTES = "_published"
-_FOLDER_OF_ROW = "substring_index(substring_index(_metadata.file_path, '/', -4), '/', 3)"
+_FILE_OF_ROW = "substring_index(_metadata.file_path, '/', -4)"
 
-# Called with all rows that the changed parts are about to hold, and the names of those parts.
-BeforePublish = Callable[[DataFrame, Collection[str]], None]
+# Called with all rows that the changed parts are about to hold, the names of those parts, and the
+# rows that an upsert offers or may replace.
+BeforePublish = Callable[[DataFrame, Collection[str], DataFrame], None]
 
 
 class Partition(NamedTuple):
@@ -54,11 +54,24 @@ class Partition(NamedTuple):
 
 @dataclass(frozen=True)
 class Edition:
-    """One published state of a table."""
+    """One published state of a table: the files of ``partitions`` that are not ``retired``.
+
+    ``properties`` say something about all rows. If there is a ``query``, the table's name stands
+    for that instead of the stored rows.
+    """
 
     number: int = 0
     schema: StructType | None = None
     partitions: frozenset[Partition] = frozenset()
+    retired: frozenset[str] = frozenset()
+    properties: Mapping[str, str | int] = field(default_factory=dict)
+    query: str | None = None
+
+    @property
+    def is_live(self) -> str:
+        """A SQL condition on a row's file. Spark applies it to the listing, before it reads."""
+        names = ", ".join(map(repr, sorted(self.retired)))
+        return f"{_FILE_OF_ROW} not in ({names})" if names else "true"
 
 
 class StoredTable:
@@ -70,55 +83,81 @@ class StoredTable:
         self.path = path.rstrip("/")
         self._notes = Folder(spark, f"{self.path}/{_NOTES}")
 
-    def edition(self, number: int | None = None) -> Edition:
-        """An earlier edition, or by default the current one, which is number 0 before any write."""
-        name = _note_name(number) if number else self._notes.last_name("[0-9]*.json")
+    def edition(self) -> Edition:
+        """The current edition, which is number 0 before any write."""
+        name = self._notes.last_name("[0-9]*.json")
         if not name:
             return Edition()
         note = json.loads(self._notes.read_text(name))
-        partitions = frozenset(Partition(*fields) for fields in note["partitions"])
-        return Edition(note["number"], StructType.fromJson(note["schema"]), partitions)
+        decoded = {
+            "schema": note["schema"] and StructType.fromJson(note["schema"]),
+            "partitions": frozenset(Partition(*fields) for fields in note["partitions"]),
+            "retired": frozenset(note.get("retired", ())),
+        }
+        return Edition(**(note | decoded))
 
     def exists(self) -> bool:
-        return self.edition().number > 0
+        return self.edition().schema is not None
 
     def has_batch(self, batch: str) -> bool:
         """Whether rows of the batch of this name are stored."""
         return any(partition.batch == batch for partition in self.edition().partitions)
 
-    def read(self) -> DataFrame:
-        """The current rows.
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all ``parts`` unless some are named.
 
         A table with declared columns that was never written is empty. No other failure to read is
         mistaken for that.
         """
         edition = self.edition()
-        if not edition.number and not self.spec.fields:
-            raise FileNotFoundError(f"{self.spec.name} has not been built in {self.path}")
-        return self._scan(edition.schema or self._declared_schema(), edition.partitions)
+        if edition.schema is None:
+            if not self.spec.fields:
+                raise FileNotFoundError(f"{self.spec.name} has not been built in {self.path}")
+            edition = Edition(schema=self._declared_schema())
+        return self._scan(edition, lambda each: parts is None or each.part in parts)
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of ``keys``. Files outside the span of those are skipped."""
+        keys, span = _measured(keys)
+        return self.read().where(span).join(keys, keys.columns, "left_semi")
 
     def create(self) -> None:
         """Publish the table empty, with its declared columns, unless it exists."""
-        if not self.exists():
-            self._publish(Edition(), self._declared_schema(), ())
+        if not self.edition().number:
+            self._publish(Edition(schema=self._declared_schema()))
 
-    def replace(self, rows: DataFrame) -> StoredTable:
-        """Make ``rows`` the whole table. Replacing it with its own rows compacts it."""
-        edition = self.edition()
-        self._publish(edition, rows.schema, self._write(self._labelled(rows, FULL_BUILD)))
+    def replace(
+        self,
+        rows: DataFrame,
+        properties: Mapping[str, str | int] | None = None,
+        check: Callable[[], None] | None = None,
+    ) -> StoredTable:
+        """Make ``rows`` the whole table. Replacing it with its own rows compacts it.
+
+        ``check`` runs once the rows are written. If it fails, the table stays as it was.
+        """
+        number = self.edition().number
+        written = self._write(rows, FULL_BUILD)
+        if check:
+            check()
+        self._publish(Edition(number, rows.schema, written, properties=properties or {}))
         return self
 
     def replace_parts(self, rows: DataFrame, parts: Collection[str]) -> None:
         """Make ``rows`` the contents of ``parts``, and leave the other parts as they are."""
         edition = self._edition_to_extend(rows)
-        replaced = {partition for partition in edition.partitions if partition.part in parts}
-        self._swap(edition, replaced, self._labelled(rows, FULL_BUILD))
+        written = self._write(rows, FULL_BUILD)
+        if any(partition.part not in parts for partition in written):
+            raise ValueError(f"rows of {self.spec.name} lie outside the parts to be replaced")
+        kept = {partition for partition in edition.partitions if partition.part not in parts}
+        self._publish(replace(edition, partitions=written | kept))
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add ``rows`` without touching stored ones. Repeating a named ``batch`` adds it once."""
         edition = self._edition_to_extend(rows)
-        repeated = {partition for partition in edition.partitions if partition.batch == batch}
-        self._swap(edition, repeated, self._labelled(rows, batch or edition.number + 1))
+        written = self._write(rows, batch or edition.number + 1)
+        kept = {partition for partition in edition.partitions if partition.batch != batch}
+        self._publish(replace(edition, partitions=written | kept))
 
     def upsert(
         self,
@@ -126,11 +165,12 @@ class StoredTable:
         *,
         version: str | None = None,
         withdraw: DataFrame | None = None,
+        properties: Mapping[str, str | int] | None = None,
         before_publish: BeforePublish | None = None,
     ) -> None:
         """Let ``rows``, which must have one row per key, replace stored rows or be inserted.
 
-        Only the partitions that hold one of the keys are rewritten, wherever the new row belongs.
+        Only the files that hold one of the keys are rewritten, wherever the new row belongs.
         Without rows nothing is written.
 
         With ``version``, a stored row with a greater value in that column wins instead. Without,
@@ -138,26 +178,28 @@ class StoredTable:
         derived tables first; if it fails, the upsert did not happen and can be repeated.
         """
         edition, key = self._edition_to_extend(rows), list(self.spec.key)
-        rows = self._labelled(rows, edition.number + 1)
-        if not edition.partitions:
-            self._swap(edition, set(), rows, before_publish)
-            return
-        rows = materialize(rows)
-        keys = rows.select(key)
-        if withdraw is not None:
-            keys = keys.union(withdraw.select(key))
-        extent = keys.selectExpr(total_bytes(keys), f"min({key[0]})", f"max({key[0]})")
-        size, lowest, highest = extent.first()
-        if not size:
-            return
-        if fits_broadcast(size):
-            keys = F.broadcast(keys)
-        holders = self._partitions_holding(edition, keys, F.col(key[0]).between(lowest, highest))
+        touched, holders = None, set()
+        if edition.partitions:
+            touched = rows = materialize(rows)
+            keys = rows.select(key)
+            keys, span = _measured(keys if withdraw is None else keys.union(withdraw.select(key)))
+            holders = self._files_holding(edition, keys, span)
+            if not holders and rows.isEmpty():
+                return
+        folders = set(map(_folder_of, holders))
         if holders:
-            own_batch = F.expr(f"substring_index({_FOLDER_OF_ROW}, '=', -1)")
-            stored = self._labelled(self._scan(edition.schema, holders), own_batch)
-            rows = _gathered(merge_by_key(stored, rows, keys, version), key)
-        self._swap(edition, holders, rows, before_publish)
+            stored = self._scan(edition, lambda partition: partition.folder in folders)
+            stored = stored.where(F.expr(_FILE_OF_ROW).isin(holders))
+            touched = touched.unionByName(stored.join(keys, key, "left_semi"))
+            rows = merge_by_key(stored, rows, keys, version)
+        written = self._write(rows, edition.number + 1)
+        grown = replace(edition, partitions=written | edition.partitions)
+        upcoming = self._retire(grown, holders)
+        if before_publish:
+            changed = {p.part for p in grown.partitions if p in written or p.folder in folders}
+            affected = self._scan(upcoming, lambda partition: partition.part in changed)
+            before_publish(affected, changed, affected if touched is None else touched)
+        self._publish(replace(upcoming, properties={**edition.properties, **(properties or {})}))
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier or stopped writes, which may be removed while no job is running."""
@@ -172,66 +214,61 @@ class StoredTable:
         stored = {(column.name, column.dataType.simpleString()) for column in edition.schema or ()}
         if stored and (differing := stored ^ set(rows.dtypes)):
             raise ValueError(f"rebuild {self.spec.name} to change its columns: {sorted(differing)}")
-        return edition
+        if edition.query:
+            raise ValueError(f"{self.spec.name} stands for a query and can only be replaced whole")
+        return replace(edition, schema=edition.schema or rows.schema)
 
-    def _labelled(self, rows: DataFrame, batch: Column | str | int) -> DataFrame:
-        part = F.expr(f"coalesce(string({self.spec.part}), 'unknown')")
-        return rows.withColumns({"part": part, "batch": F.lit(batch).cast("string")})
-
-    def _scan(self, schema: StructType, partitions: Collection[Partition]) -> DataFrame:
-        if not partitions:
-            return small_frame(self.spark, [], schema.toNullable().toDDL())
-        folders = sorted(f"{self.path}/{partition.folder}" for partition in partitions)
-        return self.spark.read.schema(schema).parquet(*folders)
+    def _scan(self, edition: Edition, wanted: Callable[[Partition], bool]) -> DataFrame:
+        folders = sorted(f"{self.path}/{p.folder}" for p in edition.partitions if wanted(p))
+        if not folders:
+            return small_frame(self.spark, [], edition.schema.toNullable().toDDL())
+        return self.spark.read.schema(edition.schema).parquet(*folders).where(edition.is_live)
 
-    def _partitions_holding(
-        self, edition: Edition, keys: DataFrame, span: Column
-    ) -> set[Partition]:
+    def _files_holding(self, edition: Edition, keys: DataFrame, span: Column) -> set[str]:
         """Found from the key columns alone, skipping files that lie outside the keys' ``span``."""
-        stored = self._scan(edition.schema, edition.partitions).where(span)
-        located = stored.selectExpr(*keys.columns, f"{_FOLDER_OF_ROW} as folder")
-        found = located.join(keys, keys.columns, "left_semi").select("folder").distinct()
-        folders = {row.folder for row in found.collect()}
-        return {partition for partition in edition.partitions if partition.folder in folders}
-
-    def _swap(
-        self,
-        edition: Edition,
-        old: set[Partition],
-        rows: DataFrame,
-        before_publish: BeforePublish | None = None,
-    ) -> None:
-        """Publish an edition in which ``rows`` take the place of the ``old`` partitions."""
-        schema = edition.schema or rows.drop(*PARTITION_COLUMNS).schema
-        new = self._write(rows.select(*schema.names, *PARTITION_COLUMNS))
-        kept = edition.partitions - old
-        if {(p.part, p.batch) for p in kept} & {(p.part, p.batch) for p in new}:
-            raise ValueError(f"rows of {self.spec.name} lie outside the parts to be replaced")
-        if before_publish:
-            changed = {partition.part for partition in old | new}
-            affected = [partition for partition in kept | new if partition.part in changed]
-            before_publish(self._scan(schema, affected), changed)
-        self._publish(edition, schema, kept | new)
-
-    def _write(self, rows: DataFrame) -> set[Partition]:
+        stored = self._scan(edition, lambda _: True).where(span)
+        located = stored.selectExpr(*keys.columns, f"{_FILE_OF_ROW} as file")
+        found = located.join(keys, keys.columns, "left_semi").select("file").distinct()
+        return {row.file for row in found.collect()}
+
+    def _retire(self, edition: Edition, files: set[str]) -> Edition:
+        """``edition`` without ``files``. A partition that has no other file left goes whole."""
+        retired, root = edition.retired | files, Folder(self.spark, self.path)
+        counts, folders = Counter(map(_folder_of, retired)), set(map(_folder_of, files))
+        spent = {each for each in folders if counts[each] == root.count(f"{each}/*.parquet")}
+        return replace(
+            edition,
+            partitions=frozenset(each for each in edition.partitions if each.folder not in spent),
+            retired=frozenset(file for file in retired if _folder_of(file) not in spent),
+        )
+
+    def _write(self, rows: DataFrame, batch: str | int) -> frozenset[Partition]:
+        part = F.expr(f"coalesce(string({self.spec.part}), 'unknown')")
+        rows = rows.withColumns({"part": part, "batch": F.lit(str(batch))})
+        if self.spec.clustered:
+            order = ["part", *self.spec.key]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         write = f"data-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*PARTITION_COLUMNS).parquet(f"{self.path}/{write}")
+        rows.write.partitionBy("part", "batch").parquet(f"{self.path}/{write}")
         written = self._find_partitions(write)
         if not all(re.fullmatch(r"[\w.-]+", p.part + p.batch, re.ASCII) for p in written):
             raise ValueError(f"parts and batches of {self.spec.name} need plain folder names")
         return written
 
-    def _find_partitions(self, writes: str) -> set[Partition]:
+    def _find_partitions(self, writes: str) -> frozenset[Partition]:
         folders = Folder(self.spark, self.path).glob(f"{writes}/part=*/batch=*")
-        return {Partition(*(name.split("=")[-1] for name in f.split("/"))) for f in folders}
-
-    def _publish(self, last: Edition, schema: StructType, partitions: Iterable[Partition]) -> None:
-        note = {
-            "number": last.number + 1,
-            "schema": schema.toNullable().jsonValue(),
-            "partitions": sorted(partitions),
+        names = ((name.split("=")[-1] for name in folder.split("/")) for folder in folders)
+        return frozenset(Partition(*each) for each in names)
+
+    def _publish(self, edition: Edition) -> None:
+        """Make ``edition``, which still has the number of the one it was made from, the next."""
+        note = vars(edition) | {
+            "number": edition.number + 1,
+            "schema": edition.schema and edition.schema.toNullable().jsonValue(),
+            "partitions": sorted(edition.partitions),
+            "retired": sorted(edition.retired),
         }
-        self._notes.create_text(_note_name(last.number + 1), json.dumps(note))
+        self._notes.create_text(f"{note['number']:010d}.json", json.dumps(note))
 
 
 def scratch_table(spark: SparkSession, spec: TableSpec) -> StoredTable:
@@ -239,12 +276,14 @@ def scratch_table(spark: SparkSession, spec: TableSpec) -> StoredTable:
     return StoredTable(spark, spec, scratch_folder(spark, spec.name))
 
 
-def _gathered(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Give each partition to a few writers, and to more if it is large, instead of to all."""
-    writer = F.pmod(F.hash(*key), F.lit(MIN_WRITERS_PER_PARTITION))
-    gathered = rows.withColumn("_writer", writer).hint("rebalance", *PARTITION_COLUMNS, "_writer")
-    return gathered.drop("_writer")
+def _measured(keys: DataFrame) -> tuple[DataFrame, Column]:
+    """``keys``, broadcast if they are small, and a test for the span of their first column."""
+    first = keys.columns[0]
+    extent = keys.selectExpr(total_bytes(keys), f"min({first})", f"max({first})")
+    size, lowest, highest = extent.first()
+    span = F.col(first).between(lowest, highest)
+    return F.broadcast(keys) if fits_broadcast(size) else keys, span
 
 
-def _note_name(number: int) -> str:
-    return f"{number:010d}.json"
+def _folder_of(file: str) -> str:
+    return file.rpartition("/")[0]

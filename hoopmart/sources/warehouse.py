@@ -3,113 +3,69 @@
 from __future__ import annotations
 
 import re
-import time
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from hoopmart.schemas import RAW_TABLES, STORED_TABLES, VECTOR_STORE, TableSpec
+from hoopmart.schemas import RAW_TABLES, STORED_TABLES, VECTOR_STORE, Field, TableSpec
 from hoopmart.session import scratch_folder
 from hoopmart.sources.folders import Folder
-from hoopmart.sources.inputs import input_schema
-from hoopmart.sources.tables import PARTITION_COLUMNS, Edition, Partition, StoredTable
+from hoopmart.sources.inputs import input_fields
+from hoopmart.sources.tables import Edition, StoredTable
 
 DEFAULT_NAME = "hoopmart"
 LAYERS = ("raw", "staging", "marts")
 
 
 class CatalogTable(StoredTable):
-    """A stored table whose catalog entry follows every edition, so that plain SQL can read it."""
+    """A stored table that plain SQL can read, through a catalog view of its current files.
+
+    One statement switches the view, so a reader sees either the old rows or the new.
+    """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str, name: str):
         super().__init__(spark, spec, path)
         self.name = name
 
     def is_borrowed(self) -> bool:
-        """Whether the name stands for a view or attached files instead of the stored rows."""
-        return self._loan() is not None
+        """Whether the name stands for a query instead of the stored rows."""
+        return self.edition().query is not None
 
-    def lend_name(self, kind: str, definition: str) -> None:
-        """Let the name stand for a view or an external table, until the next :meth:`replace`."""
-        self._forget()
-        statement = f"create {kind} {self.name} {definition}"
-        self.spark.sql(statement)
-        self._notes.create_text(f"{self._loan_prefix()}-{time.time_ns()}.sql", statement)
-
-    def restore(self) -> None:
-        """Make the catalog show what the folder holds, as after a stop or in a new session."""
-        if loan := self._loan():
-            if not self.spark.catalog.tableExists(self.name):
-                self.spark.sql(self._notes.read_text(loan))
-        elif self.exists():
-            self.sync_catalog()
+    def lend_name(self, query: str) -> None:
+        """Let the name stand for ``query`` until the next :meth:`replace`."""
+        edition = replace(self.edition(), query=query)
+        self._show(edition)
+        super()._publish(edition)
 
     def sync_catalog(self) -> None:
-        """Point the catalog entry at the current edition, whatever state the entry is in."""
-        edition = self.edition()
-        shown = self._edition_in_catalog(edition.schema)
-        if shown == edition:
-            return
-        listing = self.spark.sql(f"show partitions {self.name}").collect()
-        listed = {_partition(*re.findall("=([^/]*)", row[0])) for row in listing}
-        added = []
-        for each in edition.partitions - shown.partitions:
-            partition = _partition(each.part, each.batch)
-            location = f"location {_quoted(f'{self.path}/{each.folder}')}"
-            if partition in listed:
-                self._alter(f"{partition} set {location}")
-            else:
-                added.append(f"{partition} {location}")
-        if added:
-            self._alter(f"add {' '.join(added)}")
-        if gone := listed - {_partition(each.part, each.batch) for each in edition.partitions}:
-            self._alter(f"drop {', '.join(gone)}")
-        self._alter(f"set tblproperties ('edition' = '{edition.number}')")
-
-    def _edition_in_catalog(self, schema: StructType) -> Edition:
-        """The edition that the entry last showed in full. One that does not fit is made anew."""
-        if self.spark.catalog.tableExists(self.name):
-            columns = [(column.name, column.dataType.simpleString()) for column in schema]
-            columns += [(name, "string") for name in PARTITION_COLUMNS]
-            if self.spark.table(self.name).dtypes == columns:
-                properties = dict(self.spark.sql(f"show tblproperties {self.name}").collect())
-                number = int(properties.get("edition", 0))
-                return self.edition(number) if number else Edition()
-            self._forget()
-        self.spark.sql(
-            f"create table {self.name} ({_definitions(self.spec, schema)}) using parquet"
-            " partitioned by (part string, batch string)"
-            f" comment {_quoted(self.spec.comment)} location {_quoted(self.path)}"
-        )
-        return Edition()
-
-    def _loan(self) -> str | None:
-        return self._notes.last_name(f"{self._loan_prefix()}-*.sql")
-
-    def _loan_prefix(self) -> str:
-        return f"{self.name}-after-{self.edition().number}"
-
-    def _forget(self) -> None:
-        """Free the catalog name, but never by dropping a table whose files would go with it."""
-        if self.spark.catalog.tableExists(self.name):
-            kind = self.spark.catalog.getTable(self.name).tableType
-            if kind not in ("VIEW", "EXTERNAL"):
-                raise ValueError(f"{self.name} is a managed table of someone else")
-            self.spark.sql(f"drop {'view' if kind == 'VIEW' else 'table'} {self.name}")
-
-    def _edition_to_extend(self, rows: DataFrame) -> Edition:
-        if self.is_borrowed():
-            raise ValueError(f"{self.name} is a view or attached, so it can only be replaced whole")
-        return super()._edition_to_extend(rows)
-
-    def _alter(self, change: str) -> None:
-        self.spark.sql(f"alter table {self.name} {change}")
-
-    def _publish(self, last: Edition, schema: StructType, partitions: Iterable[Partition]) -> None:
-        super()._publish(last, schema, partitions)
+        """Make the catalog show what the folder holds, as after a stop or in a new session."""
+        if (edition := self.edition()).number:
+            self._show(edition)
+
+    def _show(self, edition: Edition) -> None:
+        columns = "" if edition.query else f"({_commented(self.spec, edition.schema.names)})"
+        view = f"view {self.name} {columns} comment {_quoted(self.spec.comment)}"
+        try:
+            self.spark.sql(f"create or replace {view} as {edition.query or self._select(edition)}")
+        except AnalysisException as error:
+            if "EXPECT_VIEW_NOT_TABLE" in str(error.getCondition()):
+                raise ValueError(f"{self.name} is someone's managed or external table") from error
+            raise
+
+    def _select(self, edition: Edition) -> str:
+        if not edition.partitions:
+            return f"select inline(cast(array() as array<{edition.schema.simpleString()}>))"
+        folders = ",".join(sorted(partition.folder for partition in edition.partitions))
+        columns = ", ".join(f"`{name}`" for name in edition.schema.names)
+        files = _parquet(f"{self.path}/{{{folders}}}")
+        return f"select {columns} from {files} where {edition.is_live}"
+
+    def _publish(self, edition: Edition) -> None:
+        super()._publish(edition)
         self.sync_catalog()
 
 
@@ -135,7 +91,7 @@ class Warehouse:
             if spark.catalog.getDatabase(namespace).description != self.root:
                 raise ValueError(f"{namespace} belongs to another folder; choose another name")
         for spec in STORED_TABLES:
-            self.table(spec).restore()
+            self.table(spec).sync_catalog()
 
     def name_of(self, spec: TableSpec) -> str:
         return f"{self.namespaces[spec.layer]}.{spec.name}"
@@ -156,18 +112,17 @@ class Warehouse:
     def create_missing_tables(self) -> None:
         """Create the raw tables and the vector store, typed and commented, emptying none."""
         for spec in (*RAW_TABLES, VECTOR_STORE):
-            if not self.spark.catalog.tableExists(self.name_of(spec)):
-                self.table(spec).create()
+            self.table(spec).create()
 
     def attach(self, spec: TableSpec, path: str) -> None:
         """Let Parquet files that something else maintains stand for a table, without a copy."""
-        location = _quoted(Folder(self.spark, path).uri())
-        definition = f"({input_schema(spec)}) using parquet location {location}"
-        self.table(spec).lend_name("table", definition)
+        columns = (f"cast(`{f.name}` as {f.type}) as `{f.name}`" for f in input_fields(spec))
+        files = _parquet(Folder(self.spark, path).uri())
+        self.table(spec).lend_name(f"select {', '.join(columns)} from {files}")
 
     def declare_view(self, spec: TableSpec, query: str) -> None:
         """Let a query stand for a table, so that it is computed on every read and never stored."""
-        self.table(spec).lend_name("view", f"comment {_quoted(spec.comment)} as {query}")
+        self.table(spec).lend_name(query)
 
 
 @contextmanager
@@ -182,22 +137,20 @@ def scratch_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
             spark.sql(f"drop namespace {namespace} cascade")
 
 
-def _definitions(spec: TableSpec, schema: StructType) -> str:
+def _commented(spec: TableSpec, columns: list[str]) -> str:
     declared = {field.name: field for field in (*spec.fields, *spec.stamps)}
-    definitions = []
-    for column in schema:
-        field = declared.get(column.name)
-        if field is None:
-            definitions.append(f"`{column.name}` {column.dataType.simpleString()}")
-        else:
-            kind = f"varchar({field.width})" if field.width else field.type
-            required = " not null" if field.required else ""
-            definitions.append(f"`{field.name}` {kind}{required} comment {_quoted(field.comment)}")
-    return ", ".join(definitions)
-
-
-def _partition(part: str, batch: str) -> str:
-    return f"partition (part = {_quoted(part)}, batch = {_quoted(batch)})"
+    comments = {name: f" comment {_quoted(_describe(field))}" for name, field in declared.items()}
+    return ", ".join(f"`{name}`{comments.get(name, '')}" for name in columns)
+
+
+def _describe(field: Field) -> str:
+    """A view's columns have no widths or constraints, so their comments state them."""
+    width = f"; at most {field.width} characters" if field.width else ""
+    return f"{field.comment}{width}{'; required' if field.required else ''}"
+
+
+def _parquet(path: str) -> str:
+    return f"parquet.`{path.replace('`', '``')}`"
 
 
 def _quoted(text: str) -> str:

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -30,7 +31,7 @@ def table(spark, tmp_path, scores):
 
 def in_catalog(warehouse) -> list[tuple]:
     """The team mart as a user of plain SQL sees it."""
-    return rows_of(warehouse.spark.table(warehouse.name_of(TEAM_MART)).drop("part", "batch"))
+    return rows_of(warehouse.spark.table(warehouse.name_of(TEAM_MART)))
 
 
 def reopened(warehouse) -> Warehouse:
@@ -41,17 +42,30 @@ def stop(*_):
     raise InterruptedError
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_hold_its_keys(table, scores):
-    def written_by(*rows) -> set[tuple]:
-        before = table.edition().partitions
-        table.upsert(scores(*rows))
-        return {(each.part, each.batch) for each in table.edition().partitions - before}
+@pytest.mark.parametrize("spec", [SCORES, LOG], ids=["a season", "a table without parts"])
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path, settings, spec):
+    settings("spark.sql.files.maxRecordsPerFile", "10")
+    table = StoredTable(spark, replace(spec, clustered=True), str(tmp_path))
+    rows = spark.range(100).selectExpr("id", "'a' as season", "1L as version")
+    table.replace(rows.repartition(7))
 
-    assert written_by((4, "b", 1), (5, "b", 1)) == {("b", "2")}
-    assert table.unused_folders() == []
-    assert written_by((5, "b", 2)) == {("b", "2"), ("b", "3")}
-    assert [folder.endswith("/part=b/batch=2") for folder in table.unused_folders()] == [True]
-    assert rows_of(table.read()) == [*START, (4, "b", 1), (5, "b", 2)]
+    def written_by(condition: str) -> list[int]:
+        before = set(tmp_path.rglob("*.parquet"))
+        table.upsert(rows.where(condition).selectExpr("id", "season", "2L as version"))
+        files = sorted(set(tmp_path.rglob("*.parquet")) - before)
+        return sorted(pq.read_table(files, partitioning=None)["id"].to_pylist())
+
+    assert written_by("id = 42") == written_by("id in (41, 49)") == list(range(40, 50))
+    assert [folder.endswith("/batch=2") for folder in table.unused_folders()] == [True]
+    assert rows_of(table.read()) == [(n, "a", 1 + (n in (41, 42, 49))) for n in range(100)]
+    assert len(written_by("true")) == table.read().count() == 100
+    assert not table.edition().retired and len(table.edition().partitions) == 1
+
+
+def test_new_keys_cause_no_old_row_to_be_written_again(table, scores):
+    table.upsert(scores((4, "b", 1), (5, "b", 1)))
+    assert table.unused_folders() == [] and not table.edition().retired
+    assert rows_of(table.read()) == [*START, (4, "b", 1), (5, "b", 1)]
 
 
 def test_a_row_that_moves_leaves_no_copy(table, scores):
@@ -144,7 +158,8 @@ def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
 def test_missing_tables_are_created_typed_and_commented(spark, warehouse):
     warehouse.create_missing_tables()
     described = spark.sql(f"describe table {warehouse.name_of(RAW_TEAMS)}").collect()
-    assert ("full_name", "varchar(100)", "City and nickname") in map(tuple, described)
+    comment = "City and nickname; at most 100 characters; required"
+    assert {("full_name", "string", comment)} < set(map(tuple, described))
     assert spark.catalog.getTable(warehouse.name_of(RAW_TEAMS)).description == RAW_TEAMS.comment
     warehouse.table(VECTOR_STORE).upsert(made_up.frame(spark, VECTOR_STORE, [{"entity_id": 1}]))
     warehouse.create_missing_tables()
@@ -162,6 +177,26 @@ def test_the_catalog_follows_every_edition(warehouse, scores):
         assert in_catalog(warehouse) == rows_of(mart.read())
 
 
+@pytest.mark.parametrize("stopped", ["before", "after"])
+def test_sql_sees_the_old_rows_or_the_new_wherever_a_job_stops(
+    spark, warehouse, scores, monkeypatch, settings, stopped
+):
+    settings("spark.sql.files.maxRecordsPerFile", "1")
+    old = [(1, "a", 1), (2, "a", 1), (3, "b", 1)]
+    mart = warehouse.table(replace(TEAM_MART, key=SCORES.key)).replace(scores(*old))
+    run = spark.sql
+
+    def first_statement_is_the_last(statement: str):
+        if stopped == "after":
+            run(statement)
+        stop()
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(spark, "sql", first_statement_is_the_last)
+        mart.upsert(scores((1, "c", 2)))
+    assert in_catalog(warehouse) == (old if stopped == "before" else [(1, "c", 2), *old[1:]])
+
+
 def test_opening_a_warehouse_repairs_its_catalog(spark, warehouse, scores, monkeypatch):
     warehouse.table(TEAM_MART).replace(scores(START[0]))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

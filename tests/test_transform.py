@@ -94,8 +94,8 @@ def test_models_give_the_same_rows_as_tables_as_views_and_when_run_again(warehou
     for views in ((), transform.MODEL_NAMES, ()):
         assert_same_rows(transform.run_models(warehouse, views), report)
         for spec, table in zip(specs, tables):
-            kind = warehouse.spark.catalog.getTable(warehouse.name_of(spec)).tableType
-            assert kind == ("VIEW" if views else "EXTERNAL")
+            by_name = warehouse.spark.table(warehouse.name_of(spec))
+            assert {spec.name in file for file in by_name.inputFiles()} == {not views}
             assert_same_rows(warehouse.read(spec), table)
 
 
