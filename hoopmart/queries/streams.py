@@ -8,7 +8,7 @@ from hoopmart import schemas
 from hoopmart.models.configured import chat_model, embedding_model
 from hoopmart.plans.staging import PLAYER_LOGS
 from hoopmart.queries.common import working_copy
-from hoopmart.sources.inputs import read_input
+from hoopmart.sources.inputs import input_path, read_input
 from hoopmart.sources.tables import scratch_table
 from hoopmart.sources.warehouse import scratch_warehouse
 from hoopmart.streaming import feed, game_logs, retrieval
@@ -80,4 +80,4 @@ def stream_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _arrivals(spark: SparkSession, data_dir: str, spec: schemas.TableSpec) -> Arrivals:
-    return replay(read_input(spark, data_dir, spec), spec)
+    return replay(spark, spec, input_path(data_dir, spec))

@@ -62,13 +62,18 @@ class Arrivals:
         writer.trigger(availableNow=True).start(checkpointLocation=self.progress).awaitTermination()
 
 
-def replay(rows: DataFrame, spec: TableSpec, batches: int = REPLAY_BATCHES) -> Arrivals:
-    """Let a stored table arrive again, unchanged, to rebuild what a stream made of it.
+def replay(
+    spark: SparkSession, spec: TableSpec, path: str, batches: int = REPLAY_BATCHES
+) -> Arrivals:
+    """Let the table under ``path`` arrive again, unchanged, to rebuild what a stream made of it.
 
-    The rows are dealt to the batches by hash, so versions of one line come in no particular order.
+    Its files are streamed where they lie. If they are too few to make the batches, the rows are
+    dealt to new files by hash. Either way, versions of one line come in no particular order.
     """
-    spark = rows.sparkSession
+    rows = spark.read.schema(input_schema(spec)).parquet(path)
     folder = scratch_folder(spark, "replay")
+    if (files := len(rows.inputFiles())) >= batches:
+        return Arrivals(spark, spec, path, f"{folder}/progress", math.ceil(files / batches))
     landing = f"{folder}/landing"
     dealt = spread(rows).withColumn("arrival", F.expr(f"pmod(xxhash64(*), {batches})"))
     dealt.write.partitionBy("arrival").parquet(landing)

@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from hoopmart.operators.joins import lookup, size_of
-from hoopmart.plans.marts import TEAM_SEASONS, build_mart
+from hoopmart.plans.marts import TEAM_SEASONS, mart_figures, rank_mart
 from hoopmart.plans.quality import weekly_load_figures
 from hoopmart.plans.staging import TEAM_LOGS, StagingModel, stage
-from hoopmart.plans.teams import FORM_GAMES, current_team_form, game_results
+from hoopmart.plans.teams import FORM_GAMES, TEAM_SEASON, current_team_form, game_results
 from hoopmart.session import materialize
 from hoopmart.sources.tables import BeforePublish, StoredTable
 from hoopmart.streaming.arrivals import Arrivals
@@ -26,14 +26,15 @@ def stream_staging(arrivals: Arrivals, staging: StoredTable, model: StagingModel
 
 def stream_team_mart(arrivals: Arrivals, staging: StoredTable, mart: StoredTable) -> None:
     """Keep team staging and the ranked team mart current."""
-    _stream_by_season(arrivals, staging, mart, partial(build_mart, model=TEAM_SEASONS))
+    figures, ranked = (partial(step, model=TEAM_SEASONS) for step in (mart_figures, rank_mart))
+    _stream_by_team_season(arrivals, staging, mart, figures, ranked)
 
 
 def stream_team_form(
     arrivals: Arrivals, staging: StoredTable, form: StoredTable, games: int = FORM_GAMES
 ) -> None:
     """Keep team staging and each team's form over its last ``games`` current."""
-    _stream_by_season(arrivals, staging, form, partial(current_team_form, games=games))
+    _stream_by_team_season(arrivals, staging, form, partial(current_team_form, games=games))
 
 
 def stream_game_results(arrivals: Arrivals, staging: StoredTable, results: StoredTable) -> None:
@@ -42,8 +43,7 @@ def stream_game_results(arrivals: Arrivals, staging: StoredTable, results: Store
     def handle(raw: DataFrame, _: str) -> None:
         _upsert_lines(staging, raw, TEAM_LOGS)
         games = materialize(raw.select("game_id").distinct())
-        lines = lookup(staging.read(), games, ["game_id"], "left_semi", size_of(games))
-        results.upsert(game_results(lines), withdraw=games)
+        results.upsert(game_results(staging.read_matching(games)), withdraw=games)
 
     _catch_up(staging, results, game_results)
     arrivals.drain(handle)
@@ -54,19 +54,30 @@ def stream_weekly_loads(arrivals: Arrivals, figures: StoredTable) -> None:
     arrivals.drain_totals(weekly_load_figures, lambda weeks, _: figures.replace(weeks))
 
 
-def _stream_by_season(
-    arrivals: Arrivals, staging: StoredTable, target: StoredTable, derive: Derivation
+def _stream_by_team_season(
+    arrivals: Arrivals,
+    staging: StoredTable,
+    target: StoredTable,
+    figures: Derivation,
+    finish: Derivation = lambda rows: rows,
 ) -> None:
-    """Derive anew only the seasons that a batch adds lines to or takes lines from.
+    """Compute the ``figures`` of only those team seasons that a batch's lines enter or leave.
 
+    The other teams of those seasons keep their stored figures, and ``finish`` sees them all.
     ``target`` is published before staging. Otherwise a batch that is repeated after a stop would
     no longer see the season that a corrected line has left.
     """
 
-    def refresh(lines: DataFrame, seasons: Collection[str]) -> None:
-        target.replace_parts(derive(lines), seasons)
+    def refresh(lines: DataFrame, seasons: Collection[str], touched: DataFrame) -> None:
+        groups = materialize(touched.select(*TEAM_SEASON).distinct())
+        size = size_of(groups)
+        rows = figures(lookup(lines, groups, TEAM_SEASON, "left_semi", size))
+        if target.exists():
+            others = lookup(target.read(seasons), groups, TEAM_SEASON, "left_anti", size)
+            rows = rows.unionByName(others.select(rows.columns))
+        target.replace_parts(finish(rows), seasons)
 
-    _catch_up(staging, target, derive)
+    _catch_up(staging, target, lambda lines: finish(figures(lines)))
     arrivals.drain(lambda raw, _: _upsert_lines(staging, raw, TEAM_LOGS, refresh))
 
 

@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from hoopmart import schemas
 from hoopmart.models.offline import HASHING_MODEL, hashed_word_counts
+from hoopmart.plans.marts import TEAM_SEASONS, build_mart, mart_figures
 from hoopmart.schemas import RAW_TEAM_LOGS, TEAM_STAGING
 from hoopmart.sources.tables import StoredTable, scratch_table
 from hoopmart.streaming import feed, game_logs, retrieval
-from hoopmart.streaming.arrivals import Arrivals
+from hoopmart.streaming.arrivals import Arrivals, replay
 from tests import made_up
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.made_up import NOON, response, team_line, vector
 
 LATER = NOON + timedelta(7)
@@ -70,6 +71,31 @@ def test_a_correction_takes_a_game_out_of_its_old_season(spark, land, stop_and_r
     assert staging.edition() == edition
 
 
+def test_a_correction_aggregates_only_the_groups_it_enters_or_leaves(spark, land, monkeypatch):
+    staging, mart = scratch_table(spark, TEAM_STAGING), scratch_table(spark, schemas.TEAM_MART)
+    games = [("a", "22023"), ("b", "22023"), ("c", "22024")]
+    lines = [team_line(g, team, season_id=s, pts=80 + team) for g, s in games for team in (1, 2, 3)]
+    game_logs.stream_team_mart(land(RAW_TEAM_LOGS, *lines), staging, mart)
+    aggregated = []
+
+    def recording(staged, model):
+        aggregated.extend(rows_of(staged.select("team_id", "season", "game_id")))
+        return mart_figures(staged, model)
+
+    monkeypatch.setattr(game_logs, "mart_figures", recording)
+    moved = team_line("b", 1, season_id="22024", pts=99, loaded_at=LATER)
+    game_logs.stream_team_mart(land(RAW_TEAM_LOGS, moved), staging, mart)
+    assert aggregated == [(1, "2023-24", "a"), (1, "2024-25", "b"), (1, "2024-25", "c")]
+    assert_same_rows(mart.read(), build_mart(staging.read(), TEAM_SEASONS))
+
+
+def test_a_table_of_several_files_is_replayed_where_it_lies(spark, land):
+    folder = [land(RAW_TEAM_LOGS, team_line(game, 1)).folder for game in "abc"][-1]
+    arrivals, sizes = replay(spark, RAW_TEAM_LOGS, folder), []
+    arrivals.drain(lambda rows, _: sizes.append(rows.count()))
+    assert (arrivals.folder, sizes) == (folder, [1, 1, 1])
+
+
 def test_a_result_appears_with_its_second_side_and_goes_with_a_third(spark, land, stop_and_resume):
     staging = scratch_table(spark, TEAM_STAGING)
     results = scratch_table(spark, schemas.GAME_RESULTS_MART)
