@@ -1,37 +1,25 @@
 """Sparse ridge regression to a guaranteed accuracy, with any number of unknowns.
 
-The method is conjugate gradients (Hestenes and Stiefel, 1952) with a diagonal preconditioner, and
-every vector is a table. Each of its steps costs several shuffles, so when the unknowns are few
-enough to broadcast, Spark's own L-BFGS supplies a start that usually needs no further step.
+The method is conjugate gradients (Hestenes and Stiefel, 1952) with a diagonal preconditioner.
+Every vector is a table, and only a few sums per step reach the driver.
 """
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hoopmart.operators.joins import hot_keys, salted_join
 from hoopmart.operators.keys import aggregate
-from hoopmart.session import in_parallel, materialize_as_table, scratch_folder, small_frame
+from hoopmart.session import in_parallel, materialize_and_total
 
-BROADCAST_UNKNOWNS = 1_000_000
 MAX_STEPS = 500
-# L-BFGS measures its progress on another scale, so it aims at this fraction of the goal.
-START_MARGIN = 0.05
 
 
 def solve_ridge(
-    terms: DataFrame,
-    targets: DataFrame,
-    penalty: float,
-    tolerance: float,
-    broadcast_unknowns: int = BROADCAST_UNKNOWNS,
+    terms: DataFrame, targets: DataFrame, penalty: float, tolerance: float
 ) -> DataFrame:
     """The ``value`` of each ``unknown``, within ``tolerance`` of the exact solution.
 
@@ -40,88 +28,54 @@ def solve_ridge(
     ``penalty`` times the squared values. No eigenvalue of that system is below ``penalty``, so a
     residual shorter than ``penalty * tolerance`` proves the accuracy.
     """
-    unknowns = materialize_as_table(
-        aggregate(
-            terms.join(targets, "equation"),
-            ["unknown"],
-            pull="sum(weight * target)",
-            diagonal=f"sum(weight * weight) + {penalty}D",
-        )
-    )
     busy_unknowns, long_equations = in_parallel(
         terms.sparkSession, partial(hot_keys, terms), [["unknown"], ["equation"]]
     )
 
-    def with_product(vector: DataFrame, column: str) -> DataFrame:
-        """Add ``product``: the matrix of the normal equations times ``column``."""
-        forth = salted_join(terms, vector.select("unknown", column), ["unknown"], busy_unknowns)
-        fitted = aggregate(forth, ["equation"], fitted=f"sum(weight * {column})")
+    def with_product(state: DataFrame) -> DataFrame:
+        """Add ``product``: the matrix of the normal equations times ``direction``."""
+        forth = salted_join(terms, state.select("unknown", "direction"), ["unknown"], busy_unknowns)
+        fitted = aggregate(forth, ["equation"], fitted="sum(weight * direction)")
         back = salted_join(terms, fitted, ["equation"], long_equations)
-        sums = vector.join(aggregate(back, ["unknown"], total="sum(weight * fitted)"), "unknown")
-        product = f"total + {penalty}D * {column} as product"
-        return materialize_as_table(sums.selectExpr(*vector.columns, product))
+        sums = state.join(aggregate(back, ["unknown"], total="sum(weight * fitted)"), "unknown")
+        return sums.selectExpr(*state.columns, f"total + {penalty}D * direction as product")
 
-    goal = penalty * tolerance
-    count, from_zero = unknowns.selectExpr("count(1)", "sqrt(sum(pull * pull))").first()
-    if 0 < count <= broadcast_unknowns and from_zero > goal:
-        reduction = START_MARGIN * goal / from_zero
-        start = _quasi_newton_start(terms, targets, unknowns, penalty, reduction)
-        start = unknowns.join(F.broadcast(start), "unknown")
-    else:
-        start = unknowns.selectExpr("*", "0D as value")
-    state = with_product(start, "value").selectExpr(
-        "unknown", "diagonal", "value", "pull - product as residual", "0D as direction"
-    )
-    previous = math.inf
+    start = aggregate(
+        terms.join(targets, "equation"),
+        ["unknown"],
+        residual="sum(weight * target)",
+        diagonal=f"sum(weight * weight) + {penalty}D",
+    ).selectExpr("*", "0D as value", "residual / diagonal as direction")
+    state, sums = materialize_and_total(start, squared="coalesce(sum(residual * residual), 0)")
+    squared = sums["squared"]
     for _ in range(MAX_STEPS):
-        squared, scaled = state.selectExpr(
-            "coalesce(sum(residual * residual), 0)", "sum(residual * residual / diagonal)"
-        ).first()
-        if math.sqrt(squared) <= goal:
+        if squared <= (penalty * tolerance) ** 2:
             return state.select("unknown", "value")
-        turned = F.expr(f"residual / diagonal + {scaled / previous!r}D * direction")
-        state = with_product(state.withColumn("direction", turned), "direction")
-        step = scaled / state.selectExpr("sum(direction * product)").first()[0]
+        # The next residual is `residual - step * product`. Its lengths follow from sums that are
+        # taken while the product is written, so a step is a single Spark query.
+        state, sums = materialize_and_total(
+            with_product(state),
+            curvature="sum(direction * product)",
+            plain=_square_terms("1"),
+            scaled=_square_terms("diagonal"),
+        )
+        step = sums["scaled"][0] / sums["curvature"]
+        squared, scaled = (_after_step(sums[name], step) for name in ("plain", "scaled"))
+        turned = F.expr(f"residual / diagonal + {scaled / sums['scaled'][0]!r}D * direction")
         state = state.selectExpr(
             "unknown",
             "diagonal",
+            "direction",
             f"value + {step!r}D * direction as value",
             f"residual - {step!r}D * product as residual",
-            "direction",
-        )
-        previous = scaled
+        ).withColumn("direction", turned)
     raise ArithmeticError(f"the regression did not converge in {MAX_STEPS} steps")
 
 
-def _quasi_newton_start(
-    terms: DataFrame, targets: DataFrame, unknowns: DataFrame, penalty: float, reduction: float
-) -> DataFrame:
-    """Values from L-BFGS over sparse rows, run until the residual has shrunk by ``reduction``.
+def _square_terms(divisor: str) -> str:
+    terms = ("residual * residual", "residual * product", "product * product")
+    return f"array({', '.join(f'sum({term} / {divisor})' for term in terms)})"
 
-    The penalty enters as one more equation per unknown. Spark's scaling of the features then acts
-    as the same diagonal preconditioner, and does not change the solution.
-    """
-    spark = terms.sparkSession
-    names = sorted(unknowns.select("unknown").toArrow()["unknown"].to_pylist())
-    positions = small_frame(spark, enumerate(names), "position int, unknown bigint")
-    rows = aggregate(
-        terms.join(F.broadcast(positions), "unknown"),
-        ["equation"],
-        entries="sort_array(collect_list(struct(position, weight)))",
-    )
-    penalties = positions.selectExpr(
-        f"array(struct(position, sqrt({penalty}D) as weight)) as entries", "0D as target"
-    )
-    system = rows.join(targets, "equation").drop("equation").unionByName(penalties)
 
-    # SQL cannot build a sparse vector, but it can write the struct that Parquet stores one as.
-    folder = scratch_folder(spark, "equations")
-    sparse = f"0Y as type, {len(names)} as size, entries.position indices, entries.weight `values`"
-    system.selectExpr(f"struct({sparse}) as features", "target as label").write.parquet(folder)
-    schema = StructType().add("features", VectorUDT()).add("label", "double")
-    regression = LinearRegression(
-        solver="l-bfgs", fitIntercept=False, maxIter=MAX_STEPS, tol=reduction
-    )
-    model = regression.fit(spark.read.schema(schema).parquet(folder))
-    values = zip(names, model.coefficients.toArray().tolist())
-    return small_frame(spark, values, "unknown bigint, value double")
+def _after_step(terms: list[float], step: float) -> float:
+    return terms[0] - 2 * step * terms[1] + step * step * terms[2]

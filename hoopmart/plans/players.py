@@ -17,7 +17,6 @@ from hoopmart.functions.measures import (
     total,
 )
 from hoopmart.operators.clustering import cluster, standardize
-from hoopmart.operators.joins import lookup
 from hoopmart.operators.keys import aggregate, summarize, union_all
 from hoopmart.operators.sequences import OrderedGroups
 from hoopmart.plans.marts import PLAYED, QUALIFYING_GAMES
@@ -48,7 +47,7 @@ SKETCH_BITS = 14
 def stats_by_season(player_logs: DataFrame, team_logs: DataFrame) -> DataFrame:
     """Each player's figures per season, across trades. The season comes from the team's line."""
     seasons = team_logs.select(*TEAM_LINE, "season")
-    lines = lookup(player_logs.where(PLAYED), seasons, TEAM_LINE)
+    lines = player_logs.where(PLAYED).join(seasons, TEAM_LINE, "left")
     measures = {
         "games_played": GAMES,
         "wins": WINS,
@@ -154,7 +153,7 @@ def usage_rate(player_logs: DataFrame, team_logs: DataFrame) -> DataFrame:
         )
 
     team_lines = workload(team_logs, "team", "season")
-    matched = lookup(workload(player_logs, "player", "player_id"), team_lines, TEAM_LINE, "inner")
+    matched = workload(player_logs, "player", "player_id").join(team_lines, TEAM_LINE)
     totals = aggregate(
         matched,
         ["player_id", "team_id", "season"],

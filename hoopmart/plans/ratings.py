@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hoopmart.operators.joins import hot_keys, lookup, salted_join
+from hoopmart.operators.joins import lookup
 from hoopmart.operators.keys import aggregate
 from hoopmart.operators.ridge import solve_ridge
 from hoopmart.plans.marts import PLAYED
-from hoopmart.session import materialize, materialize_as_table
+from hoopmart.session import materialize, materialize_and_total, materialize_as_table
 
 DECIDED = "season is not null and game_date is not null and margin != 0"
 SEASON_TEAM = ["season", "team_id"]
@@ -23,9 +20,8 @@ OPPONENTS_PER_SHARD = 20_000
 ELO_START = 1500.0
 ELO_STEP = 20.0
 ELO_SCALE = 400.0
-# About 30 MB of games, which one task replays in a second or two.
-ELO_GAMES_PER_TASK = 1_000_000
-_ELO_COLUMNS = "season string, team_id bigint, games bigint, rating double, peak_rating double"
+# The replay ends once a pass moves no rating on any date by more than this.
+ELO_TOLERANCE = 1e-9
 
 GAME_MINUTES = 48
 RATING_PENALTY = 10.0
@@ -85,76 +81,70 @@ def adjusted_net_rating(
     )
 
 
-def elo_ratings(results: DataFrame, games_per_task: int = ELO_GAMES_PER_TASK) -> DataFrame:
+def elo_ratings(results: DataFrame) -> DataFrame:
     """Each team's last and highest Elo rating per season.
 
     After each date a team moves by ``ELO_STEP`` times its mean surprise that day, so the order of
-    games within a date does not matter. Dates depend on each other and take a Spark job each,
-    which pays only for large seasons. A season of at most ``games_per_task`` games is replayed in
-    a single task instead.
+    games within a date does not matter.
+
+    A Spark job per date would make some 170 jobs. Instead every pass replays all dates of all teams
+    at once, against the ratings that their opponents had in the pass before (waveform relaxation;
+    Lelarasmee et al., 1982). Pass k is exact up to a season's k-th date, and the error beyond it
+    falls like 1 / k!, so about twenty passes reach ``ELO_TOLERANCE`` for any number of teams.
     """
-    games = materialize(
-        results.where(DECIDED).select(
-            "season", "game_date", "home_team_id", "away_team_id", "margin"
-        )
+    games = results.where(DECIDED).select(
+        "season", "game_date", "home_team_id", "away_team_id", "margin"
     )
-    sizes = aggregate(games, ["season"], games="count(1)").where(f"games > {games_per_task}")
-    large = [row.season for row in sizes.collect()]
-    is_large = F.col("season").isin(large)
-    ratings = games.where(~is_large).groupBy("season").applyInArrow(_replay_season, _ELO_COLUMNS)
-    return ratings.unionByName(_replay_by_day(games.where(is_large))) if large else ratings
-
-
-def _replay_by_day(games: DataFrame) -> DataFrame:
-    """Advance all seasons together, one game day at a time, with joins and aggregations."""
-    days = games.select("season", "game_date").distinct()
-    day_no = "row_number() over (partition by season order by game_date) as day_no"
-    games = lookup(games, days.selectExpr("*", day_no), days.columns)
-    games = materialize_as_table(games.hint("rebalance", "day_no"), "day_no")
-    busy = {side: hot_keys(games, ["season", f"{side}_team_id"]) for side in ("home", "away")}
-    ratings = materialize_as_table(
-        aggregate(team_sides(games), SEASON_TEAM, games="count(1)").selectExpr(
-            "*", f"{ELO_START}D as rating", f"{ELO_START}D as peak_rating"
-        )
+    games = materialize_as_table(games)
+    rated = games.selectExpr("*", "0D as home", "0D as away")
+    while True:
+        days, moved = materialize_and_total(_replay(rated), most="max(abs(before - assumed))")
+        if (moved["most"] or 0) <= ELO_TOLERANCE:
+            break
+        rated = games
+        for side in ("home", "away"):
+            key = ["season", "game_date", f"{side}_team_id"]
+            ratings = days.select("season", "game_date", "team_id", "before").toDF(*key, side)
+            rated = rated.join(ratings, key)
+    return aggregate(
+        days,
+        SEASON_TEAM,
+        games="sum(games)",
+        rating=f"{ELO_START}D + max_by(after, game_date)",
+        peak_rating=f"{ELO_START}D + greatest(max(after), 0)",
+    )
+
+
+def _replay(games: DataFrame) -> DataFrame:
+    """Each team's rating ``before`` and ``after`` each of its dates, as points above the start.
+
+    ``games`` has the ``assumed`` ratings as ``home`` and ``away``. A team's surprise is taken as
+    linear in its own rating around the assumed one, which turns its season into a running product
+    and a running sum. Games are averaged per date first, so even the busiest team has few rows.
+    """
+    expected = f"1 / (1 + pow(10, (away - home) / {ELO_SCALE}D)) as expected"
+    sides = games.selectExpr("*", expected).selectExpr(
+        "season",
+        "game_date",
+        f"expected * (1 - expected) * ln(10) / {ELO_SCALE}D as slope",
+        "stack(2, home_team_id, home, int(margin > 0) - expected,"
+        " away_team_id, away, expected - int(margin > 0)) as (team_id, assumed, surprise)",
+    )
+    days = aggregate(
+        sides,
+        [*SEASON_TEAM, "game_date"],
+        games="count(1)",
+        assumed="max(assumed)",
+        kept=f"1 - {ELO_STEP}D * avg(slope)",
+        added=f"{ELO_STEP}D * avg(surprise + slope * assumed)",
+    )
+    over = "over (partition by season, team_id order by game_date)"
+    return (
+        days.selectExpr("*", f"exp(sum(ln(kept)) {over}) as decay")
+        .selectExpr("*", f"decay * sum(added / decay) {over} as after")
+        .selectExpr("*", f"lag(after, 1, 0D) {over} as before")
+        .drop("kept", "added", "decay")
     )
-    surprise = f"int(margin > 0) - 1 / (1 + pow(10, (away - home) / {ELO_SCALE}D)) as surprise"
-    moved = f"rating + {ELO_STEP}D * coalesce(surprise, 0)"
-    for day in range(1, games.selectExpr("max(day_no)").first()[0] + 1):
-        today = games.where(f"day_no = {day}")
-        for side, hot in busy.items():
-            rated = ratings.selectExpr("season", f"team_id as {side}_team_id", f"rating as {side}")
-            today = salted_join(today, rated, ["season", f"{side}_team_id"], hot)
-        sides = team_sides(today.selectExpr("*", surprise), "surprise")
-        surprises = aggregate(sides, SEASON_TEAM, surprise="avg(surprise)")
-        ratings = materialize_as_table(
-            ratings.join(surprises, SEASON_TEAM, "left").selectExpr(
-                *SEASON_TEAM,
-                "games",
-                f"{moved} as rating",
-                f"greatest(peak_rating, {moved}) as peak_rating",
-            )
-        )
-    return ratings
-
-
-def _replay_season(games: pa.Table) -> pa.Table:
-    games = games.sort_by("game_date")
-    sides = np.stack([games["home_team_id"].to_numpy(), games["away_team_id"].to_numpy()])
-    team_ids, teams, played = np.unique(sides, return_inverse=True, return_counts=True)
-    teams = teams.reshape(sides.shape)
-    home_won = games["margin"].to_numpy() > 0
-    day_starts = np.unique(games["game_date"].to_numpy(), return_index=True)[1][1:]
-    rating = np.full(len(team_ids), ELO_START)
-    peak = rating.copy()
-    for (home, away), won in zip(np.hsplit(teams, day_starts), np.split(home_won, day_starts)):
-        surprise = won - 1 / (1 + 10 ** ((rating[away] - rating[home]) / ELO_SCALE))
-        active, slot = np.unique(np.concatenate([home, away]), return_inverse=True)
-        surprises = np.bincount(slot, np.concatenate([surprise, -surprise]))
-        rating[active] += ELO_STEP * surprises / np.bincount(slot)
-        peak[active] = np.maximum(peak[active], rating[active])
-    season = pa.repeat(games["season"][0], len(team_ids))
-    columns = [season, team_ids, played, rating, peak]
-    return pa.table(columns, names=[*SEASON_TEAM, "games", "rating", "peak_rating"])
 
 
 def adjusted_plus_minus(
@@ -176,7 +166,7 @@ def adjusted_plus_minus(
     sides = games.selectExpr(
         "game_id", "stack(2, home_team_id, 1, away_team_id, -1) as (team_id, side)"
     )
-    played = lookup(player_logs.where(PLAYED), sides, ["game_id", "team_id"], "inner")
+    played = player_logs.where(PLAYED).join(sides, ["game_id", "team_id"])
     weight = f"side * minutes / {GAME_MINUTES} as weight"
     lines = materialize_as_table(played.selectExpr("game_id", "player_id", "minutes", weight))
     solution = solve_ridge(

@@ -45,9 +45,11 @@ def test_elo_equals_a_replay_game_by_game(spark, any_tables):
         assert row[2:] == pytest.approx((played[row[:2]], rating[row[:2]], peak[row[:2]]), abs=1e-9)
 
 
-def test_large_seasons_get_the_same_elo_ratings(spark, odd_tables):
+def test_elo_ratings_are_the_same_without_broadcasts(spark, odd_tables, settings):
     results = teams.game_results(spark, str(odd_tables))
-    assert_same_rows(ratings.elo_ratings(results, games_per_task=20), ratings.elo_ratings(results))
+    usual = ratings.elo_ratings(results).toArrow()
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_same_rows(ratings.elo_ratings(results), usual)
 
 
 def test_sharding_busy_teams_does_not_change_adjusted_ratings(spark, odd_tables):
@@ -76,7 +78,8 @@ def test_adjusted_plus_minus_is_near_the_exact_solution(spark, any_tables):
     assert list(rated.rating) == pytest.approx(list(exact), abs=0.01)
 
 
-def test_ridge_regression_without_any_broadcast(spark):
+def test_ridge_regression_without_any_broadcast(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     rng = np.random.default_rng(0)
     weights, targets = rng.normal(size=(12, 5)) * (rng.random((12, 5)) < 0.6), rng.normal(size=12)
     terms = [(int(i), int(j), weights[i, j]) for i, j in zip(*weights.nonzero())]
@@ -85,7 +88,6 @@ def test_ridge_regression_without_any_broadcast(spark):
         small_frame(spark, enumerate(targets), "equation bigint, target double"),
         penalty=0.5,
         tolerance=1e-6,
-        broadcast_unknowns=0,
     )
     exact = np.linalg.solve(weights.T @ weights + 0.5 * np.eye(5), weights.T @ targets)
     assert [row.value for row in sorted(solution.collect())] == pytest.approx(exact, abs=1e-6)

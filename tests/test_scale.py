@@ -68,6 +68,8 @@ def test_a_lookup_shares_out_identical_rows_of_a_hot_key(spark, as_if_huge, sett
         marts.team_mart_view,
         marts.player_leaderboard,
         teams.head_to_head,
+        teams.elo_ratings,
+        players.adjusted_plus_minus,
         teams.standings_by_date,
         players.season_leaders,
         players.rolling_player_form,
@@ -79,9 +81,22 @@ def test_a_lookup_shares_out_identical_rows_of_a_hot_key(spark, as_if_huge, sett
     **by_name,
 )
 def test_no_cross_join_single_task_or_row_by_row_python(spark, odd_tables, query):
-    plan = plan_of(query(spark, str(odd_tables)))
-    for step in ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython"):
-        assert step not in plan
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = history.executionsList().takeRight(100)
+        return {run.executionId(): run for run in map(latest.apply, range(latest.size()))}
+
+    earlier = max(executions(), default=-1)
+    query(spark, str(odd_tables)).write.format("noop").mode("overwrite").save()
+    plans = [run.physicalPlanDescription() for n, run in executions().items() if n > earlier]
+    assert plans
+    for plan in plans:
+        for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "FlatMapGroups"):
+            assert step not in plan
+        # Only a total without keys may end in one task, which gets a single row from each other.
+        assert "SinglePartition" not in plan or ("Keys: []" in plan and "Window" not in plan)
 
 
 def test_losers_are_dropped_before_the_only_shuffle_of_a_search(spark, sample_tables):
