@@ -1,8 +1,8 @@
 """Exact cosine top-k of a batch of questions against a corpus of any size.
 
 Each task scores its rows against a block of questions with one matrix product, and lets only the
-rows that could be hits leave. Questions that fit one block are broadcast, so the corpus is scanned
-where it lies. More questions are split into blocks, which meet shards of the corpus in a shuffle.
+rows that could be hits leave. Each block is broadcast, and the corpus is scanned where it lies,
+once per block. It is never shuffled or copied.
 
 ``searches`` has a ``question_id``, a positive ``top_k`` and a usable ``embedding``. The corpus has
 a usable ``embedding`` of the same size.
@@ -18,15 +18,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hoopmart.functions.vectors import cosine_matrix, to_matrix
-from hoopmart.operators.keys import aggregate, first_per_key
-from hoopmart.session import materialize
+from hoopmart.operators.keys import aggregate, first_per_key, union_all
 
 QUESTIONS_PER_BLOCK = 4096
-NUMBERS_PER_SHARD = 1 << 23
+# Up to this depth Spark drops the losers in every task, before the shuffle.
+SHALLOW_TOP_K = 1000
 SCORES_AT_ONCE = 1 << 21
 SIMILARITY_STEPS = 1_000_000
 
@@ -113,8 +112,10 @@ def best_rows(
             yield block.candidates(rows.select(columns), scores, floor)
 
     scanned = corpus.select(*columns, "embedding")
-    candidates, depth = _scan(searches, scanned, columns, kernel, block_size)
-    hits = _number_hits(candidates, ["question_id"], columns, depth)
+    hits = union_all(
+        _number_hits(candidates, ["question_id"], columns, depth)
+        for candidates, depth in _scans(searches, scanned, columns, kernel, block_size)
+    )
     return hits.select("question_id", "hit_no", *columns, "similarity", "cosine")
 
 
@@ -147,50 +148,40 @@ def best_entities(
                 )
 
     scanned = corpus.select(group, entity, "embedding", *([only_for] if only_for else []))
-    candidates, depth = _scan(searches, scanned, [group, entity], kernel, block_size)
-    key = ["question_id", "top_k", group, entity]
-    entities = aggregate(candidates, key, similarity="max(similarity)")
-    hits = _number_hits(entities, ["question_id", group], [entity], depth)
-    return hits.select("question_id", group, "hit_no", entity, "similarity")
+    key, hits = ["question_id", "top_k", group, entity], []
+    for candidates, depth in _scans(searches, scanned, [group, entity], kernel, block_size):
+        entities = aggregate(candidates, key, similarity="max(similarity)")
+        hits.append(_number_hits(entities, ["question_id", group], [entity], depth))
+    return union_all(hits).select("question_id", group, "hit_no", entity, "similarity")
 
 
-def _scan(
+def _scans(
     searches: DataFrame, corpus: DataFrame, carried: list[str], kernel: _Kernel, block_size: int
-) -> tuple[DataFrame, int]:
-    """The candidates that ``kernel`` finds, with ``carried`` columns, and the largest ``top_k``."""
+) -> Iterator[tuple[DataFrame, int]]:
+    """Per block, what ``kernel`` finds, with the ``carried`` columns, and the largest ``top_k``."""
     found = StructType.fromDDL(_SCORE_COLUMNS).fields + corpus.select(carried).schema.fields
     schema = StructType(found).toNullable()
-    head = searches.limit(block_size + 1).toArrow()
-    if len(head) > block_size:
-        return _scan_in_blocks(materialize(searches), corpus, kernel, block_size, schema)
-    shared = corpus.sparkSession.sparkContext.broadcast(head)
-    candidates = corpus.mapInArrow(lambda rows: kernel(_Block.of(shared.value), rows), schema)
-    return candidates, pc.max(head["top_k"]).as_py() or 1
-
-
-def _scan_in_blocks(
-    searches: DataFrame, corpus: DataFrame, kernel: _Kernel, block_size: int, schema: StructType
-) -> tuple[DataFrame, int]:
-    extent = searches.selectExpr("count(1)", "max(top_k)", "max(size(embedding))")
-    count, depth, size = extent.first()
-    blocks = math.ceil(count / block_size)
-    shards = 1 + corpus.count() * size // NUMBERS_PER_SHARD
-    # Dealing rows out in turn separates even identical ones; the checkpoint then fixes the deal.
-    dealt = materialize(corpus.repartition(shards).selectExpr("*", "spark_partition_id() as shard"))
-    rows = dealt.selectExpr("*", f"explode(sequence(0, {blocks - 1})) as block")
-    questions = searches.selectExpr(
-        "*",
-        f"pmod(hash(question_id), {blocks}) as block",
-        f"explode(sequence(0, {shards - 1})) as shard",
-    )
-    arrow_schema = to_arrow_schema(schema)
-
-    def meet(block: pa.Table, shard: pa.Table) -> pa.Table:
-        batches = kernel(_Block.of(block), iter(shard.to_batches()))
-        return pa.Table.from_batches([batch.cast(arrow_schema) for batch in batches], arrow_schema)
 
-    groups = questions.groupBy("block", "shard").cogroup(rows.groupBy("block", "shard"))
-    return groups.applyInArrow(meet, schema), depth
+    def scan(block: pa.Table) -> tuple[DataFrame, int]:
+        shared = corpus.sparkSession.sparkContext.broadcast(block)
+        candidates = corpus.mapInArrow(lambda rows: kernel(_Block.of(shared.value), rows), schema)
+        return candidates, pc.max(block["top_k"]).as_py() or 1
+
+    return (scan(block.toArrow()) for block in _blocks(searches, block_size))
+
+
+def _blocks(searches: DataFrame, block_size: int) -> list[DataFrame]:
+    """At least one block of about ``block_size`` searches. Deep searches are kept to themselves."""
+    is_deep = f"top_k > {SHALLOW_TOP_K}"
+    kinds = [f"not {is_deep}", is_deep]
+    sizes = searches.selectExpr(*(f"count_if({kind})" for kind in kinds)).first()
+    counts = (math.ceil(size / block_size) for size in sizes)
+    blocks = [
+        searches.where(f"{kind} and pmod(hash(question_id), {count}) = {number}")
+        for kind, count in zip(kinds, counts)
+        for number in range(count)
+    ]
+    return blocks or [searches]
 
 
 def _number_hits(

@@ -1,129 +1,103 @@
-"""A saved inverted-file index for approximate cosine search (Sivic and Zisserman, 2003).
+"""A saved index for approximate cosine search: a k-means tree (Nistér and Stewénius, 2006).
 
-Vectors are filed under the nearest of many k-means centres. A query visits the cells nearest to
-it until it has seen ``budget`` vectors, and those are scored exactly. To set the budget, building
-the index finds the true neighbours of a sample and records how far a search had to go to meet
-them. Vectors that cluster poorly therefore make searches slower rather than worse.
+Each scope's distinct vectors are split into regions, and each region into cells. Regions, the cells
+of a region and the vectors of a cell each number about the cube root of all vectors. A query goes
+to its nearest regions, then to the nearest cells in those, and scores their vectors exactly.
 
-Searching is a co-grouping of queries and vectors by cell, so it works for a handful of questions
-and for the whole store against itself. Crowded cells are split on both sides.
+How many regions and cells a query visits is measured for each scope against exact search, so
+vectors that cluster poorly make searches slower rather than worse. Centres are tables like the
+vectors, and every step is a co-grouping in bounded blocks. Nothing passes through the driver, and a
+search works for a handful of questions as it does for the whole store against itself.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from itertools import chain
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, PandasCogroupedOps, Row, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hoopmart.functions.vectors import cosine_matrix, to_matrix, unit_vector
-from hoopmart.operators.clustering import varies
-from hoopmart.operators.exact_search import SCORES_AT_ONCE, best_rows
+from hoopmart.functions.vectors import to_matrix, unit_vector
+from hoopmart.operators.exact_search import SCORES_AT_ONCE
 from hoopmart.operators.keys import aggregate, first_per_key
 from hoopmart.schemas import ENTITY_KEY
-from hoopmart.session import in_parallel, materialize, small_frame
+from hoopmart.session import materialize_as_table
 
-MAX_CENTRE_NUMBERS = 1 << 22
-MAX_FILLED_CELLS = 1_000_000
-TRAINING_ROWS_PER_CELL = 40
-TRAINING_PASSES = 5
-ROWS_PER_GROUP = 10_000
+LEVELS = ("region", "cell")
+TRAINING_PASSES = 2
+ROWS_PER_GROUP = 5_000
 
+# The most vectors of a scope whose true neighbours are looked up to measure the recall.
 CALIBRATION_QUERIES = 256
-TARGET_RECALL = 0.97
-# Calibrating on more neighbours than are ever asked for leaves a margin.
+# The share of those neighbours that each level must let through.
+TARGET_RECALL = 0.985
+# Calibrating on more neighbours than are usually asked for leaves a margin.
 CALIBRATION_DEPTH = 2
 # Questions lie between the stored vectors. To resemble them, each sample gets this much of another.
 QUESTION_BLEND = 0.6
 
-_ENTRY_COLUMNS = (
-    "scope string, cell int, entity_type string, entity_id bigint, embedding array<float>"
-)
-_LAYOUT_COLUMNS = (
-    "centres array<array<double>>, filled array<struct<scope: string, cell: int, rows: bigint>>,"
-    " scope string, max_hits int, budget bigint"
-)
-
-
-@dataclass(frozen=True)
-class Layout:
-    """The small part of an index: its centres, and the rows in each cell of each scope."""
-
-    centres: np.ndarray
-    filled: dict[str, dict[int, int]]
-    scope: str
-    max_hits: int
-    budget: int
-
-    def route(self, scope: str, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per vector, the scope's cells from nearest to furthest, and the rows seen before each."""
-        cells, rows = np.array(sorted(self.filled[scope].items())).T
-        order = np.argsort(-(vectors @ self.centres[cells].T))
-        return cells[order], np.cumsum(rows[order], axis=1) - rows[order]
-
-    def visits(self, scopes: pa.Array, embeddings: pa.Array) -> pa.Array:
-        """The cells that each query searches."""
-        scopes, vectors = scopes.to_numpy(zero_copy_only=False), to_matrix(embeddings)
-        visited = [()] * len(vectors)
-        for scope in self.filled.keys() & set(scopes):
-            for queries in _pieces(np.flatnonzero(scopes == scope), len(self.centres)):
-                for query, cells, seen in zip(queries, *self.route(scope, vectors[queries])):
-                    visited[query] = cells[seen < self.budget].tolist()
-        return pa.array(visited, pa.list_(pa.int32()))
+# A node's number is its parent's times this, plus its place among its siblings. The root is 0.
+_SIBLINGS = 1 << 24
+_FAMILY = ["scope", "parent"]
+_NEAREST_FIRST = "similarity desc, node"
 
 
 class VectorIndex:
-    """The index saved under ``path``."""
+    """The index saved under ``path``.
+
+    ``entities`` lists every entity with its ``vector_id``. ``vectors`` has each distinct vector
+    once, under its cell. ``probes`` has the regions and cells to visit in each scope.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        saved = spark.read.schema(_LAYOUT_COLUMNS).parquet(f"{path}/layout").first()
-        centres, filled = np.array(saved.centres), _by_scope(saved.filled)
-        self.layout = Layout(centres, filled, saved.scope, saved.max_hits, saved.budget)
-        self.entries = _read_entries(spark, path)
+        self.entities, self.vectors, self.probes, *self.centres = (
+            spark.read.parquet(f"{path}/{name}")
+            for name in ("entities", "vectors", "probes", *LEVELS)
+        )
 
     @classmethod
     def build(
         cls,
         entities: DataFrame,
         path: str,
-        max_hits: int = 10,
-        scope: str = "''",
+        usual_hits: int = 10,
         blend: float = QUESTION_BLEND,
+        calibration_queries: int = CALIBRATION_QUERIES,
     ) -> VectorIndex:
         """Index one usable ``embedding`` per entity into a new folder.
 
-        Queries match only entities with the same value of the SQL expression ``scope``. No search
-        may ask for more than ``max_hits``, so that many entities per identical vector are enough
-        to answer any of them, and a vector shared by millions costs no more than that. Set
+        If there is a ``scope`` column, a query matches only the entities of its own scope. Centres
+        are learned from all vectors, and recall is measured for searches of ``usual_hits``. Set
         ``blend`` to 0 if the queries will be the stored vectors themselves.
         """
         spark = entities.sparkSession
-        scoped = entities.selectExpr(f"{scope} as scope", *ENTITY_KEY, "embedding")
-        kept = first_per_key(scoped, ["scope", "embedding"], ", ".join(ENTITY_KEY), max_hits)
-        kept = materialize(kept)
-        centres = _learn_centres(kept)
-
-        def nearest_cell(embeddings: pa.Array) -> pa.Array:
-            pieces = _pieces(to_matrix(embeddings), len(centres))
-            return pa.array(np.concatenate([(p @ centres.T).argmax(1) for p in pieces]), pa.int32())
-
-        filed = kept.withColumn("cell", F.arrow_udf(nearest_cell, "int")("embedding"))
-        by_cell = filed.hint("rebalance", "cell").sortWithinPartitions("cell")
-        by_cell.write.parquet(f"{path}/entries")
-
-        entries = _read_entries(spark, path)
-        layout = Layout(centres, _by_scope(_cell_counts(entries)), scope, max_hits, max_hits)
-        budget = max(max_hits, _measure_budget(entries, layout, blend))
-        filled = [(s, *cell) for s, cells in layout.filled.items() for cell in cells.items()]
-        row = (centres.tolist(), filled, scope, max_hits, budget)
-        small_frame(spark, [row], _LAYOUT_COLUMNS).write.parquet(f"{path}/layout")
+
+        def saved(name: str, rows: DataFrame) -> DataFrame:
+            rows.write.parquet(f"{path}/{name}")
+            return spark.read.schema(rows.schema).parquet(f"{path}/{name}")
+
+        vector_id = "unhex(sha2(string(embedding), 256)) as vector_id"
+        named = _scoped(entities).selectExpr("scope", vector_id, *ENTITY_KEY, "embedding")
+        named = materialize_as_table(named)
+        saved("entities", named.drop("embedding"))
+        vectors = materialize_as_table(
+            named.dropDuplicates(["scope", "vector_id"]).selectExpr(
+                "scope", "vector_id", "embedding", "0L as parent"
+            )
+        )
+        levels = []
+        for depth, level in enumerate(LEVELS):
+            centres, vectors = _split(vectors, 1 / (len(LEVELS) + 1 - depth))
+            levels.append(saved(level, centres))
+        by_cell = vectors.hint("rebalance", *_FAMILY).sortWithinPartitions(_FAMILY)
+        vectors = saved("vectors", by_cell)
+        sample = _sample(vectors, calibration_queries, blend)
+        saved("probes", _measure_probes(sample, vectors, levels, usual_hits))
         return cls(spark, path)
 
     def search(
@@ -131,138 +105,171 @@ class VectorIndex:
         queries: DataFrame,
         key: Sequence[str],
         hits: int,
-        budget: int | None = None,
+        effort: float = 1.0,
         group_rows: int = ROWS_PER_GROUP,
     ) -> DataFrame:
         """The ``hits`` nearest entities of each query, as ``hit_type``, ``hit_id``, ``similarity``.
 
-        ``queries`` has a unique ``key`` and a usable ``embedding``. A larger ``budget`` than the
-        measured one buys more recall.
+        ``queries`` has a unique ``key``, a usable ``embedding``, and a ``scope`` if the entities
+        had one. The regions and cells visited grow with ``effort``, and with ``hits`` beyond the
+        usual number. They always hold enough vectors for the hits, if the scope does.
         """
-        if hits > self.layout.max_hits:
-            raise ValueError(f"this index answers with at most {self.layout.max_hits} hits")
-        layout = replace(self.layout, budget=max(hits, budget or self.layout.budget))
-        visits = F.arrow_udf(layout.visits, "array<int>")
-        scoped = queries.selectExpr(*key, "embedding", f"{layout.scope} as scope")
-        routed = materialize(scoped.withColumn("cells", visits("scope", "embedding")))
-        visitors = routed.selectExpr(*key, "embedding", "scope", "explode(cells) as cell")
-        met = self._cogroup(visitors, key, group_rows)
-        key_columns = queries.select(*key).schema.toNullable().toDDL()
-        candidates = met.applyInArrow(
-            lambda left, right: _nearest_in_group(left, right, list(key), hits),
-            f"{key_columns}, hit_type string, hit_id bigint, similarity double",
-        )
+        visitors = _scoped(queries).selectExpr(*key, "embedding", "scope", "0L as parent")
+        for level, centres in zip(LEVELS, self.centres):
+            probes = F.expr(f"ceil({level}s * {effort}D * greatest({hits} / usual_hits, 1))")
+            visitors = visitors.join(self.probes.select("scope", probes.alias("probes")), "scope")
+            visitors = visitors.withColumn("wanted", F.greatest("probes", F.lit(hits)))
+            near = _nearest(visitors, key, centres, ["node", "size"], group_rows)
+            over = f"over (partition by {', '.join(key)} order by {_NEAREST_FIRST})"
+            needed = f"row_number() {over} <= probes or sum(size) {over} - size < {hits} as needed"
+            near = near.selectExpr("*", needed).where("needed")
+            visitors = near.selectExpr(*key, "embedding", "scope", "node as parent")
+            visitors = materialize_as_table(visitors)
+
+        visitors = visitors.withColumn("wanted", F.lit(hits))
+        found = _nearest(visitors, key, self.vectors, ["vector_id"], group_rows, keep_vector=False)
+        found = first_per_key(found, key, "similarity desc, vector_id", hits)
+        # A vector that a million entities share gives a query no more than `hits` of them.
+        owners = first_per_key(self.entities, ["scope", "vector_id"], ", ".join(ENTITY_KEY), hits)
+        owners = owners.withColumnsRenamed({"entity_type": "hit_type", "entity_id": "hit_id"})
         order = "similarity desc, hit_type, hit_id"
-        nearest = first_per_key(candidates, key, order, hits, position="hit_no")
-        return nearest.select(*key, "hit_no", "hit_type", "hit_id", "similarity")
-
-    def _cogroup(
-        self, visitors: DataFrame, key: Sequence[str], group_rows: int
-    ) -> PandasCogroupedOps:
-        """Bring the visitors of each cell together with its entries, in groups that fit a task.
-
-        Entries are split into shards and visitors into waves, and every wave meets every shard.
-        Cells without visitors are filtered out in the scan.
-        """
-        splits = [
-            (scope, cell, self.layout.filled[scope][cell] // group_rows + 1, rows // group_rows + 1)
-            for scope, cell, rows in _cell_counts(visitors)
-        ]
-        columns = "scope string, cell int, shards bigint, waves bigint"
-        grid = F.broadcast(small_frame(visitors.sparkSession, splits, columns))
-        waves = visitors.join(grid, ["scope", "cell"]).selectExpr(
-            *visitors.columns,
-            f"pmod(xxhash64({', '.join(key)}), waves) as wave",
-            "explode(sequence(0L, shards - 1)) as shard",
-        )
-        visited = ", ".join({str(cell) for _, cell, _, _ in splits}) or "null"
-        entries = self.entries.where(f"cell in ({visited})")
-        shards = entries.join(grid, ["scope", "cell"]).selectExpr(
-            *entries.columns,
-            "pmod(xxhash64(entity_type, entity_id), shards) as shard",
-            "explode(sequence(0L, waves - 1)) as wave",
-        )
-        group = ["scope", "cell", "shard", "wave"]
-        return waves.groupBy(group).cogroup(shards.groupBy(group))
-
-
-def _nearest_in_group(queries: pa.Table, entries: pa.Table, key: list[str], hits: int) -> pa.Table:
-    depth = min(hits, len(entries)) if len(queries) else 0
+        best = first_per_key(found.join(owners, ["scope", "vector_id"]), key, order, hits, "hit_no")
+        return best.select(*key, "hit_no", "hit_type", "hit_id", "similarity")
+
+
+def _scoped(rows: DataFrame) -> DataFrame:
+    return rows if "scope" in rows.columns else rows.withColumn("scope", F.lit(""))
+
+
+def _split(vectors: DataFrame, power: float) -> tuple[DataFrame, DataFrame]:
+    """Lloyd's algorithm under every parent at once, with its vectors to ``power`` as centres.
+
+    Returns the centres that have vectors, with their ``size``, and the vectors under them.
+    """
+    sizes = materialize_as_table(aggregate(vectors, _FAMILY, size="count(1)"))
+    grid = sizes.selectExpr(*_FAMILY, f"ceil(size / {ROWS_PER_GROUP}) as waves", "1L as shards")
+    place = f"pmod(xxhash64(vector_id, parent), ceil(pow(size, {power}D)))"
+    seeds = vectors.join(sizes, _FAMILY).selectExpr("*", f"parent * {_SIBLINGS} + {place} as node")
+    centres = aggregate(seeds, [*_FAMILY, "node"], embedding="min_by(embedding, vector_id)")
+
+    def assigned(to: DataFrame) -> DataFrame:
+        seekers = vectors.withColumn("wanted", F.lit(1))
+        return _nearest_on_grid(seekers, ["vector_id"], to, ["node"], grid, keep_vector=True)
+
+    direction = array_to_vector(F.expr(unit_vector("embedding")))
+    mean = vector_to_array(Summarizer.mean(direction), "float32").alias("embedding")
+    for _ in range(TRAINING_PASSES):
+        centres = assigned(centres).groupBy(*_FAMILY, "node").agg(mean)
+    centres = materialize_as_table(centres)
+    filed = assigned(centres).selectExpr("scope", "vector_id", "embedding", "node as parent")
+    filed = materialize_as_table(filed)
+    filled = aggregate(filed, _FAMILY, size="count(1)").withColumnRenamed("parent", "node")
+    return centres.join(filled, ["scope", "node"]), filed
+
+
+def _sample(vectors: DataFrame, size: int, blend: float) -> DataFrame:
+    """Up to ``size`` trial queries in each scope. Vector ids are hashes, so any are fair."""
+    chosen = first_per_key(vectors, ["scope"], "vector_id", size, "trial")
+    chosen = chosen.selectExpr("scope", "trial", f"{unit_vector('embedding')} as own")
+    other = "coalesce(lag(own) over (partition by scope order by trial), own) as other"
+    blended = f"zip_with(own, other, (x, y) -> x + {blend}D * y) as embedding"
+    trials = chosen.selectExpr("*", other).selectExpr("scope", "trial", blended, "0L as parent")
+    return materialize_as_table(trials)
+
+
+def _measure_probes(
+    trials: DataFrame, vectors: DataFrame, levels: Sequence[DataFrame], usual_hits: int
+) -> DataFrame:
+    """How many nodes of each level the trials of a scope must visit to meet their neighbours."""
+    key, depth = ["scope", "trial"], CALIBRATION_DEPTH * usual_hits
+    everything = vectors.withColumns({"cell": F.col("parent"), "parent": F.lit(0).cast("long")})
+    asking = trials.withColumn("wanted", F.lit(depth))
+    exact = _nearest(asking, key, everything, ["vector_id", "cell"], keep_vector=False)
+    truth = first_per_key(exact, key, "similarity desc, vector_id", depth)
+    truth = materialize_as_table(truth.selectExpr(*key, "cell", f"cell div {_SIBLINGS} as region"))
+
+    probes = trials.selectExpr("scope", f"{usual_hits} as usual_hits").distinct()
+    for level, centres in zip(LEVELS, levels):
+        near = _nearest(trials.withColumn("wanted", F.lit(_SIBLINGS)), key, centres, ["node"])
+        place = f"row_number() over (partition by scope, trial order by {_NEAREST_FIRST}) as place"
+        near = materialize_as_table(near.selectExpr("*", place))
+        met = near.join(truth.selectExpr(*key, f"{level} as node"), [*key, "node"])
+        enough = {f"{level}s": f"ceil(percentile(place, {TARGET_RECALL}))"}
+        probes = probes.join(aggregate(met, ["scope"], **enough), "scope", "left").fillna(1)
+        visited = near.join(probes, "scope").where(f"place <= {level}s")
+        trials = visited.selectExpr(*key, "embedding", "node as parent")
+    return probes
+
+
+def _nearest(
+    seekers: DataFrame,
+    key: Sequence[str],
+    targets: DataFrame,
+    found: Sequence[str],
+    group_rows: int = ROWS_PER_GROUP,
+    keep_vector: bool = True,
+) -> DataFrame:
+    """Each seeker with its ``wanted`` nearest targets under the same parent.
+
+    The result has the targets' ``found`` columns, the first of which identifies them, and their
+    ``similarity``.
+    """
+    waves = aggregate(seekers, _FAMILY, waves=f"ceil(count(1) / {group_rows})")
+    shards = aggregate(targets, _FAMILY, shards=f"ceil(count(1) / {group_rows})")
+    grid = materialize_as_table(waves.join(shards, _FAMILY))
+    return _nearest_on_grid(seekers, key, targets, found, grid, keep_vector)
+
+
+def _nearest_on_grid(
+    seekers: DataFrame,
+    key: Sequence[str],
+    targets: DataFrame,
+    found: Sequence[str],
+    grid: DataFrame,
+    keep_vector: bool,
+) -> DataFrame:
+    """Seekers are split into ``waves`` and targets into ``shards``; each wave meets each shard."""
+    dropped = {"wanted"} if keep_vector else {"wanted", "embedding"}
+    own = [column for column in seekers.columns if column not in dropped]
+    waves = seekers.join(grid, _FAMILY).selectExpr(
+        *seekers.columns,
+        f"pmod(xxhash64({', '.join(key)}), waves) as wave",
+        "explode(sequence(0L, shards - 1)) as shard",
+    )
+    shards = targets.join(grid, _FAMILY).selectExpr(
+        "scope as target_scope",
+        "parent as target_parent",
+        "embedding as target",
+        *found,
+        f"pmod(xxhash64({found[0]}), shards) as target_shard",
+        "explode(sequence(0L, waves - 1)) as target_wave",
+    )
+    group = [*_FAMILY, "shard", "wave"]
+    met = waves.groupBy(group).cogroup(shards.groupBy([f"target_{column}" for column in group]))
+    fields = seekers.select(own).schema.fields + targets.select(*found).schema.fields
+    schema = StructType(fields).add("similarity", "double").toNullable()
+    return met.applyInArrow(lambda wave, shard: _nearest_in_group(wave, own, shard, found), schema)
+
+
+def _nearest_in_group(
+    seekers: pa.Table, own: Sequence[str], targets: pa.Table, found: Sequence[str]
+) -> pa.Table:
+    depth = min(seekers["wanted"][0].as_py(), len(targets)) if len(seekers) else 0
     best, scores = [np.empty(0, np.int64)], [np.empty(0)]
     if depth:
-        stored = to_matrix(entries["embedding"])
-        for piece in _pieces(to_matrix(queries["embedding"]), len(stored)):
-            similarity = cosine_matrix(piece, stored)
+        asked, stored = _unit_rows(seekers["embedding"]), _unit_rows(targets["target"])
+        for piece in np.array_split(asked, len(asked) * len(stored) // SCORES_AT_ONCE + 1):
+            similarity = piece @ stored.T
             nearest = np.argpartition(-similarity, depth - 1)[:, :depth]
             best.append(nearest.ravel())
             scores.append(np.take_along_axis(similarity, nearest, 1).ravel())
-    asking = queries.select(key).take(np.repeat(np.arange(len(queries)), depth))
-    found = entries.select(ENTITY_KEY).take(np.concatenate(best))
-    columns = [*asking.columns, *found.columns, np.concatenate(scores)]
-    return pa.table(columns, names=[*key, "hit_type", "hit_id", "similarity"])
-
-
-def _learn_centres(entities: DataFrame) -> np.ndarray:
-    """As many centres of length 1 as a cell has vectors, learnt from a hashed sample."""
-    count, size = entities.selectExpr("count(1)", "coalesce(max(size(embedding)), 1)").first()
-    cells = max(2, min(math.isqrt(count), MAX_CENTRE_NUMBERS // size))
-    stride = max(1, count // (cells * TRAINING_ROWS_PER_CELL))
-    sample = entities.where(f"pmod(xxhash64(entity_type, entity_id), {stride}) = 0")
-    points = materialize(sample.selectExpr(f"{unit_vector('embedding')} as direction").distinct())
-    if not varies(points, "direction"):
-        return np.eye(1, size)
-    # Random starting points put more centres where vectors are dense, which evens out the cells.
-    learner = KMeans(k=cells, initMode="random", maxIter=TRAINING_PASSES, seed=0)
-    model = learner.fit(points.select(array_to_vector("direction").alias("features")))
-    return _unit_rows(np.array(model.clusterCenters()))
-
-
-def _measure_budget(entries: DataFrame, layout: Layout, blend: float) -> int:
-    """How many vectors a search must see to meet ``TARGET_RECALL`` of the true neighbours."""
-    spark, depth = entries.sparkSession, CALIBRATION_DEPTH * layout.max_hits
-    by_hash = entries.orderBy(F.xxhash64("entity_id", "entity_type"))
-    sample = by_hash.limit(CALIBRATION_QUERIES).select("scope", "embedding").collect()
-
-    def budgets_needed(scope: str) -> list[int]:
-        vectors = _unit_rows(np.array([row.embedding for row in sample if row.scope == scope]))
-        vectors += blend * np.roll(vectors, 1, axis=0)
-        searches = small_frame(
-            spark,
-            [(number, depth, vector) for number, vector in enumerate(vectors.tolist())],
-            "question_id bigint, top_k bigint, embedding array<double>",
-        )
-        truth = best_rows(searches, entries.where(F.col("scope") == scope), ["cell"]).collect()
-        cells, seen = layout.route(scope, vectors)
-        return [seen[h.question_id][cells[h.question_id] == h.cell].item() + 1 for h in truth]
-
-    needed = in_parallel(spark, budgets_needed, {row.scope for row in sample})
-    return math.ceil(np.quantile([0, *chain(*needed)], TARGET_RECALL))
+    asking = seekers.select(own).take(np.repeat(np.arange(len(seekers)), depth))
+    hits = targets.select(found).take(np.concatenate(best))
+    columns = [*asking.columns, *hits.columns, np.concatenate(scores)]
+    return pa.table(columns, names=[*own, *found, "similarity"])
 
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+def _unit_rows(vectors: pa.ChunkedArray) -> np.ndarray:
+    matrix = to_matrix(vectors)
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where(lengths > 0, lengths, 1)
-
-
-def _cell_counts(rows: DataFrame) -> list[Row]:
-    counts = aggregate(rows, ["scope", "cell"], rows="count(1)").take(MAX_FILLED_CELLS + 1)
-    if len(counts) > MAX_FILLED_CELLS:
-        raise ValueError("too many scopes for one index; build one index per group of scopes")
-    return counts
-
-
-def _by_scope(counts: list[Row]) -> dict[str, dict[int, int]]:
-    filled: dict[str, dict[int, int]] = {}
-    for scope, cell, rows in counts:
-        filled.setdefault(scope, {})[cell] = rows
-    return filled
-
-
-def _read_entries(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_ENTRY_COLUMNS).parquet(f"{path}/entries")
-
-
-def _pieces(rows: np.ndarray, partners: int) -> Iterator[np.ndarray]:
-    """``rows`` in pieces whose scores against ``partners`` vectors fit in memory."""
-    length = max(1, SCORES_AT_ONCE // partners)
-    return (rows[at : at + length] for at in range(0, len(rows), length))

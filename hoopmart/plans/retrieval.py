@@ -63,7 +63,8 @@ def nearest_by_type(
 
 def similar_entities(entities: DataFrame, index_path: str, hits: int = DEFAULT_TOP_K) -> DataFrame:
     """For each entity, about the ``hits`` most similar others of its type, through a new index."""
-    index = VectorIndex.build(entities, index_path, hits + 1, scope="entity_type", blend=0)
+    entities = entities.withColumn("scope", F.col("entity_type"))
+    index = VectorIndex.build(entities, index_path, hits + 1, blend=0)
     others = index.search(entities, ENTITY_KEY, hits + 1).where("hit_id != entity_id")
     nearest = first_per_key(others, ENTITY_KEY, "hit_no", hits, position="hit_no")
     return nearest.selectExpr(*ENTITY_KEY, "hit_no", "hit_id as neighbour_id", "similarity")

@@ -63,7 +63,7 @@ def test_exact_search_does_not_depend_on_how_it_is_split(spark, odd_tables, sett
     rows = exact_search.best_rows(searches, corpus, ties).toArrow()
     entities = exact_search.best_entities(searches, corpus, *ENTITY_KEY).toArrow()
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
-    monkeypatch.setattr(exact_search, "NUMBERS_PER_SHARD", 30 * VECTOR_SIZE)
+    monkeypatch.setattr(exact_search, "SHALLOW_TOP_K", 3)
     assert_same_rows(exact_search.best_rows(searches, corpus.repartition(3), ties), rows)
     assert_same_rows(exact_search.best_rows(searches, corpus, ties, block_size=5), rows)
     in_blocks = exact_search.best_entities(searches, corpus, *ENTITY_KEY, block_size=5)
@@ -90,7 +90,10 @@ def test_similar_entities(spark, any_tables):
     def others_of_its_type(entity):
         return {key: v for key, v in stored.items() if key[0] == entity[0] and key != entity}
 
-    assert_nearly_exact(hits, stored, others_of_its_type)
+    assert hits.keys() <= stored.keys()
+    for kind in {entity_type for entity_type, _ in stored}:
+        own = {key: vector for key, vector in stored.items() if key[0] == kind}
+        assert_nearly_exact({key: hits[key] for key in own}, own, others_of_its_type)
 
 
 def test_recall_holds_without_clusters_and_with_many_copies(spark, tmp_path):
@@ -101,21 +104,21 @@ def test_recall_holds_without_clusters_and_with_many_copies(spark, tmp_path):
         hits[row.entity_id].append((row.hit_no, row.neighbour_id, row.similarity))
     units = dict(enumerate(vectors / np.linalg.norm(vectors, axis=1, keepdims=True)))
     assert_nearly_exact(hits, units, lambda own: {i: v for i, v in units.items() if i != own})
-    assert VectorIndex(spark, str(tmp_path)).entries.count() == 606
+    index = VectorIndex(spark, str(tmp_path))
+    assert (index.entities.count(), index.vectors.count()) == (900, 601)
 
 
 def test_an_index_reads_a_fraction_of_clustered_vectors_and_may_split_cells(spark, tmp_path):
     rng = np.random.default_rng(0)
     vectors = np.repeat(rng.normal(size=(60, 16)), 40, axis=0) + rng.normal(0, 0.1, (2400, 16))
     entities = random_entities(spark, vectors)
-    VectorIndex.build(entities, str(tmp_path), max_hits=5)
+    VectorIndex.build(entities, str(tmp_path), usual_hits=5)
     index = VectorIndex(spark, str(tmp_path))
-    assert index.layout.budget < len(vectors) / 10
+    assert index.probes.first().cells < index.centres[-1].count() / 10
     queries = entities.where("entity_id < 200")
     whole = index.search(queries, ["entity_id"], 5)
     assert_same_rows(index.search(queries, ["entity_id"], 5, group_rows=15), whole)
-    with pytest.raises(ValueError):
-        index.search(queries, ["entity_id"], 6)
+    assert index.search(queries.where("entity_id < 2"), ["entity_id"], 700).count() == 1400
 
 
 def test_clusters(spark, any_tables):
