@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from hoopmart.jobs.embed import refresh_embeddings
+from hoopmart.jobs.embed import refresh_embeddings, require_model
 from hoopmart.jobs.transform import run_models
 from hoopmart.models.chat import ChatModel, with_answers
 from hoopmart.models.embedding import EmbeddingModel, embed_column
@@ -47,7 +47,8 @@ def ask(
     chat: ChatModel,
     top_k: int = DEFAULT_TOP_K,
 ) -> Answers:
-    """Embed the text of each question with the store's ``model``, and answer it."""
+    """Embed the text of each question with ``model``, which must be the store's, and answer it."""
+    require_model(warehouse.table(VECTOR_STORE), model)
     embedded = materialize(embed_column(questions, "question", model))
     store = warehouse.read(VECTOR_STORE)
     return answer_questions(embedded, store, chat, top_k, model.size)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -12,6 +13,7 @@ from hoopmart.functions.game_fields import timestamp_literal
 from hoopmart.models.embedding import EmbeddingFailed, EmbeddingModel, embed_distinct
 from hoopmart.operators.keys import first_per_key
 from hoopmart.plans import vector_store
+from hoopmart.plans.quality import declared_rules
 from hoopmart.plans.summaries import entity_records
 from hoopmart.schemas import (
     ENTITY_KEY,
@@ -21,14 +23,17 @@ from hoopmart.schemas import (
     VECTOR_SIZE,
     VECTOR_STORE,
 )
-from hoopmart.session import materialize
+from hoopmart.session import materialize, materialize_and_total, scratch_folder
+from hoopmart.sources.folders import Folder
 from hoopmart.sources.tables import StoredTable
 from hoopmart.sources.warehouse import Warehouse
 
 CALLS_PER_WORKER_AND_SAVE = 200
 QUOTA_SECONDS_PER_SAVE = 300
-# Every instalment scans the missing texts, so a very large run gets larger ones instead of more.
-MAX_SAVES = 200
+
+
+class ModelMismatch(ValueError):
+    """The store holds the vectors of another model, which cannot be compared with this one's."""
 
 
 def refresh_embeddings(
@@ -50,14 +55,37 @@ def embed_records(
     """Upsert the ``records`` whose summary changed, stamped ``as_of`` or now; return the counts.
 
     The store changes once, at the end, and only if something changed. If the model fails before,
-    the vectors that it delivered are in the cache, and the next run embeds only the rest.
+    the vectors that it delivered are in the cache, and the next run embeds only the rest. Changed
+    records that break a required column or a width are stored, and counted as ``breaching``.
     """
+    require_model(store, model)
     compared = materialize(vector_store.with_change_reason(records, store.read()))
     counts = vector_store.refresh_counts(compared, cache.read(), model).first()
+    breaching = 0
     if counts.changed:
-        embedded = embed_through_cache(compared.where("reason is not null"), cache, model, as_of)
-        store.upsert(embedded.select(VECTOR_STORE.columns))
-    return counts
+        changed = compared.where("reason is not null")
+        rules = declared_rules(VECTOR_STORE)
+        broken = " or ".join(test for column, _, test in rules if column in records.columns)
+        breaching = changed.where(broken).count()
+        embedded = embed_through_cache(changed, cache, model, as_of)
+        store.upsert(embedded.select(VECTOR_STORE.columns), properties=_made_by(model))
+    return Row(**counts.asDict(), breaching=breaching)
+
+
+def require_model(store: StoredTable, model: EmbeddingModel) -> None:
+    """Raise unless ``model`` made the store's vectors.
+
+    The embed job records its model beside the store. A store that was filled in another way can
+    only be told by the size of its vectors.
+    """
+    recorded = store.edition().properties
+    if not recorded:
+        sizes = store.read().selectExpr("array_size(embedding) as size")
+        if not sizes.where(f"size = {model.size}").isEmpty() or not (other := sizes.first()):
+            return
+        recorded = other.asDict()
+    if recorded != _made_by(model):
+        raise ModelMismatch(f"the store has {recorded}, not {_made_by(model)}; run reembed-store")
 
 
 def embed_through_cache(
@@ -77,11 +105,9 @@ def embed_through_cache(
         cache.append(labelled.select(VECTOR_CACHE.columns))
 
     known = vector_store.cached_texts(cache.read(), model)
-    missing = materialize(records.select("summary").distinct().join(known, "summary", "left_anti"))
+    missing = records.select("summary").distinct().join(known, "summary", "left_anti")
     texts_per_save = texts_per_save or _texts_per_save(missing.sparkSession, model)
-    instalments = min(math.ceil(missing.count() / texts_per_save), MAX_SAVES)
-    for number in range(instalments):
-        texts = missing.where(f"pmod(xxhash64(summary), {instalments}) = {number}")
+    for texts in instalments(missing, texts_per_save):
         try:
             save(embed_distinct(texts, model))
         except EmbeddingFailed as failure:
@@ -91,16 +117,32 @@ def embed_through_cache(
     return embedded.selectExpr("*", f"{timestamp_literal(as_of)} as embedded_at")
 
 
+def instalments(texts: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Distinct ``summary`` values in parts of about ``size``, however many parts that makes.
+
+    They are written once, each part to a folder of its own, so reading one scans no other.
+    """
+    spark = texts.sparkSession
+    texts, counted = materialize_and_total(texts, texts="count(1)")
+    if not (count := math.ceil(counted["texts"] / size)):
+        return
+    folder = scratch_folder(spark, "instalments")
+    dealt = texts.selectExpr("summary", f"pmod(xxhash64(summary), {count}) as instalment")
+    dealt.repartition("instalment").write.partitionBy("instalment").parquet(folder)
+    for name in Folder(spark, folder).glob("instalment=*"):
+        yield spark.read.schema(texts.schema).parquet(f"{folder}/{name}")
+
+
 def reembed_store(
     store: StoredTable, cache: StoredTable, model: EmbeddingModel, as_of: datetime | None = None
 ) -> None:
     """Move the whole store to ``model`` in one step, keeping the latest row of each entity.
 
-    A refresh looks only at texts, so after a change of model it would leave old vectors in place.
+    Until this has run, refreshing and asking refuse a model that did not make the store.
     """
     latest = first_per_key(store.read(), ENTITY_KEY, "embedded_at desc, summary, entity_name")
     records = materialize(latest.drop("embedding", "embedded_at"))
-    store.replace(embed_through_cache(records, cache, model, as_of))
+    store.replace(embed_through_cache(records, cache, model, as_of), _made_by(model))
 
 
 def merge_vector_updates(store: StoredTable, updates: DataFrame, size: int = VECTOR_SIZE) -> None:
@@ -117,6 +159,10 @@ def prune_cache(
     return kept
 
 
+def _made_by(model: EmbeddingModel) -> dict:
+    return {"model_id": model.model_id, "size": model.size}
+
+
 def _texts_per_save(spark: SparkSession, model: EmbeddingModel) -> int:
     """A few minutes of work, whether the workers or the quota set the pace."""
     calls = CALLS_PER_WORKER_AND_SAVE * (model.workers or spark.sparkContext.defaultParallelism)

@@ -22,5 +22,9 @@ def embedding_model(spark: SparkSession) -> EmbeddingModel:
 
 def chat_model(spark: SparkSession) -> ChatModel:
     """The configured chat model, or else the offline stand-in."""
-    name = spark.conf.get(CHAT_MODEL_SETTING, None)
-    return resolve_name(name) if name else quote_best_match
+    return resolve_name(chat_model_name(spark))
+
+
+def chat_model_name(spark: SparkSession) -> str:
+    stand_in = f"{quote_best_match.__module__}:{quote_best_match.__name__}"
+    return spark.conf.get(CHAT_MODEL_SETTING, None) or stand_in

@@ -18,6 +18,8 @@ TOO_MANY_REQUESTS = 429
 BACKOFF_SECONDS = (10, 20, 40, 80, 120)
 HINT_MARGIN_SECONDS = 2
 
+# A message gives a status if it starts with one, or has one after a word such as "status".
+_STATUS = re.compile(r"(?:^|\b(?:status|code|error|http)\W{1,4})([0-9]{3})\b", re.IGNORECASE)
 _HINT = re.compile(r"retry[ _-]?(?:delay|after)\D{0,20}([0-9]+(?:\.[0-9]+)?)", re.IGNORECASE)
 
 
@@ -71,8 +73,9 @@ def retry_delay(error: Exception, refusals_before: int) -> float | None:
     Only refusals are repeated. Client libraries show one by a status attribute or in their message.
     """
     status = getattr(error, "status_code", None) or getattr(error, "code", None)
-    refused = re.search(rf"\b{TOO_MANY_REQUESTS}\b", str(status or error))
-    if not refused or refusals_before >= len(BACKOFF_SECONDS):
+    if not str(status).isdigit() and (stated := _STATUS.search(str(error))):
+        status = stated[1]
+    if str(status) != str(TOO_MANY_REQUESTS) or refusals_before >= len(BACKOFF_SECONDS):
         return None
     hint = getattr(error, "retry_after", None)
     if hint is None and (written := _HINT.search(str(error))):

@@ -65,8 +65,8 @@ def null_counts(staged: DataFrame, model: StagingModel) -> DataFrame:
     )
 
 
-def rule_violations(rows: DataFrame, spec: TableSpec, vector_size: int = VECTOR_SIZE) -> DataFrame:
-    """How many stored rows break each declared rule, none of which Parquet enforces."""
+def declared_rules(spec: TableSpec, vector_size: int = VECTOR_SIZE) -> list[tuple[str, str, str]]:
+    """Each column and rule of ``spec``, with the SQL condition under which a row breaks it."""
     rules = []
     for field in spec.fields:
         if field.required:
@@ -75,9 +75,14 @@ def rule_violations(rows: DataFrame, spec: TableSpec, vector_size: int = VECTOR_
             rules.append((field.name, "width", f"length({field.name}) > {field.width}"))
         if field.type.startswith("array"):
             rules.append((field.name, "vector_size", f"array_size({field.name}) != {vector_size}"))
+    return rules
+
+
+def rule_violations(rows: DataFrame, spec: TableSpec, vector_size: int = VECTOR_SIZE) -> DataFrame:
+    """How many stored rows break each declared rule, none of which Parquet enforces."""
     counts = ", ".join(
         f"struct('{column}' as column_name, '{rule}' as rule, count_if({broken}) as violations)"
-        for column, rule, broken in rules
+        for column, rule, broken in declared_rules(spec, vector_size)
     )
     totals = aggregate(rows, [], rows_checked="count(1)", rules=f"array({counts})")
     return totals.selectExpr(f"'{spec.name}' as table_name", "inline(rules)", "rows_checked")

@@ -40,16 +40,19 @@ def entity_records(team_mart: DataFrame, player_mart: DataFrame) -> DataFrame:
     The vector store has room for one row per entity, so a team is represented by its latest
     season, and a player by the team that they played most games for.
     """
-    teams = _records(with_team_summary(team_mart), "team", "season desc, games_played desc")
+    teams = _records(team_mart, "team", TEAM_SUMMARY, "season desc, games_played desc")
     players = _records(
-        with_player_summary(player_mart), "player", "games_played desc, team_id nulls last"
+        player_mart, "player", PLAYER_SUMMARY, "games_played desc, team_id nulls last"
     )
     return teams.unionByName(players)
 
 
-def _records(summarised: DataFrame, entity: str, preference: str) -> DataFrame:
-    candidates = summarised.selectExpr(
-        "*", f"{entity}_id as entity_id", f"coalesce({entity}_name, '{MISSING}') as entity_name"
+def _records(mart: DataFrame, entity: str, wording: str, preference: str) -> DataFrame:
+    """Sentences only break ties, so they are rendered for the preferred rows alone."""
+    standing = f"rank() over (partition by {entity}_id order by {preference}) as standing"
+    name = f"coalesce({entity}_name, '{MISSING}') as entity_name"
+    preferred = mart.selectExpr("*", name, standing).where("standing = 1")
+    summarised = preferred.withColumn("summary", render(wording))
+    return first_per_key(summarised, [f"{entity}_id"], "summary, entity_name").selectExpr(
+        f"'{entity}' as entity_type", f"{entity}_id as entity_id", "entity_name", "summary"
     )
-    chosen = first_per_key(candidates, ["entity_id"], f"{preference}, summary, entity_name")
-    return chosen.selectExpr(f"'{entity}' as entity_type", "entity_id", "entity_name", "summary")

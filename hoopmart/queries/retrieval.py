@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hoopmart.functions.vectors import is_usable
 from hoopmart.jobs import answer
-from hoopmart.models.configured import chat_model, embedding_model
+from hoopmart.models.configured import chat_model, chat_model_name, embedding_model
 from hoopmart.operators.clustering import cluster
 from hoopmart.operators.projection import Projection
 from hoopmart.operators.vector_index import VectorIndex
@@ -106,10 +106,10 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every question beside the configured chat model's answer and the best entity behind it."""
+    """Every question with its answer, the best entity behind that, and the model that gave it."""
     asked = read_input(spark, data_dir, QUESTIONS).select("question_id", "question")
     answers = _answers(spark, data_dir).select("question_id", "answer", "best_type", "best_id")
-    return asked.join(answers, "question_id")
+    return asked.join(answers, "question_id").withColumn("model", F.lit(chat_model_name(spark)))
 
 
 def answer_from_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:

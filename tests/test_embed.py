@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from hoopmart.jobs import answer, embed
@@ -66,6 +67,7 @@ def test_only_changed_and_uncached_texts_are_sent(spark, store, cache, model, te
         "fresh": 2,
         "fresh_texts": 1,
         "model_calls": 1,
+        "breaching": 0,
     }
     assert texts_sent.value == 5
     assert rows_of(store.read().selectExpr("day(embedded_at)")) == [(1,), (2,), (2,), (2,)]
@@ -101,6 +103,29 @@ def test_vectors_are_saved_in_instalments(spark, cache, model):
     assert embedded.where("embedding is not null").count() == 60
 
 
+def test_instalments_stay_small_however_many_there_are(spark):
+    parts = list(embed.instalments(records(spark, 5000).select("summary"), 20))
+    sizes = [sum(pq.read_metadata(file).num_rows for file in part.inputFiles()) for part in parts]
+    assert (len(sizes), sum(sizes)) == (250, 5000) and max(sizes) <= 40
+
+
+def test_a_refresh_refuses_a_model_that_did_not_make_the_store(spark, store, cache):
+    embed.embed_records(records(spark, 3), store, cache, HASHING_MODEL)
+    other = replace(HASHING_MODEL, model_id="other")
+    with pytest.raises(embed.ModelMismatch, match="other"):
+        embed.embed_records(records(spark, 4), store, cache, other)
+    imported = scratch_table(spark, VECTOR_STORE).replace(store.read())
+    embed.require_model(imported, HASHING_MODEL)
+    with pytest.raises(embed.ModelMismatch, match="'size': 64"):
+        embed.require_model(imported, replace(HASHING_MODEL, size=48))
+
+
+def test_records_over_a_width_are_stored_and_counted(spark, store, cache):
+    wordy = records(spark, 3, "repeat('x', 2000 + int(id))")
+    assert embed.embed_records(wordy, store, cache, HASHING_MODEL).breaching == 2
+    assert store.read().count() == 3
+
+
 def test_a_store_can_move_to_a_model_with_larger_vectors(spark, warehouse):
     store, cache = warehouse.table(VECTOR_STORE), warehouse.table(VECTOR_CACHE)
     large = EmbeddingModel("large", partial(hashed_word_counts, size=3072), size=3072)
@@ -111,7 +136,8 @@ def test_a_store_can_move_to_a_model_with_larger_vectors(spark, warehouse):
         return tuple(found.select("hit_count", "best_id", "best_similarity").first())
 
     embed.embed_records(records(spark, 20), store, cache, HASHING_MODEL)
-    assert best_hit() == (0, None, None)
+    with pytest.raises(embed.ModelMismatch):
+        best_hit()
     embed.reembed_store(store, cache, large)
     assert best_hit() == (3, 7, 1.0)
 

@@ -15,7 +15,7 @@ from hoopmart.models.configured import CHAT_MODEL_SETTING, chat_model
 from hoopmart.models.embedding import EmbeddingFailed, embed_column, embed_distinct
 from hoopmart.models.offline import HASHING_MODEL, VirtualClock, hashed_word_counts
 from hoopmart.models.quota import Quota, Refusal, Turns, retry_delay
-from hoopmart.queries import embeddings
+from hoopmart.queries import embeddings, retrieval, retrieval_sql
 from hoopmart.session import small_frame
 from tests.compare import duck, rows_of
 
@@ -81,6 +81,9 @@ def test_retry_delays():
     assert retry_delay(Refusal(retry_after=0), 3) == 2
     assert retry_delay(RuntimeError("429 exhausted {'retryDelay': '37s'}"), 0) == 39
     assert retry_delay(RuntimeError("500 while reading text 14290"), 0) is None
+    assert retry_delay(RuntimeError("400: text 429 is too long"), 0) is None
+    assert retry_delay(RuntimeError("text 429 is too long"), 0) is None
+    assert retry_delay(RuntimeError("Error code: 429 - slow down"), 0) == 10
 
 
 def test_workers_that_start_late_or_again_stay_within_the_quota():
@@ -128,6 +131,20 @@ def test_each_distinct_prompt_is_one_capped_user_message(spark):
     assert calls.value == 1
 
 
+def test_every_question_is_answered_from_its_hits_by_the_named_model(spark, sample_tables):
+    rows = retrieval.generate_answers(spark, str(sample_tables)).collect()
+    asked = duck(sample_tables, "select question_id, question from questions")
+    assert sorted(row[:2] for row in rows) == rows_of(asked)
+    hits = duck(sample_tables, retrieval_sql.COSINE_TOP_K).sort_by("hit_no").to_pylist()
+    for row in rows:
+        assert row.model == "hoopmart.models.offline:quote_best_match"
+        if own := [hit for hit in hits if hit["question_id"] == row.question_id]:
+            assert (row.best_type, row.best_id) == (own[0]["entity_type"], own[0]["entity_id"])
+            assert any(" ".join(hit["summary"].split()) in row.answer for hit in own)
+        else:
+            assert (row.answer, row.best_id) == (NO_HITS_ANSWER, None)
+
+
 def test_a_session_can_name_its_model(spark, settings):
     assert chat_model(spark) is offline.quote_best_match
     settings(CHAT_MODEL_SETTING, "builtins:format")
