@@ -31,12 +31,11 @@ def load_season(warehouse: Warehouse, options: Options) -> None:
 
 
 def load_csv(warehouse: Warehouse, options: Options) -> None:
-    """Replace a raw table with the sound CSV files in a folder, and list the others."""
-    spec = _RAW_TABLES[options.table]
-    files = csv_files.stage_files(warehouse.spark, options.folder, spec)
-    report = load.load_csv_files(warehouse, files, [spec])
+    """Replace a raw table with the sound CSV files of a folder or export, and list the others."""
+    report = load.load_csv_folder(warehouse, _RAW_TABLES[options.table], options.folder)
     _show(report.groupBy("status").sum("rows_loaded"))
-    _show(report.where("status = 'aborted'").join(files.select("file_id", "file_path"), "file_id"))
+    for file in report.where("status = 'aborted'").toLocalIterator():
+        print(f"{file.file_path}: {file.bad_lines} bad, the first is record {file.first_bad_line}")
 
 
 def export_csv(warehouse: Warehouse, options: Options) -> None:

@@ -15,12 +15,16 @@ from hoopmart.functions.game_fields import timestamp_literal
 from hoopmart.operators.keys import aggregate, first_per_key, merge_outcomes, union_all
 from hoopmart.plans.staging import LATEST_SOURCE_FIRST, STAGING_MODELS, StagingModel
 from hoopmart.schemas import RAW_TABLES, TableSpec
-from hoopmart.session import in_parallel, materialize, small_frame
+from hoopmart.session import in_parallel, materialize, observed, small_frame
 from hoopmart.sources import csv_files, feed, frames
 from hoopmart.sources.documents import Validated
 from hoopmart.sources.warehouse import Warehouse
 
 MERGE_OUTCOMES = ("inserted", "updated", "unchanged")
+_SEASON_REPORT = (
+    "table_name string, responses bigint, rejected_responses bigint, rows_loaded bigint,"
+    " total_points bigint"
+)
 
 
 class InvalidRows(ValueError):
@@ -40,21 +44,21 @@ def load_season(
     def extract(spec: TableSpec) -> Validated:
         return feed.extract(responses, spec, season)
 
-    def load(spec: TableSpec, sent: Validated) -> DataFrame:
+    def load(spec: TableSpec, sent: Validated) -> tuple:
+        totals = {"loaded": "count(1)", "points": "sum(pts)" if "pts" in spec.columns else "null"}
         if sent.any_accepted:
             rows = first_per_key(sent.rows, spec.key, LATEST_SOURCE_FIRST)
             rows = rows.withColumn("loaded_at", F.expr(timestamp_literal(sent.last_accepted_at)))
-            warehouse.table(spec).replace(rows.select(spec.stored_columns))
-        return warehouse.read(spec).selectExpr(
-            f"'{spec.name}' as table_name",
-            f"{sent.documents}L as responses",
-            f"{sent.rejected}L as rejected_responses",
-            "count(1) as rows_loaded",
-            f"{'sum(pts)' if 'pts' in spec.columns else 'bigint(null)'} as total_points",
-        )
+            rows, written = observed(rows.select(spec.stored_columns), **totals)
+            warehouse.table(spec).replace(rows)
+            figures = written().values()
+        else:
+            figures = warehouse.read(spec).selectExpr(*totals.values()).first()
+        return spec.name, sent.documents, sent.rejected, *figures
 
     extracts = in_parallel(warehouse.spark, extract, RAW_TABLES)
-    return union_all(in_parallel(warehouse.spark, load, RAW_TABLES, extracts))
+    reports = in_parallel(warehouse.spark, load, RAW_TABLES, extracts)
+    return small_frame(warehouse.spark, reports, _SEASON_REPORT)
 
 
 def load_csv_files(
@@ -65,32 +69,38 @@ def load_csv_files(
     A file with a bad line adds nothing. A table without a sound file keeps its contents.
     """
     warehouse.create_missing_tables()
+    extracts = in_parallel(warehouse.spark, partial(csv_files.extract, files), targets)
+    reports = in_parallel(warehouse.spark, partial(_load_sound_files, warehouse), targets, extracts)
+    return union_all(reports)
 
-    def load(spec: TableSpec, staged: Validated) -> DataFrame:
-        if staged.any_accepted:
-            warehouse.table(spec).replace(staged.rows.select(spec.stored_columns))
-        return staged.verdicts.selectExpr(
-            "source_id as file_id",
-            f"'{spec.name}' as target_table",
-            "if(accepted, 'loaded', 'aborted') as status",
-            "row_count as data_lines",
-            "bad_rows as bad_lines",
-            "first_bad_row as first_bad_line",
-            "if(accepted, row_count, 0) as rows_loaded",
-        )
 
-    extracts = in_parallel(warehouse.spark, partial(csv_files.extract, files), targets)
-    return union_all(in_parallel(warehouse.spark, load, targets, extracts))
+def load_csv_folder(warehouse: Warehouse, spec: TableSpec, path: str) -> DataFrame:
+    """Like :func:`load_csv_files` for the files under ``path``, or for the latest export there.
+
+    The report also has each ``file_path``.
+    """
+    warehouse.create_missing_tables()
+    location = csv_files.latest_export(warehouse.spark, path) or path
+    files = csv_files.list_files(warehouse.spark, location)
+    report = _load_sound_files(warehouse, spec, csv_files.extract_folder(files, location, spec))
+    return report.join(files.selectExpr("source_id as file_id", "file_path"), "file_id")
 
 
 def load_frame(warehouse: Warehouse, spec: TableSpec, frame: DataFrame) -> int:
-    """Replace a raw table with ``frame``, matching columns by name; return the rows loaded."""
-    checked = materialize(frames.check_frame(frame, spec))
-    if breaches := frames.breach_counts(checked).collect():
-        found = ", ".join(f"{b.column_name}: {b.rule} ({b.violations})" for b in sorted(breaches))
-        raise InvalidRows(f"{spec.name} was left as it was: {found}")
-    rows = checked.selectExpr("*", "bigint(null) as source_id", "bigint(null) as source_row")
-    return warehouse.table(spec).replace(rows.select(spec.stored_columns)).read().count()
+    """Replace a raw table with ``frame``, matching columns by name; return the rows loaded.
+
+    The rows are checked while they are written, and published only if all are valid.
+    """
+    rows, counted = frames.fit_frame(frame, spec)
+
+    def check() -> None:
+        breaches = (f"{rule} ({n})" for rule, n in counted().items() if n and rule != "rows_read")
+        if found := ", ".join(sorted(breaches)):
+            raise InvalidRows(f"{spec.name} was left as it was: {found}")
+
+    rows = rows.selectExpr("*", "bigint(null) as source_id", "bigint(null) as source_row")
+    warehouse.table(spec).replace(rows.select(spec.stored_columns), check=check)
+    return counted()["rows_read"]
 
 
 def backfill_seasons(
@@ -120,3 +130,17 @@ def backfill_seasons(
         return counts.selectExpr(*named, *MERGE_OUTCOMES)
 
     return union_all(in_parallel(warehouse.spark, backfill, STAGING_MODELS))
+
+
+def _load_sound_files(warehouse: Warehouse, spec: TableSpec, files: Validated) -> DataFrame:
+    if files.any_accepted:
+        warehouse.table(spec).replace(files.rows.select(spec.stored_columns))
+    return files.verdicts.selectExpr(
+        "source_id as file_id",
+        f"'{spec.name}' as target_table",
+        "if(accepted, 'loaded', 'aborted') as status",
+        "row_count as data_lines",
+        "bad_rows as bad_lines",
+        "first_bad_row as first_bad_line",
+        "if(accepted, row_count, 0) as rows_loaded",
+    )

@@ -1,7 +1,7 @@
 """CSV interchange: strict reading of staged files, and exports that load back without loss.
 
-Spark's CSV reader repairs stray quotes and cannot number lines, so staged files, which must be
-rejected whole and explained, are cut up with string functions instead.
+Files in a folder may be of any size and are read with Spark's CSV reader. Staged files are rows
+of a table, and each of their lines must be explained, so they are cut up with string functions.
 """
 
 from __future__ import annotations
@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopmart.operators.joins import lookup
+from hoopmart.operators.keys import aggregate
 from hoopmart.schemas import TableSpec, ddl
-from hoopmart.session import spread
+from hoopmart.session import materialize_as_table, spread
 from hoopmart.sources.documents import Validated, check_cells, split_documents, validate
 from hoopmart.sources.folders import Folder
 
@@ -28,17 +30,41 @@ _EXPORT_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _EXPORT_PREFIX = "export-"
+_FILE_STAMPS = (
+    "xxhash64(_metadata.file_path) as source_id",
+    "convert_timezone('UTC', to_timestamp_ntz(_metadata.file_modification_time)) as loaded_at",
+)
 
 
-def stage_files(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """The plain or compressed CSV files under ``path``, as staged files bound for ``spec``."""
-    return spark.read.text(path, wholetext=True).selectExpr(
-        "xxhash64(_metadata.file_path) as file_id",
-        f"'{spec.name}' as target_table",
-        "convert_timezone('UTC', to_timestamp_ntz(_metadata.file_modification_time)) as staged_at",
-        "value as csv_text",
-        "_metadata.file_path",
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file_path`` under ``path``, with a ``source_id`` and its time as ``loaded_at``."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.selectExpr(*_FILE_STAMPS, "_metadata.file_path")
+
+
+def extract_folder(files: DataFrame, path: str, spec: TableSpec) -> Validated:
+    """Type and validate the plain or compressed ``files`` that are listed under ``path``.
+
+    Fields are taken by position, and quoted ones may hold line breaks. ``source_row`` counts the
+    records of a file, with the header as 1. One bad record rejects its whole file.
+    """
+    columns = ", ".join(f"{name} string" for name in [*spec.columns, "malformed"])
+    dialect = {name: value for name, value in _EXPORT_DIALECT.items() if name != "lineSep"}
+    reader = files.sparkSession.read.schema(columns).options(**dialect)
+    records = reader.csv(path, multiLine=True, columnNameOfCorruptRecord="malformed").selectExpr(
+        *_FILE_STAMPS,
+        "monotonically_increasing_id() as position",
+        f"array({', '.join(spec.columns)}) as cells",
+        "if(malformed is null, null, 'row_length') as flaw",
+    )
+    # One task reads a file from start to end, so the positions of its records are consecutive.
+    records = materialize_as_table(records)
+    starts = aggregate(records, ["source_id"], start="min(position)")
+    numbered = lookup(records, starts, ["source_id"]).selectExpr(
+        "source_id", "position - start + 2 as source_row", "loaded_at", "cells", "flaw"
     )
+    with_headers = numbered.unionByName(files.drop("file_path"), allowMissingColumns=True)
+    return validate(check_cells(with_headers, spec))
 
 
 def check_files(files: DataFrame, spec: TableSpec) -> DataFrame:
@@ -96,15 +122,19 @@ def read_export(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
 
     A header that differs from the declared columns, or a value of the wrong type, fails the read.
     """
-    folder = Folder(spark, path)
-    complete = (name for name in reversed(_exports(folder)) if folder.holds(f"{name}/_SUCCESS"))
-    latest = next(complete, None)
-    if latest is None:
+    location = latest_export(spark, path)
+    if location is None:
         raise FileNotFoundError(f"{path} holds no complete export")
     reader = spark.read.schema(ddl(*spec.fields)).options(**_EXPORT_DIALECT)
-    location = f"{folder.path}/{latest}"
     return reader.csv(location, multiLine=True, mode="FAILFAST", enforceSchema=False)
 
 
+def latest_export(spark: SparkSession, path: str) -> str | None:
+    """The folder of the latest complete export under ``path``, if there is one."""
+    folder = Folder(spark, path)
+    complete = (name for name in reversed(_exports(folder)) if folder.holds(f"{name}/_SUCCESS"))
+    return next((f"{folder.path}/{name}" for name in complete), None)
+
+
 def _exports(folder: Folder) -> list[str]:
     return folder.glob(_EXPORT_PREFIX + "[0-9]" * 6)

@@ -16,14 +16,15 @@ from hoopmart.functions.text import finite_number, whole_number
 from hoopmart.operators.joins import ROW_BYTES, lookup
 from hoopmart.operators.keys import aggregate
 from hoopmart.schemas import Field, TableSpec
-from hoopmart.session import materialize, shuffle_partitions, spread
+from hoopmart.session import materialize_and_total, materialize_as_table, shuffle_partitions, spread
 
 LONG_DOCUMENT_BYTES = 1 << 20
 
-_CONVERSIONS = {
-    "string": "if(text = '', null, text)",
-    "bigint": whole_number("text"),
-    "double": finite_number("text"),
+# For each declared type, the SQL that reads a cell's text. What will not convert becomes null.
+CONVERSIONS: dict[str, Callable[[str], str]] = {
+    "string": lambda text: f"if({text} = '', null, {text})",
+    "bigint": whole_number,
+    "double": finite_number,
 }
 
 
@@ -64,15 +65,15 @@ def check_cells(rows: DataFrame, spec: TableSpec) -> DataFrame:
     # One loop per type keeps the generated code small enough for the JVM to compile. A separate
     # expression for each column takes more than twice as long.
     loops, value_of = [], {}
-    for kind, conversion in _CONVERSIONS.items():
+    for kind, convert in CONVERSIONS.items():
         if fields := [field for field in spec.fields if field.type == kind]:
             texts = ", ".join(text_of[field] for field in fields)
-            loops.append(f"transform(array({texts}), text -> {conversion}) as _{kind}s")
+            loops.append(f"transform(array({texts}), text -> {convert('text')}) as _{kind}s")
             value_of |= {field: f"get(_{kind}s, {i})" for i, field in enumerate(fields)}
     checks = [
         f"if({broken}, {_breach(repr(rule), repr(field.name))}, null)"
         for field in spec.fields
-        for rule, broken in _rules(field, text_of[field], value_of[field]).items()
+        for rule, broken in cell_rules(field, text_of[field], value_of[field]).items()
     ]
     breaches = (
         f"case when flaw is not null then array({_breach('flaw', 'string(null)')})"
@@ -88,20 +89,25 @@ def validate(checked: DataFrame) -> Validated:
     Documents are told apart by ``source_id`` and carry their time in ``loaded_at``. Rows that only
     stand for their document have a null ``source_row``.
     """
-    checked = materialize(checked)
+    marked = checked.selectExpr("*", "size(breaches) > 0 as is_bad").drop("breaches")
+    checked = materialize_as_table(marked)
     counts = aggregate(
         checked,
         ["source_id", "loaded_at"],
         row_count="count(source_row)",
-        bad_rows="count_if(size(breaches) > 0)",
-        first_bad_row="min(if(size(breaches) > 0, source_row, null))",
+        bad_rows="count_if(is_bad)",
+        first_bad_row="min(if(is_bad, source_row, null))",
     )
-    verdicts = materialize(counts.selectExpr("*", "bad_rows = 0 as accepted"))
-    documents, rejected, last_accepted_at = verdicts.selectExpr(
-        "count(1)", "count_if(not accepted)", "max(if(accepted, loaded_at, null))"
-    ).first()
+    verdicts, totals = materialize_and_total(
+        counts.selectExpr("*", "bad_rows = 0 as accepted"),
+        documents="count(1)",
+        rejected="count_if(not accepted)",
+        latest="string(max(if(accepted, loaded_at, null)))",
+    )
+    documents, rejected, latest = totals.values()
+    last_accepted_at = datetime.fromisoformat(latest) if latest else None
     refused = verdicts.where("not accepted").select("source_id")
-    rows = checked.where("source_row is not null").drop("breaches")
+    rows = checked.where("source_row is not null").drop("is_bad")
     accepted = lookup(rows, refused, ["source_id"], "left_anti", size=rejected * ROW_BYTES)
     return Validated(accepted, verdicts, documents, rejected, last_accepted_at)
 
@@ -110,7 +116,7 @@ def _breach(rule: str, column: str) -> str:
     return f"named_struct('rule', {rule}, 'column_name', {column})"
 
 
-def _rules(field: Field, text: str, value: str) -> dict[str, str]:
+def cell_rules(field: Field, text: str, value: str) -> dict[str, str]:
     """The rules of a column, each with the condition under which a cell breaks it."""
     rules = {}
     if field.required:

@@ -20,18 +20,20 @@ DEFAULT_SEASON = "2025-26"
 REGULAR_SEASON = "Regular Season"
 ENDPOINTS = {RAW_TEAMS: "teams", RAW_TEAM_LOGS: "team_logs", RAW_PLAYER_LOGS: "player_logs"}
 
-# Spark's parser stops at the end of the first value. The envelope makes it read on, so that text
-# after a reply makes the reply unreadable. Headers are variants, which keep their JSON type.
-_ENVELOPE = """concat('{"replies":[', body, '],"complete":true}')"""
-_ENVELOPE_SCHEMA = (
-    "replies array<struct<headers: array<variant>, rowSet: array<array<string>>>>,"
-    " complete boolean, damage string"
-)
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
-}
+# Spark would pass a decimal through a double, so those outside strings and headers are quoted
+# first. The pattern steps over everything that may stay, and stops at the next such number.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_HEADERS = rf'"headers"\s*+:\s*+\[(?:[^"\]]++|{_STRING})*+'
+_INTEGER = r"(?:0|-?[1-9][0-9]*+)(?![0-9.eE])"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,\]}])"
+_NEXT_DECIMAL = rf'\G((?:[^"0-9-]++|{_INTEGER}|{_HEADERS}|{_STRING})*+)({_NUMBER})'
+
+# Spark's parser stops at the end of the first value. So a reply is parsed in a list, followed by a
+# seal that it cannot forge, and any text after it makes it unreadable. Headers are variants, which
+# keep their JSON type.
+_ENVELOPE = "array<struct<headers: array<variant>, rowSet: array<array<string>>, seal: string>>"
+_SEAL = "md5(body)"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def season_range(first: str, last: str) -> list[str]:
@@ -131,13 +133,15 @@ def schema_drift(responses: DataFrame) -> DataFrame:
 def _open(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by lower-case ``headers`` and ``entries``; both are null if unreadable."""
     carried = [column for column in responses.columns if column != "body"]
-    reply = "get(envelope.replies, 0)"
+    reply = "get(envelope, 0)"
     readable = (
-        "envelope.complete and envelope.damage is null and size(envelope.replies) = 1"
+        f"size(envelope) = 2 and get(envelope, 1).seal = {_SEAL}"
         f" and forall({reply}.headers, header -> schema_of_variant(header) <=> 'STRING')"
         f" and forall({reply}.rowSet, entry -> entry is not null)"
     )
-    envelope = F.from_json(F.expr(_ENVELOPE), _ENVELOPE_SCHEMA, _STRICT_JSON)
+    literal = F.regexp_replace("body", _NEXT_DECIMAL, '$1"$2"')
+    sealed = F.concat(F.lit("["), literal, F.lit(',{"seal":"'), F.expr(_SEAL), F.lit('"}]'))
+    envelope = F.from_json(sealed, _ENVELOPE, _STRICT_JSON)
     return (
         responses.withColumn("envelope", envelope)
         .selectExpr("*", f"{readable} as readable")

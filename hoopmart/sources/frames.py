@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from hoopmart.functions.game_fields import timestamp_literal
-from hoopmart.operators.keys import aggregate, unnest
 from hoopmart.schemas import TableSpec
-from hoopmart.sources.documents import check_cells
+from hoopmart.session import observed
+from hoopmart.sources.documents import CONVERSIONS, cell_rules
 
 
 def allowlist_columns(frame: DataFrame, wanted: Sequence[str]) -> DataFrame:
@@ -23,19 +23,27 @@ def allowlist_columns(frame: DataFrame, wanted: Sequence[str]) -> DataFrame:
     return by_position.selectExpr(*sources).toDF(*wanted)
 
 
-def check_frame(frame: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows of ``frame`` in the declared columns and types, each with its ``breaches``.
+def fit_frame(frame: DataFrame, spec: TableSpec) -> tuple[DataFrame, Callable[[], dict]]:
+    """The rows of ``frame`` in the declared columns and types, and their counts once written.
 
-    Rows keep their ``loaded_at`` if they have one, and are stamped with the time now otherwise.
+    Only numeric columns of another type than the declared one are converted by way of their text.
+    The counts are of all ``rows_read``, and of the rows that break each ``<column>: <rule>``. Rows
+    keep their ``loaded_at`` if they have one, and are stamped with the time now otherwise.
     """
-    rows = allowlist_columns(frame, [*spec.columns, "loaded_at"]).selectExpr(
-        f"array({', '.join(f'string({column})' for column in spec.columns)}) as cells",
-        "string(null) as flaw",
-        f"coalesce(cast(loaded_at as timestamp_ntz), {timestamp_literal()}) as loaded_at",
-    )
-    return check_cells(rows, spec)
-
-
-def breach_counts(checked: DataFrame) -> DataFrame:
-    """How many checked rows break each rule in each column."""
-    return aggregate(unnest(checked, "breaches"), ["rule", "column_name"], violations="count(1)")
+    given = allowlist_columns(frame, [*spec.columns, "loaded_at"])
+    types, values, counts = dict(given.dtypes), [], {"rows_read": "count(1)"}
+    for field in spec.fields:
+        if types[field.name] == field.type != "string":
+            value = field.name
+            rules = {"required": f"{value} is null"} if field.required else {}
+            if field.type == "double":
+                rules["type"] = f"not abs({value}) < double('inf')"
+        else:
+            text = f"string({field.name})"
+            value = CONVERSIONS[field.type](text)
+            rules = cell_rules(field, text, value)
+        values.append(f"{value} as {field.name}")
+        counts |= {f"{field.name}: {rule}": f"count_if({broken})" for rule, broken in rules.items()}
+    given, counted = observed(given, **counts)
+    stamp = f"coalesce(cast(loaded_at as timestamp_ntz), {timestamp_literal()}) as loaded_at"
+    return given.selectExpr(*values, stamp), counted

@@ -18,6 +18,12 @@ def test_from_feed_to_answer(warehouse, data_root, tmp_path, capsys):
     answer = run("ask", "Who has the best record and home win rate?", "--top-k", 2)
     assert answer.count("similarity=") == 2 and "Closest match:" in answer
 
-    exported = run("export-csv", "raw_teams", tmp_path).strip()
-    assert "aborted" not in run("load-csv", "raw_teams", exported)
+    run("export-csv", "raw_teams", tmp_path / "out")
+    loaded = run("load-csv", "raw_teams", tmp_path / "out")
+    assert "|loaded|" in loaded and "aborted" not in loaded
+    (tmp_path / "bad").mkdir()
+    for number in range(120):
+        # Deliberately corrupted for the test.
+        (tmp_path / "bad" / f"{number}.csv").write_text("H\ntoo,short\n")
+    assert run("load-csv", "raw_teams", tmp_path / "bad").count(".csv: 1 bad") == 120
     assert "/raw_teams/" in run("unused-folders")

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from hoopmart.jobs import load
+from hoopmart.queries import ingest
 from hoopmart.schemas import (
     FEED_RESPONSES,
     RAW_PLAYER_LOGS,
@@ -18,7 +19,7 @@ from hoopmart.session import small_frame
 from hoopmart.sources import csv_files, documents, feed
 from hoopmart.sources.inputs import read_input
 from tests.compare import assert_same_rows, rows_of
-from tests.made_up import frame, response, team_line
+from tests.made_up import frame, response, team_line, write_tables
 
 CLUB = {"id": 1, "full_name": "Aces", "abbreviation": "ACE"}
 
@@ -34,6 +35,41 @@ def test_headers_match_in_any_case_and_order_and_the_first_counts(spark):
     assert rows_of(rows.select(RAW_TEAMS.columns)) == [(7, " Aces", "ACE", None, None, None, 1950)]
 
 
+@pytest.mark.parametrize("quote", ["", '"'], ids=["unquoted", "quoted"])
+def test_cells_are_read_by_their_text(spark, quote):
+    cases = {
+        ("9007199254740993.0", "22400001.0", "1.50"): [(9007199254740993, "22400001.0", "1.50")],
+        ("12.00000000000000001", "1", "1"): [],
+        ("1.2E+1", "-0", "1e5"): [(12, "-0", "1e5")],
+    }
+    for cells, expected in cases.items():
+        row = " , ".join(f"{quote}{cell}{quote}" for cell in cells)
+        body = (
+            '{"took": 0.25, "headers": ["note", "id", "full_name", "abbreviation"],'
+            f' "rowSet": [["a \\" 1.50, b", {row}]]}}'
+        )
+        rows = feed.extract(landed(spark, response(1, RAW_TEAMS, body)), RAW_TEAMS).rows
+        assert rows_of(rows.select("id", "full_name", "abbreviation")) == expected
+
+
+def test_a_body_must_be_one_json_object_with_headers_of_text(spark):
+    sound = '{"headers": ["id"], "rowSet": []}'
+    # Deliberately corrupted for the test.
+    bodies = [
+        sound + '],"x":[1',
+        sound + ',{"seal": "x"}]',
+        f"{sound},{sound}",
+        f"[{sound}]",
+        '{"headers": ["id", 1.5], "rowSet": []}',
+        '{"headers": ["id"], "rowSet": [], 1.5: 2}',
+        '{"headers": ["id"], "rowSet": [[01.5]]}',
+        '{"headers": ["id"], "rowSet": [7, [1]]}',
+    ]
+    responses = [response(n, RAW_TEAMS, body) for n, body in enumerate([*bodies, sound])]
+    found = feed.schema_violations(landed(spark, *responses)).select("response_id", "rule")
+    assert rows_of(found) == [(n, "unreadable") for n in range(len(bodies))]
+
+
 def test_one_bad_row_rejects_its_response_and_is_explained(spark):
     bad = CLUB | {"id": None, "abbreviation": "TOOLONG", "year_founded": 7.5}
     responses = landed(
@@ -105,24 +141,28 @@ def test_files_in_a_folder_load_whole_or_not_at_all(spark, warehouse, tmp_path):
     (tmp_path / "good.csv.gz").write_bytes(gzip.compress(b'H\r\n\r\n1,"A, ""B""",\\,"",,,1950.0'))
     # Deliberately corrupted for the test: the last line leaves a quote open.
     (tmp_path / "bad.csv").write_text('H\n2,A,B,,,,\n3,"A,B,,,,\n')
-    report = load.load_csv_files(warehouse, csv_files.stage_files(spark, str(tmp_path), RAW_TEAMS))
-    assert rows_of(report.drop("file_id", "target_table")) == [
+    (tmp_path / "no rows.csv").write_text("H\n")
+    report = load.load_csv_folder(warehouse, RAW_TEAMS, str(tmp_path))
+    assert rows_of(report.drop("file_id", "target_table", "file_path")) == [
         ("aborted", 2, 1, 3, 0),
+        ("loaded", 0, 0, None, 0),
         ("loaded", 1, 0, None, 1),
     ]
     loaded = [(1, 'A, "B"', "\\", None, None, None, 1950)]
     assert rows_of(warehouse.read(RAW_TEAMS).select(RAW_TEAMS.columns)) == loaded
 
-    only_bad = csv_files.stage_files(spark, str(tmp_path / "bad.csv"), RAW_TEAMS)
-    load.load_csv_files(warehouse, only_bad)
+    load.load_csv_folder(warehouse, RAW_TEAMS, str(tmp_path / "bad.csv"))
     assert rows_of(warehouse.read(RAW_TEAMS).select(RAW_TEAMS.columns)) == loaded
 
 
-def test_an_export_loads_back_without_loss(spark, tmp_path):
+def test_an_export_loads_back_without_loss(spark, warehouse, tmp_path):
     awkward = [' a ', ",", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "﻿", "null", "\0"]
     names = awkward + [left + right for left in awkward for right in awkward]
     teams = frame(spark, RAW_TEAMS, [CLUB | {"id": i, "city": n} for i, n in enumerate(names)])
+    csv_files.export_csv(teams.limit(3), RAW_TEAMS, str(tmp_path))
     folder = csv_files.export_csv(teams, RAW_TEAMS, str(tmp_path))
+    load.load_csv_folder(warehouse, RAW_TEAMS, str(tmp_path))
+    assert_same_rows(warehouse.read(RAW_TEAMS).select(RAW_TEAMS.columns), teams)
     assert_same_rows(csv_files.read_export(spark, RAW_TEAMS, str(tmp_path)), teams)
     files = list(Path(folder).glob("*.csv.gz"))
     assert files and all(gzip.decompress(f.read_bytes()).startswith(b'"ID","FULL_') for f in files)
@@ -144,3 +184,14 @@ def test_a_frame_is_matched_by_name_and_validated_first(spark, warehouse):
         load.load_frame(warehouse, RAW_TEAMS, small_frame(spark, [("A", 1, 7.5, None)], columns))
     stored = warehouse.read(RAW_TEAMS).select(RAW_TEAMS.columns)
     assert rows_of(stored) == [(7, "B", "A", None, None, None, None)]
+
+
+def test_importing_tables_counts_the_valid_ones_and_explains_the_others(spark, tmp_path):
+    lines = [team_line("a", 1, fg_pct=float("nan")), team_line("b", 1, wl="WON"), team_line("c", 1)]
+    write_tables(tmp_path, {RAW_TEAMS: [CLUB, CLUB], RAW_TEAM_LOGS: lines, RAW_PLAYER_LOGS: []})
+    refusal = "raw_team_game_logs was left as it was: fg_pct: type (1), wl: width (1)"
+    assert rows_of(ingest.truncate_reload(spark, str(tmp_path))) == [
+        ("raw_player_game_logs", 0, None),
+        ("raw_team_game_logs", 0, refusal),
+        ("raw_teams", 2, None),
+    ]
