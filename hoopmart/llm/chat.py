@@ -114,7 +114,7 @@ def format_windows(
 def choose_windows(
     tokens: Sequence[int], first_new: int, room: int, budget: Budget
 ) -> Iterator[tuple[int, int, int]]:
-    """Cut turns of these ``tokens`` into windows: where history starts, new turns start, and end."""
+    """Cut turns of these ``tokens`` into windows: where history and new turns start, and end."""
     totals = [0, *accumulate(tokens)]
     start = first_new
     while start < len(tokens):

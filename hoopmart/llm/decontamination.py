@@ -33,7 +33,7 @@ _FOUND = (
 
 @dataclass(frozen=True)
 class Overlap:
-    """What :func:`find_overlap` has found in ``docs``, one table for each block of the benchmark."""
+    """What :func:`find_overlap` has found in ``docs``, one table per block of the benchmark."""
 
     docs: DataFrame
     found: list[DataFrame]

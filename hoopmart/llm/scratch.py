@@ -22,7 +22,7 @@ def stored(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Save]:
-    """A function like :func:`stored`, whose tables go to a new folder that is removed afterwards."""
+    """A function like :func:`stored`, whose tables go to a new folder that is then removed."""
     folder = scratch_folder(spark, "steps")
     numbers = itertools.count()
     try:
@@ -33,7 +33,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Save]:
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    """Write and reread ``rows``. Nothing needs their shuffle files after that, so they are freed."""
+    """Write and reread ``rows``. Nothing needs their shuffle files then, so they are freed."""
     spark = rows.sparkSession
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")

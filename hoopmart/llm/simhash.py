@@ -88,7 +88,7 @@ def links(fingerprints: DataFrame, max_distance: int, save: Save) -> DataFrame:
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``doc``, ``doc_id`` and ``fingerprint``, and the first of its group as ``head``."""
+    """Each row's ``doc``, ``doc_id`` and ``fingerprint``, and its group's first as ``head``."""
     hashed = fingerprint(shingle_words).alias("fingerprint")
     rows = stored(docs.select(doc_key().alias("doc"), "doc_id", hashed))
     with scratch_tables(docs.sparkSession) as save:

@@ -1,6 +1,5 @@
 """Chat windows: the round trip, the budget and the loss mask. All turns here are made up."""
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

@@ -41,7 +41,8 @@ def test_mixed_texts_are_cut_into_spans(spark):
     first, second = made_up.prose(20, 40, SYLLABLES["aa"]), made_up.prose(21, 8, SYLLABLES["bb"])
     texts = [f"{first}. {second} 😀 да{first}", f"{first} ei {first}", "語の日", "αβγ", None, "4 + 4"]
     docs = made_up.documents(spark, list(enumerate(texts)), clashing=True)
-    mixed, stray, japanese, unknown, *letterless = language.identify(docs, model).sort("doc_id").collect()
+    labelled = language.identify(docs, model).sort("doc_id")
+    mixed, stray, japanese, unknown, *letterless = labelled.collect()
     spans = [(mixed.text[start:stop], name) for start, stop, name in mixed.lang_spans]
     assert spans == [(first, "aa"), (second, "bb"), ("да", "ru"), (first, "aa")]
     assert mixed.lang_pred == "aa" and 0.7 < mixed.lang_score < 1
@@ -75,7 +76,7 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, da
 def test_toxicity_is_found_anywhere_in_a_text_and_only_in_that_text(spark):
     # "Zorblat" is a made-up insult.
     texts = [(n, made_up.prose(n, 30) + " zorblat" * (n % 4 == 0)) for n in range(400)]
-    labels = small_frame(spark, [(n, int(n % 4 == 0)) for n in range(400)], "doc_id long, toxic int")
+    labels = spark.range(400).selectExpr("id as doc_id", "int(id % 4 = 0) as toxic")
     model = toxicity.train(made_up.documents(spark, texts, clashing=True), labels, max_rows=300)
     probes = {"nice " * 400_000 + "ZORBLAT!": True, "a zor": False, "blat b": False, None: False}
     docs = small_frame(spark, zip(probes), "text string").coalesce(1)

@@ -47,4 +47,5 @@ def test_longest_matches_are_where_they_are_said_to_be(spark):
     for name, length, doc_id, doc_word, item_word in matches:
         assert texts[doc_id][doc_word:][:length] == items[name][item_word:][:length]
         longer = brute_force.windows(items[name], length + 1)
-        assert not any(w in longer for t in texts.values() for w in brute_force.windows(t, length + 1))
+        for words in texts.values():
+            assert not any(window in longer for window in brute_force.windows(words, length + 1))

@@ -56,7 +56,7 @@ def test_related_licenses_are_told_apart(spark):
         "Licensed under the GNU General Public License, version 3.": ("gpl-3", 1.0),
         "# GNU Lesser General\n# Public License version 3": ("lgpl-3", 1.0),
         "Licensed under CC BY-NC 4.0. All rights reserved.": ("all-rights-reserved,cc-by-nc", 1.0),
-        "This is free, unencumbered software released into the public domain": ("unlicense", 10 / 11),
+        "This is free and unencumbered software, into the public domain": ("unlicense", 10 / 11),
         "All is well.\nOur rights.\nSeats reserved.": ("", 0.0),
         "Filed under the": ("", 0.0),
         "MIT license": ("", 0.0),

@@ -27,7 +27,8 @@ def assert_mixed(report: list, weights: dict, share: float = 1.0) -> None:
 def uneven(spark):
     counts = {"hot": 3000, "mid": 600, "small": 150, "tiny": 4, None: 30}
     rows = [(n, "w " * (1 + n % 17), name) for name, count in counts.items() for n in range(count)]
-    return small_frame(spark, [*rows, (1, None, "blank")], "doc_id long, text string, source string")
+    rows.append((1, None, "blank"))
+    return small_frame(spark, rows, "doc_id long, text string, source string")
 
 
 def test_the_standard_mix_meets_its_targets(spark, any_corpus):

@@ -36,7 +36,8 @@ def test_each_stage_keeps_what_its_operator_decides(spark, request, corpus):
     split_characters = exact - sum(len(text.encode()) for _, text in cut)
     assert 0 <= split_characters <= 6 * sum(found[3] for found in repeats)
 
-    overlap = brute_force.benchmark_overlap(cut, stored_rows(folder, "benchmark", "item_id", "text"))
+    items = stored_rows(folder, "benchmark", "item_id", "text")
+    overlap = brute_force.benchmark_overlap(cut, items)
     assert Counter(clean) == Counter(row for row, found in zip(cut, overlap) if not found[-1])
 
     assert set(mixed) <= set(clean) and 1 < max(Counter(mixed).values()) <= 3

@@ -21,7 +21,8 @@ def test_measures_and_verdicts_match_brute_force(spark, any_corpus):
 def test_verdicts_agree_with_the_labels(spark, sample_tables):
     labels = queries.read_table(spark, sample_tables, "labels")
     judged = queries.document_quality(spark, sample_tables).where("not base_failed")
-    kept = dict(judged.join(labels, "doc_id").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
+    by_label = judged.join(labels, "doc_id").groupBy("quality")
+    kept = dict(by_label.agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] > 0.99 and kept[0] < 0.1
 
 
