@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from hoopmart.llm import chat_template
 from hoopmart.llm.corpus import text
 from hoopmart.llm.spans import SPANS
-from hoopmart.operators.joins import join_null_safe
+from hoopmart.operators.keys import aggregate
 from hoopmart.operators.sequences import OrderedGroups
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -54,7 +54,7 @@ class Budget:
 @dataclass(frozen=True)
 class _Turn:
     position: int
-    is_answer: bool
+    role: str
     parts: list[str]
     token_ids: list[list[int]]
 
@@ -136,16 +136,18 @@ def _segments(conversations: DataFrame, size: int, history: int) -> DataFrame:
     )
     order = ["isnull(turn)", "turn", "role", "text", "arrival"]
     rows = OrderedGroups(rows, ["conv_id"], order).numbered("position")
-    entry = F.struct("position", "role", "text")
-    needed_in = f"sequence((position - 1) div {size}, (position - 1 + {history}) div {size})"
-    segments = (
-        rows.selectExpr("*", f"explode({needed_in}) as segment")
-        .groupBy("conv_id", (F.col("segment") * size + 1).alias("first_turn"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("turns"))
+    entry, own = "struct(position, role, text)", f"(position - 1) div {size}"
+    needed_in = f"explode(sequence({own}, (position - 1 + {history}) div {size})) as segment"
+    turns = rows.selectExpr("conv_id", f"{entry} as entry", needed_in)
+    system = f"max(if(position = 1 and role = 'system', {entry}, null))"
+    systems = (
+        aggregate(rows, ["conv_id"], entry=system, later_segments=f"max({own})")
+        .where("entry is not null and later_segments > 0")
+        .selectExpr("conv_id", "entry", "explode(sequence(1L, later_segments)) as segment")
     )
-    systems = rows.where("position = 1 and role = 'system'")
-    systems = systems.select("conv_id", entry.alias("system"))
-    return join_null_safe(segments, systems.hint("merge"), ["conv_id"], "left")
+    first_turn = (F.col("segment") * size + 1).alias("first_turn")
+    segments = turns.unionByName(systems).groupBy("conv_id", first_turn)
+    return segments.agg(F.sort_array(F.collect_list("entry")).alias("turns"))
 
 
 def _windows(
@@ -154,11 +156,11 @@ def _windows(
     def prepared(turn: dict) -> _Turn:
         parts = chat_template.turn_parts(turn["role"], turn["text"])
         token_ids = [_encode(part, tokenizer) for part in parts]
-        return _Turn(turn["position"], turn["role"] == "assistant", parts, token_ids)
+        return _Turn(turn["position"], turn["role"], parts, token_ids)
 
-    begin = _Turn(0, False, [chat_template.BEGIN], [_encode(chat_template.BEGIN, tokenizer)])
-    system = [prepared(segment["system"])] if segment["system"] else []
-    turns = [prepared(turn) for turn in segment["turns"] if turn["position"] > len(system)]
+    begin = _Turn(0, "", [chat_template.BEGIN], [_encode(chat_template.BEGIN, tokenizer)])
+    turns = list(map(prepared, segment["turns"]))
+    system = [turns.pop(0)] if (turns[0].position, turns[0].role) == (1, "system") else []
     first_new = sum(turn.position < segment["first_turn"] for turn in turns)
     room = budget.tokens - sum(turn.tokens for turn in [begin, *system])
     is_first = segment["first_turn"] == 1
@@ -189,7 +191,7 @@ def _render(context: list[_Turn], new: list[_Turn], learn_stop: bool) -> dict:
     for number, turn in enumerate(context + new):
         parts += turn.parts
         token_ids += turn.token_ids
-        if turn.is_answer and number >= len(context):
+        if turn.role == "assistant" and number >= len(context):
             masked.append((len(parts) - 2, len(parts) if learn_stop else len(parts) - 1))
 
     def spans(pieces: Sequence[Sequence]) -> list[tuple[int, int]]:

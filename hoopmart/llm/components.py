@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopmart.llm.hot_groups import with_minimum
 from hoopmart.llm.scratch import Save
-from hoopmart.session import shuffle_partitions
 
 
 def roots(links: DataFrame, save: Save) -> DataFrame:
@@ -21,18 +21,6 @@ def roots(links: DataFrame, save: Save) -> DataFrame:
     return links.selectExpr("larger as node", "smaller as root")
 
 
-def with_minimum(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Add ``minimum``, the least ``value`` among the rows with the same ``key``.
-
-    Every key is salted, so a task never gets more than its share of a hot one.
-    """
-    salt = F.pmod(F.xxhash64(value), F.lit(shuffle_partitions(rows.sparkSession)))
-    salted = rows.withColumn("salt", salt).repartition(key, "salt")
-    shares = salted.groupBy(key, "salt").agg(F.min(value).alias("minimum"))
-    minima = shares.withColumn("minimum", F.min("minimum").over(Window.partitionBy(key)))
-    return salted.join(minima.hint("merge"), [key, "salt"]).drop("salt")
-
-
 def _large_stars(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to the least of its neighbourhood."""
     both_ways = links.selectExpr("stack(2, larger, smaller, smaller, larger) as (node, neighbour)")

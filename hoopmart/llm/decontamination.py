@@ -57,7 +57,7 @@ class Overlap:
     def clean_documents(self, min_hit_percent: float = MIN_HIT_PERCENT) -> DataFrame:
         """The rows of ``docs`` that are not contaminated, with the same columns."""
         contaminated = self._hits(min_hit_percent).where("contaminated").select("doc")
-        return keyed_rows(self.docs).join(stored(contaminated), "doc", "left_anti").select("row.*")
+        return keyed_rows(self.docs).join(contaminated, "doc", "left_anti").select("row.*")
 
     def longest_matches(self) -> DataFrame:
         """Each item's longest verbatim match, of ``n_words`` words, and one place where it is.
@@ -77,7 +77,7 @@ class Overlap:
         hit = union_all(self.found).where("size(items) > 0")
         hit = hit.groupBy("doc", "n_words").agg(*gathered)
         enough = 100 * F.size("hit_words").cast("long") >= min_hit_percent * F.col("n_words")
-        return hit.select("doc", "hit_words", "items", enough.alias("contaminated"))
+        return stored(hit.select("doc", "hit_words", "items", enough.alias("contaminated")))
 
 
 def find_overlap(

@@ -106,7 +106,7 @@ def scan_licenses(
 
     blocks = scanned.select("doc", F.inline("blocks"))
     matches = _containment_join(blocks, notice_tokens, len(vocabulary), min_containment)
-    rows = scanned.join(_by_document(matches).hint("merge"), "doc", "left")
+    rows = scanned.join(stored(_by_document(matches)).hint("merge"), "doc", "left")
     rows = rows.withColumn("matches", F.coalesce("matches", F.array().cast(_MATCHES)))
     return rows.selectExpr(
         "doc_id",

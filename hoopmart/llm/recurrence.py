@@ -11,13 +11,14 @@ of all documents share does not crowd its bucket.
 
 from __future__ import annotations
 
-import hashlib
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -29,7 +30,7 @@ MARKS_PER_BUCKET = 1_500_000
 
 _MATCHES = pa.schema(
     {
-        "shard": pa.binary(),
+        "shard": pa.int64(),
         "starts": pa.binary(),
         "widths": pa.binary(),
         "docs": pa.list_(pa.binary()),
@@ -71,9 +72,10 @@ def matching_spans(
     buckets = max(shuffle_partitions(texts.sparkSession), -(-marks // MARKS_PER_BUCKET))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in shards.shard_rows(batch["text"], 2 * shards.SHARD_BYTES):
-                yield from _pack(batch["doc"][rows], mark(batch[rows]), buckets, digest)
+        size = 2 * shards.SHARD_BYTES
+        cut = (batch[rows] for batch in batches for rows in shards.shard_rows(batch["text"], size))
+        for name, shard in enumerate(cut, TaskContext.get().partitionId() << 32):
+            yield from _pack(name, shard["doc"], mark(shard), buckets, digest)
 
     # The sort gives a task that runs again the same shards, in whatever order its rows arrive.
     sent = texts.sortWithinPartitions("doc").mapInArrow(send, from_arrow_schema(_SENT))
@@ -84,11 +86,9 @@ def matching_spans(
 
 
 def _pack(
-    docs: pa.Array, marks: Marks, buckets: int, digest: type[np.integer]
+    name: int, docs: pa.Array, marks: Marks, buckets: int, digest: type[np.integer]
 ) -> Iterator[pa.RecordBatch]:
     """A shard's directory row, then a row of its distinct fingerprints for each bucket."""
-    keys = docs.to_pylist()
-    name = hashlib.blake2b(b"".join(keys), digest_size=16).digest()
     starts, widths = marks.starts.astype(np.uint32), marks.widths.astype(np.uint16)
     order = np.argsort(marks.routes)
     firsts = np.flatnonzero(shards.changes(marks.routes[order], marks.digests[order]))
@@ -100,9 +100,9 @@ def _pack(
         shard=[name],
         starts=[starts[settled].tobytes()],
         widths=[widths[settled].tobytes()],
-        docs=[keys],
+        docs=[docs.to_pylist()],
         bounds=[marks.bounds],
-        bucket=[int.from_bytes(name) % buckets],
+        bucket=[zlib.crc32(name.to_bytes(8)) % buckets],
     )
 
     sent = order[firsts]

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.llm import golay, shards
-from hoopmart.llm.components import roots, with_minimum
+from hoopmart.llm.components import roots
 from hoopmart.llm.corpus import doc_key, keyed_rows
+from hoopmart.llm.hot_groups import with_group_sizes, with_minimum
 from hoopmart.llm.scratch import Save, scratch_tables, stored
 from hoopmart.operators.joins import hot_keys, salted_join
 from hoopmart.operators.keys import first_per_key
@@ -77,7 +78,7 @@ def links(fingerprints: DataFrame, max_distance: int, save: Save) -> DataFrame:
     keyed = save(fingerprints.select("fingerprint", _fuzzy_keys().alias("keys")))
     keyed = keyed.select("fingerprint", F.explode("keys").alias("key"))
     sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    shared = save(keyed.join(sizes.hint("merge"), "key"))
+    shared = save(with_group_sizes(keyed, save(sizes), "key"))
 
     few = shared.where(F.col("size") <= CROWDED_KEY)
     others = few.selectExpr("key", "fingerprint as smaller").hint("merge")

@@ -58,13 +58,16 @@ def test_awkward_and_empty_tables_read_back_whole(spark):
     assert_rows(queries.chat_round_trip(table.limit(0)), [])
 
 
-def test_windows_of_a_huge_conversation_keep_budget_system_turn_and_history(spark, monkeypatch):
+def test_a_huge_conversation_is_shared_out_and_keeps_its_budget(spark, monkeypatch, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr(joins, "MIN_SHARE_ROWS", 100)
     rows = dialogue(1, 1000) + dialogue(2, 50) + dialogue(3, 51)
     tokenizer, budget = chat.load_tokenizer(), chat.Budget(120, history_turns=2, history_tokens=40)
     table = small_frame(spark, rows, COLUMNS)
     windows = chat.format_windows(table, tokenizer, budget, segment_turns=50).cache()
     assert_rows(digests(chat_audit.read_back(windows)), brute_force.chat_digests(rows))
+    tasks = windows.where("conv_id = 1").selectExpr("spark_partition_id()").distinct()
+    assert tasks.count() > 4
 
     said = [row[2:] for row in dialogue(1, 1000)]
     found = windows.where("conv_id = 1 and first_turn > 1").collect()
