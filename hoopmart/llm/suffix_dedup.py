@@ -12,7 +12,8 @@ per *piece*, a run of windows with one anchor. Three things follow, and none cha
 - A suffix with a unique anchor is discarded before any text is shuffled.
 - Identical pieces would tie throughout, so the earliest is ranked for all. This is what keeps a
   huge group of copies from meeting in one task.
-- Ties never span anchors, so one shuffle by anchor serves all the sorts.
+- Ties never span anchors, so one shuffle by anchor serves all the sorts. The pieces of a hot
+  anchor, as at the edge of a very common passage, are first cut again by longer anchors.
 
 Hashes only decide which suffixes meet. Whether they are equal is decided by their bytes.
 """
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 
 from hoopmart.llm import shards
 from hoopmart.llm.corpus import keyed_texts, unused_name
+from hoopmart.llm.hot_groups import with_group_sizes
 from hoopmart.llm.recurrence import Marks, matching_spans
 from hoopmart.llm.scratch import Save, scratch_tables, stored
 from hoopmart.llm.spans import outside, with_covered
@@ -40,7 +42,6 @@ from hoopmart.session import shuffle_partitions
 MIN_BYTES = 100
 # The first sort compares prefixes of up to so many bytes directly.
 SEED_BYTES = 32
-# An anchor with more distinct pieces is hot, and its windows are spread by their whole content.
 HOT_ANCHOR_PIECES = 256
 TEXT_BYTES_PER_TASK = 1 << 20
 # In periodic text the anchor moves with every window. So many such windows make one piece.
@@ -90,20 +91,20 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, name: str = "repea
     with scratch_tables(docs.sparkSession) as save:
         suspects = save(_windows_with_shared_anchors(texts, min_bytes))
         stretches = save(_earliest(_text_of(suspects, texts, min_bytes)))
-        pieces = save(_earliest(_cut_into_pieces(stretches, min_bytes), "anchor", "periodic"))
-        tied = save(_tied_pieces(pieces))
-        hot = tied.where(F.col("tied") > HOT_ANCHOR_PIECES)
-
         # A suspect window is a repeat unless it is in the earliest of its identical pieces, and
         # then it is one only if the ranking finds it at an earlier place.
+        steps, rivals = [_steps(suspects.select("doc", F.inline("spans")), F.col("stop"), 1)], []
         stop = F.col("start") + _window_count(min_bytes)
-        steps = [
-            _steps(suspects.select("doc", F.inline("spans")), F.col("stop"), 1),
-            _steps(pieces, stop, -1),
-            _later_windows(tied.where(F.col("tied") <= HOT_ANCHOR_PIECES), min_bytes, save),
-            _steps(hot, stop, 1),
-            _steps(_earliest(_single_windows(hot, min_bytes)), stop, -1),
-        ]
+        for choices in _anchor_choices(min_bytes):
+            pieces = save(_distinct_pieces(stretches, min_bytes, choices))
+            tied = save(with_group_sizes(pieces, save(_recurring_anchors(pieces)), "anchor"))
+            is_hot = (F.col("size") > HOT_ANCHOR_PIECES) & F.lit(choices > 1)
+            stretches = tied.where(is_hot)
+            steps += [_steps(pieces, stop, -1), _steps(stretches, stop, 1)]
+            rivals.append(tied.where(~is_hot))
+            if stretches.isEmpty():
+                break
+        steps.append(_later_windows(union_all(rivals), min_bytes, save))
         windows = stored(_spans_between(union_all(steps)))
     return with_covered(docs, windows, min_bytes, name)
 
@@ -175,25 +176,28 @@ def _later_windows(pieces: DataFrame, window: int, save: Save) -> DataFrame:
 
 def _windows_with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     """The ``spans`` of each ``doc`` in which windows start whose anchor occurs more than once."""
+    choices = _anchor_choices(window)[0]
 
     def mark(batch: pa.RecordBatch) -> Marks:
         shard = shards.Shard.of_bytes(batch["text"].to_pylist())
-        starts, stops, anchors = _anchored_runs(shard, window)
+        starts, stops, anchors = _anchored_runs(shard, window, choices)
         everywhere = np.ones(len(starts), bool)
         return Marks(shard.bounds, starts, stops - starts, anchors, anchors, everywhere)
 
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    return matching_spans(texts, mark, 2 * size // (_anchor_choices(window) + 1), np.uint32)
+    return matching_spans(texts, mark, 2 * size // (choices + 1), np.uint32)
 
 
-def _anchor_choices(window: int) -> int:
-    """At how many offsets of a window its anchor can start."""
-    return window // 3 + 1
+def _anchor_choices(window: int) -> list[int]:
+    """At how many offsets of a window ever longer anchors can start. The last is the window."""
+    choices = [window // 3 + 1]
+    while choices[-1] > 1:
+        choices.append(max(1, choices[-1] // 5))
+    return choices
 
 
-def _anchored_runs(shard: shards.Shard, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _anchored_runs(shard: shards.Shard, window: int, choices: int) -> tuple[np.ndarray, ...]:
     """The start, stop and anchor hash of each run of windows whose anchor is at one place."""
-    choices = _anchor_choices(window)
     whole = np.ones(len(shard.units), bool)
     tails = np.minimum(np.diff(shard.bounds), window)
     whole[shards.ranges(shard.bounds[1:] - tails, tails)] = False
@@ -227,18 +231,19 @@ def _text_of(windows: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     return found.select("doc", F.inline_outer(F.transform("spans", stretch)))
 
 
-def _cut_into_pieces(stretches: DataFrame, window: int) -> DataFrame:
+def _distinct_pieces(stretches: DataFrame, window: int, choices: int) -> DataFrame:
     spread = stretches.repartition(_tasks_for(stretches), "doc", "start")
     schema = "anchor long, periodic boolean, bytes binary, doc binary, start int"
-    return spread.mapInArrow(partial(_pieces, window=window), schema)
+    pieces = spread.mapInArrow(partial(_cut, window=window, choices=choices), schema)
+    return _earliest(pieces, "anchor", "periodic")
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], window: int, choices: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in shards.shard_rows(batch["bytes"]):
             stretches = batch[rows]
             shard = shards.Shard.of_bytes(stretches["bytes"].to_pylist())
-            starts, stops, anchors = _anchored_runs(shard, window)
+            starts, stops, anchors = _anchored_runs(shard, window, choices)
             owner = shards.owners(shard.bounds, starts)
             offsets = starts - shard.bounds[owner]
             opens = shards.changes(owner, anchors, offsets // _PERIODIC_WINDOWS)
@@ -258,18 +263,10 @@ def _pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
             )
 
 
-def _tied_pieces(pieces: DataFrame) -> DataFrame:
-    """The pieces whose anchor recurs, in another or in themselves, and how many are ``tied``."""
-    ties = aggregate(pieces, ["anchor"], tied="count(1)", periodic="bool_or(periodic)")
-    ties = ties.where("tied > 1 or periodic").drop("periodic")
-    return pieces.drop("periodic").join(ties.hint("merge"), "anchor")
-
-
-def _single_windows(pieces: DataFrame, window: int) -> DataFrame:
-    shift = F.explode(F.sequence(F.lit(0), _window_count(window) - 1))
-    return pieces.withColumn("shift", shift).selectExpr(
-        "doc", "start + shift as start", f"substring(bytes, shift + 1, {window}) as bytes"
-    )
+def _recurring_anchors(pieces: DataFrame) -> DataFrame:
+    """The anchors that recur, in several pieces or within one, with their pieces as ``size``."""
+    anchors = aggregate(pieces, ["anchor"], size="count(1)", periodic="bool_or(periodic)")
+    return anchors.where("size > 1 or periodic").drop("periodic")
 
 
 def _earliest(stretches: DataFrame, *carried: str) -> DataFrame:
