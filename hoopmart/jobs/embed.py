@@ -147,6 +147,8 @@ def reembed_store(
 
 def merge_vector_updates(store: StoredTable, updates: DataFrame, size: int = VECTOR_SIZE) -> None:
     """Upsert records that were embedded elsewhere, leaving out the invalid ones."""
+    if (stored := store.edition().properties.get("size", size)) != size:
+        raise ModelMismatch(f"the store has vectors of {stored} numbers, not of {size}")
     store.upsert(vector_store.latest_valid_updates(updates, size))
 
 

@@ -27,7 +27,7 @@ class TableSpec:
     ``fields`` are the columns that a source must deliver and ``stamps`` those that loading adds.
     Derived tables declare neither, because their columns follow from their query. ``part`` is a
     SQL expression that sorts the rows into parts, which can be read and replaced one by one.
-    A ``clustered`` table is written in the order of its key, which pays if it takes upserts.
+    ``changed_together`` names columns in which the rows of one upsert tend to be close.
     """
 
     layer: str
@@ -37,7 +37,7 @@ class TableSpec:
     fields: tuple[Field, ...] = ()
     stamps: tuple[Field, ...] = ()
     part: str = "'all'"
-    clustered: bool = False
+    changed_together: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -160,7 +160,6 @@ VECTOR_STORE = TableSpec(
     "The summary and vector of each team and player",
     key=ENTITY_KEY,
     fields=(*_ENTITY, _EMBEDDING, _EMBEDDED_AT),
-    clustered=True,
 )
 VECTOR_CACHE = TableSpec(
     "raw",
@@ -242,7 +241,7 @@ TEAM_STAGING = TableSpec(
     "The latest typed line of each team in each game",
     key=("game_id", "team_id"),
     part="season",
-    clustered=True,
+    changed_together=("game_date",),
 )
 PLAYER_STAGING = TableSpec(
     "staging",
@@ -250,7 +249,7 @@ PLAYER_STAGING = TableSpec(
     "The latest typed line of each player in each game",
     key=("game_id", "player_id"),
     part=season_year("game_date"),
-    clustered=True,
+    changed_together=("game_date",),
 )
 
 TEAM_MART = TableSpec(
@@ -286,14 +285,13 @@ GAME_RESULTS_MART = TableSpec(
     "Both sides of each complete game",
     key=("game_id",),
     part="season",
-    clustered=True,
+    changed_together=("game_date",),
 )
 STREAMED_VECTORS = TableSpec(
     "marts",
     "streamed_embeddings",
     "The vector of the latest queued record of each entity",
     key=ENTITY_KEY,
-    clustered=True,
 )
 WEEKLY_LOADS_MART = TableSpec(
     "marts", "mart_weekly_loads", "Volume and lateness of the feed per week", key=("week_start",)

@@ -8,7 +8,7 @@ current when it was read. Each table expects one writer at a time.
 
 Rows are partitioned by their table's ``part``, usually the season, and by the ``batch`` that wrote
 them. An upsert writes again only the files that hold one of its keys, and the note retires those.
-Tables that take upserts keep each file to a narrow range of keys, so that these files are few.
+What it writes again is clustered by date or key, so the next corrections touch fewer files.
 """
 
 from __future__ import annotations
@@ -70,8 +70,7 @@ class Edition:
     @property
     def is_live(self) -> str:
         """A SQL condition on a row's file. Spark applies it to the listing, before it reads."""
-        names = ", ".join(map(repr, sorted(self.retired)))
-        return f"{_FILE_OF_ROW} not in ({names})" if names else "true"
+        return f"not {_is_in(self.retired)}"
 
 
 class StoredTable:
@@ -117,9 +116,10 @@ class StoredTable:
         return self._scan(edition, lambda each: parts is None or each.part in parts)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that have one of ``keys``. Files outside the span of those are skipped."""
-        keys, span = _measured(keys)
-        return self.read().where(span).join(keys, keys.columns, "left_semi")
+        """The rows that have one of ``keys``. Only the files that hold one are read in full."""
+        edition, (keys, span) = self.edition(), _measured(keys)
+        stored = self._scan_files(edition, self._files_holding(edition, keys, span))
+        return stored.join(keys, keys.columns, "left_semi")
 
     def create(self) -> None:
         """Publish the table empty, with its declared columns, unless it exists."""
@@ -186,16 +186,15 @@ class StoredTable:
             holders = self._files_holding(edition, keys, span)
             if not holders and rows.isEmpty():
                 return
-        folders = set(map(_folder_of, holders))
         if holders:
-            stored = self._scan(edition, lambda partition: partition.folder in folders)
-            stored = stored.where(F.expr(_FILE_OF_ROW).isin(holders))
+            stored = self._scan_files(edition, holders)
             touched = touched.unionByName(stored.join(keys, key, "left_semi"))
             rows = merge_by_key(stored, rows, keys, version)
-        written = self._write(rows, edition.number + 1)
+        written = self._write(rows, edition.number + 1, clustered=bool(holders))
         grown = replace(edition, partitions=written | edition.partitions)
         upcoming = self._retire(grown, holders)
         if before_publish:
+            folders = set(map(_folder_of, holders))
             changed = {p.part for p in grown.partitions if p in written or p.folder in folders}
             affected = self._scan(upcoming, lambda partition: partition.part in changed)
             before_publish(affected, changed, affected if touched is None else touched)
@@ -224,8 +223,15 @@ class StoredTable:
             return small_frame(self.spark, [], edition.schema.toNullable().toDDL())
         return self.spark.read.schema(edition.schema).parquet(*folders).where(edition.is_live)
 
+    def _scan_files(self, edition: Edition, files: set[str]) -> DataFrame:
+        folders = set(map(_folder_of, files))
+        rows = self._scan(edition, lambda partition: partition.folder in folders)
+        return rows.where(_is_in(files))
+
     def _files_holding(self, edition: Edition, keys: DataFrame, span: Column) -> set[str]:
         """Found from the key columns alone, skipping files that lie outside the keys' ``span``."""
+        if not edition.partitions:
+            return set()
         stored = self._scan(edition, lambda _: True).where(span)
         located = stored.selectExpr(*keys.columns, f"{_FILE_OF_ROW} as file")
         found = located.join(keys, keys.columns, "left_semi").select("file").distinct()
@@ -234,19 +240,26 @@ class StoredTable:
     def _retire(self, edition: Edition, files: set[str]) -> Edition:
         """``edition`` without ``files``. A partition that has no other file left goes whole."""
         retired, root = edition.retired | files, Folder(self.spark, self.path)
-        counts, folders = Counter(map(_folder_of, retired)), set(map(_folder_of, files))
-        spent = {each for each in folders if counts[each] == root.count(f"{each}/*.parquet")}
+        counts = Counter(map(_folder_of, retired))
+
+        def is_spent(folder: str) -> bool:
+            pattern = f"{folder}/*.parquet"
+            return root.count(pattern) <= counts[folder] and retired.issuperset(root.glob(pattern))
+
+        spent = set(filter(is_spent, set(map(_folder_of, files))))
         return replace(
             edition,
             partitions=frozenset(each for each in edition.partitions if each.folder not in spent),
             retired=frozenset(file for file in retired if _folder_of(file) not in spent),
         )
 
-    def _write(self, rows: DataFrame, batch: str | int) -> frozenset[Partition]:
+    def _write(
+        self, rows: DataFrame, batch: str | int, clustered: bool = False
+    ) -> frozenset[Partition]:
         part = F.expr(f"coalesce(string({self.spec.part}), 'unknown')")
         rows = rows.withColumns({"part": part, "batch": F.lit(str(batch))})
-        if self.spec.clustered:
-            order = ["part", *self.spec.key]
+        if clustered:
+            order = ["part", *self.spec.changed_together, *self.spec.key]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         write = f"data-{uuid.uuid4().hex}"
         rows.write.partitionBy("part", "batch").parquet(f"{self.path}/{write}")
@@ -285,5 +298,9 @@ def _measured(keys: DataFrame) -> tuple[DataFrame, Column]:
     return F.broadcast(keys) if fits_broadcast(size) else keys, span
 
 
+def _is_in(files: Collection[str]) -> str:
+    return f"{_FILE_OF_ROW} in ({', '.join(map(repr, sorted(files)))})" if files else "false"
+
+
 def _folder_of(file: str) -> str:
     return file.rpartition("/")[0]

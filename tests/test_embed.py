@@ -18,7 +18,7 @@ from hoopmart.models.offline import (
 from hoopmart.plans import vector_store
 from hoopmart.queries import embeddings
 from hoopmart.queries.common import read_inputs, working_copy
-from hoopmart.schemas import PENDING_SUMMARIES, VECTOR_CACHE, VECTOR_STORE
+from hoopmart.schemas import PENDING_SUMMARIES, VECTOR_CACHE, VECTOR_STORE, VECTOR_UPDATES
 from hoopmart.session import small_frame
 from hoopmart.sources.tables import scratch_table
 from tests import made_up
@@ -114,6 +114,8 @@ def test_a_refresh_refuses_a_model_that_did_not_make_the_store(spark, store, cac
     other = replace(HASHING_MODEL, model_id="other")
     with pytest.raises(embed.ModelMismatch, match="other"):
         embed.embed_records(records(spark, 4), store, cache, other)
+    with pytest.raises(embed.ModelMismatch, match="48"):
+        embed.merge_vector_updates(store, made_up.frame(spark, VECTOR_UPDATES, []), size=48)
     imported = scratch_table(spark, VECTOR_STORE).replace(store.read())
     embed.require_model(imported, HASHING_MODEL)
     with pytest.raises(embed.ModelMismatch, match="'size': 64"):

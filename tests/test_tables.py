@@ -45,9 +45,9 @@ def stop(*_):
 @pytest.mark.parametrize("spec", [SCORES, LOG], ids=["a season", "a table without parts"])
 def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path, settings, spec):
     settings("spark.sql.files.maxRecordsPerFile", "10")
-    table = StoredTable(spark, replace(spec, clustered=True), str(tmp_path))
+    table = StoredTable(spark, spec, str(tmp_path))
     rows = spark.range(100).selectExpr("id", "'a' as season", "1L as version")
-    table.replace(rows.repartition(7))
+    table.replace(rows.coalesce(1))
 
     def written_by(condition: str) -> list[int]:
         before = set(tmp_path.rglob("*.parquet"))
