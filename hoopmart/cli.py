@@ -95,6 +95,12 @@ def ask(warehouse: Warehouse, options: Options) -> None:
     print(found.answers.first().answer)
 
 
+def compact(warehouse: Warehouse, _: Options) -> None:
+    """Merge the folders that nightly runs and streams have added to each table."""
+    for spec in schemas.STORED_TABLES:
+        warehouse.table(spec).compact()
+
+
 def unused_folders(warehouse: Warehouse, _: Options) -> None:
     """List the folders that no table uses any more."""
     for folder in warehouse.unused_folders():
@@ -141,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     asking = command(ask)
     asking.add_argument("question")
     asking.add_argument("--top-k", type=int, default=DEFAULT_TOP_K)
+    command(compact)
     command(unused_folders)
     return parser
 

@@ -1,7 +1,7 @@
 """Sparse ridge regression to a guaranteed accuracy, with any number of unknowns.
 
 The method is conjugate gradients (Hestenes and Stiefel, 1952) with a diagonal preconditioner.
-Every vector is a table, and only a few sums per step reach the driver.
+Every vector is a table, and only a few sums per step are collected.
 """
 
 from __future__ import annotations

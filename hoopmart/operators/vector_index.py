@@ -6,8 +6,8 @@ to its nearest regions, then to the nearest cells in those, and scores their vec
 
 How many regions and cells a query visits is measured for each scope against exact search, so
 vectors that cluster poorly make searches slower rather than worse. Centres are tables like the
-vectors, and every step is a co-grouping in bounded blocks. Nothing passes through the driver, and a
-search works for a handful of questions as it does for the whole store against itself.
+vectors, and every step is a co-grouping in bounded blocks. Nothing is collected, and a search
+works for a handful of questions as it does for the whole store against itself.
 """
 
 from __future__ import annotations

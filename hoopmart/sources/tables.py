@@ -132,7 +132,7 @@ class StoredTable:
         properties: Mapping[str, str | int] | None = None,
         check: Callable[[], None] | None = None,
     ) -> StoredTable:
-        """Make ``rows`` the whole table. Replacing it with its own rows compacts it.
+        """Make ``rows`` the whole table.
 
         ``check`` runs once the rows are written. If it fails, the table stays as it was.
         """
@@ -200,6 +200,19 @@ class StoredTable:
             before_publish(affected, changed, affected if touched is None else touched)
         self._publish(replace(upcoming, properties={**edition.properties, **(properties or {})}))
 
+    def compact(self) -> None:
+        """Merge each part that lies in several folders into one, so that the note stays short.
+
+        This forgets the names of batches, so let a stopped stream finish its batch first.
+        """
+        edition = self.edition()
+        folders = Counter(partition.part for partition in edition.partitions)
+        scattered = {part for part, count in folders.items() if count > 1}
+        if scattered:
+            written = self._write(self.read(scattered), FULL_BUILD, clustered=True)
+            kept = {each for each in edition.partitions if each.part not in scattered}
+            self._publish(replace(edition, partitions=written | kept))
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier or stopped writes, which may be removed while no job is running."""
         unused = self._find_partitions("data-*") - self.edition().partitions
@@ -247,11 +260,8 @@ class StoredTable:
             return root.count(pattern) <= counts[folder] and retired.issuperset(root.glob(pattern))
 
         spent = set(filter(is_spent, set(map(_folder_of, files))))
-        return replace(
-            edition,
-            partitions=frozenset(each for each in edition.partitions if each.folder not in spent),
-            retired=frozenset(file for file in retired if _folder_of(file) not in spent),
-        )
+        kept = frozenset(each for each in edition.partitions if each.folder not in spent)
+        return replace(edition, partitions=kept, retired=retired)
 
     def _write(
         self, rows: DataFrame, batch: str | int, clustered: bool = False
@@ -275,11 +285,12 @@ class StoredTable:
 
     def _publish(self, edition: Edition) -> None:
         """Make ``edition``, which still has the number of the one it was made from, the next."""
+        folders = {partition.folder for partition in edition.partitions}
         note = vars(edition) | {
             "number": edition.number + 1,
             "schema": edition.schema and edition.schema.toNullable().jsonValue(),
             "partitions": sorted(edition.partitions),
-            "retired": sorted(edition.retired),
+            "retired": sorted(file for file in edition.retired if _folder_of(file) in folders),
         }
         self._notes.create_text(f"{note['number']:010d}.json", json.dumps(note))
 

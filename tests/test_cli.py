@@ -11,6 +11,7 @@ def test_from_feed_to_answer(warehouse, data_root, tmp_path, capsys):
     responses = data_root / "sf0.01" / "feed_responses.parquet"
     assert "mart_player_season_stats" in run("nightly", responses)
     assert "2024-25" in run("backfill", responses, "--first", "2024-25")
+    run("compact")
     assert "mart_team_season_stats" in run("run-models", "--view", "mart_team_season_stats")
     assert run("data-tests").count("pass") == 5
     assert "'unchanged': 0" in run("refresh-embeddings")

@@ -68,6 +68,14 @@ def test_new_keys_cause_no_old_row_to_be_written_again(table, scores):
     assert rows_of(table.read()) == [*START, (4, "b", 1), (5, "b", 1)]
 
 
+def test_compacting_merges_only_the_scattered_parts(table, scores):
+    table.upsert(scores((4, "b", 1)), properties={"unit": "points"})
+    table.compact()
+    assert len(table.edition().partitions) == 3 and table.edition().properties == {"unit": "points"}
+    assert ["/part=b/" in folder for folder in table.unused_folders()] == [True, True]
+    assert rows_of(table.read()) == [*START, (4, "b", 1)]
+
+
 def test_a_row_that_moves_leaves_no_copy(table, scores):
     table.upsert(scores((1, None, 2), (3, "b", 2)))
     assert rows_of(table.read()) == [(1, None, 2), (2, "b", 1), (3, "b", 2)]
