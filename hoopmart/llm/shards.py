@@ -103,7 +103,9 @@ def _in_word(units: np.ndarray) -> np.ndarray:
     return (units != 32) & ((units < 9) | (units > 13))
 
 
-def per_text(work: Callable[..., pa.Array], result: str, *others: Column) -> Column:
+def per_text(
+    work: Callable[..., pa.Array], result: str, *others: Column, shard_bytes: int = SHARD_BYTES
+) -> Column:
     """A column of the SQL type ``result``, which ``work`` computes shard by shard.
 
     ``work`` gets the texts as a list of UTF-8 bytes, and the same rows of ``others``.
@@ -113,7 +115,7 @@ def per_text(work: Callable[..., pa.Array], result: str, *others: Column) -> Col
     def by_shard(texts: pa.Array, *columns: pa.Array) -> pa.Array:
         results = (
             work(texts[rows].to_pylist(), *(column[rows] for column in columns))
-            for rows in shard_rows(texts)
+            for rows in shard_rows(texts, shard_bytes)
         )
         return pa.concat_arrays([part.cast(result_type) for part in results])
 

@@ -14,9 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hoopmart.llm import shards
 from hoopmart.llm.corpus import text_bytes
@@ -30,6 +31,8 @@ CANDIDATES = 1 << 17
 FEATURES = 2048
 RIDGE = 0.5
 ROWS_PER_TASK = 2000
+# Every character takes several 64-bit numbers here, so shards are smaller than usual.
+_SHARD_BYTES = shards.SHARD_BYTES // 8
 
 
 @dataclass(frozen=True)
@@ -79,7 +82,8 @@ def score(model: ToxicityModel) -> Column:
         rows, columns = _present(texts, lengths, ngrams)
         return pa.array(np.bincount(rows, weights[columns], len(texts)))
 
-    return 1 / (1 + F.exp(-model.bias - shards.per_text(evidence, "double")))
+    log_odds = model.bias + shards.per_text(evidence, "double", shard_bytes=_SHARD_BYTES)
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -107,7 +111,7 @@ def _telling_ngrams(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * len(candidates), np.int64)
         for batch in batches:
-            for part in shards.shard_rows(batch["text"]):
+            for part in shards.shard_rows(batch["text"], _SHARD_BYTES):
                 rows, columns = _present(batch["text"][part].to_pylist(), lengths, candidates)
                 cells = 2 * columns + batch["toxic"][part].to_numpy()[rows]
                 counts += np.bincount(cells, minlength=len(counts))
@@ -130,13 +134,19 @@ def _fit(sample: DataFrame, total: int, naive: ToxicityModel, save: Save) -> Tox
     lengths, ngrams, ratios = naive.lengths, naive.ngrams, naive.weights
 
     def scaled(texts: list[bytes]) -> pa.Array:
-        matrix = np.zeros((len(texts), len(ngrams)), np.float32)
         rows, columns = _present(texts, lengths, ngrams)
-        matrix[rows, columns] = ratios[columns]
-        return pa.FixedSizeListArray.from_arrays(pa.array(matrix.ravel()), len(ngrams))
-
-    examples = save(sample.select("toxic", shards.per_text(scaled, "array<float>").alias("scaled")))
-    examples = examples.select("toxic", array_to_vector(F.col("scaled")).alias("features"))
+        return shards.structs(
+            type=np.zeros(len(texts), np.int8),
+            size=np.full(len(texts), len(ngrams)),
+            indices=shards.lists(rows, len(texts), columns),
+            values=shards.lists(rows, len(texts), ratios[columns]),
+        )
+
+    # Parquet stores a sparse vector as this struct, so the table can be read back as vectors.
+    sparse = shards.per_text(scaled, VectorUDT.sqlType().simpleString(), shard_bytes=_SHARD_BYTES)
+    files = save(sample.select(F.col("toxic").cast("int"), sparse.alias("features"))).inputFiles()
+    schema = StructType().add("toxic", "integer").add("features", VectorUDT())
+    examples = sample.sparkSession.read.schema(schema).parquet(*files)
     regression = LogisticRegression(
         labelCol="toxic", regParam=RIDGE / total, standardization=False, maxIter=50
     )
@@ -165,7 +175,7 @@ def _present(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text and one of ``ngrams`` that it has, both by their number."""
     # A small table of leading bits rules out most n-grams before they are looked up.
-    bits = len(ngrams).bit_length() + 6
+    bits = len(ngrams).bit_length() + 5
     possible = np.zeros(1 << bits, bool)
     possible[ngrams >> (64 - bits)] = True
     rows, columns = [], []
