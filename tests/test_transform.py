@@ -110,8 +110,8 @@ def test_a_stopped_night_can_be_run_again(spark, warehouse, monkeypatch, stopped
     responses = frame(spark, FEED_RESPONSES, [response(1, RAW_TEAM_LOGS, [new])])
     write = StoredTable._write
 
-    def write_or_stop(table, *arguments):
-        folders = write(table, *arguments)
+    def write_or_stop(table, *arguments, **options):
+        folders = write(table, *arguments, **options)
         if table.spec == stopped_at:
             raise InterruptedError
         return folders
