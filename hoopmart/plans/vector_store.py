@@ -145,3 +145,16 @@ def current_directions(store: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
     """The latest usable vector of each entity, scaled to length 1, as ``direction``."""
     scaled = f"{unit_vector('embedding')} as direction"
     return current_vectors(store, size).selectExpr(*ENTITY_KEY, scaled)
+
+
+def model_fit(vectors: DataFrame, model_id: str, size: int) -> DataFrame:
+    """Per ``table_name``, ``model_id`` and size, how many ``vectors`` fit the store's model."""
+    sized = vectors.selectExpr("*", "bigint(array_size(embedding)) as vector_size")
+    status = (
+        F.when(F.isnull("vector_size"), "no_vector")
+        .when(~F.col("model_id").eqNullSafe(model_id), "wrong_model")
+        .when(F.col("vector_size") != size, "wrong_size")
+        .otherwise("ok")
+    )
+    counts = aggregate(sized, ["table_name", "model_id", "vector_size"], row_count="count(1)")
+    return counts.withColumn("status", status)

@@ -8,6 +8,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoopmart.jobs import embed
 from hoopmart.models.configured import embedding_model
@@ -15,6 +16,7 @@ from hoopmart.models.embedding import EmbeddingFailed, embed_column, embed_disti
 from hoopmart.models.offline import HASHING_MODEL, RefusesFirstCall, RunsOutOfCredit, VirtualClock
 from hoopmart.models.quota import Quota
 from hoopmart.operators.joins import lookup
+from hoopmart.operators.keys import union_all
 from hoopmart.plans import summaries, vector_store
 from hoopmart.plans.marts import (
     MART_MODELS,
@@ -37,6 +39,7 @@ from hoopmart.schemas import (
     ENTITY_KEY,
     PENDING_SUMMARIES,
     PLAYER_MART,
+    QUESTIONS,
     TEAM_MART,
     VECTOR_CACHE,
     VECTOR_SIZE,
@@ -46,6 +49,7 @@ from hoopmart.schemas import (
 from hoopmart.session import in_parallel
 from hoopmart.sources.inputs import read_input
 from hoopmart.sources.tables import StoredTable
+from hoopmart.sources.tables import scratch_table
 from hoopmart.sources.warehouse import Warehouse, scratch_warehouse
 
 SEASON_END = datetime(2026, 4, 15)
@@ -123,6 +127,26 @@ def upsert_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def store_model_check(
+    spark: SparkSession, data_dir: str, model_id: str = "embed-v2", size: int = VECTOR_SIZE
+) -> DataFrame:
+    """Record which model made the store, and count the vectors of each table by whether they fit.
+
+    Refreshing or asking such a store with another model then fails before it does anything.
+    """
+    rows, cache, questions = read_inputs(spark, data_dir, VECTOR_STORE, VECTOR_CACHE, QUESTIONS)
+    store = scratch_table(spark, VECTOR_STORE).replace(rows, {"model_id": model_id, "size": size})
+    record = store.edition().properties
+    recorded = F.lit(record["model_id"]).alias("model_id")
+    tables = {
+        VECTOR_STORE.name: store.read().select(recorded, "embedding"),
+        VECTOR_CACHE.name: cache.select("model_id", "embedding"),
+        QUESTIONS.name: questions.select(recorded, "embedding"),
+    }
+    named = (table.withColumn("table_name", F.lit(name)) for name, table in tables.items())
+    return vector_store.model_fit(union_all(named), **record)
+
+
 def prune_embedding_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the vector cache, and return the entries that stay with what uses them."""
     store, pending = read_inputs(spark, data_dir, VECTOR_STORE, PENDING_SUMMARIES)

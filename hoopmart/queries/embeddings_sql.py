@@ -191,3 +191,16 @@ REEMBED_STORE = f"""
     select entity_type, entity_id, entity_name, summary, embedding,
         timestamp '2026-04-15' as embedded_at
     from {with_vector(_LATEST_STORED)}"""
+
+STORE_MODEL_CHECK = """
+select table_name, model_id, vector_size, count(*) as row_count,
+    case when vector_size is null then 'no_vector'
+        when model_id is distinct from 'embed-v2' then 'wrong_model'
+        when vector_size != 64 then 'wrong_size' else 'ok' end as status
+from (
+    select 'entity_embeddings', 'embed-v2', len(embedding) from entity_embeddings
+    union all select 'embedding_cache', model_id, len(embedding) from embedding_cache
+    union all select 'questions', 'embed-v2', len(embedding) from questions
+) as vectors (table_name, model_id, vector_size)
+group by table_name, model_id, vector_size
+"""

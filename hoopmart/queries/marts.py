@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopmart.functions.game_fields import timestamp_literal
 from hoopmart.jobs import transform
+from hoopmart.operators.keys import union_all
 from hoopmart.plans import marts
 from hoopmart.plans.marts import PLAYER_SEASONS, TEAM_SEASONS
-from hoopmart.plans.staging import PLAYER_LOGS, stage
+from hoopmart.plans.staging import PLAYER_LOGS, TEAM_LOGS, stage
 from hoopmart.queries.common import (
     EARLIER_RUNS,
     attach_raw_logs,
@@ -21,12 +26,27 @@ from hoopmart.sources.inputs import read_input
 from hoopmart.sources.tables import scratch_table
 from hoopmart.sources.warehouse import scratch_warehouse
 
+MID_SEASON_LOADS = (datetime(2025, 1, 15, 9), datetime(2026, 1, 15, 9))
+
 
 def team_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each team's record, averages, splits and ranks in each season."""
     return scratch_table(spark, TEAM_MART).replace(mart(spark, data_dir, TEAM_SEASONS)).read()
 
 
+def team_mart_as_of(
+    spark: SparkSession, data_dir: str, times: Sequence[datetime] = MID_SEASON_LOADS
+) -> DataFrame:
+    """The team mart from the lines loaded up to each of ``times``. Nothing stored is touched."""
+    raw = read_input(spark, data_dir, TEAM_LOGS.raw)
+
+    def as_of(time: str) -> DataFrame:
+        lines = stage(raw.where(f"loaded_at <= {time}"), TEAM_LOGS)
+        return marts.build_mart(lines, TEAM_SEASONS).selectExpr(f"{time} as as_of", "*")
+
+    return union_all(as_of(timestamp_literal(time)) for time in sorted(set(times)))
+
+
 def player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each player's averages, shooting, usage and ranks with each team."""
     return scratch_table(spark, PLAYER_MART).replace(mart(spark, data_dir, PLAYER_SEASONS)).read()

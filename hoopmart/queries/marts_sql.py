@@ -62,6 +62,12 @@ def player_mart(lines: str) -> str:
 TEAM_SEASON_STATS = team_mart(TEAM_LINES)
 PLAYER_SEASON_STATS = player_mart(PLAYER_LINES)
 
+TEAM_MART_AS_OF = " union all ".join(
+    f"""select timestamp '{time}' as as_of, *
+    from ({team_mart(staged("team", f"loaded_at <= '{time}'"))})"""
+    for time in ("2025-01-15 09:00:00", "2026-01-15 09:00:00")
+)
+
 TEAM_STANDINGS = f"""
     select row_number() over (
             order by win_pct desc, season, team_id, team_abbreviation, team_name) as place,

@@ -50,6 +50,7 @@ STATEMENTS = {
     marts.player_leaderboard: marts_sql.PLAYER_LEADERBOARD,
     marts.player_mart_changes: marts_sql.PLAYER_MART_CHANGES,
     marts.run_models: marts_sql.RUN_MODELS,
+    marts.team_mart_as_of: marts_sql.TEAM_MART_AS_OF,
     marts.team_mart_view: marts_sql.TEAM_SEASON_STATS,
     marts.nightly_refresh: marts_sql.NIGHTLY_REFRESH,
     teams.game_results: teams_sql.GAME_RESULTS,
@@ -90,6 +91,7 @@ STATEMENTS = {
     embeddings.prune_embedding_cache: embeddings_sql.PRUNE_EMBEDDING_CACHE,
     embeddings.refresh_embeddings: embeddings_sql.REFRESH_EMBEDDINGS,
     embeddings.resume_embedding_run: embeddings_sql.RESUME_EMBEDDING_RUN,
+    embeddings.store_model_check: embeddings_sql.STORE_MODEL_CHECK,
     embeddings.reembed_store: embeddings_sql.REEMBED_STORE,
     retrieval.similarity_scan: retrieval_sql.SIMILARITY_SCAN,
     retrieval.cosine_top_k: retrieval_sql.COSINE_TOP_K,
