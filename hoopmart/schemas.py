@@ -296,6 +296,9 @@ STREAMED_VECTORS = TableSpec(
 WEEKLY_LOADS_MART = TableSpec(
     "marts", "mart_weekly_loads", "Volume and lateness of the feed per week", key=("week_start",)
 )
+REJECTED_RECORDS = TableSpec(
+    "raw", "rejected_records", "Queued records that break a rule of the store", key=("record_id",)
+)
 ANSWER_LOG = TableSpec("marts", "answer_log", "Every streamed answer", key=("question_id",))
 
 STORED_TABLES = (
@@ -303,6 +306,7 @@ STORED_TABLES = (
     VECTOR_STORE,
     VECTOR_CACHE,
     FEED_LEDGER,
+    REJECTED_RECORDS,
     TEAM_STAGING,
     PLAYER_STAGING,
     TEAM_MART,
