@@ -4,6 +4,7 @@ from hoopmart.queries.common_sql import complete_vector, staged
 from hoopmart.queries.marts_sql import (
     PLAYER_SEASON_STATS,
     TEAM_SEASON_STATS,
+    after_one_night,
     player_mart,
     team_mart,
 )
@@ -49,21 +50,25 @@ PLAYER_SUMMARIES = f"""
     from ({PLAYER_SEASON_STATS})"""
 
 
-def _entity_records(seen: str) -> str:
+def _records_of(team_lines: str, player_lines: str) -> str:
     return f"""
     select 'team' as entity_type, team_id as entity_id, coalesce(team_name, 'N/A') as entity_name,
         {_TEAM_SUMMARY} as summary
-    from ({team_mart(staged("team", seen))})
+    from ({team_mart(team_lines)})
     qualify row_number() over (
         partition by team_id order by season desc, games_played desc, summary, entity_name) = 1
     union all
     select 'player', player_id, coalesce(player_name, 'N/A') as entity_name,
         {_PLAYER_SUMMARY} as summary
-    from ({player_mart(staged("player", seen))})
+    from ({player_mart(player_lines)})
     qualify row_number() over (
         partition by player_id order by games_played desc, team_id, summary, entity_name) = 1"""
 
 
+def _entity_records(seen: str) -> str:
+    return _records_of(staged("team", seen), staged("player", seen))
+
+
 ENTITY_RECORDS = _entity_records("true")
 
 
@@ -165,12 +170,12 @@ def _merged(store: str, records: str) -> str:
         union all select * from stored anti join incoming using (entity_type, entity_id)"""
 
 
-UPSERT_EMBEDDINGS = _merged(
-    "entity_embeddings",
-    f"""from {_PARSED_UPDATES} anti join ({EMBEDDING_UPDATE_VIOLATIONS}) using (update_id)
+LATEST_VALID_UPDATES = f"""
+    from {_PARSED_UPDATES} anti join ({EMBEDDING_UPDATE_VIOLATIONS}) using (update_id)
     qualify row_number() over (
-        partition by entity_type, entity_id order by embedded_at desc, update_id desc) = 1""",
-)
+        partition by entity_type, entity_id order by embedded_at desc, update_id desc) = 1"""
+
+UPSERT_EMBEDDINGS = _merged("entity_embeddings", LATEST_VALID_UPDATES)
 
 
 def _refreshed(store: str, seen: str, as_of: str) -> str:
@@ -182,6 +187,43 @@ def _refreshed(store: str, seen: str, as_of: str) -> str:
 _MID_SEASON = _refreshed("entity_embeddings", "loaded_at < '2026-01-15'", "2026-01-15")
 REFRESH_EMBEDDINGS = _refreshed(f"({_MID_SEASON})", "true", "2026-04-15")
 
+_IS_STORED = "(entity_type, entity_id) in (select (entity_type, entity_id) from entity_embeddings)"
+
+FEED_TO_VECTOR_STORE = f"""
+    with changed as materialized (
+        from ({_records_of(after_one_night("team"), after_one_night("player"))})
+        anti join entity_embeddings using (entity_type, entity_id, summary))
+    select entity_type, entity_id, entity_name, summary, embedding,
+        timestamp '2026-04-15 09:00:00' as embedded_at,
+        if({_IS_STORED}, 'updated', 'inserted') as outcome
+    from {with_vector("changed")}
+    union all
+    select *, 'kept' from entity_embeddings anti join changed using (entity_type, entity_id)"""
+
+_OFFENDERS = ", ".join(
+    f"if({column} is null or length({column}) > {width}, '{column}', null)"
+    for column, width in sorted(_WIDTHS.items())
+)
+
+CHECKED_EMBEDDING_RUN = f"""
+    with judged as (
+        select *, nullif(concat_ws(',', {_OFFENDERS}), '') as offenders, case
+            when record_id < max(record_id) over (partition by entity_type, entity_id)
+                then 'superseded'
+            when offenders is not null then 'rejected'
+            when list_contains(stored, summary) then 'unchanged'
+            when stored is not null then 'updated' else 'inserted' end as outcome
+        from {with_vector("pending_summaries")} left join (
+            select entity_type, entity_id, list(summary) as stored
+            from entity_embeddings group by all
+        ) using (entity_type, entity_id))
+    select record_id, entity_type, entity_id, outcome,
+        if(outcome = 'rejected', offenders, null) as bad_columns,
+        if(outcome in ('updated', 'inserted'), embedding, null) as embedding,
+        if(bool_or(outcome in ('updated', 'inserted')) over (partition by entity_type, entity_id),
+            1, coalesce(len(stored), 0)) as stored_rows
+    from judged"""
+
 _LATEST_STORED = """(
     select * exclude (embedding) from entity_embeddings
     qualify row_number() over (

@@ -113,7 +113,7 @@ RUN_MODELS = " union all ".join(
 )
 
 
-def _after_one_night(entity: str) -> str:
+def after_one_night(entity: str) -> str:
     key, mark = f"game_id, {entity}_id", "(select max(game_date) from stored)"
     newer = f"(from {season_rows(RAW_LOGS[entity])} where {mark} is null or {GAME_DAY} > {mark})"
     return f"""(
@@ -126,8 +126,8 @@ NIGHTLY_REFRESH = f"""
     select 'team' as mart, team_id as entity_id, team_name as entity_name, team_id,
         team_abbreviation, season, games_played, wins, avg_points as points_per_game,
         avg_plus_minus, win_pct_rank as main_rank
-    from ({team_mart(_after_one_night("team"))})
+    from ({team_mart(after_one_night("team"))})
     union all
     select 'player', player_id, player_name, team_id, team_abbreviation, null, games_played, wins,
         ppg, avg_plus_minus, ppg_rank
-    from ({player_mart(_after_one_night("player"))})"""
+    from ({player_mart(after_one_night("player"))})"""

@@ -19,6 +19,7 @@ from hoopmart.queries import (
     retrieval_sql,
     staging,
     staging_sql,
+    store_runs,
     streams,
     streams_sql,
     teams,
@@ -92,6 +93,8 @@ STATEMENTS = {
     embeddings.refresh_embeddings: embeddings_sql.REFRESH_EMBEDDINGS,
     embeddings.resume_embedding_run: embeddings_sql.RESUME_EMBEDDING_RUN,
     embeddings.store_model_check: embeddings_sql.STORE_MODEL_CHECK,
+    store_runs.checked_embedding_run: embeddings_sql.CHECKED_EMBEDDING_RUN,
+    store_runs.feed_to_vector_store: embeddings_sql.FEED_TO_VECTOR_STORE,
     embeddings.reembed_store: embeddings_sql.REEMBED_STORE,
     retrieval.similarity_scan: retrieval_sql.SIMILARITY_SCAN,
     retrieval.cosine_top_k: retrieval_sql.COSINE_TOP_K,
