@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from hoopmart import schemas
-from hoopmart.jobs import answer, embed, load, transform
+from hoopmart.jobs import answer, embed, index, load, transform
 from hoopmart.models.configured import chat_model, embedding_model
 from hoopmart.plans.retrieval import DEFAULT_TOP_K
 from hoopmart.plans.staging import STAGING_MODELS
@@ -85,6 +85,20 @@ def reembed_store(warehouse: Warehouse, _: Options) -> None:
     embed.reembed_store(store, cache, embedding_model(warehouse.spark))
 
 
+def build_index(warehouse: Warehouse, options: Options) -> None:
+    """Save a search index of the vector store."""
+    store = warehouse.read(schemas.VECTOR_STORE)
+    index.build_index(store, options.index, options.top_k, _vector_size(warehouse))
+
+
+def refresh_index(warehouse: Warehouse, options: Options) -> None:
+    """Apply embedded records to a saved search index, without building it again."""
+    reader = warehouse.spark.read.schema(input_schema(schemas.VECTOR_UPDATES))
+    updates = reader.parquet(options.updates)
+    outcomes = index.refresh_index(updates, options.index, _vector_size(warehouse))
+    _show(outcomes.groupBy("outcome").count())
+
+
 def ask(warehouse: Warehouse, options: Options) -> None:
     """Answer a question from the vector store."""
     spark = warehouse.spark
@@ -144,9 +158,13 @@ def _parser() -> argparse.ArgumentParser:
     command(data_tests)
     command(refresh_embeddings)
     command(reembed_store)
-    asking = command(ask)
+    building, refreshing, asking = map(command, (build_index, refresh_index, ask))
+    for each in (building, refreshing):
+        each.add_argument("index", help="folder of the index")
+    refreshing.add_argument("updates", help="Parquet file or folder of embedded records")
     asking.add_argument("question")
-    asking.add_argument("--top-k", type=int, default=DEFAULT_TOP_K)
+    for each in (building, asking):
+        each.add_argument("--top-k", type=int, default=DEFAULT_TOP_K)
     command(compact)
     command(unused_folders)
     return parser
@@ -156,5 +174,10 @@ def _responses(warehouse: Warehouse, options: Options) -> DataFrame:
     return warehouse.spark.read.schema(input_schema(schemas.FEED_RESPONSES)).parquet(options.feed)
 
 
+def _vector_size(warehouse: Warehouse) -> int:
+    recorded = warehouse.table(schemas.VECTOR_STORE).edition().properties
+    return recorded.get("size", schemas.VECTOR_SIZE)
+
+
 def _show(report: DataFrame) -> None:
     report.show(REPORT_ROWS, truncate=False)

@@ -8,10 +8,14 @@ How many regions and cells a query visits is measured for each scope against exa
 vectors that cluster poorly make searches slower rather than worse. Centres are tables like the
 vectors, and every step is a co-grouping in bounded blocks. Nothing is collected, and a search
 works for a handful of questions as it does for the whole store against itself.
+
+A refresh files changed vectors under the centres that exist and upserts them. The entities and the
+tree that describes them are published in one step, so a stopped refresh changes no search.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 import numpy as np
@@ -20,13 +24,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hoopmart.functions.vectors import to_matrix, unit_vector
+from hoopmart.functions.vectors import is_usable, to_matrix, unit_vector
 from hoopmart.operators.exact_search import SCORES_AT_ONCE
-from hoopmart.operators.keys import aggregate, first_per_key
-from hoopmart.schemas import ENTITY_KEY
-from hoopmart.session import materialize_as_table
+from hoopmart.operators.joins import lookup, size_of
+from hoopmart.operators.keys import aggregate, first_per_key, union_all
+from hoopmart.schemas import ENTITY_KEY, INDEXED_ENTITIES
+from hoopmart.session import in_parallel, materialize_and_total, materialize_as_table
+from hoopmart.sources.tables import StoredTable
 
 LEVELS = ("region", "cell")
 TRAINING_PASSES = 2
@@ -44,21 +51,30 @@ QUESTION_BLEND = 0.6
 # A node's number is its parent's times this, plus its place among its siblings. The root is 0.
 _SIBLINGS = 1 << 24
 _FAMILY = ["scope", "parent"]
+_VECTOR = ["scope", "vector_id"]
+_TREE = ("probes", *LEVELS)
+_CALIBRATION = ("usual_hits", "blend", "calibration_queries")
 _NEAREST_FIRST = "similarity desc, node"
 
 
 class VectorIndex:
     """The index saved under ``path``.
 
-    ``entities`` lists every entity with its ``vector_id``. ``vectors`` has each distinct vector
-    once, under its cell. ``probes`` has the regions and cells to visit in each scope.
+    ``entities`` lists every entity with its ``embedding``, its ``vector_id`` and its cell as
+    ``parent``. ``centres`` has a table for each level, with the entities under a node as ``size``.
+    ``probes`` has the regions and cells to visit in each scope. An open index stays as it is when
+    the saved one is refreshed.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.entities, self.vectors, self.probes, *self.centres = (
-            spark.read.parquet(f"{path}/{name}")
-            for name in ("entities", "vectors", "probes", *LEVELS)
-        )
+        table = _entity_table(spark, path)
+        self.entities, tree = table.read(), table.edition().properties["tree"]
+        self.probes, *self.centres = (spark.read.parquet(f"{path}/{tree}/{name}") for name in _TREE)
+
+    @property
+    def vectors(self) -> DataFrame:
+        """Each distinct vector once, under its cell."""
+        return self.entities.drop(*ENTITY_KEY).dropDuplicates(_VECTOR)
 
     @classmethod
     def build(
@@ -69,35 +85,55 @@ class VectorIndex:
         blend: float = QUESTION_BLEND,
         calibration_queries: int = CALIBRATION_QUERIES,
     ) -> VectorIndex:
-        """Index one usable ``embedding`` per entity into a new folder.
+        """Index one usable ``embedding`` per entity, in place of any index under ``path``.
 
         If there is a ``scope`` column, a query matches only the entities of its own scope. Centres
         are learned from all vectors, and recall is measured for searches of ``usual_hits``. Set
         ``blend`` to 0 if the queries will be the stored vectors themselves.
         """
-        spark = entities.sparkSession
-
-        def saved(name: str, rows: DataFrame) -> DataFrame:
-            rows.write.parquet(f"{path}/{name}")
-            return spark.read.schema(rows.schema).parquet(f"{path}/{name}")
-
-        vector_id = "unhex(sha2(string(embedding), 256)) as vector_id"
-        named = _scoped(entities).selectExpr("scope", vector_id, *ENTITY_KEY, "embedding")
-        named = materialize_as_table(named)
-        saved("entities", named.drop("embedding"))
-        vectors = materialize_as_table(
-            named.dropDuplicates(["scope", "vector_id"]).selectExpr(
-                "scope", "vector_id", "embedding", "0L as parent"
-            )
+        spark, folder = entities.sparkSession, _new_tree_folder()
+        calibration = dict(zip(_CALIBRATION, (usual_hits, blend, calibration_queries)))
+        named = materialize_as_table(_named(entities))
+        tree, filed = _learn(_unfiled_vectors(named), **calibration)
+        named = _with_cells(named, filed)
+        _save_tree(tree, named, f"{path}/{folder}")
+        _entity_table(spark, path).replace(
+            named.hint("rebalance", *_FAMILY).sortWithinPartitions(_FAMILY),
+            properties={"tree": folder, **calibration},
+        )
+        return cls(spark, path)
+
+    @classmethod
+    def refresh(cls, changes: DataFrame, path: str) -> VectorIndex:
+        """Give each entity in ``changes``, which has one row for it, its new ``embedding``.
+
+        An entity that the index lacks is added, and one with a null embedding is taken out. A
+        vector that is unusable, or not of the index's size, fails before anything is changed.
+
+        Only the files that hold a changed entity are rewritten, and repeating a refresh writes
+        nothing. Centres are learned for new scopes alone and never move, so build the index again
+        once most vectors have been replaced or their number has multiplied.
+        """
+        spark, folder = changes.sparkSession, _new_tree_folder()
+        table, index = _entity_table(spark, path), cls(spark, path)
+        named = index._checked(_named(changes))
+        same = [*ENTITY_KEY, *_VECTOR]
+        moved = named.where("embedding is not null").join(index.entities, same, "left_anti")
+        moved = materialize_as_table(moved)
+
+        vectors = materialize_as_table(_unfiled_vectors(moved))
+        tree, filed = [index.probes, *index.centres], _file_under(vectors, index.centres)
+        strangers = lookup(vectors, index.probes.select("scope"), ["scope"], "left_anti")
+        if not strangers.isEmpty():
+            saved = table.edition().properties
+            branches, leaves = _learn(strangers, **{name: saved[name] for name in _CALIBRATION})
+            tree, filed = list(map(union_all, zip(tree, branches))), filed.unionByName(leaves)
+        table.upsert(
+            _with_cells(moved, filed),
+            withdraw=named.where("embedding is null"),
+            properties={"tree": folder},
+            before_publish=lambda entities, *_: _save_tree(tree, entities, f"{path}/{folder}"),
         )
-        levels = []
-        for depth, level in enumerate(LEVELS):
-            centres, vectors = _split(vectors, 1 / (len(LEVELS) + 1 - depth))
-            levels.append(saved(level, centres))
-        by_cell = vectors.hint("rebalance", *_FAMILY).sortWithinPartitions(_FAMILY)
-        vectors = saved("vectors", by_cell)
-        sample = _sample(vectors, calibration_queries, blend)
-        saved("probes", _measure_probes(sample, vectors, levels, usual_hits))
         return cls(spark, path)
 
     def search(
@@ -126,21 +162,98 @@ class VectorIndex:
             visitors = near.selectExpr(*key, "embedding", "scope", "node as parent")
             visitors = materialize_as_table(visitors)
 
-        visitors = visitors.withColumn("wanted", F.lit(hits))
-        found = _nearest(visitors, key, self.vectors, ["vector_id"], group_rows, keep_vector=False)
-        found = first_per_key(found, key, "similarity desc, vector_id", hits)
+        visited = lookup(self.entities, visitors.select(_FAMILY).distinct(), _FAMILY, "left_semi")
         # A vector that a million entities share gives a query no more than `hits` of them.
-        owners = first_per_key(self.entities, ["scope", "vector_id"], ", ".join(ENTITY_KEY), hits)
-        owners = owners.withColumnsRenamed({"entity_type": "hit_type", "entity_id": "hit_id"})
-        order = "similarity desc, hit_type, hit_id"
-        best = first_per_key(found.join(owners, ["scope", "vector_id"]), key, order, hits, "hit_no")
+        vectors = aggregate(
+            first_per_key(visited, _VECTOR, ", ".join(ENTITY_KEY), hits),
+            [*_VECTOR, "parent"],
+            embedding="first(embedding)",
+            owners="collect_list(struct(entity_type as hit_type, entity_id as hit_id))",
+        )
+        visitors = visitors.withColumn("wanted", F.lit(hits))
+        columns = ["vector_id", "owners"]
+        found = _nearest(visitors, key, vectors, columns, group_rows, keep_vector=False)
+        found = found.selectExpr(*key, "similarity", "inline(owners)")
+        best = first_per_key(found, key, "similarity desc, hit_type, hit_id", hits, "hit_no")
         return best.select(*key, "hit_no", "hit_type", "hit_id", "similarity")
 
+    def _checked(self, changes: DataFrame) -> DataFrame:
+        """``changes``, computed once, if all its vectors can be compared with the index's."""
+        changes, totals = materialize_and_total(changes, size="max(array_size(embedding))")
+        own = self.centres[0].selectExpr("max(size(embedding))").first()[0]
+        size = own or totals["size"] or 0
+        misfit = f"embedding is not null and ({is_usable('embedding', size)}) is not true"
+        if misfits := changes.where(misfit).count():
+            raise ValueError(f"{misfits} vectors are not {size} finite numbers with a direction")
+        return changes
+
+
+def _entity_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, INDEXED_ENTITIES, f"{path}/entities")
+
+
+def _new_tree_folder() -> str:
+    return f"tree-{uuid.uuid4().hex}"
+
 
 def _scoped(rows: DataFrame) -> DataFrame:
     return rows if "scope" in rows.columns else rows.withColumn("scope", F.lit(""))
 
 
+def _named(entities: DataFrame) -> DataFrame:
+    vector_id = "unhex(sha2(string(embedding), 256)) as vector_id"
+    return _scoped(entities).selectExpr("scope", vector_id, *ENTITY_KEY, "embedding")
+
+
+def _unfiled_vectors(named: DataFrame) -> DataFrame:
+    return named.dropDuplicates(_VECTOR).selectExpr(*_VECTOR, "embedding", "0L as parent")
+
+
+def _with_cells(named: DataFrame, filed: DataFrame) -> DataFrame:
+    cells = filed.select(*_VECTOR, "parent")
+    return lookup(named, cells, _VECTOR, "inner", size_of(cells))
+
+
+def _learn(
+    vectors: DataFrame, usual_hits: int, blend: float, calibration_queries: int
+) -> tuple[list[DataFrame], DataFrame]:
+    """The tables of a tree for the scopes of ``vectors``, and the vectors under its cells."""
+    vectors, levels = materialize_as_table(vectors), []
+    for depth in range(len(LEVELS)):
+        centres, vectors = _split(vectors, 1 / (len(LEVELS) + 1 - depth))
+        levels.append(materialize_as_table(centres))
+    sample = _sample(vectors, calibration_queries, blend)
+    return [_measure_probes(sample, vectors, levels, usual_hits), *levels], vectors
+
+
+def _file_under(vectors: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+    """Each vector under the nearest cell of its nearest region, if its scope has any."""
+    for centres in levels:
+        near = _nearest(vectors.withColumn("wanted", F.lit(1)), ["vector_id"], centres, ["node"])
+        nearest = first_per_key(near, _VECTOR, _NEAREST_FIRST)
+        vectors = materialize_as_table(nearest.selectExpr(*_VECTOR, "embedding", "node as parent"))
+    return vectors
+
+
+def _save_tree(tree: Sequence[DataFrame], entities: DataFrame, path: str) -> None:
+    """Write the scopes and nodes of ``tree`` that have ``entities``, with their number as ``size``.
+
+    Only the entities' cells are read, not their vectors.
+    """
+    probes, regions, cells = tree
+    node = ["scope", "node"]
+    in_cells = aggregate(entities.selectExpr("scope", "parent as node"), node, size="count(1)")
+    in_cells = materialize_as_table(in_cells)
+    above = in_cells.selectExpr("scope", f"node div {_SIBLINGS} as node", "size")
+    tables = (
+        probes.join(in_cells.select("scope").distinct(), "scope"),
+        regions.drop("size").join(aggregate(above, node, size="sum(size)"), node),
+        cells.drop("size").join(in_cells, node),
+    )
+    folders = [f"{path}/{name}" for name in _TREE]
+    in_parallel(entities.sparkSession, lambda rows, to: rows.write.parquet(to), tables, folders)
+
+
 def _split(vectors: DataFrame, power: float) -> tuple[DataFrame, DataFrame]:
     """Lloyd's algorithm under every parent at once, with its vectors to ``power`` as centres.
 
@@ -248,7 +361,10 @@ def _nearest_on_grid(
     met = waves.groupBy(group).cogroup(shards.groupBy([f"target_{column}" for column in group]))
     fields = seekers.select(own).schema.fields + targets.select(*found).schema.fields
     schema = StructType(fields).add("similarity", "double").toNullable()
-    return met.applyInArrow(lambda wave, shard: _nearest_in_group(wave, own, shard, found), schema)
+    types = to_arrow_schema(schema)
+    return met.applyInArrow(
+        lambda wave, shard: _nearest_in_group(wave, own, shard, found).cast(types), schema
+    )
 
 
 def _nearest_in_group(

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmart.functions.vectors import is_usable
-from hoopmart.jobs import answer
+from hoopmart.jobs import answer, index
 from hoopmart.models.configured import chat_model, chat_model_name, embedding_model
 from hoopmart.operators.clustering import cluster
 from hoopmart.operators.projection import Projection
-from hoopmart.operators.vector_index import VectorIndex
 from hoopmart.plans import retrieval
 from hoopmart.plans.retrieval import DEFAULT_TOP_K
 from hoopmart.plans.vector_store import current_directions, current_vectors
 from hoopmart.queries.common import attach_raw_logs, read_inputs
-from hoopmart.schemas import QUESTIONS, VECTOR_SIZE, VECTOR_STORE
+from hoopmart.schemas import ENTITY_KEY, QUESTIONS, VECTOR_SIZE, VECTOR_STORE, VECTOR_UPDATES
 from hoopmart.session import scratch_folder
 from hoopmart.sources.inputs import read_input
 from hoopmart.sources.warehouse import scratch_warehouse
@@ -71,10 +70,26 @@ def approx_top_k(
     """Save an index of the store, and find each question's nearest entities through it."""
     questions, store = read_inputs(spark, data_dir, QUESTIONS, VECTOR_STORE)
     folder = save_to or scratch_folder(spark, "index")
-    index = VectorIndex.build(current_vectors(store), folder, hits)
-    usable = questions.where(is_usable("embedding", VECTOR_SIZE))
-    found = index.search(usable, ["question_id"], hits)
-    return found.withColumnsRenamed({"hit_type": "entity_type", "hit_id": "entity_id"})
+    index.build_index(store, folder, hits)
+    return index.search_index(questions, folder, hits)
+
+
+def refresh_index(
+    spark: SparkSession, data_dir: str, hits: int = DEFAULT_TOP_K, save_to: str | None = None
+) -> DataFrame:
+    """Save an index of the store, apply the waiting updates to it, and search it for each question.
+
+    A hit's ``outcome`` tells whether the refresh ``inserted``, ``updated`` or ``kept`` its entity.
+    """
+    tables = QUESTIONS, VECTOR_STORE, VECTOR_UPDATES
+    questions, store, updates = read_inputs(spark, data_dir, *tables)
+    folder = save_to or scratch_folder(spark, "index")
+    index.build_index(store, folder, hits)
+    outcomes = index.refresh_index(updates, folder)
+    found = index.search_index(questions, folder, hits)
+    return found.join(outcomes, list(ENTITY_KEY), "left").selectExpr(
+        *found.columns, "coalesce(outcome, 'kept') as outcome"
+    )
 
 
 def similar_entities(spark: SparkSession, data_dir: str, hits: int = DEFAULT_TOP_K) -> DataFrame:

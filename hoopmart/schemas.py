@@ -299,6 +299,13 @@ WEEKLY_LOADS_MART = TableSpec(
 REJECTED_RECORDS = TableSpec(
     "raw", "rejected_records", "Queued records that break a rule of the store", key=("record_id",)
 )
+INDEXED_ENTITIES = TableSpec(
+    "marts",
+    "indexed_entities",
+    "Each entity of a search index, with its vector and cell",
+    key=ENTITY_KEY,
+    changed_together=("scope", "parent"),
+)
 ANSWER_LOG = TableSpec("marts", "answer_log", "Every streamed answer", key=("question_id",))
 
 STORED_TABLES = (

@@ -64,7 +64,7 @@ class Edition:
     schema: StructType | None = None
     partitions: frozenset[Partition] = frozenset()
     retired: frozenset[str] = frozenset()
-    properties: Mapping[str, str | int] = field(default_factory=dict)
+    properties: Mapping[str, str | float] = field(default_factory=dict)
     query: str | None = None
 
     @property
@@ -129,7 +129,7 @@ class StoredTable:
     def replace(
         self,
         rows: DataFrame,
-        properties: Mapping[str, str | int] | None = None,
+        properties: Mapping[str, str | float] | None = None,
         check: Callable[[], None] | None = None,
     ) -> StoredTable:
         """Make ``rows`` the whole table.
@@ -165,7 +165,7 @@ class StoredTable:
         *,
         version: str | None = None,
         withdraw: DataFrame | None = None,
-        properties: Mapping[str, str | int] | None = None,
+        properties: Mapping[str, str | float] | None = None,
         before_publish: BeforePublish | None = None,
     ) -> None:
         """Let ``rows``, which must have one row per key, replace stored rows or be inserted.

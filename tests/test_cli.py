@@ -19,6 +19,10 @@ def test_from_feed_to_answer(warehouse, data_root, tmp_path, capsys):
     answer = run("ask", "Who has the best record and home win rate?", "--top-k", 2)
     assert answer.count("similarity=") == 2 and "Closest match:" in answer
 
+    run("build-index", tmp_path / "index")
+    updates = data_root / "sf0.01" / "embedding_updates.parquet"
+    assert "|updated" in run("refresh-index", tmp_path / "index", updates)
+
     run("export-csv", "raw_teams", tmp_path / "out")
     loaded = run("load-csv", "raw_teams", tmp_path / "out")
     assert "|loaded|" in loaded and "aborted" not in loaded
