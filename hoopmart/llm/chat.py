@@ -24,7 +24,9 @@ from pyspark.sql.types import StructType
 
 from hoopmart.llm import chat_template
 from hoopmart.llm.corpus import text
+from hoopmart.llm.scratch import stored
 from hoopmart.llm.spans import SPANS
+from hoopmart.operators.joins import lookup, size_of
 from hoopmart.operators.keys import aggregate
 from hoopmart.operators.sequences import OrderedGroups
 
@@ -126,14 +128,30 @@ def choose_windows(
 
 
 def _segments(conversations: DataFrame, size: int, history: int) -> DataFrame:
-    """A row for each ``size`` turns, with the ``history`` turns before them and the system turn."""
-    rows = conversations.select(
-        "conv_id",
-        "turn",
-        F.coalesce("role", F.lit("")).alias("role"),
-        text().alias("text"),
-        F.monotonically_increasing_id().alias("arrival"),
-    )
+    """A row for each ``size`` turns, with the ``history`` turns before them and the system turn.
+
+    Only a conversation of several segments needs its turns numbered across tasks. Those are found
+    from the ids alone, so the texts of all others cross a single shuffle.
+    """
+    role = F.coalesce("role", F.lit("")).alias("role")
+    rows = conversations.select("conv_id", "turn", role, text().alias("text"))
+    lengths = aggregate(rows, ["conv_id"], turns="count(1)")
+    long_ids = stored(lengths.where(f"turns > {size}").select("conv_id"))
+    measured = size_of(long_ids)
+    if not measured:
+        return _single_segments(rows)
+    short, long = (lookup(rows, long_ids, ["conv_id"], how, measured) for how in ("anti", "semi"))
+    return _single_segments(short).unionByName(_several_segments(long, size, history))
+
+
+def _single_segments(rows: DataFrame) -> DataFrame:
+    in_order = "sort_array(collect_list(struct(isnull(turn), turn, role, text)))"
+    turns = f"transform({in_order}, (said, i) -> struct(i + 1L as position, said.role, said.text))"
+    return aggregate(rows, ["conv_id"], first_turn="1L", turns=turns)
+
+
+def _several_segments(rows: DataFrame, size: int, history: int) -> DataFrame:
+    rows = rows.withColumn("arrival", F.monotonically_increasing_id())
     order = ["isnull(turn)", "turn", "role", "text", "arrival"]
     rows = OrderedGroups(rows, ["conv_id"], order).numbered("position")
     entry, own = "struct(position, role, text)", f"(position - 1) div {size}"

@@ -82,6 +82,16 @@ def test_a_huge_conversation_is_shared_out_and_keeps_its_budget(spark, monkeypat
         assert learned == [window.text[a:b] for a, b in window.loss_spans]
 
 
+def test_long_and_short_conversations_read_back_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MIN_SHARE_ROWS", 10)
+    copies = [(4, None, "assistant", "Again")] * 30
+    rows = dialogue(None, 40) + dialogue(1, 4) + dialogue(2, 5) + dialogue(3, 1) + copies
+    table = small_frame(spark, rows, COLUMNS)
+    windows = chat.format_windows(table, chat.load_tokenizer(), segment_turns=4)
+    assert_rows(digests(chat_audit.read_back(windows)), brute_force.chat_digests(rows))
+
+
 def test_an_oversize_turn_is_marked_and_the_stop_can_be_learned(spark):
     rows = [(1, 0, "user", "Hi"), (1, 1, "assistant", "word " * 50), (1, 2, "assistant", "Bye")]
     table, tokenizer = small_frame(spark, rows, COLUMNS), chat.load_tokenizer()
