@@ -47,6 +47,7 @@ TEXT_BYTES_PER_TASK = 1 << 20
 # In periodic text the anchor moves with every window. So many such windows make one piece.
 _PERIODIC_WINDOWS = 128
 _CACHED_WINDOWS = 1 << 15
+_MASK_BITS = 40
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -119,6 +120,9 @@ def tied_suffixes(pieces: DataFrame, window: int) -> DataFrame:
 
     ``pieces`` has ``anchor``, ``bytes`` and the ``position`` of the first byte. The result has each
     tied suffix's ``position`` and ``rank``, which is the least position in its tie.
+
+    If positions rise with the anchor, so does the leading key of every sort. Each sort then moves
+    rows only among those of one anchor, which lie together in memory.
     """
     lengths = prefix_lengths(window)
     strides = [longer - shorter for shorter, longer in pairwise(lengths)]
@@ -131,7 +135,8 @@ def tied_suffixes(pieces: DataFrame, window: int) -> DataFrame:
         .withColumn("position", F.col("position") + offset)
         .withColumn("prefix", F.substring("bytes", offset + 1, lengths[0]))
     )
-    suffixes = _rerank(suffixes, "prefix")
+    lead_key = F.col("anchor").bitwiseXOR(F.shiftrightunsigned(F.xxhash64("prefix"), 32))
+    suffixes = _rerank(suffixes.withColumn("lead_key", lead_key), "lead_key", "prefix")
     for done, stride in enumerate(strides, 1):
         chain = Window.partitionBy(F.col("position") - offset + offset % stride, "anchor")
         chain = chain.orderBy("position")
@@ -161,19 +166,34 @@ def _subset_sums(strides: Sequence[int]) -> list[int]:
 def _later_windows(pieces: DataFrame, window: int, save: Save) -> DataFrame:
     """The :func:`_steps` of the windows of ``pieces`` that tie with an earlier one."""
     longest = _PERIODIC_WINDOWS + 2 * window
-    in_order = pieces.repartition("anchor").sortWithinPartitions("doc", "start")
+    tasks = _tasks_for(pieces)
+    in_order = pieces.repartition(tasks, "anchor").sortWithinPartitions("anchor", "doc", "start")
     numbered = save(in_order.withColumn("piece", F.monotonically_increasing_id()))
     laid_out = numbered.select("anchor", "bytes", (F.col("piece") * longest).alias("position"))
-    ties = tied_suffixes(laid_out.repartition(_tasks_for(numbered), "anchor"), window)
+    laid_out = laid_out.repartition(tasks, "anchor").sortWithinPartitions("position")
+    ties = tied_suffixes(laid_out, window)
 
     later = ties.where("rank < position").selectExpr(
         f"position div {longest} as piece", f"int(position % {longest}) as start"
     )
-    steps = _net(_steps(later, F.col("start") + 1, 1, "piece"), "piece")
+    steps = _steps_of_runs(later)
     placed = steps.join(numbered.select("piece", "doc", "start").hint("merge"), "piece")
     return placed.select("doc", (F.col("start") + F.col("edge")).alias("edge"), "step")
 
 
+def _steps_of_runs(windows: DataFrame) -> DataFrame:
+    """The :func:`_steps` of each ``piece`` around its runs of consecutive ``start`` values.
+
+    The starts are gathered into bit masks, so most pieces cross the shuffle as a single row.
+    """
+    bit = f"start % {_MASK_BITS}"
+    placed = windows.selectExpr("piece", f"start - {bit} as first", f"{bit} as bit")
+    masks = aggregate(placed, ["piece", "first"], mask="bit_or(shiftleft(1L, bit))")
+    bits = masks.selectExpr("*", f"explode(sequence(0, {_MASK_BITS})) as bit")
+    step = "int(getbit(mask, bit)) - int(getbit(shiftleft(mask, 1), bit)) as step"
+    return bits.selectExpr("piece", "first + bit as edge", step).where("step != 0")
+
+
 def _windows_with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     """The ``spans`` of each ``doc`` in which windows start whose anchor occurs more than once."""
     choices = _anchor_choices(window)[0]
@@ -284,14 +304,10 @@ def _tasks_for(stretches: DataFrame) -> int:
     return max(shuffle_partitions(stretches.sparkSession), size // TEXT_BYTES_PER_TASK)
 
 
-def _steps(spans: DataFrame, stop: Column, height: int, key: str = "doc") -> DataFrame:
+def _steps(spans: DataFrame, stop: Column, height: int) -> DataFrame:
     """Spans as a ``step`` up at one ``edge`` and down at the other, so that sums combine them."""
     edges = F.stack(F.lit(2), F.col("start"), F.lit(height), stop, F.lit(-height))
-    return spans.select(key, edges.alias("edge", "step"))
-
-
-def _net(steps: DataFrame, key: str) -> DataFrame:
-    return steps.groupBy(key, "edge").agg(F.sum("step").alias("step")).where("step != 0")
+    return spans.select("doc", edges.alias("edge", "step"))
 
 
 def _spans_between(steps: DataFrame) -> DataFrame:
@@ -300,7 +316,8 @@ def _spans_between(steps: DataFrame) -> DataFrame:
     def edges(step: int) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("step") == step, F.col("edge"))))
 
-    sides = _net(steps, "doc").groupBy("doc").agg(edges(1).alias("start"), edges(-1).alias("stop"))
+    net = aggregate(steps, ["doc", "edge"], step="sum(step)").where("step != 0")
+    sides = net.groupBy("doc").agg(edges(1).alias("start"), edges(-1).alias("stop"))
     return sides.select("doc", F.arrays_zip("start", "stop").alias("spans"))
 
 
