@@ -83,8 +83,7 @@ class Words:
 
     def hashes(self, seed: int) -> np.ndarray:
         """A 64-bit hash of each word: the sum over its scrambled pieces of eight bytes."""
-        padded = np.append(self.shard.units, np.zeros(8, np.uint8))
-        eights = np.ndarray(len(self.shard.units), "<u8", padded, strides=(1,))
+        eights = _eights(self.shard.units)
 
         def terms(at: np.ndarray, stops: np.ndarray) -> np.ndarray:
             remaining = (stops - at).astype(np.uint64)
@@ -103,6 +102,11 @@ def _in_word(units: np.ndarray) -> np.ndarray:
     return (units != 32) & ((units < 9) | (units > 13))
 
 
+def _eights(units: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on, as one number."""
+    return np.ndarray(len(units), "<u8", np.append(units, np.zeros(8, np.uint8)), strides=(1,))
+
+
 def per_text(
     work: Callable[..., pa.Array], result: str, *others: Column, shard_bytes: int = SHARD_BYTES
 ) -> Column:
@@ -152,6 +156,26 @@ def rolling_hashes(values: np.ndarray, length: int) -> np.ndarray:
     return scramble(rolling(values, length, lambda left, right: scramble(left) + right))
 
 
+def rolling_order(units: np.ndarray, length: int) -> np.ndarray:
+    """A cheap 32-bit hash of each ``length`` bytes, fit to choose among them but not to compare."""
+    multiplier = np.uint32(ODD_MULTIPLIER >> 32)
+    sums = rolling(units.astype(np.uint32), length, lambda left, right: left * multiplier + right)
+    return sums * multiplier
+
+
+def hashes_at(units: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes from each of ``starts`` on."""
+    eights, hashes = _eights(units), np.zeros(len(starts), np.uint64)
+    for done in range(0, length, 8):
+        hashes = scramble(hashes + (eights[done:][starts] << 8 * max(0, done + 8 - length)))
+    return scramble(hashes)
+
+
+def first_of_equals(values: pa.Array) -> np.ndarray:
+    """True for each of ``values`` that no earlier one equals."""
+    return changes(np.maximum.accumulate(values.dictionary_encode().indices.to_numpy()))
+
+
 def offsets(lengths: Sequence[int]) -> np.ndarray:
     """Where items of these ``lengths`` start when laid end to end, and where the last stops."""
     return np.cumulative_sum(np.asarray(lengths, np.int64), include_initial=True)

@@ -32,10 +32,10 @@ from pyspark.sql import functions as F
 
 from hoopmart.llm import shards
 from hoopmart.llm.corpus import keyed_texts, unused_name
-from hoopmart.llm.hot_groups import with_group_sizes
 from hoopmart.llm.recurrence import Marks, matching_spans
 from hoopmart.llm.scratch import Save, scratch_tables, stored
 from hoopmart.llm.spans import outside, with_covered
+from hoopmart.operators.joins import hot_keys
 from hoopmart.operators.keys import aggregate, union_all
 from hoopmart.session import shuffle_partitions
 
@@ -48,6 +48,7 @@ TEXT_BYTES_PER_TASK = 1 << 20
 _PERIODIC_WINDOWS = 128
 _CACHED_WINDOWS = 1 << 15
 _MASK_BITS = 40
+_SLOTS_PER_TASK = 64
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -94,15 +95,12 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, name: str = "repea
         stretches = save(_earliest(_text_of(suspects, texts, min_bytes)))
         # A suspect window is a repeat unless it is in the earliest of its identical pieces, and
         # then it is one only if the ranking finds it at an earlier place.
-        steps, rivals = [_steps(suspects.select("doc", F.inline("spans")), F.col("stop"), 1)], []
-        stop = F.col("start") + _window_count(min_bytes)
+        steps, rivals = [_steps(suspects.select("doc", F.inline("spans")), "start", "stop")], []
         for choices in _anchor_choices(min_bytes):
             pieces = save(_distinct_pieces(stretches, min_bytes, choices))
-            tied = save(with_group_sizes(pieces, save(_recurring_anchors(pieces)), "anchor"))
-            is_hot = (F.col("size") > HOT_ANCHOR_PIECES) & F.lit(choices > 1)
-            stretches = tied.where(is_hot)
-            steps += [_steps(pieces, stop, -1), _steps(stretches, stop, 1)]
-            rivals.append(tied.where(~is_hot))
+            stretches = pieces.where("hot")
+            steps.append(_steps(pieces.where("not hot"), "stop", "start"))
+            rivals.append(pieces.where("not hot and bytes is not null"))
             if stretches.isEmpty():
                 break
         steps.append(_later_windows(union_all(rivals), min_bytes, save))
@@ -178,11 +176,11 @@ def _later_windows(pieces: DataFrame, window: int, save: Save) -> DataFrame:
     )
     steps = _steps_of_runs(later)
     placed = steps.join(numbered.select("piece", "doc", "start").hint("merge"), "piece")
-    return placed.select("doc", (F.col("start") + F.col("edge")).alias("edge"), "step")
+    return _steps(placed, "if(step > 0, start + edge, null)", "if(step < 0, start + edge, null)")
 
 
 def _steps_of_runs(windows: DataFrame) -> DataFrame:
-    """The :func:`_steps` of each ``piece`` around its runs of consecutive ``start`` values.
+    """A ``step`` up or down at each ``edge`` of a ``piece``'s runs of consecutive starts.
 
     The starts are gathered into bit masks, so most pieces cross the shuffle as a single row.
     """
@@ -222,22 +220,22 @@ def _anchored_runs(shard: shards.Shard, window: int, choices: int) -> tuple[np.n
     tails = np.minimum(np.diff(shard.bounds), window)
     whole[shards.ranges(shard.bounds[1:] - tails, tails)] = False
     units = np.append(shard.units, np.zeros(window - 1, np.uint8))
+    length = window - choices + 1
 
-    starts, anchors, last_place = [], [], -1
+    starts, places, last_place = [], [], -1
     for first in range(0, len(whole), _CACHED_WINDOWS):
-        part = units[first : first + _CACHED_WINDOWS + window - 1]
-        hashes = shards.rolling_hashes(part, window - choices + 1)
+        order = shards.rolling_order(units[first : first + _CACHED_WINDOWS + window - 1], length)
         # With the place in the low bits, the minimum tells where it is, and the leftmost wins ties.
-        placed = hashes >> 16 << 16 | np.arange(len(hashes), dtype=np.uint64)
-        least = (shards.rolling(placed, choices, np.minimum) & 0xFFFF).view(np.int64)
-        places = np.where(whole[first : first + _CACHED_WINDOWS], least + first, -1)
-        moves = np.flatnonzero(np.diff(places, prepend=last_place))
+        placed = order & 0xFFFF0000 | np.arange(len(order), dtype=np.uint32)
+        least = (shards.rolling(placed, choices, np.minimum) & 0xFFFF).view(np.int32)
+        chosen = np.where(whole[first : first + _CACHED_WINDOWS], least + first, -1)
+        moves = np.flatnonzero(shards.changes(chosen))[int(chosen[0] == last_place) :]
         starts.append(moves + first)
-        anchors.append(hashes[least[moves]])
-        last_place = places[-1]
-    starts, anchors = np.concatenate(starts), np.concatenate(anchors)
-    runs = np.flatnonzero(whole[starts])
-    return starts[runs], starts[runs + 1], shards.scramble(anchors[runs])
+        places.append(chosen[moves])
+        last_place = chosen[-1]
+    starts, places = np.concatenate(starts), np.concatenate(places, dtype=np.intp)
+    runs = np.flatnonzero(places >= 0)
+    return starts[runs], starts[runs + 1], shards.hashes_at(units, places[runs], length)
 
 
 def _text_of(windows: DataFrame, texts: DataFrame, window: int) -> DataFrame:
@@ -252,13 +250,61 @@ def _text_of(windows: DataFrame, texts: DataFrame, window: int) -> DataFrame:
 
 
 def _distinct_pieces(stretches: DataFrame, window: int, choices: int) -> DataFrame:
+    """The earliest of identical pieces, with its ``anchor``, ``doc``, ``start`` and ``stop``.
+
+    A piece keeps its ``bytes`` only if its anchor may recur, in another piece or within itself. It
+    is ``hot`` if it has to be cut again. One sort by anchor settles all of this.
+    """
+    stretches = stretches.select("doc", "start", "bytes")
     spread = stretches.repartition(_tasks_for(stretches), "doc", "start")
     schema = "anchor long, periodic boolean, bytes binary, doc binary, start int"
-    pieces = spread.mapInArrow(partial(_cut, window=window, choices=choices), schema)
-    return _earliest(pieces, "anchor", "periodic")
+    cut = partial(_cut, window=window, choices=choices)
+    pieces = spread.sortWithinPartitions("doc", "start").mapInArrow(cut, schema)
+    find_anchors = partial(_anchors, window=window, choices=choices)
+    anchors = stretches.select("bytes").mapInArrow(find_anchors, "anchor long")
+    pieces = _salt_crowded(pieces, anchors)
+
+    group = Window.partitionBy("anchor", "salt")
+    is_copy = F.lag("bytes").over(group.orderBy("bytes", "doc", "start")).eqNullSafe(F.col("bytes"))
+    distinct = pieces.withColumn("is_copy", is_copy).where("not is_copy")
+    size, crowded = F.col("size"), F.isnotnull("salt")
+    return distinct.withColumn("size", F.count("*").over(group)).select(
+        "anchor",
+        "doc",
+        "start",
+        (F.col("start") + _window_count(window)).alias("stop"),
+        F.when(crowded | (size > 1) | F.col("periodic"), F.col("bytes")).alias("bytes"),
+        ((crowded | (size > HOT_ANCHOR_PIECES)) & F.lit(choices > 1)).alias("hot"),
+    )
+
+
+def _salt_crowded(pieces: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Add ``salt``: a hash of the bytes where an anchor may be too much for one task, else null.
+
+    All ``anchors`` are counted, in a few slots for each task, so the counts combine before their
+    shuffle. The number of crowded slots, which are broadcast, is bound to the number of tasks.
+    """
+    slot = F.pmod("anchor", F.lit(_SLOTS_PER_TASK * shuffle_partitions(pieces.sparkSession)))
+    crowded = hot_keys(anchors.select(slot.alias("slot")), ["slot"])
+    if crowded is None:
+        return pieces.withColumn("salt", F.lit(None).cast("long"))
+    marked = pieces.join(F.broadcast(crowded), slot == F.col("slot"), "left")
+    salt = F.when(F.isnotnull("slot"), F.xxhash64("bytes"))
+    return marked.select(*pieces.columns, salt.alias("salt"))
+
+
+def _anchors(
+    batches: Iterator[pa.RecordBatch], window: int, choices: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in shards.shard_rows(batch["bytes"]):
+            shard = shards.Shard.of_bytes(batch["bytes"][rows].to_pylist())
+            *_, anchors = _anchored_runs(shard, window, choices)
+            yield pa.record_batch({"anchor": anchors.view(np.int64)})
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int, choices: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of sorted stretches. Of those identical within a shard, only the first is sent."""
     for batch in batches:
         for rows in shards.shard_rows(batch["bytes"]):
             stretches = batch[rows]
@@ -272,7 +318,7 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, choices: int) -> Iterat
             data = shard.units.tobytes()
             pieces = [data[a:b] for a, b in zip(starts[opens].tolist(), ends.tolist())]
             places = stretches["start"].to_numpy()[owner] + offsets[opens]
-            yield pa.record_batch(
+            found = pa.record_batch(
                 {
                     "anchor": anchors[opens].view(np.int64),
                     "periodic": ~closes[opens],
@@ -281,18 +327,13 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, choices: int) -> Iterat
                     "start": places.astype(np.int32),
                 }
             )
+            yield found.filter(shards.first_of_equals(found["bytes"]))
 
 
-def _recurring_anchors(pieces: DataFrame) -> DataFrame:
-    """The anchors that recur, in several pieces or within one, with their pieces as ``size``."""
-    anchors = aggregate(pieces, ["anchor"], size="count(1)", periodic="bool_or(periodic)")
-    return anchors.where("size > 1 or periodic").drop("periodic")
-
-
-def _earliest(stretches: DataFrame, *carried: str) -> DataFrame:
+def _earliest(stretches: DataFrame) -> DataFrame:
     """One row for each distinct ``bytes``, with the first ``doc`` and ``start`` that have them."""
-    first = stretches.groupBy(*carried, "bytes").agg(F.min(F.struct("doc", "start")).alias("place"))
-    return first.select(*carried, "bytes", "place.*")
+    first = stretches.groupBy("bytes").agg(F.min(F.struct("doc", "start")).alias("place"))
+    return first.select("bytes", "place.*")
 
 
 def _window_count(window: int) -> Column:
@@ -304,10 +345,12 @@ def _tasks_for(stretches: DataFrame) -> int:
     return max(shuffle_partitions(stretches.sparkSession), size // TEXT_BYTES_PER_TASK)
 
 
-def _steps(spans: DataFrame, stop: Column, height: int) -> DataFrame:
-    """Spans as a ``step`` up at one ``edge`` and down at the other, so that sums combine them."""
-    edges = F.stack(F.lit(2), F.col("start"), F.lit(height), stop, F.lit(-height))
-    return spans.select("doc", edges.alias("edge", "step"))
+def _steps(rows: DataFrame, up: str, down: str) -> DataFrame:
+    """The edges, given as SQL, at which the count of a ``doc`` steps ``up`` and ``down``.
+
+    A span is added by a step up at its start, and taken away by a step up at its stop.
+    """
+    return rows.selectExpr("doc", f"{up} as up", f"{down} as down")
 
 
 def _spans_between(steps: DataFrame) -> DataFrame:
@@ -316,7 +359,9 @@ def _spans_between(steps: DataFrame) -> DataFrame:
     def edges(step: int) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("step") == step, F.col("edge"))))
 
-    net = aggregate(steps, ["doc", "edge"], step="sum(step)").where("step != 0")
+    # The steps that cancel come from different tasks, so nothing would combine before the shuffle.
+    single = steps.repartition("doc").selectExpr("doc", "stack(2, up, 1, down, -1) as (edge, step)")
+    net = aggregate(single.dropna(), ["doc", "edge"], step="sum(step)").where("step != 0")
     sides = net.groupBy("doc").agg(edges(1).alias("start"), edges(-1).alias("stop"))
     return sides.select("doc", F.arrays_zip("start", "stop").alias("spans"))
 

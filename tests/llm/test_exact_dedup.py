@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopmart.llm import queries, substring_dedup, suffix_dedup
+from hoopmart.operators import joins
 from hoopmart.session import small_frame
 from tests.llm import brute_force, made_up
 from tests.llm.tables import assert_rows, texts_in
@@ -13,6 +14,13 @@ from tests.llm.tables import assert_rows, texts_in
 COVERED = "aggregate(repeats, 0, (n, span) -> n + span.stop - span.start)"
 
 
+def assert_repeated_bytes(spark, texts, length):
+    found = suffix_dedup.find_repeats(made_up.documents(spark, texts), length)
+    kept = F.sha2(suffix_dedup.kept_bytes(F.col("repeats")), 256)
+    counts = F.octet_length("text"), F.expr(COVERED), F.size("repeats")
+    assert_rows(found.select("doc_id", *counts, kept), brute_force.repeated_bytes(texts, length))
+
+
 def test_repeated_bytes_match_brute_force(spark, any_corpus):
     expected = brute_force.repeated_bytes(texts_in(any_corpus))
     assert_rows(queries.repeated_bytes(spark, any_corpus), expected)
@@ -33,10 +41,23 @@ def test_other_lengths_and_a_passage_with_hundreds_of_different_edges(spark, len
 
     count = 4 * suffix_dedup.HOT_ANCHOR_PIECES
     texts = [(n, edge() + passage[n % 3 :] + edge()) for n in range(count)]
-    found = suffix_dedup.find_repeats(made_up.documents(spark, texts), length)
-    kept = F.sha2(suffix_dedup.kept_bytes(F.col("repeats")), 256)
-    result = found.select("doc_id", "n_chars", F.expr(COVERED), F.size("repeats"), kept)
-    assert_rows(result, brute_force.repeated_bytes(texts, length))
+    assert_repeated_bytes(spark, texts, length)
+
+
+def test_salting_crowded_anchors_changes_no_result(spark, monkeypatch):
+    crowded = []
+
+    def hot_keys(rows, key):
+        crowded.append(joins.hot_keys(rows, key))
+        return crowded[-1]
+
+    monkeypatch.setattr(joins, "MIN_SHARE_ROWS", 10)
+    monkeypatch.setattr(suffix_dedup, "hot_keys", hot_keys)
+    passage, long = made_up.prose(0, 30), made_up.prose(99, 12_000)
+    texts = [(n, made_up.prose(n + 1, 4) + passage + made_up.prose(n + 50, 4)) for n in range(40)]
+    texts += [(40, "a" * 5000), (41, "b" + "a" * 170), (42, "ab" * 900), (43, long), (44, long[7:])]
+    assert_repeated_bytes(spark, texts, 100)
+    assert [slots is not None for slots in crowded] == [True, True, True]
 
 
 def test_doubling_ranks_suffixes_by_their_earliest_equal(spark):
