@@ -51,8 +51,9 @@ def test_an_empty_corpus_gives_an_empty_mix(spark, empty_corpus):
 def test_scratch_tables_go_even_after_a_failure_and_take_nothing_else(spark):
     result, setting = stored(spark.range(3)), spark.conf.get(SHUFFLE_CLEANUP)
     shared = Path(shared_folder(spark).removeprefix("file:"))
+    of_other_runs = set(shared.glob("steps-*"))
     with pytest.raises(ZeroDivisionError), scratch_tables(spark) as save:
-        assert save(result).count() == 3 and list(shared.glob("steps-*"))
+        assert save(result).count() == 3 and set(shared.glob("steps-*")) > of_other_runs
         raise ZeroDivisionError
-    assert not list(shared.glob("steps-*"))
+    assert set(shared.glob("steps-*")) == of_other_runs
     assert result.count() == 3 and spark.conf.get(SHUFFLE_CLEANUP) == setting
