@@ -1,21 +1,31 @@
 """Sparse ridge regression to a guaranteed accuracy, with any number of unknowns.
 
 The method is conjugate gradients (Hestenes and Stiefel, 1952) with a diagonal preconditioner.
-Every vector is a table, and only a few sums per step are collected.
+Every vector is a table, and only a few sums per step are collected. The matrix is packed once into
+blocks of equations, which then stay where they are: a step sends each block one number per unknown
+that occurs in it, and gets one back.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.operators.joins import hot_keys, salted_join
+from hoopmart.operators.joins import ROW_BYTES, lookup
 from hoopmart.operators.keys import aggregate
-from hoopmart.session import in_parallel, materialize_and_total
+from hoopmart.session import materialize_and_total, materialize_as_table
 
 MAX_STEPS = 500
+BLOCKS_PER_TASK = 16
+
+# `sizes` counts the terms of each equation, and `slots` gives each term's place in `unknowns`.
+_BLOCK = "unknowns array<bigint>, sizes binary, slots binary, weights binary"
 
 
 def solve_ridge(
@@ -28,28 +38,102 @@ def solve_ridge(
     ``penalty`` times the squared values. No eigenvalue of that system is below ``penalty``, so a
     residual shorter than ``penalty * tolerance`` proves the accuracy.
     """
-    busy_unknowns, long_equations = in_parallel(
-        terms.sparkSession, partial(hot_keys, terms), [["unknown"], ["equation"]]
+    equations = aggregate(
+        terms.where("unknown is not null and weight is not null"),
+        ["equation"],
+        terms="collect_list(struct(unknown, double(weight) as weight))",
+        anchor="min(xxhash64(unknown))",
     )
-
-    def with_product(state: DataFrame) -> DataFrame:
-        """Add ``product``: the matrix of the normal equations times ``direction``."""
-        forth = salted_join(terms, state.select("unknown", "direction"), ["unknown"], busy_unknowns)
-        fitted = aggregate(forth, ["equation"], fitted="sum(weight * direction)")
-        back = salted_join(terms, fitted, ["equation"], long_equations)
-        sums = state.join(aggregate(back, ["unknown"], total="sum(weight * fitted)"), "unknown")
-        return sums.selectExpr(*state.columns, f"total + {penalty}D * direction as product")
-
-    start = aggregate(
-        terms.join(targets, "equation"),
+    equations = materialize_as_table(equations.join(targets, "equation"))
+    unknowns = aggregate(
+        equations.selectExpr("inline(terms)", "target", "anchor"),
         ["unknown"],
         residual="sum(weight * target)",
         diagonal=f"sum(weight * weight) + {penalty}D",
-    ).selectExpr("*", "0D as value", "residual / diagonal as direction")
+        circle="min(anchor)",
+    )
+    unknowns, counted = materialize_and_total(unknowns, rows="count(1)")
+    blocks = _blocks(equations, unknowns, counted["rows"])
+    blocks, counted = materialize_and_total(blocks, rows="count(1)")
+    places = blocks.selectExpr("block", "explode(unknowns) as unknown")
+    start = unknowns.join(aggregate(places, ["unknown"], blocks="collect_list(block)"), "unknown")
+    start = start.drop("circle").selectExpr("*", "0D as value", "residual / diagonal as direction")
+
+    cores = terms.sparkSession.sparkContext.defaultParallelism
+    tasks = max(2, min(counted["rows"], cores), math.ceil(counted["rows"] / BLOCKS_PER_TASK))
+    matrix = blocks.drop("unknowns").repartition(tasks, "block").persist()
+    try:
+        # Spark relies on the partitioning of a cache only once that is filled.
+        matrix.count()
+        return _descend(start, partial(_with_product, matrix, tasks, penalty), penalty * tolerance)
+    finally:
+        matrix.unpersist()
+
+
+def _blocks(equations: DataFrame, unknowns: DataFrame, unknown_count: int) -> DataFrame:
+    """Numbered blocks of equations that share many unknowns. Any others would be just as right.
+
+    The ``anchor`` of an equation is its unknown with the least hash, and the ``circle`` of an
+    unknown is the least anchor among its equations. Equations are ordered by their anchor's circle.
+    """
+    anchors = unknowns.selectExpr("xxhash64(unknown) as anchor", "circle")
+    circles = aggregate(anchors, ["anchor"], circle="min(circle)")
+    order = ["circle", "anchor", "equation"]
+    placed = lookup(equations, circles, ["anchor"], size=unknown_count * ROW_BYTES)
+    ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    packed = ordered.select("terms").mapInArrow(_pack, _BLOCK)
+    return packed.withColumn("block", F.monotonically_increasing_id())
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One block per batch of equations."""
+    for batch in batches:
+        unknown, weight = (field.to_numpy() for field in batch["terms"].flatten().flatten())
+        unknowns, slots = np.unique(unknown, return_inverse=True)
+        yield pa.record_batch(
+            {
+                "unknowns": pa.array([unknowns], pa.list_(pa.int64())),
+                "sizes": [batch["terms"].value_lengths().to_numpy().astype("<i4").tobytes()],
+                "slots": [slots.astype("<i4").tobytes()],
+                "weights": [weight.astype("<f8").tobytes()],
+            }
+        )
+
+
+def _with_product(matrix: DataFrame, tasks: int, penalty: float, state: DataFrame) -> DataFrame:
+    """Add ``product``: the matrix of the normal equations times ``direction``."""
+    sent = state.selectExpr("explode(blocks) as block", "unknown", "direction")
+    entries = "collect_list(struct(unknown, direction))"
+    received = aggregate(sent.repartition(tasks, "block"), ["block"], entries=entries)
+    blocks = matrix.join(received.hint("shuffle_hash"), "block")
+    shares = blocks.mapInArrow(_multiply, "unknown bigint, share double")
+    sums = state.join(aggregate(shares, ["unknown"], total="sum(share)"), "unknown")
+    return sums.selectExpr(*state.columns, f"total + {penalty}D * direction as product")
+
+
+def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's ``share`` in the product, for each of its unknowns."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            sizes, slots, weights = (
+                np.frombuffer(batch[name][row].as_py(), kind)
+                for name, kind in (("sizes", "<i4"), ("slots", "<i4"), ("weights", "<f8"))
+            )
+            unknown, direction = (f.to_numpy() for f in batch["entries"][row].values.flatten())
+            order, equation = np.argsort(unknown), np.repeat(np.arange(len(sizes)), sizes)
+            fitted = np.bincount(equation, weights * direction[order][slots])
+            share = np.bincount(slots, weights * fitted[equation])
+            yield pa.record_batch({"unknown": unknown[order], "share": share})
+
+
+def _descend(
+    start: DataFrame, with_product: Callable[[DataFrame], DataFrame], length: float
+) -> DataFrame:
+    """Take steps from ``start`` until the residual is no longer than ``length``."""
     state, sums = materialize_and_total(start, squared="coalesce(sum(residual * residual), 0)")
     squared = sums["squared"]
     for _ in range(MAX_STEPS):
-        if squared <= (penalty * tolerance) ** 2:
+        if squared <= length**2:
             return state.select("unknown", "value")
         # The next residual is `residual - step * product`. Its lengths follow from sums that are
         # taken while the product is written, so a step is a single Spark query.
@@ -64,6 +148,7 @@ def solve_ridge(
         turned = F.expr(f"residual / diagonal + {scaled / sums['scaled'][0]!r}D * direction")
         state = state.selectExpr(
             "unknown",
+            "blocks",
             "diagonal",
             "direction",
             f"value + {step!r}D * direction as value",

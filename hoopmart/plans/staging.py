@@ -16,6 +16,7 @@ from hoopmart.functions.game_fields import (
     win_flag,
 )
 from hoopmart.operators.keys import first_per_key
+from hoopmart.operators.sieve import Sieve
 from hoopmart.schemas import (
     PLAYER_STAGING,
     RAW_PLAYER_LOGS,
@@ -101,8 +102,11 @@ def latest_lines(raw: DataFrame, model: StagingModel, preferred: str | None = No
     """One raw row per game and entity, from the latest load that has one.
 
     Within that load, rows that meet the ``preferred`` condition come first, then the later source.
+    A line that came only once has no rival, so it is neither sorted nor shuffled.
     """
-    return first_per_key(raw, model.table.key, version_order(raw.columns, preferred))
+    key, order = model.table.key, version_order(raw.columns, preferred)
+    contested, single = Sieve.of_repeats(raw, key).split(raw)
+    return single.unionByName(first_per_key(contested, key, order))
 
 
 def version_order(raw_columns: list[str], preferred: str | None = None) -> str:
