@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from hoopmart.functions.game_fields import timestamp_literal
 from hoopmart.operators.keys import aggregate, first_per_key, merge_outcomes, union_all
+from hoopmart.operators.sieve import Sieve
 from hoopmart.plans.staging import LATEST_SOURCE_FIRST, STAGING_MODELS, StagingModel
 from hoopmart.schemas import RAW_TABLES, TableSpec
-from hoopmart.session import in_parallel, materialize, observed, small_frame
+from hoopmart.session import in_parallel, materialize_as_table, observed, small_frame
 from hoopmart.sources import csv_files, feed, frames
 from hoopmart.sources.documents import Validated
 from hoopmart.sources.warehouse import Warehouse
@@ -109,7 +110,8 @@ def backfill_seasons(
     """Merge the feed's lines of a range of seasons into staging, whatever their dates.
 
     Reports what was inserted, updated and unchanged, per staging table and season. Unchanged lines
-    are not written, so repeating a backfill touches no file.
+    are not written, so repeating a backfill touches no file. Staged lines that the feed does not
+    name are left out of the comparison where they are read.
     """
     seasons = feed.season_range(first, last)
     every_season = small_frame(warehouse.spark, zip(seasons), "feed_season string")
@@ -119,8 +121,11 @@ def backfill_seasons(
         sent = feed.extract(responses, model.raw, *seasons).rows
         latest = first_per_key(sent, key, LATEST_SOURCE_FIRST)
         lines = latest.selectExpr(*model.select_list, "season as feed_season")
+        lines = materialize_as_table(lines)
         stored = staging.read() if staging.exists() else lines.where("false")
-        compared = materialize(merge_outcomes(stored, lines, key, list(model.columns)))
+        named_lines, _ = Sieve.of(lines.select(*key)).split(stored)
+        compared = merge_outcomes(named_lines, lines, key, list(model.columns))
+        compared = materialize_as_table(compared)
         staging.upsert(compared.where("outcome != 'unchanged'").drop("feed_season", "outcome"))
 
         tallies = {outcome: f"count_if(outcome = '{outcome}')" for outcome in MERGE_OUTCOMES}

@@ -5,9 +5,12 @@ from __future__ import annotations
 import json
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,6 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES_PER_TASK = 16
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -27,6 +32,9 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_unsorted_writers: Counter[SparkSession] = Counter()
+_writers_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -96,6 +104,28 @@ def materialize_and_total(rows: DataFrame, /, **totals: str) -> tuple[DataFrame,
     return materialize_as_table(rows), measured()
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let partitioned writes keep a file open per folder, instead of sorting all rows of a task.
+
+    Spark offers this only as a session setting. It is taken back when the last thread leaves, and
+    a session that has its own value keeps that.
+    """
+    with _writers_lock:
+        if borrowed := spark in _unsorted_writers or not spark.conf.get(OPEN_FILES_SETTING, None):
+            spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES_PER_TASK)
+            _unsorted_writers[spark] += 1
+    try:
+        yield
+    finally:
+        if borrowed:
+            with _writers_lock:
+                _unsorted_writers[spark] -= 1
+                if not _unsorted_writers[spark]:
+                    del _unsorted_writers[spark]
+                    spark.conf.unset(OPEN_FILES_SETTING)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Large scans pass unchanged."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

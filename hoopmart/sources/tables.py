@@ -14,6 +14,7 @@ What it writes again is clustered by date or key, so the next corrections touch
 from __future__ import annotations
 
 import json
+import math
 import re
 import uuid
 from collections import Counter
@@ -27,11 +28,13 @@ from pyspark.sql.types import StructType
 
 from hoopmart.operators.joins import fits_broadcast, total_bytes
 from hoopmart.operators.keys import merge_by_key
+from hoopmart.operators.sieve import Sieve
 from hoopmart.schemas import TableSpec, ddl
-from hoopmart.session import materialize, scratch_folder, small_frame
+from hoopmart.session import materialize, scratch_folder, small_frame, unsorted_writes
 from hoopmart.sources.folders import Folder
 
 FULL_BUILD = "full"
+SORTED_ROWS_PER_TASK = 400_000
 _NOTES = "_published"
 _FILE_OF_ROW = "substring_index(_metadata.file_path, '/', -4)"
 
@@ -190,7 +193,7 @@ class StoredTable:
             stored = self._scan_files(edition, holders)
             touched = touched.unionByName(stored.join(keys, key, "left_semi"))
             rows = merge_by_key(stored, rows, keys, version)
-        written = self._write(rows, edition.number + 1, clustered=bool(holders))
+        written = self._write(rows, edition.number + 1, stored.count() if holders else None)
         grown = replace(edition, partitions=written | edition.partitions)
         upcoming = self._retire(grown, holders)
         if before_publish:
@@ -209,7 +212,8 @@ class StoredTable:
         folders = Counter(partition.part for partition in edition.partitions)
         scattered = {part for part, count in folders.items() if count > 1}
         if scattered:
-            written = self._write(self.read(scattered), FULL_BUILD, clustered=True)
+            rows = self.read(scattered)
+            written = self._write(rows, FULL_BUILD, rewritten=rows.count())
             kept = {each for each in edition.partitions if each.part not in scattered}
             self._publish(replace(edition, partitions=written | kept))
 
@@ -264,15 +268,17 @@ class StoredTable:
         return replace(edition, partitions=kept, retired=retired)
 
     def _write(
-        self, rows: DataFrame, batch: str | int, clustered: bool = False
+        self, rows: DataFrame, batch: str | int, rewritten: int | None = None
     ) -> frozenset[Partition]:
+        """Rows that take the place of a number of ``rewritten`` ones are clustered."""
         part = F.expr(f"coalesce(string({self.spec.part}), 'unknown')")
         rows = rows.withColumns({"part": part, "batch": F.lit(str(batch))})
-        if clustered:
+        if rewritten:
             order = ["part", *self.spec.changed_together, *self.spec.key]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            rows = _clustered(rows, order, rewritten)
         write = f"data-{uuid.uuid4().hex}"
-        rows.write.partitionBy("part", "batch").parquet(f"{self.path}/{write}")
+        with unsorted_writes(rows.sparkSession):
+            rows.write.partitionBy("part", "batch").parquet(f"{self.path}/{write}")
         written = self._find_partitions(write)
         if not all(re.fullmatch(r"[\w.-]+", p.part + p.batch, re.ASCII) for p in written):
             raise ValueError(f"parts and batches of {self.spec.name} need plain folder names")
@@ -300,6 +306,16 @@ def scratch_table(spark: SparkSession, spec: TableSpec) -> StoredTable:
     return StoredTable(spark, spec, scratch_folder(spark, spec.name))
 
 
+def _clustered(rows: DataFrame, order: list[str], count: int) -> DataFrame:
+    """About ``count`` rows in sorted ranges, each small enough to be sorted in memory.
+
+    Left to itself, Spark sizes the ranges by their compressed bytes.
+    """
+    tasks = math.ceil(count / SORTED_ROWS_PER_TASK)
+    ranges = [tasks] if tasks > rows.sparkSession.sparkContext.defaultParallelism else []
+    return rows.repartitionByRange(*ranges, *order).sortWithinPartitions(*order)
+
+
 def _measured(keys: DataFrame) -> tuple[DataFrame, Column]:
     """``keys``, broadcast if they are small, and a test for the span of their first column."""
     first = keys.columns[0]

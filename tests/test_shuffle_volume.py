@@ -12,8 +12,10 @@ from hoopmart.operators import sieve
 from hoopmart.operators.keys import first_per_key
 from hoopmart.operators.ridge import solve_ridge
 from hoopmart.plans.staging import PLAYER_LOGS, latest_lines
+from hoopmart.queries import ingest
 from hoopmart.schemas import FEED_RESPONSES, RAW_PLAYER_LOGS, RAW_TEAM_LOGS, TableSpec
 from hoopmart.session import small_frame
+from hoopmart.sources.tables import scratch_table
 from tests import made_up
 from tests.compare import assert_same_rows
 
@@ -100,3 +102,25 @@ def test_the_latest_lines_do_not_depend_on_what_the_sieve_catches(spark, monkeyp
     raw = raw.unionByName(raw.where("game_id in ('3', '50')"))
     expected = first_per_key(raw, PLAYER_LOGS.table.key, "loaded_at desc")
     assert_same_rows(latest_lines(raw, PLAYER_LOGS), expected)
+
+
+def test_a_table_is_written_to_its_parts_without_a_sort(spark):
+    rows = notes(spark, 0, LINES, 1)
+    with measured(spark) as cost:
+        table = scratch_table(spark, NOTES).replace(rows)
+    assert cost["memory"] == 0
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+    assert_same_rows(table.read(), rows)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingest.backfill_seasons,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_the_figures_of_lines_that_came_once_are_not_shuffled(spark, long_logs, query):
+    with measured(spark) as cost:
+        query(spark, long_logs).write.format("noop").mode("overwrite").save()
+    assert 0 < cost["bytes"] < LINES * BYTES_PER_LINE
