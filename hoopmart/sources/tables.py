@@ -30,7 +30,7 @@ from hoopmart.operators.joins import fits_broadcast, total_bytes
 from hoopmart.operators.keys import merge_by_key
 from hoopmart.operators.sieve import Sieve
 from hoopmart.schemas import TableSpec, ddl
-from hoopmart.session import materialize, scratch_folder, small_frame, unsorted_writes
+from hoopmart.session import materialize_as_table, scratch_folder, small_frame, unsorted_writes
 from hoopmart.sources.folders import Folder
 
 FULL_BUILD = "full"
@@ -120,7 +120,7 @@ class StoredTable:
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that have one of ``keys``. Only the files that hold one are read in full."""
-        edition, (keys, span) = self.edition(), _measured(keys)
+        edition, (keys, span, _) = self.edition(), _measured(keys)
         stored = self._scan_files(edition, self._files_holding(edition, keys, span))
         return stored.join(keys, keys.columns, "left_semi")
 
@@ -181,19 +181,25 @@ class StoredTable:
         derived tables first; if it fails, the upsert did not happen and can be repeated.
         """
         edition, key = self._edition_to_extend(rows), list(self.spec.key)
-        touched, holders = None, set()
+        touched, holders, batch = None, set(), edition.number + 1
         if edition.partitions:
-            touched = rows = materialize(rows)
+            touched = rows = materialize_as_table(rows)
             keys = rows.select(key)
-            keys, span = _measured(keys if withdraw is None else keys.union(withdraw.select(key)))
-            holders = self._files_holding(edition, keys, span)
+            keys = keys if withdraw is None else keys.union(withdraw.select(key))
+            keys, span, are_few = _measured(keys)
+            if are_few:
+                holders = self._files_holding(edition, keys, span)
+            else:
+                keys, holders = self._stored_among(edition, keys, span)
             if not holders and rows.isEmpty():
                 return
         if holders:
             stored = self._scan_files(edition, holders)
             touched = touched.unionByName(stored.join(keys, key, "left_semi"))
-            rows = merge_by_key(stored, rows, keys, version)
-        written = self._write(rows, edition.number + 1, stored.count() if holders else None)
+            merge = self._merge_few if are_few else self._merge_many
+            written = merge(stored, rows, keys, version, batch)
+        else:
+            written = self._write(rows, batch)
         grown = replace(edition, partitions=written | edition.partitions)
         upcoming = self._retire(grown, holders)
         if before_publish:
@@ -254,6 +260,35 @@ class StoredTable:
         found = located.join(keys, keys.columns, "left_semi").select("file").distinct()
         return {row.file for row in found.collect()}
 
+    def _stored_among(
+        self, edition: Edition, keys: DataFrame, span: Column
+    ) -> tuple[DataFrame, set[str]]:
+        """Those of very many ``keys`` that are stored, and the files that hold them.
+
+        A file's name is longer than a key, so only its hash goes through the shuffle.
+        """
+        stored = self._scan(edition, lambda _: True).where(span)
+        located = stored.selectExpr(*keys.columns, f"xxhash64({_FILE_OF_ROW}) as _file")
+        held = materialize_as_table(located.join(keys, keys.columns, "left_semi"))
+        files = stored.selectExpr(f"{_FILE_OF_ROW} as file").distinct()
+        found = files.join(held.select("_file").distinct(), F.expr("xxhash64(file) = _file"))
+        return held.drop("_file"), {row.file for row in found.collect()}
+
+    def _merge_few(
+        self, stored: DataFrame, rows: DataFrame, keys: DataFrame, version: str | None, batch: int
+    ) -> frozenset[Partition]:
+        return self._write(merge_by_key(stored, rows, keys, version), batch, stored.count())
+
+    def _merge_many(
+        self, stored: DataFrame, rows: DataFrame, keys: DataFrame, version: str | None, batch: int
+    ) -> frozenset[Partition]:
+        """Only rows with one of the stored ``keys`` are joined. New keys are not even shuffled."""
+        sieve = Sieve.of(keys)
+        (rivals, bystanders), (contenders, newcomers) = sieve.split(stored), sieve.split(rows)
+        merged = bystanders.unionByName(merge_by_key(rivals, contenders, keys, version))
+        added = self._write(newcomers.select(stored.columns), batch)
+        return added | self._write(merged, batch, stored.count())
+
     def _retire(self, edition: Edition, files: set[str]) -> Edition:
         """``edition`` without ``files``. A partition that has no other file left goes whole."""
         retired, root = edition.retired | files, Folder(self.spark, self.path)
@@ -316,13 +351,14 @@ def _clustered(rows: DataFrame, order: list[str], count: int) -> DataFrame:
     return rows.repartitionByRange(*ranges, *order).sortWithinPartitions(*order)
 
 
-def _measured(keys: DataFrame) -> tuple[DataFrame, Column]:
-    """``keys``, broadcast if they are small, and a test for the span of their first column."""
+def _measured(keys: DataFrame) -> tuple[DataFrame, Column, bool]:
+    """``keys``, a test for the span of their first column, and whether they are broadcast."""
     first = keys.columns[0]
     extent = keys.selectExpr(total_bytes(keys), f"min({first})", f"max({first})")
     size, lowest, highest = extent.first()
     span = F.col(first).between(lowest, highest)
-    return F.broadcast(keys) if fits_broadcast(size) else keys, span
+    are_few = fits_broadcast(size)
+    return F.broadcast(keys) if are_few else keys, span, are_few
 
 
 def _is_in(files: Collection[str]) -> str:

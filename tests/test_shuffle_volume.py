@@ -8,7 +8,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from hoopmart.operators import sieve
+from hoopmart.operators import joins, sieve
 from hoopmart.operators.keys import first_per_key
 from hoopmart.operators.ridge import solve_ridge
 from hoopmart.plans.staging import PLAYER_LOGS, latest_lines
@@ -113,6 +113,16 @@ def test_a_table_is_written_to_its_parts_without_a_sort(spark):
     assert_same_rows(table.read(), rows)
 
 
+def test_a_large_upsert_shuffles_only_the_keys_of_new_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    newer = notes(spark, -5, 5, 3)
+    table = scratch_table(spark, NOTES).replace(newer.union(notes(spark, 5, 10, 1)).coalesce(1))
+    with measured(spark) as cost:
+        table.upsert(notes(spark, 0, LINES, 2), version="version")
+    assert_same_rows(table.read(), newer.union(notes(spark, 5, LINES, 2)))
+    assert 0 < cost["bytes"] < LINES * BYTES_PER_LINE
+
+
 @pytest.mark.parametrize(
     "query",
     [
