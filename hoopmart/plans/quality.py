@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from hoopmart.operators.keys import aggregate, merge_outcomes, union_all
+from hoopmart.operators.sieve import Sieve
 from hoopmart.plans.staging import (
     GAME_DATE,
     PLAYER_LOGS,
@@ -204,9 +205,11 @@ def weekly_load_figures(raw_logs: DataFrame) -> DataFrame:
 def stat_corrections(raw_player_logs: DataFrame) -> DataFrame:
     """Every figure of a player's line that a later load changed, with its old and new value.
 
-    Copies collapse before the shuffle, which leaves a line with at most one row per load.
+    Lines that came only once are dropped where they are read. Copies collapse before the shuffle,
+    which leaves a line with at most one row per load.
     """
     key = list(RAW_PLAYER_LOGS.key)
+    reloaded, _ = Sieve.of_repeats(raw_player_logs, key).split(raw_player_logs)
     figures = RAW_PLAYER_LOGS.columns[RAW_PLAYER_LOGS.columns.index("min") :]
     values = ", ".join(f"double({figure})" for figure in figures)
     over = f"over (partition by {', '.join(key)} order by loaded_at)"
@@ -215,7 +218,7 @@ def stat_corrections(raw_player_logs: DataFrame) -> DataFrame:
         for i, figure in enumerate(figures)
     )
     return (
-        raw_player_logs.select(*key, "loaded_at", *figures)
+        reloaded.select(*key, "loaded_at", *figures)
         .dropDuplicates([*key, "loaded_at"])
         .selectExpr(*key, "loaded_at", f"array({values}) as new")
         .selectExpr("*", f"lag(new) {over} as old", f"lag(loaded_at) {over} as previous_loaded_at")
