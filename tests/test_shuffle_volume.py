@@ -12,7 +12,7 @@ from hoopmart.operators import joins, sieve
 from hoopmart.operators.keys import first_per_key
 from hoopmart.operators.ridge import solve_ridge
 from hoopmart.plans.staging import PLAYER_LOGS, latest_lines
-from hoopmart.queries import ingest, quality
+from hoopmart.queries import ingest, quality, store_runs
 from hoopmart.schemas import FEED_RESPONSES, RAW_PLAYER_LOGS, RAW_TEAM_LOGS, TableSpec
 from hoopmart.session import small_frame
 from hoopmart.sources.tables import scratch_table
@@ -32,13 +32,14 @@ def without_automatic_broadcasts(settings):
 
 @pytest.fixture(scope="module")
 def long_logs(tmp_path_factory):
-    """Many player lines, a few of them corrected, and a feed that brings one more."""
+    """A season of lines with a few corrections, a game of the next, and one more in the feed."""
     rng = random.Random(0)
     figures = RAW_PLAYER_LOGS.fields[RAW_PLAYER_LOGS.columns.index("min") :]
 
     def line(n: int) -> dict:
         drawn = {f.name: rng.random() if f.type == "double" else rng.randrange(40) for f in figures}
-        return made_up.player_line(f"g{n // 20}", n % 20, **drawn)
+        day = "2024-11-01" if n < LINES - 20 else "2025-10-25"
+        return made_up.player_line(f"g{n // 20}", n % 20, day, **drawn)
 
     later = {"loaded_at": made_up.NOON + timedelta(days=1)}
     sent = [made_up.player_line("new", 1, "2025-11-01")]
@@ -128,6 +129,7 @@ def test_a_large_upsert_shuffles_only_the_keys_of_new_rows(spark, monkeypatch):
     [
         ingest.backfill_seasons,
         quality.stat_corrections,
+        store_runs.feed_to_vector_store,
     ],
     ids=lambda query: query.__name__,
 )
