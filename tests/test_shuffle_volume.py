@@ -130,6 +130,7 @@ def test_a_large_upsert_shuffles_only_the_keys_of_new_rows(spark, monkeypatch):
         ingest.backfill_seasons,
         quality.stat_corrections,
         store_runs.feed_to_vector_store,
+        quality.not_null_checks,
     ],
     ids=lambda query: query.__name__,
 )
