@@ -134,6 +134,7 @@ def test_a_large_upsert_shuffles_only_the_keys_of_new_rows(spark, monkeypatch):
         embeddings.refresh_embeddings,
         marts.nightly_refresh,
         retrieval.answer_from_box_scores,
+        marts.run_models,
     ],
     ids=lambda query: query.__name__,
 )
