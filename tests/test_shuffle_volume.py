@@ -12,7 +12,7 @@ from hoopmart.operators import joins, sieve
 from hoopmart.operators.keys import first_per_key
 from hoopmart.operators.ridge import solve_ridge
 from hoopmart.plans.staging import PLAYER_LOGS, latest_lines
-from hoopmart.queries import embeddings, ingest, marts, quality, retrieval, store_runs
+from hoopmart.queries import embeddings, ingest, marts, quality, retrieval, staging, store_runs
 from hoopmart.schemas import FEED_RESPONSES, RAW_PLAYER_LOGS, RAW_TEAM_LOGS, TableSpec
 from hoopmart.session import small_frame
 from hoopmart.sources.tables import scratch_table
@@ -135,6 +135,7 @@ def test_a_large_upsert_shuffles_only_the_keys_of_new_rows(spark, monkeypatch):
         marts.nightly_refresh,
         retrieval.answer_from_box_scores,
         marts.run_models,
+        staging.stage_player_logs,
     ],
     ids=lambda query: query.__name__,
 )
