@@ -136,6 +136,7 @@ def test_a_large_upsert_shuffles_only_the_keys_of_new_rows(spark, monkeypatch):
         retrieval.answer_from_box_scores,
         marts.run_models,
         staging.stage_player_logs,
+        staging.incremental_player_staging,
     ],
     ids=lambda query: query.__name__,
 )
