@@ -137,6 +137,7 @@ def test_a_large_upsert_shuffles_only_the_keys_of_new_rows(spark, monkeypatch):
         marts.run_models,
         staging.stage_player_logs,
         staging.incremental_player_staging,
+        staging.lookback_staging,
     ],
     ids=lambda query: query.__name__,
 )
