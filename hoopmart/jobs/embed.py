@@ -23,7 +23,7 @@ from hoopmart.schemas import (
     VECTOR_SIZE,
     VECTOR_STORE,
 )
-from hoopmart.session import materialize, materialize_and_total, scratch_folder
+from hoopmart.session import materialize, materialize_and_total, scratch_folder, unsorted_writes
 from hoopmart.sources.folders import Folder
 from hoopmart.sources.tables import StoredTable
 from hoopmart.sources.warehouse import Warehouse
@@ -128,7 +128,8 @@ def instalments(texts: DataFrame, size: int) -> Iterator[DataFrame]:
         return
     folder = scratch_folder(spark, "instalments")
     dealt = texts.selectExpr("summary", f"pmod(xxhash64(summary), {count}) as instalment")
-    dealt.repartition("instalment").write.partitionBy("instalment").parquet(folder)
+    with unsorted_writes(spark):
+        dealt.repartition("instalment").write.partitionBy("instalment").parquet(folder)
     for name in Folder(spark, folder).glob("instalment=*"):
         yield spark.read.schema(texts.schema).parquet(f"{folder}/{name}")
 

@@ -109,7 +109,8 @@ def unsorted_writes(spark: SparkSession) -> Iterator[None]:
     """Let partitioned writes keep a file open per folder, instead of sorting all rows of a task.
 
     Spark offers this only as a session setting. It is taken back when the last thread leaves, and
-    a session that has its own value keeps that.
+    a session that has its own value keeps that. A partitioned write that may run beside another
+    must enter too: planned without a sort, it fails if the setting is gone when it starts.
     """
     with _writers_lock:
         if borrowed := spark in _unsorted_writers or not spark.conf.get(OPEN_FILES_SETTING, None):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmart.schemas import TableSpec
-from hoopmart.session import scratch_folder, spread
+from hoopmart.session import scratch_folder, spread, unsorted_writes
 from hoopmart.sources.inputs import input_schema
 
 REPLAY_BATCHES = 3
@@ -76,7 +76,8 @@ def replay(
         return Arrivals(spark, spec, path, f"{folder}/progress", math.ceil(files / batches))
     landing = f"{folder}/landing"
     dealt = spread(rows).withColumn("arrival", F.expr(f"pmod(xxhash64(*), {batches})"))
-    dealt.write.partitionBy("arrival").parquet(landing)
+    with unsorted_writes(spark):
+        dealt.write.partitionBy("arrival").parquet(landing)
     files = len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
     if not files:
         # An empty file still makes a batch, from which the consumer creates its empty tables.
