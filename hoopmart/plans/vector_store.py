@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hoopmart.functions.vectors import all_finite, is_complete, is_usable, parse_vector, unit_vector
 from hoopmart.models.embedding import EmbeddingModel
-from hoopmart.operators.joins import lookup
+from hoopmart.operators.joins import hot_keys, lookup
 from hoopmart.operators.keys import aggregate, first_per_key, unnest
 from hoopmart.schemas import ENTITY_KEY, VECTOR_SIZE, VECTOR_STORE, VECTOR_UPDATES
 from hoopmart.session import materialize
@@ -55,10 +55,16 @@ def _sound_entries(cache: DataFrame, model: EmbeddingModel) -> DataFrame:
 
 
 def attach_vectors(records: DataFrame, cache: DataFrame, model: EmbeddingModel) -> DataFrame:
-    """Add the cached ``embedding`` of each record's summary, or null."""
+    """Add the cached ``embedding`` of each record's summary, or null.
+
+    The vectors are already dealt out by text, so the records go to them and they move only once.
+    Only a text with too many records for one task calls for a lookup that shares those out.
+    """
     texts = records.select("summary").distinct()
     needed = cached_vectors(cache, model).join(texts, "summary", "left_semi")
-    return lookup(records, needed, ["summary"])
+    if hot_keys(records, ["summary"]) is not None:
+        return lookup(records, needed, ["summary"])
+    return records.join(needed, "summary", "left").select(*records.columns, "embedding")
 
 
 def with_cache_hit(records: DataFrame, cache: DataFrame, model: EmbeddingModel) -> DataFrame:

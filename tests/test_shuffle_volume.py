@@ -8,10 +8,12 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from hoopmart.models.offline import HASHING_MODEL
 from hoopmart.operators import joins, sieve
 from hoopmart.operators.keys import first_per_key
 from hoopmart.operators.ridge import solve_ridge
 from hoopmart.plans.staging import PLAYER_LOGS, latest_lines
+from hoopmart.plans.vector_store import attach_vectors
 from hoopmart.queries import embeddings, ingest, marts, quality, retrieval, staging, store_runs
 from hoopmart.schemas import FEED_RESPONSES, RAW_PLAYER_LOGS, RAW_TEAM_LOGS, TableSpec
 from hoopmart.session import small_frame
@@ -77,6 +79,12 @@ def notes(spark, first: int, end: int, version: int):
     return spark.range(first, end).selectExpr("id", f"{version}L as version", text)
 
 
+def cache_of(spark, texts: int):
+    numbers = f"transform(sequence(1, {HASHING_MODEL.size}), n -> float(hash(id, n))) as embedding"
+    model = f"'{HASHING_MODEL.model_id}' as model_id"
+    return spark.range(texts).selectExpr("string(id) as summary", model, numbers)
+
+
 def test_the_steps_of_a_regression_do_not_shuffle_its_terms(spark, settings):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "300")
     rng = np.random.default_rng(0)
@@ -124,6 +132,26 @@ def test_a_large_upsert_shuffles_only_the_keys_of_new_rows(spark, monkeypatch):
     assert 0 < cost["bytes"] < LINES * BYTES_PER_LINE
 
 
+def test_cached_vectors_are_shuffled_once_on_the_way_to_their_records(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    cache = cache_of(spark, 2000)
+    with measured(spark) as cost:
+        attached = attach_vectors(cache.select("summary"), cache, HASHING_MODEL).collect()
+    assert sorted(attached) == sorted(cache.drop("model_id").collect())
+    assert 0 < cost["bytes"] < 1.5 * 2000 * HASHING_MODEL.size * 4
+
+
+@pytest.mark.parametrize("share", [2, joins.MIN_SHARE_ROWS], ids=["a hot text", "no hot text"])
+def test_each_record_gets_the_vector_of_its_text_or_none(spark, monkeypatch, share):
+    monkeypatch.setattr(joins, "MIN_SHARE_ROWS", share)
+    cache = cache_of(spark, 3).replace("2", None, "summary")
+    vectors = dict(cache.drop("model_id").dropna().collect())
+    texts = list(enumerate(["0"] * 20 + ["1", "uncached", None]))
+    records = small_frame(spark, texts, "id bigint, summary string")
+    attached = attach_vectors(records, cache.union(cache), HASHING_MODEL)
+    assert sorted(attached.collect()) == [(n, text, vectors.get(text)) for n, text in texts]
+
+
 @pytest.mark.parametrize(
     "query",
     [
