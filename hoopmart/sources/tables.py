@@ -20,6 +20,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -188,15 +189,15 @@ class StoredTable:
             keys = keys if withdraw is None else keys.union(withdraw.select(key))
             keys, span, are_few = _measured(keys)
             if are_few:
-                holders = self._files_holding(edition, keys, span)
+                holders, merge = self._files_holding(edition, keys, span), self._merge_few
             else:
-                keys, holders = self._stored_among(edition, keys, span)
+                held, holders = self._stored_among(edition, keys, span)
+                keys, merge = _measured(held)[0], partial(self._merge_many, Sieve.of(held))
             if not holders and rows.isEmpty():
                 return
         if holders:
             stored = self._scan_files(edition, holders)
             touched = touched.unionByName(stored.join(keys, key, "left_semi"))
-            merge = self._merge_few if are_few else self._merge_many
             written = merge(stored, rows, keys, version, batch)
         else:
             written = self._write(rows, batch)
@@ -280,10 +281,15 @@ class StoredTable:
         return self._write(merge_by_key(stored, rows, keys, version), batch, stored.count())
 
     def _merge_many(
-        self, stored: DataFrame, rows: DataFrame, keys: DataFrame, version: str | None, batch: int
+        self,
+        sieve: Sieve,
+        stored: DataFrame,
+        rows: DataFrame,
+        keys: DataFrame,
+        version: str | None,
+        batch: int,
     ) -> frozenset[Partition]:
         """Only rows with one of the stored ``keys`` are joined. New keys are not even shuffled."""
-        sieve = Sieve.of(keys)
         (rivals, bystanders), (contenders, newcomers) = sieve.split(stored), sieve.split(rows)
         merged = bystanders.unionByName(merge_by_key(rivals, contenders, keys, version))
         added = self._write(newcomers.select(stored.columns), batch)
@@ -352,13 +358,17 @@ def _clustered(rows: DataFrame, order: list[str], count: int) -> DataFrame:
 
 
 def _measured(keys: DataFrame) -> tuple[DataFrame, Column, bool]:
-    """``keys``, a test for the span of their first column, and whether they are broadcast."""
+    """``keys``, a test for the span of their first column, and whether they are broadcast.
+
+    Many keys are joined by sorting, which can spill. Left to itself, Spark would judge them by
+    their compressed bytes and might hand all of them to every task.
+    """
     first = keys.columns[0]
     extent = keys.selectExpr(total_bytes(keys), f"min({first})", f"max({first})")
     size, lowest, highest = extent.first()
     span = F.col(first).between(lowest, highest)
     are_few = fits_broadcast(size)
-    return F.broadcast(keys) if are_few else keys, span, are_few
+    return F.broadcast(keys) if are_few else keys.hint("merge"), span, are_few
 
 
 def _is_in(files: Collection[str]) -> str:
