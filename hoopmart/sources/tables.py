@@ -8,7 +8,8 @@ current when it was read. Each table expects one writer at a time.
 
 Rows are partitioned by their table's ``part``, usually the season, and by the ``batch`` that wrote
 them. An upsert writes again only the files that hold one of its keys, and the note retires those.
-What it writes again is clustered by date or key, so the next corrections touch fewer files.
+Where a few rows cause many to be written again, those are clustered by date or key, so the next
+corrections touch fewer files. A bulk upsert shuffles only keys and the rows that compete for one.
 """
 
 from __future__ import annotations
@@ -28,16 +29,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopmart.operators.joins import fits_broadcast, total_bytes
-from hoopmart.operators.keys import merge_by_key
+from hoopmart.operators.keys import aggregate, merge_by_key
 from hoopmart.operators.sieve import Sieve
 from hoopmart.schemas import TableSpec, ddl
-from hoopmart.session import materialize_as_table, scratch_folder, small_frame, unsorted_writes
+from hoopmart.session import materialize_and_total, scratch_folder, small_frame, unsorted_writes
 from hoopmart.sources.folders import Folder
 
 FULL_BUILD = "full"
 SORTED_ROWS_PER_TASK = 400_000
 _NOTES = "_published"
-_FILE_OF_ROW = "substring_index(_metadata.file_path, '/', -4)"
+_FILE_IN_TABLE = "substring_index({}, '/', -4)"
+_FILE_OF_ROW = _FILE_IN_TABLE.format("_metadata.file_path")
 
 # Called with all rows that the changed parts are about to hold, the names of those parts, and the
 # rows that an upsert offers or may replace.
@@ -184,16 +186,18 @@ class StoredTable:
         edition, key = self._edition_to_extend(rows), list(self.spec.key)
         touched, holders, batch = None, set(), edition.number + 1
         if edition.partitions:
-            touched = rows = materialize_as_table(rows)
-            keys = rows.select(key)
-            keys = keys if withdraw is None else keys.union(withdraw.select(key))
-            keys, span, are_few = _measured(keys)
+            rows, extent = materialize_and_total(rows, **_extent_of(rows.select(key)))
+            touched, keys, offered = rows, rows.select(key), extent["count"]
+            if withdraw is not None:
+                keys, extent = keys.union(withdraw.select(key)), None
+            keys, span, are_few = _measured(keys, extent)
             if are_few:
-                holders, merge = self._files_holding(edition, keys, span), self._merge_few
+                holders = self._files_holding(edition, keys, span)
+                merge = partial(self._merge_few, offered)
             else:
-                held, holders = self._stored_among(edition, keys, span)
-                keys, merge = _measured(held)[0], partial(self._merge_many, Sieve.of(held))
-            if not holders and rows.isEmpty():
+                held, extent, holders = self._stored_among(edition, keys, span)
+                keys, merge = _measured(held, extent)[0], partial(self._merge_many, Sieve.of(held))
+            if not holders and not offered:
                 return
         if holders:
             stored = self._scan_files(edition, holders)
@@ -263,22 +267,32 @@ class StoredTable:
 
     def _stored_among(
         self, edition: Edition, keys: DataFrame, span: Column
-    ) -> tuple[DataFrame, set[str]]:
-        """Those of very many ``keys`` that are stored, and the files that hold them.
+    ) -> tuple[DataFrame, dict, set[str]]:
+        """Those of very many ``keys`` that are stored, their extent, and the files that hold them.
 
         A file's name is longer than a key, so only its hash goes through the shuffle.
         """
         stored = self._scan(edition, lambda _: True).where(span)
         located = stored.selectExpr(*keys.columns, f"xxhash64({_FILE_OF_ROW}) as _file")
-        held = materialize_as_table(located.join(keys, keys.columns, "left_semi"))
-        files = stored.selectExpr(f"{_FILE_OF_ROW} as file").distinct()
+        held = located.join(keys, keys.columns, "left_semi")
+        held, extent = materialize_and_total(held, **_extent_of(keys))
+        paths = small_frame(held.sparkSession, zip(stored.inputFiles()), "path string")
+        files = paths.selectExpr(f"{_FILE_IN_TABLE.format('path')} as file")
         found = files.join(held.select("_file").distinct(), F.expr("xxhash64(file) = _file"))
-        return held.drop("_file"), {row.file for row in found.collect()}
+        return held.drop("_file"), extent, {row.file for row in found.collect()}
 
     def _merge_few(
-        self, stored: DataFrame, rows: DataFrame, keys: DataFrame, version: str | None, batch: int
+        self,
+        offered: int,
+        stored: DataFrame,
+        rows: DataFrame,
+        keys: DataFrame,
+        version: str | None,
+        batch: int,
     ) -> frozenset[Partition]:
-        return self._write(merge_by_key(stored, rows, keys, version), batch, stored.count())
+        """The result is clustered only if the ``stored`` rows outnumber the ``offered`` ones."""
+        merged, rewritten = merge_by_key(stored, rows, keys, version), stored.count()
+        return self._write(merged, batch, rewritten if rewritten > offered else None)
 
     def _merge_many(
         self,
@@ -289,11 +303,15 @@ class StoredTable:
         version: str | None,
         batch: int,
     ) -> frozenset[Partition]:
-        """Only rows with one of the stored ``keys`` are joined. New keys are not even shuffled."""
-        (rivals, bystanders), (contenders, newcomers) = sieve.split(stored), sieve.split(rows)
-        merged = bystanders.unionByName(merge_by_key(rivals, contenders, keys, version))
-        added = self._write(newcomers.select(stored.columns), batch)
-        return added | self._write(merged, batch, stored.count())
+        """Only rows with one of the stored ``keys`` are joined. The others are not even shuffled.
+
+        So many rows touch most files however those are laid out, so nothing is clustered.
+        """
+        rivals, unopposed = sieve.split(stored)
+        if version:
+            rows, newcomers = sieve.split(rows)
+            unopposed = unopposed.unionByName(newcomers)
+        return self._write(unopposed.unionByName(merge_by_key(rivals, rows, keys, version)), batch)
 
     def _retire(self, edition: Edition, files: set[str]) -> Edition:
         """``edition`` without ``files``. A partition that has no other file left goes whole."""
@@ -357,17 +375,26 @@ def _clustered(rows: DataFrame, order: list[str], count: int) -> DataFrame:
     return rows.repartitionByRange(*ranges, *order).sortWithinPartitions(*order)
 
 
-def _measured(keys: DataFrame) -> tuple[DataFrame, Column, bool]:
+def _extent_of(keys: DataFrame) -> dict[str, str]:
+    """SQL aggregates for the number and size of ``keys``, and the ends of their first column."""
+    first = keys.columns[0]
+    ends = {"lowest": f"string(min({first}))", "highest": f"string(max({first}))"}
+    return {"count": "count(1)", "size": total_bytes(keys), **ends}
+
+
+def _measured(keys: DataFrame, extent: dict | None = None) -> tuple[DataFrame, Column, bool]:
     """``keys``, a test for the span of their first column, and whether they are broadcast.
 
+    They are read for that only if their ``extent`` was not taken while they were written.
+
     Many keys are joined by sorting, which can spill. Left to itself, Spark would judge them by
     their compressed bytes and might hand all of them to every task.
     """
-    first = keys.columns[0]
-    extent = keys.selectExpr(total_bytes(keys), f"min({first})", f"max({first})")
-    size, lowest, highest = extent.first()
-    span = F.col(first).between(lowest, highest)
-    are_few = fits_broadcast(size)
+    first = keys.schema[0]
+    extent = extent or aggregate(keys, [], **_extent_of(keys)).first().asDict()
+    lowest, highest = (F.lit(extent[end]).cast(first.dataType) for end in ("lowest", "highest"))
+    span = F.col(first.name).between(lowest, highest)
+    are_few = fits_broadcast(extent["size"])
     return F.broadcast(keys) if are_few else keys.hint("merge"), span, are_few
 
 

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
@@ -55,7 +56,7 @@ def long_logs(tmp_path_factory):
 
 @contextmanager
 def measured(spark):
-    """Afterwards holds the shuffled ``rows`` and ``bytes``, and the ``memory`` of the tasks."""
+    """Afterwards holds the shuffled ``rows`` and ``bytes``, rows ``read`` and task ``memory``."""
     context, totals = spark.sparkContext, Counter()
 
     def marker() -> int:
@@ -71,6 +72,7 @@ def measured(spark):
         stage = context._jsc.sc().statusStore().lastStageAttempt(number)
         totals["rows"] += stage.shuffleWriteRecords()
         totals["bytes"] += stage.shuffleWriteBytes()
+        totals["read"] += stage.inputRecords()
         totals["memory"] += stage.peakExecutionMemory()
 
 
@@ -132,6 +134,45 @@ def test_a_large_upsert_shuffles_only_the_keys_of_new_rows(spark, monkeypatch):
     assert 0 < cost["bytes"] < LINES * BYTES_PER_LINE
 
 
+@pytest.mark.parametrize(
+    "broadcast_bytes, version", [(0, "version"), (0, None), (joins.BROADCAST_BYTES, None)]
+)
+def test_a_bulk_upsert_does_not_shuffle_the_stored_rows_that_it_keeps(
+    spark, monkeypatch, broadcast_bytes, version
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    table = scratch_table(spark, NOTES).replace(notes(spark, 0, LINES, 1).coalesce(1))
+    arriving = notes(spark, LINES - 10, 2 * LINES, 2)
+    with measured(spark) as cost:
+        table.upsert(arriving, version=version)
+    assert_same_rows(table.read(), notes(spark, 0, LINES - 10, 1).union(arriving))
+    assert cost["bytes"] < LINES * BYTES_PER_LINE
+    assert cost["read"] < 9 * LINES
+
+
+@pytest.mark.parametrize(
+    "broadcast_bytes", [0, 400, joins.BROADCAST_BYTES], ids=["many", "few of many stored", "few"]
+)
+def test_an_upsert_treats_null_and_repeated_keys_alike_at_any_size(
+    spark, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+
+    def rows(text: str, *versions: tuple):
+        columns = "id string, version bigint, text string"
+        return small_frame(spark, [(*each, text) for each in versions], columns).coalesce(1)
+
+    kept = [(None, 1), ("newer", 3), ("twins", 1), ("twins", 1)]
+    replaced = [("blank", None), ("twice", 1), ("twice", 1), ("tie", 2)]
+    entering = [("twice", 2), ("blank", 2), (None, 2), ("x", 2), ("y", None), ("tie", 2)]
+    table = scratch_table(spark, replace(NOTES, part="'all'"))
+    table.replace(rows("old", *kept, *replaced))
+    table.upsert(rows("new", *entering, ("newer", 2)), version="version")
+    table.upsert(rows("new"), version="version")
+    assert_same_rows(table.read(), rows("old", *kept).union(rows("new", *entering)))
+    assert table.edition().number == 2
+
+
 def test_cached_vectors_are_shuffled_once_on_the_way_to_their_records(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     cache = cache_of(spark, 2000)
