incremental_player_staging: stop reading old loads and old seasons again

Symptom: Each later run read the whole raw history four times, and all of staging to find its latest date.
Evidence: Spark does not push the filter on loaded_at, a zoneless timestamp, into Parquet. On 2.8 million lines, runs 2 and 3 read 22.7 million raw rows, and 4.1 million staged rows for their marks.
Fix: The search for the first new load also finds the files with later loads, and staging reads only those. The mark is read from the latest season where parts follow the game date.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1262 -> 1331 s, shuffle 1.35 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 4.41 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5103 -> 4792 s, shuffle 9.01 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 41.98 -> 27.06 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 579 -> 579 MB; with hot keys, at 1 GB of input CPU 1235 -> 1184 s, shuffle 1.43 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 4.66 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -7,6 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from hoopmart.functions.game_fields import season_year
 from hoopmart.jobs.load import load_season
 from hoopmart.operators.joins import lookup, size_of
 from hoopmart.operators.keys import union_all
@@ -49,7 +50,7 @@ def advance_staging(
     ``lookback_days``; a backfill or a stream brings in the rest. If runs are numbered, every row
     records the ``run_no`` that last wrote it.
     """
-    mark = high_water_mark(staging.read()).first().mark if staging.exists() else None
+    mark = high_water_mark(_latest_games(staging)).first().mark if staging.exists() else None
     lines = stage_after(raw, model, mark - timedelta(lookback_days)) if mark else stage(raw, model)
     staging.upsert(lines if run_no is None else lines.selectExpr("*", f"{run_no}L as run_no"))
 
@@ -119,6 +120,14 @@ def run_data_tests(staged: Mapping[StagingModel, DataFrame]) -> DataFrame:
     return report
 
 
+def _latest_games(staging: StoredTable) -> DataFrame:
+    """Staged lines that include the latest game: one season's, if the parts follow the dates."""
+    years = {each.part for each in staging.edition().partitions if each.part.isdigit()}
+    if years and staging.spec.part == season_year("game_date"):
+        return staging.read([max(years, key=int)])
+    return staging.read()
+
+
 def _measure(warehouse: Warehouse, mart: MartModel) -> DataFrame:
     """Totals of a mart and of its staging table, by which the two can be checked."""
     totals = {

@@ -6,7 +6,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hoopmart.functions.game_fields import (
     home_or_away,
@@ -15,7 +17,7 @@ from hoopmart.functions.game_fields import (
     timestamp_literal,
     win_flag,
 )
-from hoopmart.operators.keys import first_per_key
+from hoopmart.operators.keys import aggregate, first_per_key
 from hoopmart.operators.sieve import Sieve
 from hoopmart.schemas import (
     PLAYER_STAGING,
@@ -128,15 +130,40 @@ def stage_after(raw: DataFrame, model: StagingModel, day: date) -> DataFrame:
     """The rows of :func:`stage` that are dated strictly after ``day``.
 
     No load before the first one with such a date can matter, so those are neither read in full nor
-    shuffled. ISO dates sort as text, which lets that search skip files by their statistics too.
+    shuffled. ISO dates sort as text, so that search need not parse the older ones.
     """
     is_new = f"{GAME_DATE} > date'{day}'"
-    candidates = raw.where(f"game_date > '{day}' and {is_new}")
-    first_load = candidates.selectExpr("min(loaded_at)").first()[0]
-    recent = raw.where(f"loaded_at >= {timestamp_literal(first_load)}" if first_load else "false")
+    recent = _since_first_load(raw, f"game_date > '{day}' and {is_new}")
     return latest_lines(recent, model, is_new).where(is_new).selectExpr(*model.select_list)
 
 
 def high_water_mark(staged: DataFrame) -> DataFrame:
     """One row with ``mark``: the latest game date in ``staged``, or null if there is none."""
     return staged.selectExpr("max(game_date) as mark")
+
+
+def _since_first_load(raw: DataFrame, condition: str) -> DataFrame:
+    """The rows of the first load in which one meets ``condition``, and of all later loads.
+
+    Spark does not pass a filter on a zoneless timestamp to Parquet, so each use of the result would
+    read the whole history. The search therefore notes the last load of each file too, and files
+    with only older loads are dropped from the listing.
+    """
+    ends = {"first": f"min(if({condition}, loaded_at, null))", "last": "max(loaded_at)"}
+    files = aggregate(_with_path(raw), ["path"], **ends).collect()
+    first_load = min((each.first for each in files if each.first), default=None)
+    if not first_load:
+        return raw.where("false")
+    recent = [each.path for each in files if each.last and each.last >= first_load]
+    if None not in recent:
+        raw = raw.where(raw.metadataColumn("_metadata").file_path.isin(recent))
+    return raw.where(f"loaded_at >= {timestamp_literal(first_load)}")
+
+
+def _with_path(rows: DataFrame) -> DataFrame:
+    """Add the ``path`` of each row's file, or null unless the row comes straight from a scan."""
+    try:
+        path = rows.metadataColumn("_metadata").file_path
+        return rows.withColumn("path", F.when(F.input_file_name() != "", path))
+    except AnalysisException:
+        return rows.selectExpr("*", "string(null) as path")
