@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -23,7 +24,13 @@ from hoopmart.schemas import (
     VECTOR_SIZE,
     VECTOR_STORE,
 )
-from hoopmart.session import materialize, materialize_and_total, scratch_folder, unsorted_writes
+from hoopmart.session import (
+    materialize,
+    materialize_and_total,
+    observed,
+    scratch_folder,
+    unsorted_writes,
+)
 from hoopmart.sources.folders import Folder
 from hoopmart.sources.tables import StoredTable
 from hoopmart.sources.warehouse import Warehouse
@@ -36,6 +43,30 @@ class ModelMismatch(ValueError):
     """The store holds the vectors of another model, which cannot be compared with this one's."""
 
 
+@dataclass(frozen=True)
+class Comparison:
+    """``records`` with their ``reason`` to change, and how many changed ones are ``breaching``."""
+
+    records: DataFrame
+    breaching: int
+
+    @property
+    def changed(self) -> DataFrame:
+        return self.records.where("reason is not null")
+
+
+def compare_with_store(records: DataFrame, store: StoredTable) -> Comparison:
+    """Compare ``records`` with the store as it is now. Using the result reads neither again."""
+    rules = declared_rules(VECTOR_STORE)
+    broken = " or ".join(test for column, _, test in rules if column in records.columns)
+    compared, counted = observed(
+        vector_store.with_change_reason(records, store.read()),
+        breaching=f"count_if(reason is not null and ({broken}))",
+    )
+    compared = materialize(compared)
+    return Comparison(compared, counted()["breaching"])
+
+
 def refresh_embeddings(
     warehouse: Warehouse, model: EmbeddingModel, as_of: datetime | None = None
 ) -> Row:
@@ -46,7 +77,7 @@ def refresh_embeddings(
 
 
 def embed_records(
-    records: DataFrame,
+    records: DataFrame | Comparison,
     store: StoredTable,
     cache: StoredTable,
     model: EmbeddingModel,
@@ -57,19 +88,16 @@ def embed_records(
     The store changes once, at the end, and only if something changed. If the model fails before,
     the vectors that it delivered are in the cache, and the next run embeds only the rest. Changed
     records that break a required column or a width are stored, and counted as ``breaching``.
+
+    A caller that also needs to know what changed passes the result of :func:`compare_with_store`.
     """
     require_model(store, model)
-    compared = materialize(vector_store.with_change_reason(records, store.read()))
-    counts = vector_store.refresh_counts(compared, cache.read(), model).first()
-    breaching = 0
+    compared = records if isinstance(records, Comparison) else compare_with_store(records, store)
+    counts = vector_store.refresh_counts(compared.records, cache.read(), model).first()
     if counts.changed:
-        changed = compared.where("reason is not null")
-        rules = declared_rules(VECTOR_STORE)
-        broken = " or ".join(test for column, _, test in rules if column in records.columns)
-        breaching = changed.where(broken).count()
-        embedded = embed_through_cache(changed, cache, model, as_of)
+        embedded = embed_through_cache(compared.changed, cache, model, as_of)
         store.upsert(embedded.select(VECTOR_STORE.columns), properties=_made_by(model))
-    return Row(**counts.asDict(), breaching=breaching)
+    return Row(**counts.asDict(), breaching=compared.breaching)
 
 
 def require_model(store: StoredTable, model: EmbeddingModel) -> None:

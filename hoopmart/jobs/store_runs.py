@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from hoopmart.jobs.embed import embed_records
+from hoopmart.jobs.embed import compare_with_store, embed_records
 from hoopmart.jobs.load import load_season
 from hoopmart.jobs.transform import run_models
 from hoopmart.models.embedding import EmbeddingModel
@@ -92,6 +92,6 @@ def refresh_everything(
     run_models(warehouse)
     store, cache = warehouse.table(VECTOR_STORE), warehouse.table(VECTOR_CACHE)
     records = materialize(entity_records(warehouse.read(TEAM_MART), warehouse.read(PLAYER_MART)))
-    changed = with_change_reason(records, store.read()).where("reason is not null")
-    embed_records(records, store, cache, model, as_of)
-    return loaded, changed.selectExpr(*ENTITY_KEY, f"{_OUTCOME} as outcome")
+    compared = compare_with_store(records, store)
+    embed_records(compared, store, cache, model, as_of)
+    return loaded, compared.changed.selectExpr(*ENTITY_KEY, f"{_OUTCOME} as outcome")

@@ -5,13 +5,16 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from hoopmart.jobs.embed import compare_with_store
+from hoopmart.jobs.store_runs import refresh_everything
 from hoopmart.jobs.transform import advance_staging
+from hoopmart.models.offline import HASHING_MODEL
 from hoopmart.plans.staging import PLAYER_LOGS, TEAM_LOGS, stage
-from hoopmart.schemas import RAW_PLAYER_LOGS, RAW_TEAM_LOGS
+from hoopmart.schemas import FEED_RESPONSES, RAW_PLAYER_LOGS, RAW_TEAM_LOGS, VECTOR_STORE
 from hoopmart.sources.inputs import input_schema
 from hoopmart.sources.tables import scratch_table
 from tests.compare import rows_of
-from tests.made_up import NOON, arrow_table, frame, player_line, team_line
+from tests.made_up import NOON, arrow_table, frame, player_line, response, team_line
 from tests.test_shuffle_volume import measured
 
 HISTORY = 2000
@@ -78,3 +81,28 @@ def test_the_mark_of_the_teams_may_lie_in_any_season(spark):
     late = frame(spark, RAW_TEAM_LOGS, [team_line("late", 1, "2024-11-15")])
     advance_staging(staging, late, TEAM_LOGS)
     assert staging.read().count() == len(lines)
+
+
+def test_the_outcomes_of_a_whole_run_need_no_second_look_at_the_store(spark, warehouse):
+    stored = {"entity_type": "team", "entity_id": 1, "embedding": [1.0] * HASHING_MODEL.size}
+    warehouse.table(VECTOR_STORE).replace(frame(spark, VECTOR_STORE, [stored, stored]))
+    lines = [team_line("g", team, "2025-11-01", season_id="22025") for team in (1, 2)]
+    responses = frame(spark, FEED_RESPONSES, [response(1, RAW_TEAM_LOGS, lines)])
+    _, upserted = refresh_everything(warehouse, responses, "2025-26", HASHING_MODEL)
+    assert rows_of(upserted) == [("team", 1, "updated"), ("team", 2, "inserted")]
+    assert upserted.inputFiles() == []
+
+
+def test_only_changed_records_count_as_breaching(spark):
+    def records(*rows: tuple):
+        named = (dict(zip(VECTOR_STORE.columns, ("team", *row))) for row in rows)
+        return frame(spark, VECTOR_STORE, list(named))
+
+    same, no_key, no_text = (1, None, "text"), (None, "A", "text"), (2, "B", None)
+    store = scratch_table(spark, VECTOR_STORE).replace(records(same, same, no_key, no_text))
+    offered = records(same, no_key, no_text, no_text, (3, "C", "")).drop("embedding", "embedded_at")
+    compared = compare_with_store(offered, store)
+    reasons = rows_of(compared.changed.select("entity_id", "reason"))
+    assert reasons == [(None, "new"), (2, "changed"), (2, "changed"), (3, "new")]
+    assert compared.breaching == 3
+    assert compare_with_store(offered.limit(0), store).breaching == 0
